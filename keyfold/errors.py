@@ -18,7 +18,7 @@ class BatchRefused(KeyfoldError):
 
 
 class MissingTable(KeyfoldError):
-    """Nothing has been committed at the path that was read."""
+    """The path that was read has no commit, or no longer the one that was asked for."""
 
 
 class DamagedStore(KeyfoldError):

@@ -8,11 +8,13 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # The two columns that a history adds to a table's own: the batch's epoch milliseconds and its date folder.
 STAMP = "event_timestamp"
 FOLDER = "partition_date_folder"
+# Each write goes to a subfolder ``keyfold_write=<id>``, which Spark reads as one more column.
+WRITE = "keyfold_write"
 
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -35,6 +37,21 @@ def entry_columns(keys: Sequence[str]) -> list[str]:
     return [*keys, STAMP, FOLDER]
 
 
+def with_version_columns(schema: StructType) -> StructType:
+    """The schema under which rows are stored: their own columns, all nullable, then stamp and folder."""
+    return StructType([*schema.toNullable(), StructField(STAMP, LongType()), StructField(FOLDER, StringType())])
+
+
+def own_columns(schema: StructType) -> StructType:
+    """A stored schema without stamp and folder."""
+    return StructType([field for field in schema if field.name.lower() not in (STAMP, FOLDER)])
+
+
+def fields_named(schema: StructType, names: Iterable[str]) -> StructType:
+    """The fields that have one of the names, ignoring case, in the order of the names."""
+    return StructType([field for name in names for field in schema if field.name.lower() == name.lower()])
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots, spaces or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -68,6 +85,11 @@ def row_text(names: Iterable[str]) -> Column:
     return F.to_json(F.struct(*columns(names)), _LOSSLESS_JSON)
 
 
+def row_digest(names: Iterable[str]) -> Column:
+    """The 32 bytes of the SHA-256 of ``row_text``, which stand in for wide rows in comparisons."""
+    return F.unhex(F.sha2(row_text(names), 256))
+
+
 def row_content(schema: StructType, names: Iterable[str]) -> Column:
     """The named columns as one value that can be compared and ordered, nulls being equal.
 

@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MILLIS_PER_DAY = 86_400_000
+SECONDS_PER_DAY = 86_400
+MILLIS_PER_DAY = 1000 * SECONDS_PER_DAY
 
 
 def folder_of_stamp(stamp: int) -> str:
@@ -35,11 +36,12 @@ def hour_start(moment: Column) -> Column:
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Exact seconds, with their fraction, from one timestamp without zone to another."""
-    return (end - start).cast("decimal(18,6)")
+def millis_between(start: Column, end: Column) -> Column:
+    """The milliseconds from one timestamp without zone to another, rounded down."""
+    return F.floor((end - start).cast("decimal(18,6)") * 1000).cast("bigint")
 
 
 def epoch_seconds(moment: Column) -> Column:
-    """Exact seconds from 1970-01-01 to a timestamp without zone."""
-    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    """The seconds from 1970-01-01 to a timestamp without zone, rounded down."""
+    day = moment.cast("date")
+    return F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + (moment - day.cast("timestamp_ntz")).cast("bigint")

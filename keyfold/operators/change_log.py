@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.columns import FOLDER, all_present, column, columns
-from keyfold.functions.dates import day_folder, epoch_seconds, hour_start, seconds_between
+from keyfold.functions.dates import day_folder, epoch_seconds, hour_start, millis_between
+
+HOURLY_COUNTS = ("changes", "upserts", "deletes", "unusable", "late_changes")
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,9 @@ class ChangeLog:
         """The order of a key's changes: by source time, ties by id, whenever they were received."""
         return F.struct(*columns([self.changed_at, self.id]))
 
-    def delay_seconds(self) -> Column:
-        return seconds_between(column(self.changed_at), column(self.received_at))
+    def delay_millis(self) -> Column:
+        """How long after its source time a change was received; negative if the clocks disagree."""
+        return millis_between(column(self.changed_at), column(self.received_at))
 
 
 def last_changes(changes: DataFrame, log: ChangeLog, per: Sequence[str] = (), **aggregates: Column) -> DataFrame:
@@ -61,17 +64,30 @@ def fold_by_day(changes: DataFrame, log: ChangeLog, values: Sequence[str]) -> Da
     )
 
 
-def hourly_counts(changes: DataFrame, log: ChangeLog, late_after: timedelta) -> DataFrame:
-    """Per hour of source time: all changes, their split into upserts, deletes and unusable ones, and the late ones."""
-    return changes.groupBy(hour_start(column(log.changed_at)).alias("hour_start")).agg(
-        F.count("*").alias("changes"),
-        F.count_if(log.has_mode("update")).alias("upserts"),
-        F.count_if(log.has_mode("delete")).alias("deletes"),
-        F.count_if(~log.has_mode("update", "delete")).alias("unusable"),
-        F.count_if(log.delay_seconds() > late_after.total_seconds()).alias("late_changes"),
+def hourly_terms(changes: DataFrame, log: ChangeLog, late_after: timedelta) -> DataFrame:
+    """For each change with a source time: its id, its ``hour_start`` and what it adds to that hour's counts.
+
+    The ``changes`` are split into ``upserts``, ``deletes`` and ``unusable`` ones; any of them may be late.
+    """
+    conditions = [
+        F.lit(True),
+        log.has_mode("update"),
+        log.has_mode("delete"),
+        ~log.has_mode("update", "delete"),
+        (column(log.received_at) > column(log.changed_at) + F.lit(late_after)).eqNullSafe(True),
+    ]
+    return changes.where(column(log.changed_at).isNotNull()).select(
+        column(log.id),
+        hour_start(column(log.changed_at)).alias("hour_start"),
+        *(condition.cast("int").alias(name) for name, condition in zip(HOURLY_COUNTS, conditions, strict=True)),
     )
 
 
+def sum_by_hour(terms: DataFrame) -> DataFrame:
+    """Add up ``hourly_terms``, or earlier sums of them."""
+    return terms.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))
+
+
 def single_bursts(changes: DataFrame, log: ChangeLog) -> DataFrame:
     """Every change as a burst of its own, ready for ``fuse_bursts``."""
     return changes.select(
@@ -83,19 +99,27 @@ def single_bursts(changes: DataFrame, log: ChangeLog) -> DataFrame:
     )
 
 
+def bursts_in_reach(stored: DataFrame, added: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """The stored bursts that ``added`` ones may fuse with: those that hadn't ended a ``gap`` before their key's first."""
+    reach = added.groupBy(columns(keys)).agg((F.min("burst_start") - F.lit(gap)).alias("_reach"))
+    return stored.join(reach, list(keys)).where(F.col("burst_end") >= F.col("_reach")).drop("_reach")
+
+
 def fuse_bursts(bursts: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Fuse the bursts of a key that overlap or lie at most ``gap`` apart.
 
     Bursts that start in the same stretch of one ``gap`` always fuse, so they are aggregated first. The window then
     sees at most one row per key and stretch, however many changes a hot key has.
     """
+    if gap < timedelta(seconds=1):
+        raise ValueError("The gap between bursts must be at least a second")
     fused = [
         F.min("burst_start").alias("burst_start"),
         F.max("burst_end").alias("burst_end"),
         F.sum("changes").alias("changes"),
         F.max(F.struct("burst_end", "last_change_id"))["last_change_id"].alias("last_change_id"),
     ]
-    stretch = F.floor(epoch_seconds(F.col("burst_start")) / gap.total_seconds())
+    stretch = F.floor(epoch_seconds(F.col("burst_start")) / int(gap.total_seconds()))
     in_order = Window.partitionBy(columns(keys)).orderBy("burst_start")
     reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

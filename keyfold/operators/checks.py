@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfold.errors import BatchRefused
-from keyfold.functions.columns import FOLDER, STAMP, all_present, columns, total
-from keyfold.sources.commits import WRITE
+from keyfold.functions.columns import FOLDER, STAMP, WRITE, all_present, columns, total
 
 RESERVED_NAMES = (STAMP, FOLDER, WRITE)
 

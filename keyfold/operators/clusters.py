@@ -38,7 +38,8 @@ def connected_clusters(links: DataFrame) -> DataFrame:
 
 def cluster_by_tokens(tokens: DataFrame) -> DataFrame:
     """Every ``node`` of ``tokens`` with its cluster; one that shares no token is a cluster of its own."""
-    nodes = tokens.select("node").where(F.col("node").isNotNull()).distinct()
+    tokens = materialize(tokens.where(F.col("node").isNotNull()).distinct())
+    nodes = tokens.select("node").distinct()
     return nodes.join(connected_clusters(shared_tokens(tokens)), "node", "left").select(
         "node",
         F.coalesce("cluster_id", "node").alias("cluster_id"),

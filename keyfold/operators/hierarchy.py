@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.operators.skew import lookup
-from keyfold.sources.scratch import materialize
+from keyfold.sources.scratch import materialize, materialize_counting
 
 
 def chain_ends(nodes: DataFrame) -> DataFrame:
@@ -20,30 +20,16 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
 
     ``chain_end`` is ``top`` (no parent), ``broken`` (the parent is no node) or ``loop``, which has no last node.
     """
-    nodes = materialize(nodes.select("node", "parent"))
-    known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
-    has_parent = F.col("has_parent").isNotNull()
-    walks = materialize(
-        lookup(nodes, known, ["parent"], spread_by=["node"]).select(
-            "node",
-            F.when(F.col("parent").isNull(), "top").when(~has_parent, "broken").alias("chain_end"),
-            F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("last"),
-            has_parent.cast("bigint").alias("depth"),
-        )
-    )
     has_ended = F.col("chain_end").isNotNull()
-    ended = []
+    walks, counts = materialize_counting(_first_steps(nodes), ended=has_ended, open=~has_ended)
+    ended = [walks.where(has_ended)]
     # A longer chain contains every shorter depth, so once a pass ends no walk, only loops are left.
-    while not walks.where(has_ended).isEmpty():
-        onward = _union([*ended, walks]).select(F.col("node").alias("last"), F.struct("*").alias("onward"))
+    while counts["ended"] and counts["open"]:
+        longer = _double_walks(walks.where(~has_ended), _union([*ended[:-1], walks]))
+        walks, counts = materialize_counting(longer, ended=has_ended, open=~has_ended)
         ended.append(walks.where(has_ended))
-        walks = materialize(
-            lookup(walks.where(~has_ended), onward, ["last"], spread_by=["node"], how="inner").select(
-                "node", "onward.chain_end", "onward.last", (F.col("depth") + F.col("onward.depth")).alias("depth")
-            )
-        )
-    loops = walks.select("node", F.lit("loop").alias("chain_end"))
-    return _union([*ended, walks.limit(0)]).unionByName(loops, allowMissingColumns=True)
+    loops = walks.where(~has_ended).select("node", F.lit("loop").alias("chain_end"))
+    return _union(ended).unionByName(loops, allowMissingColumns=True)
 
 
 def subtree_totals(nodes: DataFrame) -> DataFrame:
@@ -51,18 +37,9 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
 
     The members of a loop are all under each other, and none is under itself.
     """
-    nodes = materialize(
-        nodes.select("node", F.nullif("parent", "node").alias("parent"), F.coalesce("weight", F.lit(0)).alias("weight"))
-    )
-    children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("size"), F.sum("weight").alias("sum"))
-    bands = [materialize(children.join(nodes.select("node", F.col("parent").alias("jump"), F.col("node").alias("low")), "node"))]
-    before, count = None, bands[0].count()
-    while count and (count != before or not bands[-1].where("low_fell").isEmpty()):
-        bands.append(materialize(_next_band(bands[-1])))
-        before, count = count, bands[-1].count()
-
-    # What remains has descendants at every distance: these are the loops' members, and ``low`` names their loop.
-    loops = bands[-1].select("node", F.col("low").alias("loop"))
+    weight = F.coalesce("weight", F.lit(0)).alias("weight")
+    nodes = materialize(nodes.select("node", F.nullif("parent", "node").alias("parent"), weight))
+    bands, loops = _bands(nodes)
     below = (
         _union([band.select("node", "size", "sum", F.lit(band is bands[0]).alias("is_direct")) for band in bands])
         .groupBy("node")
@@ -74,11 +51,52 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
     )
     figures = ["children", "descendants", "descendant_weight"]
     totals = nodes.join(below, "node", "left").fillna(0, figures)
-    if count:
+    if loops is not None:
         totals = _recount_loops(materialize(totals.join(loops, "node", "left")), loops)
     return totals.select("node", *figures)
 
 
+def _first_steps(nodes: DataFrame) -> DataFrame:
+    """A walk from each node: one step to its parent, or none if the chain ends at the node itself."""
+    nodes = materialize(nodes.select("node", "parent"))
+    known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
+    has_parent = F.col("has_parent").isNotNull()
+    return lookup(nodes, known, ["parent"], spread_by=["node"]).select(
+        "node",
+        F.when(F.col("parent").isNull(), "top").when(~has_parent, "broken").alias("chain_end"),
+        F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("last"),
+        has_parent.cast("bigint").alias("depth"),
+    )
+
+
+def _double_walks(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
+    """Extend each open walk by the walk that starts at its last node."""
+    onward = all_walks.select(F.col("node").alias("last"), F.struct("chain_end", "last", "depth").alias("onward"))
+    return lookup(open_walks, onward, ["last"], spread_by=["node"], how="inner").select(
+        "node", "onward.chain_end", "onward.last", (F.col("depth") + F.col("onward.depth")).alias("depth")
+    )
+
+
+def _bands(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+    """The ``size`` and weight ``sum`` of each node's descendants at the distances 1, 2-3, 4-7 and so on.
+
+    Also returns each ``node`` that lies on a loop with ``loop``, that loop's smallest node, or None without loops.
+    """
+    children = nodes.groupBy(F.col("parent").alias("node")).agg(
+        F.count("*").alias("size"), F.sum("weight").alias("sum")
+    )
+    pointers = nodes.select("node", F.col("parent").alias("jump"), F.col("node").alias("low"))
+    band, counts = materialize_counting(children.join(pointers, "node"), rows=F.lit(True))
+    bands = [band]
+    while rows_before := counts["rows"]:
+        band, counts = materialize_counting(_next_band(band), rows=F.lit(True), low_fell=F.col("low_fell"))
+        bands.append(band)
+        if counts["rows"] == rows_before and not counts["low_fell"]:
+            # What remains has descendants at every distance, and has seen the smallest node of its loop.
+            return bands, band.select("node", F.col("low").alias("loop"))
+    return bands, None
+
+
 def _next_band(band: DataFrame) -> DataFrame:
     """From the descendants at distances [s, 2s) of each node, find those at [2s, 4s).
 
@@ -87,18 +105,21 @@ def _next_band(band: DataFrame) -> DataFrame:
     """
     ahead = band.select(F.col("node").alias("jump"), F.col("jump").alias("far"), F.col("low").alias("low_ahead"))
     stepped = lookup(band, ahead, ["jump"], spread_by=["node"])
-    received = (
-        stepped.select(F.explode(F.array("jump", "far")).alias("node"), "size", "sum")
-        .groupBy("node")
-        .agg(F.sum("size").alias("size"), F.sum("sum").alias("sum"))
-    )
-    pointers = stepped.select(
-        "node",
-        F.col("far").alias("jump"),
-        F.least("low", "low_ahead").alias("low"),
-        (F.col("low_ahead") < F.col("low")).alias("low_fell"),
+    # Each row keeps its new pointer for itself and hands its totals to the ancestors s and 2s steps up.
+    is_own = F.col("place") == 0
+    return (
+        stepped.select("*", F.posexplode(F.array("node", "jump", "far")).alias("place", "target"))
+        .where(F.col("target").isNotNull())
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.sum(F.when(~is_own, F.col("size"))).alias("size"),
+            F.sum(F.when(~is_own, F.col("sum"))).alias("sum"),
+            F.max(F.when(is_own, F.col("far"))).alias("jump"),
+            F.max(F.when(is_own, F.least("low", "low_ahead"))).alias("low"),
+            F.max(is_own & (F.col("low_ahead") < F.col("low"))).alias("low_fell"),
+        )
+        .where(F.col("size").isNotNull() & F.col("low").isNotNull())
     )
-    return received.join(pointers, "node")
 
 
 def _recount_loops(totals: DataFrame, loops: DataFrame) -> DataFrame:

@@ -33,23 +33,61 @@ def put_entries(index: DataFrame, entries: DataFrame, keys: Sequence[str]) -> Da
     return index.join(entries, list(keys), "left_anti").unionByName(entries)
 
 
-def merge_newer(index: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The index after offering entries, one per key, that replace an old entry only with a strictly greater stamp."""
-    offered = offers.select(*columns(keys), F.struct(STAMP, FOLDER).alias("_offer"))
-    wins = F.col(STAMP).isNull() | (F.col("_offer")[STAMP] > F.col(STAMP))
-    chosen = [F.when(wins, F.col("_offer")[name]).otherwise(F.col(name)).alias(name) for name in (STAMP, FOLDER)]
-    return index.join(offered, list(keys), "full").select(*columns(keys), *chosen)
+def newer_offers(index: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The offered entries, one per key, whose key has no entry yet or one with a strictly smaller stamp."""
+    stored = index.select(*columns(keys), F.col(STAMP).alias("_stored_stamp"))
+    wins = F.col("_stored_stamp").isNull() | (F.col(STAMP) > F.col("_stored_stamp"))
+    return offers.join(stored, list(keys), "left").where(wins).drop("_stored_stamp")
+
+
+def replay_on_index(index: DataFrame, offers: DataFrame, deletes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The index after any number of batches, in one pass, as if they were applied in order of their ``batch_id``.
+
+    ``offers`` are entries, one per key and batch, that replace an older entry only with a strictly greater stamp.
+    A key in ``deletes`` loses whatever it had up to that batch.
+    """
+    last_deletes = deletes.groupBy(columns(keys)).agg(F.max("batch_id").alias("_deleted_by"))
+    # Stored entries have no batch, and null comes first, so a tie goes to them and then to the earliest batch.
+    best = F.min(F.struct(_newest_first(), "batch_id", STAMP, FOLDER))
+    return (
+        index.unionByName(offers, allowMissingColumns=True)
+        .where(all_present(keys))
+        .join(last_deletes, list(keys), "left")
+        .where(F.col("_deleted_by").isNull() | (F.col("batch_id") > F.col("_deleted_by")))
+        .groupBy(columns(keys))
+        .agg(best[STAMP].alias(STAMP), best[FOLDER].alias(FOLDER))
+    )
+
+
+def changed_entries(old_index: DataFrame, new_index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The entries that only one of two indexes has, each with the ``change_type`` that this means for its key."""
+
+    def versions(index: DataFrame, name: str) -> DataFrame:
+        return index.where(all_present(keys)).select(*columns(keys), F.struct(STAMP, FOLDER).alias(name))
+
+    def side(version: Column, change_type: Column) -> Column:
+        return F.struct(version[STAMP].alias(STAMP), version[FOLDER].alias(FOLDER), change_type.alias("change_type"))
+
+    old, new = F.col("_old"), F.col("_new")
+    left = side(old, F.when(new.isNull(), "delete").otherwise("update_before"))
+    entered = side(new, F.when(old.isNull(), "insert").otherwise("update_after"))
+    return (
+        versions(old_index, "_old")
+        .join(versions(new_index, "_new"), list(keys), "full")
+        .where(~old.eqNullSafe(new))
+        .select(*columns(keys), F.inline(F.array(left, entered)))
+        .where(F.col(STAMP).isNotNull())
+    )
 
 
 def newest_entries(history: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """An entry for each key's greatest stamp, in the smallest folder that holds it, plus any further aggregates."""
-    # Flipping the bits reverses the order of the stamps, so that one minimum settles both stamp and folder.
-    best = F.min(F.struct(F.bitwise_not(STAMP).alias(STAMP), FOLDER))
+    best = F.min(F.struct(_newest_first(), FOLDER))
     return (
         history.where(all_present([*keys, STAMP]))
         .groupBy(columns(keys))
         .agg(
-            F.bitwise_not(best[STAMP]).alias(STAMP),
+            F.max(STAMP).alias(STAMP),
             best[FOLDER].alias(FOLDER),
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),
         )
@@ -64,3 +102,8 @@ def latest_per_folder(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     entries = index_entries(history, keys).where(all_present([*keys, STAMP]))
     latest = entries.groupBy(columns([*keys, FOLDER])).agg(F.max(STAMP).alias(STAMP))
     return entries.join(latest, entry_columns(keys), "left_semi")
+
+
+def _newest_first() -> Column:
+    """The stamp with its bits flipped, which reverses the order, so one minimum can settle a stamp and its ties."""
+    return F.bitwise_not(STAMP).alias("_age")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import all_present, column, row_text
+from keyfold.functions.columns import all_present, column, row_digest
 from keyfold.operators.clusters import connected_clusters, shared_tokens
 from keyfold.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def match_rows(rows: DataFrame, key: str, rules: Sequence[MatchRule]) -> DataFra
     """
     signatures = [
         F.struct(
-            F.when(all_present(rule.columns), F.unhex(F.sha2(row_text(rule.columns), 224))).alias("token"),
+            F.when(all_present(rule.columns), row_digest(rule.columns)).alias("token"),
             F.lit(rule.name).alias("rule"),
             F.lit(float(rule.confidence)).alias("confidence"),
         )

@@ -97,11 +97,3 @@ def look_up_keys(
         *columns([STAMP, FOLDER, *values]),
         F.coalesce("history_rows", F.lit(0)).alias("history_rows"),
     )
-
-
-def changed_rows(history: DataFrame, old_index: DataFrame, new_index: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that left (``weight`` -1) or entered (+1) the live state between two versions of the index."""
-    entry = entry_columns(keys)
-    both = old_index.withColumn("weight", F.lit(-1)).unionByName(new_index.withColumn("weight", F.lit(1)))
-    moved = both.groupBy(columns(entry)).agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)
-    return history.join(moved, entry).select(*columns(history.columns), "weight")

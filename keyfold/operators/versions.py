@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.columns import STAMP, all_of, all_present, column, columns, greatest_values, row_text
 from keyfold.functions.dates import MILLIS_PER_DAY, stamp_day
-from keyfold.operators.skew import day_lanes, edge_lanes, lane_window, lookup, with_previous
+from keyfold.operators.skew import day_lanes, edge_lanes, lane_window, with_previous
 from keyfold.operators.snapshot import current_values
 from keyfold.sources.scratch import materialize
 
@@ -139,9 +139,10 @@ def join_version_of_day(
     """An as-of join: add to each row the ``version_stamp`` and ``values`` that its key had at the end of its ``day``.
 
     Both sides are first reduced to one row per key and day, so a key's window is no longer than the calendar and no
-    row is ever compared with all of its key's versions.
+    row is ever compared with all of its key's versions. The answers are joined back by key and day, which spreads a
+    hot key over its days and leaves a hot day to Spark's skew handling.
     """
-    dated = rows.withColumn("_day", F.unix_date(column(day)).cast("bigint"))
+    dated = materialize(rows).withColumn("_day", F.unix_date(column(day)).cast("bigint"))
     per_day = [*keys, "_day"]
     versions = versions_of(history, keys, values).withColumn("_day", stamp_day(F.col(STAMP)))
     written = versions.select(*columns(per_day), F.struct(STAMP, *columns(values)).alias("_version"))
@@ -155,7 +156,7 @@ def join_version_of_day(
         .where("_asked")
     )
     version = F.col("_version")
-    return lookup(dated, answers, per_day, spread_by=rows.columns).select(
+    return dated.join(answers, per_day, "left").select(
         *columns(rows.columns), version[STAMP].alias("version_stamp"), *(version[name].alias(name) for name in values)
     )
 

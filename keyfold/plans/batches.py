@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keyfold.errors import BatchRefused
 from keyfold.functions.columns import FOLDER, STAMP, all_present, column, columns, entry_columns
 from keyfold.operators.checks import KeyCounts, check_keys, count_keys
-from keyfold.operators.index import index_entries, merge_newer, newest_entries, remove_keys, stamp_rows
+from keyfold.operators.index import index_entries, newer_offers, newest_entries, replay_on_index
 from keyfold.operators.skew import lookup
 from keyfold.sources.dataset import Dataset
 from keyfold.sources.history import by_folder, folders_of
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 
 class Batch(NamedTuple):
+    """A scheduled batch, with its mode in lower case and the counts of its keys."""
+
     batch_id: int
     mode: str
     stamp: int
@@ -99,29 +101,18 @@ def run_table(table: KeyedTable, schedule: DataFrame, feeds: Mapping[str, DataFr
 def maintain_index(
     index: Dataset, keys: Sequence[str], schedule: DataFrame, feeds: Mapping[str, DataFrame]
 ) -> list[Outcome]:
-    """Keep an index current through ``update`` and ``delete`` batches, for rows that are stored elsewhere.
+    """Carry an index, whose rows are stored elsewhere, through ``update`` and ``delete`` batches in one commit.
 
     A late update isn't refused: per key the greater stamp wins. A delete leaves no trace, so any later update
     brings its key back. Entries with an incomplete key are dropped.
     """
-
-    def update(rows: DataFrame, batch: Batch) -> None:
-        check_keys(batch.counts)
-        index.replace(merge_newer(entries(), index_entries(stamp_rows(rows, batch.stamp, batch.folder), keys), keys))
-
-    def delete(rows: DataFrame, batch: Batch) -> None:
-        index.replace(remove_keys(entries(), rows, keys))
-
-    def entries() -> DataFrame:
-        return index.read().where(all_present(keys))
-
-    if not index.exists:
-        index.create(index_entries(stamp_rows(feeds["update"], None, ""), keys).schema)
-    version = index.version
-    actions = {"update": update, "delete": delete}
-    outcomes = [_apply(batch, feeds, actions) for batch in read_schedule(schedule, feeds, keys)]
-    if index.version == version:
-        index.replace(entries())
+    checks = {"update": _check_only, "delete": lambda rows, batch: None}
+    feeds = {mode: feeds[mode] for mode in checks}
+    outcomes = [_apply(batch, feeds, checks) for batch in read_schedule(schedule, feeds, keys)]
+    updates, deletes = (feeds[mode].where(_accepted(outcomes, mode)) for mode in ("update", "delete"))
+    offers = stamp_feed(updates.select("batch_id", *columns(keys)), schedule, spread_by=keys)
+    index.create_if_missing(index_entries(offers, keys).schema)
+    index.replace(replay_on_index(index.read(), offers, deletes, keys))
     return outcomes
 
 
@@ -132,9 +123,8 @@ def backfill(table: KeyedTable, schedule: DataFrame, feed: DataFrame) -> list[Ou
     to the stored entry, then to the batch that arrived first.
     """
     feeds = {"update": feed}
-    admit = {"update": lambda rows, batch: check_keys(batch.counts)}
-    outcomes = [_apply(batch, feeds, admit) for batch in read_schedule(schedule, feeds, table.keys)]
-    accepted = F.col("batch_id").isin([batch.batch_id for batch, verdict, _ in outcomes if verdict == "accepted"])
+    outcomes = [_apply(batch, feeds, {"update": _check_only}) for batch in read_schedule(schedule, feeds, table.keys)]
+    accepted = _accepted(outcomes, "update")
     _merge_batches(table, schedule.where(accepted), feed.where(accepted), F.asc("batch_id"))
     return outcomes
 
@@ -175,6 +165,16 @@ def _apply(batch: Batch, feeds: Mapping[str, DataFrame], actions: Mapping[str, A
     return Outcome(batch, "accepted")
 
 
+def _check_only(_rows: DataFrame, batch: Batch) -> None:
+    check_keys(batch.counts)
+
+
+def _accepted(outcomes: Sequence[Outcome], mode: str) -> Column:
+    """True for the rows of the accepted batches of one mode."""
+    batches = [outcome.batch for outcome in outcomes if outcome.verdict == "accepted"]
+    return F.col("batch_id").isin([batch.batch_id for batch in batches if batch.mode == mode])
+
+
 def _merge_batches(table: KeyedTable, schedule: DataFrame, feed: DataFrame, tie_order: Column) -> None:
     """Write batches with unique keys at once, whatever their stamps, and index each key's greatest stamp.
 
@@ -196,11 +196,11 @@ def _merge_batches(table: KeyedTable, schedule: DataFrame, feed: DataFrame, tie_
     if used := [stamp for stamp in stamps if last_stamp is not None and stamp <= last_stamp]:
         _drop_earlier_attempts(table, index_entries(rows, table.keys), used)
     written = table.history_store.append(by_folder(rows), max(stamps))
-    table.index_store.replace(merge_newer(table.index(), newest_entries(written, table.keys), table.keys))
+    table.commit(materialize(newer_offers(table.index(), newest_entries(written, table.keys), table.keys)))
 
 
 def _drop_earlier_attempts(table: KeyedTable, entries: DataFrame, stamps: list[int]) -> None:
     """Remove rows that a stopped run left under the very entries about to be committed, which would double them."""
     entry = entry_columns(table.keys)
     if folders := folders_of(table.history().where(F.col(STAMP).isin(stamps)).join(entries, entry, "left_semi")):
-        table.history_store.replace(table.history(folders).join(entries, entry, "left_anti"), folders)
+        table.keep_only(table.history(folders).join(entries, entry, "left_anti"), folders)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.columns import STAMP, column, columns, entry_columns
 from keyfold.operators.sketches import bloom_block_count, bloom_blocks, probe_bloom
 from keyfold.operators.skew import lookup
-from keyfold.operators.snapshot import changed_rows
+from keyfold.operators.snapshot import live_rows
 from keyfold.sources.dataset import Dataset
 from keyfold.sources.scratch import materialize
 from keyfold.table import KeyedTable
@@ -19,25 +19,29 @@ from keyfold.table import KeyedTable
 def refresh_summary(table: KeyedTable, summary: Dataset, groups: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """Bring a stored summary, with each group's ``row_count`` and the totals of the columns ``sums``, up to date.
 
-    The summary remembers which index it reflects, and only the rows that left or entered since are added up. It is
-    counted afresh the first time, and when that index or those rows have been compacted away.
+    The summary remembers which version of the table it reflects, and only the rows that left or entered since are
+    added up. It is counted afresh the first time, and when that version can no longer be read.
     """
-    source = {"table": table.index_store.path, "columns": [*groups, *sums], "rewrites": table.history_store.rewrites}
-    reflected = summary.mark("index_version")
-    is_traceable = summary.mark("source") == source and reflected in table.index_store.versions()
-    if is_traceable and reflected == table.index_store.version:
-        return summary.read()
-    if is_traceable:
-        rows = changed_rows(table.history(), table.index_store.read(reflected), table.index(), table.keys)
+
+    def source(version: int) -> dict[str, object]:
+        return {"commit": table.index_store.commit_id(version), "columns": [*groups, *sums]}
+
+    def terms(rows: DataFrame, is_added: Column) -> DataFrame:
+        figures = {"row_count": F.lit(1), **{name: column(name) for name in sums}}
+        signed = [F.when(is_added, value).otherwise(-value).alias(name) for name, value in figures.items()]
+        return rows.select(*columns(groups), *signed)
+
+    reflected = summary.mark("version")
+    if reflected is None or not table.has_version(reflected) or summary.mark("source") != source(reflected):
+        parts = terms(table.live(), F.lit(True))
+    elif reflected < table.version:
+        is_added = F.col("change_type").isin("insert", "update_after")
+        parts = terms(table.changes(reflected), is_added).unionByName(summary.read())
     else:
-        rows = table.live().withColumn("weight", F.lit(1))
-    signed = [F.when(F.col("weight") > 0, column(name)).otherwise(-column(name)).alias(name) for name in sums]
-    terms = rows.select(*columns(groups), F.col("weight").alias("row_count"), *signed)
-    if is_traceable:
-        terms = terms.unionByName(summary.read())
-    figures = [F.coalesce(F.sum(column(name)), F.lit(0)).alias(name) for name in ["row_count", *sums]]
-    refreshed = terms.groupBy(columns(groups)).agg(*figures).where(F.col("row_count") > 0)
-    summary.replace(refreshed, source=source, index_version=table.index_store.version)
+        return summary.read()
+    totals = [F.coalesce(F.sum(column(name)), F.lit(0)).alias(name) for name in ["row_count", *sums]]
+    refreshed = parts.groupBy(columns(groups)).agg(*totals).where(F.col("row_count") > 0)
+    summary.replace(refreshed, source=source(table.version), version=table.version)
     return summary.read()
 
 
@@ -48,7 +52,7 @@ def pull_new_rows(table: KeyedTable, outbox: Dataset, first_bookmark: int) -> Da
     stamps below the bookmark, don't show.
     """
     bookmark = outbox.mark("bookmark", first_bookmark)
-    outbox.replace(table.live().where(F.col(STAMP) > bookmark), bookmark=bookmark)
+    outbox.replace(live_rows(table.history(after=bookmark), table.index(), table.keys), bookmark=bookmark)
     pulled = outbox.read()
     if (newest := pulled.agg(F.max(STAMP)).first()[0]) is not None:
         outbox.set_marks(bookmark=newest)
@@ -56,7 +60,7 @@ def pull_new_rows(table: KeyedTable, outbox: Dataset, first_bookmark: int) -> Da
 
 
 def build_secondary_index(table: KeyedTable, target: Dataset, name: str, value: Column) -> DataFrame:
-    """Store the entries of the live rows under the non-null values of an expression, with each value's ``sharing_keys``.
+    """Store the live rows' entries under the non-null values of an expression, with each value's ``sharing_keys``.
 
     The files are sorted by value, so that a search skips nearly all of them; a very common value spans several.
     """
@@ -67,7 +71,8 @@ def build_secondary_index(table: KeyedTable, target: Dataset, name: str, value:
         .distinct()
         .select("entry.*")
     )
-    shared = materialize(entries.groupBy(column(name)).agg(F.count("*").alias("sharing_keys")).where("sharing_keys > 1"))
+    counts = entries.groupBy(column(name)).agg(F.count("*").alias("sharing_keys"))
+    shared = materialize(counts.where(F.col("sharing_keys") > 1))
     counted = lookup(entries, shared, [name], spread_by=table.keys).fillna({"sharing_keys": 1})
     target.replace(counted.orderBy(columns([name, *table.keys])))
     return target.read()

@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import all_present, column, columns, row_content
+from keyfold.functions.columns import all_present, column, columns, entry_columns, row_content, row_digest
 from keyfold.operators.checks import KeyCounts, check_keys, count_keys
 from keyfold.operators.index import index_entries
-from keyfold.operators.snapshot import aggregate_live, live_rows
+from keyfold.operators.skew import lookup
+from keyfold.operators.snapshot import aggregate_live
 from keyfold.sources.scratch import materialize
 from keyfold.table import KeyedTable
 
@@ -37,7 +38,7 @@ def patch(
         patches.where(all_present(keys)).groupBy(columns(keys)).agg(*(last_value(name).alias(name) for name in values))
     )
     current = (
-        live_rows(table.history(), table.index().join(folded, keys, "left_semi"), keys)
+        table.get(folded)
         .groupBy(columns(keys))
         .agg(F.max_by(F.struct(*columns(values)), row_content(table.schema, values)).alias("_old"))
     )
@@ -49,20 +50,22 @@ def sync(table: KeyedTable, extract: DataFrame | str, stamp: int | None = None,
     """Make the table equal to a full extract of its source, in one commit, writing only the rows that differ.
 
     Returns every key of either side with its ``sync_action``: ``insert``, ``update``, ``delete`` or ``unchanged``.
+    Rows are compared by their SHA-256 digests, so that the stored ones are never shuffled at full width.
     """
     extract = table.conform(extract)
     check_keys(KeyCounts(*count_keys(extract, table.keys).first()))
     table.create_if_missing(extract.schema)
     keys = table.keys
-    content = row_content(table.schema, table.schema.names)
-    stored = aggregate_live(table.history(), table.index(), keys, F.first(content).alias("_stored"))
+    digest = row_digest(table.schema.names)
+    digests = table.history().select(*columns(entry_columns(keys)), digest.alias("_digest"))
+    stored = aggregate_live(digests, table.index(), keys, F.first("_digest").alias("_stored"))
     action = (
         F.when(F.col("_stored").isNull(), "insert")
         .when(F.col("_wanted").isNull(), "delete")
         .when((F.col("live_rows") == 1) & (F.col("_stored") == F.col("_wanted")), "unchanged")
         .otherwise("update")
     )
-    compared = stored.join(extract.select(*columns(keys), content.alias("_wanted")), keys, "full")
+    compared = stored.join(extract.select(*columns(keys), digest.alias("_wanted")), keys, "full")
     actions = materialize(compared.select(*columns(keys), action.alias("sync_action")))
     changed = extract.join(actions.where(F.col("sync_action").isin("insert", "update")), keys, "left_semi")
     table.commit(table.stage(changed, stamp, folder), deleted=actions.where(F.col("sync_action") == "delete"))
@@ -83,8 +86,8 @@ def update_matching(
     content = row_content(table.schema, names)
     agreed = F.when(F.min(content) == F.max(content), F.first(F.struct(*columns(names))))
     # The matches are found on a few columns; if they are few, the wide rows are then fetched without a shuffle.
-    matches = materialize(index_entries(table.live().where(condition), keys).dropDuplicates(keys))
-    per_key = live_rows(table.history(), matches, keys).groupBy(columns(keys)).agg(agreed.alias("_row"))
+    matches = index_entries(table.live().where(condition), keys).dropDuplicates(keys)
+    per_key = table.fetch(matches).groupBy(columns(keys)).agg(agreed.alias("_row"))
     chosen = per_key.where(F.col("_row").isNotNull()).select("_row.*")
     table.commit(table.stage(chosen.withColumns(dict(assignments)), stamp, folder))
 
@@ -92,3 +95,14 @@ def update_matching(
 def delete_matching(table: KeyedTable, condition: Column) -> None:
     """Delete every key that has a live row meeting a condition."""
     table.delete(table.snapshot().where(condition))
+
+
+def delete_cascading(parent: KeyedTable, children: Sequence[KeyedTable], keys: DataFrame) -> None:
+    """Delete keys from a table and, from each child whose key includes the parent's, all keys that refer to them.
+
+    The children go first, so a job that stops in between leaves no row without its parent and can be run again.
+    """
+    unwanted = materialize(keys.select(columns(parent.keys)).distinct())
+    for child in children:
+        child.delete(lookup(child.index(), unwanted, parent.keys, spread_by=child.keys, how="inner"))
+    parent.delete(unwanted)

@@ -1,15 +1,15 @@
-"""Undoing damage and mistakes. Every job here commits a new index and leaves the history as it is."""
+"""Undoing damage and mistakes. Every job here commits a new index and takes nothing out of the history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import FOLDER, STAMP, all_present, columns, entry_columns
+from keyfold.functions.columns import FOLDER, STAMP, all_present, column, columns, entry_columns, row_content
 from keyfold.functions.dates import is_date_folder
 from keyfold.operators.index import index_entries, newest_entries
 from keyfold.operators.skew import lookup
-from keyfold.operators.snapshot import live_rows
+from keyfold.operators.snapshot import aggregate_live, live_rows
 from keyfold.sources.scratch import materialize
 from keyfold.table import KeyedTable
 
@@ -22,6 +22,11 @@ def rebuild_index(table: KeyedTable) -> None:
     table.index_store.replace(newest_entries(table.history().where(is_date_folder(F.col(FOLDER))), table.keys))
 
 
+def restore_version(table: KeyedTable, version: int) -> None:
+    """Undo all upserts and deletes since an earlier version, by committing that version's index again."""
+    table.index_store.replace(table.index(version))
+
+
 def roll_back(table: KeyedTable, target: int) -> None:
     """Undo all upserts after the stamp ``target``. Keys first written later go, and deleted keys stay deleted."""
     index, is_earlier = table.index(), F.col(STAMP) <= target
@@ -36,13 +41,9 @@ def repair_index(table: KeyedTable) -> DataFrame:
     Returns every key that had an entry, with its ``outcome`` (``kept``, ``repointed`` or ``removed``) and new entry.
     """
     keys = table.keys
-    stored = index_entries(table.history(), keys)
-    index = table.index().where(all_present(keys))
-    dangling = materialize(
-        index.join(stored.distinct(), entry_columns(keys), "left_anti").select(
-            *columns(keys), F.col(STAMP).alias("_lost_stamp")
-        )
-    )
+    stored = index_entries(table.history(), keys).distinct()
+    lost = table.index().where(all_present(keys)).join(stored, entry_columns(keys), "left_anti")
+    dangling = materialize(lost.select(*columns(keys), F.col(STAMP).alias("_lost_stamp")))
     candidates = lookup(stored, dangling, keys, spread_by=[STAMP, FOLDER], how="inner")
     repointed = materialize(newest_entries(candidates.where(F.col(STAMP) <= F.col("_lost_stamp")), keys))
     table.commit(repointed, deleted=dangling)
@@ -60,5 +61,18 @@ def restore_keys(table: KeyedTable, wanted: DataFrame) -> DataFrame:
     keys = table.keys
     missing = wanted.select(columns(keys)).distinct().join(table.index(), keys, "left_anti")
     restored = materialize(newest_entries(table.history(), keys).join(missing, keys, "left_semi"))
-    table.index_store.replace(table.index().unionByName(restored))
+    table.commit(restored)
     return live_rows(table.history(), table.index().join(restored, keys, "left_semi"), keys)
+
+
+def settle_repeated_rows(table: KeyedTable, stamp: int | None = None, folder: str | None = None) -> None:
+    """Leave every key with a single live row, by upserting one row for each key that has several.
+
+    Where they conflict, the row with the fewest nulls wins, then the one with the greatest values in column order.
+    """
+    keys, names = table.keys, table.schema.names
+    repeated = aggregate_live(table.history(), table.index(), keys).where(F.col("live_rows") > 1)
+    filled = sum(column(name).isNotNull().cast("int") for name in names)
+    best = F.max_by(F.struct(*columns(names)), F.struct(filled, row_content(table.schema, names)))
+    settled = table.fetch(index_entries(repeated, keys)).groupBy(columns(keys)).agg(best.alias("_row"))
+    table.commit(table.stage(settled.select("_row.*"), stamp, folder))

@@ -1,4 +1,4 @@
-"""Jobs that take rows out of a history for good, or copy a part of it elsewhere."""
+"""Jobs that rewrite a history: to take rows out for good, to merge its files or to copy a part elsewhere."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.errors import KeyfoldError
-from keyfold.functions.columns import FOLDER, columns, entry_columns, total
+from keyfold.functions.columns import FOLDER, STAMP, columns, entry_columns, total
 from keyfold.operators.folders import retained_rows
 from keyfold.operators.index import index_entries
 from keyfold.operators.sketches import in_key_sample
@@ -31,10 +31,20 @@ class Erasure(NamedTuple):
 
 def compact_since(table: KeyedTable, cutoff: int) -> list[str]:
     """Compact like ``KeyedTable.compact``, but keep what is needed to read the table as of ``cutoff`` or later."""
-    table.history_store.replace(retained_rows(table.history(), table.index(), table.keys, cutoff))
+    table.keep_only(retained_rows(table.history(), table.index(), table.keys, cutoff))
     return table.reclaim()
 
 
+def merge_small_files(history: History, min_file_size: int = 16 * 2**20) -> list[str]:
+    """Rewrite the folders that many small batches have left in small files. Every row stays, live or not.
+
+    Returns the replaced paths of earlier runs, as ``KeyedTable.compact`` does.
+    """
+    if folders := history.fragmented_folders(min_file_size):
+        history.replace(history.read(folders), folders)
+    return history.reclaim()
+
+
 def count_traces(table: KeyedTable, values: DataFrame) -> DataFrame:
     """The history ``rows`` per folder, and the index ``entries``, that have one of the given values of key columns."""
     names = values.columns
@@ -55,10 +65,11 @@ def erase(table: KeyedTable, values: DataFrame) -> Erasure:
         raise KeyfoldError(f"Table {table.name} reads rows in place from {table.history_store.attached}; load a copy")
     names = values.columns
     traces = materialize(count_traces(table, values))
-    removed = materialize(traces.groupBy(columns(names)).agg(total("rows").alias("rows"), total("entries").alias("entries")))
+    figures = [total(name).alias(name) for name in ("rows", "entries")]
+    removed = materialize(traces.groupBy(columns(names)).agg(*figures))
     table.index_store.replace(table.index().join(removed, names, "left_anti"))
     if folders := folders_of(traces.where(F.col("rows") > 0)):
-        table.history_store.replace(table.history(folders).join(removed, names, "left_anti"), folders)
+        table.keep_only(table.history(folders).join(removed, names, "left_anti"), folders)
     return Erasure(removed, table.reclaim())
 
 
@@ -68,12 +79,15 @@ def archive(table: KeyedTable, condition: Column, target: History) -> list[str]:
     The archive is complete before any key is deleted, and a repeated run doesn't archive a version twice.
     """
     keys = table.keys
-    if not target.exists:
-        target.create(table.schema, keys)
+    target.create_if_missing(table.schema, keys)
     leaving = materialize(index_entries(table.live().where(condition), keys).dropDuplicates(keys))
-    not_archived = leaving.join(index_entries(target.read(), keys).distinct(), entry_columns(keys), "left_anti")
-    target.append(by_folder(live_rows(table.history(), not_archived, keys)))
-    table.delete(leaving)
+    last_stamps = dict(leaving.groupBy(FOLDER).agg(F.max(STAMP)).collect())
+    if folders := set(last_stamps):
+        archived = index_entries(target.read(folders), keys).distinct()
+        due = materialize(leaving.join(archived, entry_columns(keys), "left_anti"))
+        rows = live_rows(table.history(folders), due, keys)
+        target.append(by_folder(rows), max(last_stamps.values()))
+        table.delete(leaving)
     return table.compact()
 
 

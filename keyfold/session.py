@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -12,17 +12,26 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The jobs give the same results under any settings. These let Spark split hot join keys wherever it finds them.
+# The jobs give the same results under any settings; these make them cheaper on large tables.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key wherever one is found, even if that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once every partition of an index is measured to be this small, hash it instead of sorting the wide history.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
-def build_session(name: str = "keyfold", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; the master and everything else come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+def build_session(name: str = "keyfold", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the given settings, and with the recommended ones wherever the cluster has made no choice.
+
+    Spark's web page is off unless ``settings`` turn it on.
+    """
+    builder = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    spark = builder.getOrCreate()
+    for setting, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def side_by_side(

@@ -1,50 +1,109 @@
-"""A Parquet dataset that is replaced as a whole: a key index, a summary, the state of a stream."""
+"""A Parquet dataset without date folders: a key index, a summary, a report that a stream keeps current."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from keyfold.errors import DamagedStore
-from keyfold.sources.commits import CommittedFolder
+from keyfold.functions.columns import all_present, columns
+from keyfold.operators.index import put_entries, remove_keys
+from keyfold.sources.commits import CommittedFolder, Record
 from keyfold.sources.files import Files
 
+# The session setting for the size up to which an update simply rewrites the whole dataset.
+REWRITE_LIMIT = "spark.keyfold.rewriteUpToBytes"
+_DEFAULT_REWRITE_LIMIT = 16 * 2**20
+_REMOVED = "_removed"
 
-class Dataset(CommittedFolder):
-    """Rows that readers see either before or after a replacement, never halfway.
 
-    A commit can carry marks, small JSON values such as a bookmark, that change together with the rows.
-    """
+class Dataset(CommittedFolder):
+    """Rows that readers see either before or after a change, never halfway."""
 
     def create(self, schema: StructType, attached: str | None = None) -> None:
         """Start without rows, or with the Parquet data at ``attached``, which is read in place and never changed."""
         location = attached and Files(self.spark, attached).root
-        self._commit({"schema": schema.jsonValue(), "parts": [], "attached": location, "marks": {}})
+        self._commit({"schema": schema.jsonValue(), "parts": {}, "attached": location, "marks": {}})
+
+    def create_if_missing(self, schema: StructType) -> None:
+        if not self.exists:
+            self.create(schema)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier commit. Lost files are an error, not fewer rows."""
         record = self._record if version is None else self._read_record(version)
-        reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
-        reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        if not record["parts"]:
-            return reader.parquet(record["attached"]) if record["attached"] else self._no_rows()
-        location = f"{self.path}/{record['parts'][0]}"
-        if self._files.size(location) != record["bytes"]:
-            raise DamagedStore(f"{location} no longer holds the files that were committed")
-        return reader.parquet(location)
+        base = self._read_base(record)
+        if "overlay" not in record:
+            return base
+        overlay = self._read_overlay(record)
+        untouched = base.join(overlay, record["keys"], "left_anti").select(columns(base.columns))
+        return untouched.unionByName(overlay.where(~F.col(_REMOVED)).drop(_REMOVED))
 
     def replace(self, rows: DataFrame, **marks: Any) -> None:
         """Write rows, which may derive from the current ones, and switch to them once they are complete."""
-        write = self._new_write()
-        rows.write.parquet(f"{self.path}/{write}")
-        size = self._files.size(f"{self.path}/{write}")
-        self._commit({"schema": rows.schema.jsonValue(), "parts": [write], "bytes": size, "marks": marks})
+        part, size = self._write(rows)
+        self._commit({"schema": rows.schema.jsonValue(), "parts": {part: size}, "base": part, "marks": marks})
+
+    def update(
+        self, keys: Sequence[str], rows: DataFrame | None = None, removed: DataFrame | None = None, **marks: Any
+    ) -> None:
+        """In a dataset with one row per key, take out the ``removed`` keys and then put in ``rows``, in one commit.
+
+        A large dataset isn't rewritten for this. Its recent changes are kept in a small overlay that ``read`` lays
+        over it, and are merged in once writing the overlays has cost as much as one rewrite.
+        """
+        base_size = self._base_size()
+        if base_size <= int(self.spark.conf.get(REWRITE_LIMIT, str(_DEFAULT_REWRITE_LIMIT))):
+            kept = self.read() if removed is None else remove_keys(self.read(), removed, keys)
+            updated = kept if rows is None else put_entries(kept, rows, keys)
+            self.replace(updated.select(columns(self.schema.names)), **marks)
+            return
+        self._extend_overlay(keys, rows, removed, marks)
+        if self._record["overlay_cost"] > base_size:
+            self.replace(self.read(), **marks)
 
-    def mark(self, name: str, default: Any = None) -> Any:
-        return self._record["marks"].get(name, default) if self.exists else default
+    def _extend_overlay(
+        self, keys: Sequence[str], rows: DataFrame | None, removed: DataFrame | None, marks: dict[str, Any]
+    ) -> None:
+        record = self._record
+        overlay = self._read_overlay(record)
+        if removed is not None:
+            gone = removed.select(columns(keys)).where(all_present(keys)).distinct()
+            overlay = put_entries(overlay, gone.withColumn(_REMOVED, F.lit(True)).to(overlay.schema.toNullable()), keys)
+        if rows is not None:
+            overlay = put_entries(overlay, rows.withColumn(_REMOVED, F.lit(False)), keys)
+        part, size = self._write(overlay.hint("rebalance"))
+        parts = {name: old_size for name, old_size in record["parts"].items() if name == record.get("base")}
+        changes = {"overlay": part, "overlay_cost": record.get("overlay_cost", 0) + size, "keys": list(keys)}
+        self._commit({**record, **changes, "parts": {**parts, part: size}, "marks": marks})
 
-    def set_marks(self, **marks: Any) -> None:
-        """Commit new marks for the current rows."""
-        self._commit({**self._record, "marks": {**self._record["marks"], **marks}})
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        part = self._new_write()
+        rows.write.parquet(f"{self.path}/{part}")
+        return part, self._files.usage(f"{self.path}/{part}").size
+
+    def _base_size(self) -> int:
+        if attached := self._record.get("attached"):
+            return Files(self.spark, attached).usage(attached).size
+        return self._record["parts"].get(self._record.get("base"), 0)
+
+    def _read_base(self, record: Record) -> DataFrame:
+        schema = StructType.fromJson(record["schema"])
+        if record.get("attached"):
+            return self._reader(schema).parquet(record["attached"])
+        return self._read_part(record, "base", schema)
+
+    def _read_overlay(self, record: Record) -> DataFrame:
+        return self._read_part(record, "overlay", StructType.fromJson(record["schema"]).add(_REMOVED, BooleanType()))
+
+    def _read_part(self, record: Record, role: str, schema: StructType) -> DataFrame:
+        if role not in record:
+            return self._no_rows(schema)
+        location = f"{self.path}/{record[role]}"
+        if self._files.usage(location).size != record["parts"][record[role]]:
+            raise DamagedStore(f"{location} no longer holds the files that were committed")
+        return self._reader(schema).parquet(location)

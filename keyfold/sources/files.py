@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,11 @@ from pyspark.sql import SparkSession
 _made_in_this_run: set[str] = set()
 
 
+class Usage(NamedTuple):
+    files: int
+    size: int
+
+
 class Files:
     """The file system that holds ``location``; ``root`` is that location as a full URI."""
 
@@ -18,17 +24,21 @@ class Files:
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._fs.makeQualified(self._path(location)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        path = self._path(folder)
-        if not self._fs.exists(path):
+        if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
-    def size(self, folder: str) -> int:
-        """The bytes of all files below a folder; 0 if it does not exist."""
-        path = self._path(folder)
-        return self._fs.getContentSummary(path).getLength() if self._fs.exists(path) else 0
+    def usage(self, folder: str) -> Usage:
+        """The number of files below a folder and their bytes; both 0 if it does not exist."""
+        if not self.exists(folder):
+            return Usage(0, 0)
+        summary = self._fs.getContentSummary(self._path(folder))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def read_text(self, file: str) -> str:
         stream = self._fs.open(self._path(file))
@@ -56,9 +66,10 @@ class Files:
 
     def move(self, source: str, target: str) -> bool:
         """Rename without ever replacing the target."""
-        return not self._fs.exists(self._path(target)) and self._fs.rename(self._path(source), self._path(target))
+        return not self.exists(target) and self._fs.rename(self._path(source), self._path(target))
 
-    def claim(self, path: str) -> str:
+    @staticmethod
+    def claim(path: str) -> str:
         """Note that this run is the maker of a path, which allows ``discard`` to remove it."""
         _made_in_this_run.add(path)
         return path

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from keyfold.functions.columns import FOLDER, STAMP, columns
-from keyfold.sources.commits import WRITE, CommittedFolder
+from keyfold.functions.columns import FOLDER, STAMP, WRITE, columns, own_columns, with_version_columns
+from keyfold.sources.commits import CommittedFolder
 from keyfold.sources.files import Files
 
 # The folder name under which Spark stores an empty partition value.
@@ -18,26 +20,38 @@ _UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class History(CommittedFolder):
-    """Rows stored as ``<path>/keyfold_write=<id>/partition_date_folder=<day>/*.parquet``."""
+    """Rows stored as ``<path>/keyfold_write=<id>/partition_date_folder=<day>/*.parquet``.
 
-    def create(self, schema: StructType, keys: Sequence[str], attached: str | None = None) -> None:
+    A commit lists these parts, each with an upper bound on its stamps if one is known. A read of some folders, or
+    of recent stamps, thus never lists or opens the files of the other parts.
+    """
+
+    def create(
+        self, schema: StructType, keys: Sequence[str], attached: str | None = None, rows: DataFrame | None = None
+    ) -> None:
         """Start a history of rows with this schema, to which the stamp and the folder are added.
 
-        The Parquet data at ``attached`` becomes its first content. It is read in place and never changed.
+        Its first content is a copy of ``rows``, or the Parquet data at ``attached``, which is read in place and
+        never changed.
         """
-        version_fields = [StructField(STAMP, LongType()), StructField(FOLDER, StringType())]
+        stored = with_version_columns(schema)
+        parts = [] if rows is None else self._write(_packed(rows, keys), stored)
         self._commit(
             {
-                "schema": StructType(schema.toNullable().fields + version_fields).jsonValue(),
+                "schema": stored.jsonValue(),
                 "keys": list(keys),
-                "parts": [],
+                "parts": dict.fromkeys(parts),
                 "attached": attached and Files(self.spark, attached).root,
                 "replaced_in_attached": [],
                 "last_stamp": None,
-                "rewrites": 0,
+                "marks": {},
             }
         )
 
+    def create_if_missing(self, schema: StructType, keys: Sequence[str]) -> None:
+        if not self.exists:
+            self.create(schema, keys)
+
     @property
     def keys(self) -> list[str]:
         return self._record["keys"]
@@ -47,61 +61,76 @@ class History(CommittedFolder):
         """The outside location that still supplies some of the rows, if any."""
         return self._record["attached"]
 
-    @property
-    def rewrites(self) -> int:
-        """How often folders were replaced. While this number stands still, no row has left the history."""
-        return self._record["rewrites"]
-
     def last_stamp(self) -> int | None:
         """The greatest stamp written so far. Each commit carries it on, so it is scanned for at most once."""
         if self._record["last_stamp"] is None and (self._record["parts"] or self.attached):
             self._record["last_stamp"] = self.read().agg(F.max(STAMP)).first()[0]
         return self._record["last_stamp"]
 
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some date folders, in which case no other folder is even listed."""
-        parts = self._record["parts"]
-        own = self._read_parts(parts if folders is None else [part for part in parts if _folder_of(part) in folders])
-        if not self.attached:
-            return own
-        outside = self.spark.read.schema(self.schema).parquet(self.attached)
-        if self._record["replaced_in_attached"]:
-            outside = outside.where(~F.col(FOLDER).isin(self._record["replaced_in_attached"]))
-        if folders is not None:
-            outside = outside.where(F.col(FOLDER).isin(list(folders)))
-        return own.unionByName(outside)
-
-    def append(self, rows: DataFrame, last_stamp: int | None = None) -> DataFrame:
-        """Add rows to their date folders and return them as stored. ``last_stamp`` is their greatest stamp."""
-        stamps = self._stamps_after(last_stamp)
-        parts = self._write(rows)
-        self._commit({**self._record, **stamps, "parts": self._record["parts"] + parts})
+    def read(self, folders: Collection[str] | None = None, after: int | None = None) -> DataFrame:
+        """All rows, or only those of some date folders, or only those with a stamp above ``after``."""
+        parts = [
+            part
+            for part, bound in self._record["parts"].items()
+            if (folders is None or _folder_of(part) in folders) and (after is None or bound is None or bound > after)
+        ]
+        rows = self._read_parts(parts)
+        if self.attached:
+            rows = rows.unionByName(self._read_attached(folders))
+        return rows if after is None else rows.where(F.col(STAMP) > after)
+
+    def append(self, rows: DataFrame, last_stamp: int | None) -> DataFrame:
+        """Add rows to their date folders and return them as stored.
+
+        ``last_stamp`` is their greatest stamp, and None for rows without stamps.
+        """
+        stamps = [self._record["last_stamp"]] if last_stamp is None else [self.last_stamp(), last_stamp]
+        parts = self._write(rows, self.schema)
+        self._commit(
+            {
+                **self._record,
+                "parts": {**self._record["parts"], **dict.fromkeys(parts, last_stamp)},
+                "last_stamp": max((stamp for stamp in stamps if stamp is not None), default=None),
+            }
+        )
         return self._read_parts(parts)
 
-    def replace(self, rows: DataFrame, folders: Collection[str] | None = None, last_stamp: int | None = None) -> None:
-        """Make rows the whole content of some date folders, or of the history, once they are completely written.
+    def replace(self, rows: DataFrame, folders: Collection[str] | None = None, **marks: Any) -> None:
+        """Keep only ``rows`` of some date folders, or of the whole history, once they are completely written.
 
-        A replaced folder that gets no rows disappears.
+        A replaced folder that keeps no rows disappears.
         """
-        changes = {**self._stamps_after(last_stamp), "rewrites": self.rewrites + 1}
+        record = {**self._record, "marks": {**self._record["marks"], **marks}}
         if folders is None:
-            kept = []
-            changes |= {"attached": None, "replaced_in_attached": []}
+            record |= {"parts": {}, "attached": None, "replaced_in_attached": []}
         else:
-            kept = [part for part in self._record["parts"] if _folder_of(part) not in folders]
+            bounds = record["parts"]
+            record["parts"] = {part: bounds[part] for part in bounds if _folder_of(part) not in folders}
             if self.attached:
-                changes["replaced_in_attached"] = sorted({*self._record["replaced_in_attached"], *folders})
-        self._commit({**self._record, **changes, "parts": kept + self._write(by_folder(rows))})
+                record["replaced_in_attached"] = sorted({*record["replaced_in_attached"], *folders})
+        parts = self._write(_packed(rows, self.keys), self.schema)
+        self._commit({**record, "parts": {**record["parts"], **dict.fromkeys(parts, record["last_stamp"])}})
+
+    def add_columns(self, added: StructType) -> None:
+        """Widen the schema. No file is rewritten: rows that are already stored read as null in the new columns."""
+        widened = with_version_columns(StructType([*own_columns(self.schema), *added]))
+        self._commit({**self._record, "schema": widened.jsonValue()})
+
+    def fragmented_folders(self, min_file_size: int) -> set[str]:
+        """The date folders that several writes have filled with files of less than this many bytes on average."""
+        parts_in = defaultdict(list)
+        for part in self._record["parts"]:
+            parts_in[_folder_of(part)].append(f"{self.path}/{part}")
+
+        def is_fragmented(parts: list[str]) -> bool:
+            usages = [self._files.usage(part) for part in parts]
+            return sum(usage.size for usage in usages) < min_file_size * sum(usage.files for usage in usages)
 
-    def _stamps_after(self, stamp: int | None) -> dict[str, int]:
-        if stamp is None:
-            return {}
-        before = self.last_stamp()
-        return {"last_stamp": stamp if before is None else max(before, stamp)}
+        return {folder for folder, parts in parts_in.items() if len(parts) > 1 and is_fragmented(parts)}
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
         write = self._new_write()
-        rows.select(columns(self.schema.names)).write.partitionBy(FOLDER).parquet(f"{self.path}/{write}")
+        rows.select(columns(schema.names)).write.partitionBy(FOLDER).parquet(f"{self.path}/{write}")
         parts = [f"{write}/{name}" for name in self._subfolders(write)]
         for part in parts:
             self._files.claim(f"{self.path}/{part}")
@@ -109,11 +138,17 @@ class History(CommittedFolder):
 
     def _read_parts(self, parts: list[str]) -> DataFrame:
         if not parts:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            return self._no_rows(self.schema)
+        reader = self._reader(self.schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{part}" for part in parts)).drop(WRITE)
         return rows if all(map(_folder_of, parts)) else rows.fillna({FOLDER: ""})
 
+    def _read_attached(self, folders: Collection[str] | None) -> DataFrame:
+        rows = self._reader(self.schema).parquet(self.attached)
+        if self._record["replaced_in_attached"]:
+            rows = rows.where(~F.col(FOLDER).isin(self._record["replaced_in_attached"]))
+        return rows if folders is None else rows.where(F.col(FOLDER).isin(list(folders)))
+
 
 def by_folder(rows: DataFrame) -> DataFrame:
     """Arrange rows for writing few, well-sized files: Spark merges small folders' tasks and splits large ones."""
@@ -125,6 +160,11 @@ def folders_of(rows: DataFrame) -> set[str]:
     return {row[FOLDER] for row in rows.select(FOLDER).distinct().collect()}
 
 
+def _packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # The writer sorts by folder anyway. Sorting on by key lets a search for a key skip most pages of each file.
+    return by_folder(rows).sortWithinPartitions(FOLDER, *columns(keys))
+
+
 def _folder_of(part: str) -> str:
     name = unquote(part.rpartition("=")[2])
     return "" if name == _UNNAMED_FOLDER else name

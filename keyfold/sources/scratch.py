@@ -7,32 +7,58 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from keyfold.errors import KeyfoldError
+from keyfold.sources.files import Files
+
+_handed_out: set[str] = set()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    _handed_out.add(Files.claim(path))
+    return path
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove all scratch folders that this process has made. Call it once their results are stored elsewhere."""
+    while _handed_out:
+        _remove(spark, next(iter(_handed_out)))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into scratch Parquet. This cuts their lineage and tells Spark their true size."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _round_trip(rows, rows.sparkSession, scratch_path(rows.sparkSession, "step"))
+
+
+def materialize_counting(rows: DataFrame, /, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize`` rows and, in the same job, count those that meet each condition."""
+    counts = Observation()
+    observed = rows.observe(counts, *(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+    return materialize(observed), counts.get
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several jobs in the block read. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read through the given session, and removed at the end of the block."""
+    path = scratch_path(spark, "step")
     try:
-        yield rows
+        yield _round_trip(rows, spark, path)
     finally:
-        rows.unpersist()
+        _remove(spark, path)
+
+
+def _round_trip(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    _handed_out.discard(path)
+    Files(spark, path).discard(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,158 +1,103 @@
-"""Reports that follow a stream. Their results don't depend on arrival order, lateness, redelivery or restarts."""
+"""Reports that follow a stream. Their results don't depend on arrival order, lateness, redelivery or restarts.
+
+Reports that must count each change once land the changes in a history first. Their mark ``includes`` is committed
+together with their rows and tells up to which of that history's stamps they have got.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from keyfold.functions.columns import FOLDER, STAMP, all_present, column, columns
-from keyfold.functions.dates import day_folder
-from keyfold.operators.change_log import ChangeLog, fuse_bursts, hourly_counts, last_changes, single_bursts
-from keyfold.operators.skew import lookup
+from pyspark.sql.streaming import DataStreamWriter
+
+from keyfold.functions.columns import all_present, column, columns
+from keyfold.operators.change_log import (
+    ChangeLog,
+    bursts_in_reach,
+    fuse_bursts,
+    hourly_terms,
+    last_changes,
+    single_bursts,
+    sum_by_hour,
+)
 from keyfold.sources.dataset import Dataset
 from keyfold.sources.history import History
-from keyfold.sources.scratch import cached
-from keyfold.streaming.tables import KEPT_COMMITS, AppendOnce, merge_by_key
-
+from keyfold.sources.scratch import materialized
+from keyfold.streaming.landing import Landing
+from keyfold.streaming.runner import KEPT_COMMITS
+from keyfold.streaming.tables import store_updates
 
-def repeated_key_alerts(feed: DataFrame, keys: Sequence[str], serial: str) -> DataFrame:
-    """From a streaming feed, the keys that have come more than once within a batch, with their range of serials.
 
-    This is a streaming aggregate with one small state row per batch and key, for which RocksDB state is advised.
-    """
-    return (
+def alert_repeated_keys(feed: DataFrame, keys: Sequence[str], serial: str, alerts: Dataset) -> DataStreamWriter:
+    """List the keys that have come more than once within a batch of a feed, with their rows and range of serials."""
+    batch_key = ["batch_id", *keys]
+    counts = (
         feed.where(all_present(keys))
-        .groupBy("batch_id", *columns(keys))
+        .groupBy(columns(batch_key))
         .agg(
             F.count("*").alias("row_count"),
             F.min(column(serial)).alias(f"first_{serial}"),
             F.max(column(serial)).alias(f"last_{serial}"),
         )
-        .where(F.col("row_count") > 1)
     )
+    return store_updates(counts.where(F.col("row_count") > 1), batch_key, alerts)
 
 
-class KeepLatest:
-    """Store the updates of a streaming aggregate, each in place of the earlier row of its key."""
-
-    def __init__(self, report: Dataset, schema: StructType, keys: Sequence[str]):
-        self._report, self._keys = report, list(keys)
-        if not report.exists:
-            report.create(schema)
-
-    def __call__(self, updates: DataFrame, increment: int) -> None:
-        with cached(updates):
-            if updates.count():
-                self._report.replace(self.rows().join(updates, self._keys, "left_anti").unionByName(updates))
-                self._report.reclaim(KEPT_COMMITS)
-
-    def rows(self) -> DataFrame:
-        return self._report.read()
-
-
-class Enrich:
-    """Add the columns of a table with one row per key to each increment, and pass the result on to be landed once.
+def total_live_keys(changes: DataFrame, log: ChangeLog, groups: Sequence[str], totals: Dataset) -> DataStreamWriter:
+    """Keep, per group, the ``live_keys`` of a change log and their ``last_changed_at``.
 
-    The join runs per increment and not in the streaming plan, where a hot key could not be split.
+    The state holds each key's deciding change. A latest time cannot be subtracted, so each partition of that narrow
+    state is summed anew where it lies, which also withdraws the keys that moved or were deleted.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], output: History, schema: StructType, log: ChangeLog):
-        self._table, self._keys, self._log = table, keys, log
-        enriched = self._enrich(table.sparkSession.createDataFrame([], schema))
-        self._output = AppendOnce(output, enriched.schema, log.id, log.received_at)
-
-    def __call__(self, changes: DataFrame, increment: int) -> None:
-        with cached(self._enrich(changes)) as enriched:
-            self._output(enriched, increment)
-
-    def rows(self) -> DataFrame:
-        return self._output.rows()
-
-    def _enrich(self, changes: DataFrame) -> DataFrame:
-        return lookup(changes, self._table, self._keys, spread_by=[self._log.id])
-
-
-class HourlyCounts:
-    """Keep ``hourly_counts`` of a change log, adding each change once, to its own hour, however late it comes."""
+    def sum_up(deciding: DataFrame) -> DataFrame:
+        live = deciding.where(log.has_mode("update"))
+        return live.groupBy(columns(groups)).agg(
+            F.count("*").alias("live_keys"), F.max(column(log.changed_at)).alias("last_changed_at")
+        )
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, log: ChangeLog, late_after: timedelta):
-        self._log, self._late_after = log, late_after
-        self._seen = AppendOnce(History(spark, f"{path}/seen"), schema, log.id, log.changed_at)
-        self._counts = Dataset(spark, f"{path}/counts")
-        if not self._counts.exists:
-            self._counts.create(hourly_counts(self._seen.rows(), log, late_after).schema)
+    def write(deciding: DataFrame, _increment: int) -> None:
+        totals.replace(sum_up(deciding))
+        totals.reclaim(KEPT_COMMITS)
 
-    def __call__(self, changes: DataFrame, increment: int) -> None:
-        if increment <= self._counts.mark("increment", -1):
-            return
-        days = self._seen.land(changes.where(column(self._log.changed_at).isNotNull()), increment)
-        added = hourly_counts(self._seen.first_seen(increment, days), self._log, self._late_after)
-        hour, *figures = added.columns
-        counts = self.rows().unionByName(added).groupBy(hour).agg(*(F.sum(name).alias(name) for name in figures))
-        self._counts.replace(counts, increment=increment)
-        self._counts.reclaim(KEPT_COMMITS)
+    narrow = log.usable(changes).select(columns([*log.keys, log.id, log.mode, log.changed_at, *groups]))
+    totals.create_if_missing(sum_up(narrow).schema)
+    return last_changes(narrow, log).writeStream.outputMode("complete").foreachBatch(write)
 
-    def rows(self) -> DataFrame:
-        return self._counts.read()
 
+def count_by_hour(
+    changes: DataFrame, log: ChangeLog, late_after: timedelta, seen: History, counts: Dataset
+) -> DataStreamWriter:
+    """Keep the counts of ``hourly_terms``, adding each change once, to its own hour, however late it comes."""
 
-class LiveTotals:
-    """Keep, per group, the ``live_keys`` of a change log and their ``last_changed_at``.
+    def add_new_changes() -> None:
+        if seen.last_stamp() != counts.mark("includes"):
+            terms = seen.read(after=counts.mark("includes")).select(counts.schema.names)
+            counts.replace(sum_by_hour(terms.unionByName(counts.read())), includes=seen.last_stamp())
+            counts.reclaim(KEPT_COMMITS)
 
-    Each key's deciding change is stored, deletes included. A latest time cannot be subtracted, so the totals are
-    summed anew from that narrow state, which also withdraws keys that moved or were deleted.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, log: ChangeLog, groups: Sequence[str]):
-        self._log, self._groups = log, groups
-        self._deciding, self._totals = Dataset(spark, f"{path}/deciding"), Dataset(spark, f"{path}/totals")
-        if not self._totals.exists:
-            self._deciding.create(schema)
-            self._totals.create(self._sum_up().schema)
-
-    def __call__(self, changes: DataFrame, increment: int) -> None:
-        offers = last_changes(self._log.usable(changes), self._log)
-        if merge_by_key(self._deciding, offers, self._log.keys, lambda rivals: last_changes(rivals, self._log)):
-            self._totals.replace(self._sum_up())
-            self._totals.reclaim(KEPT_COMMITS)
-
-    def rows(self) -> DataFrame:
-        return self._totals.read()
-
-    def _sum_up(self) -> DataFrame:
-        live = self._deciding.read().where(self._log.has_mode("update"))
-        return live.groupBy(columns(self._groups)).agg(
-            F.count("*").alias("live_keys"), F.max(column(self._log.changed_at)).alias("last_changed_at")
-        )
+    landing = Landing(hourly_terms(changes, log, late_after), log.id, "hour_start", seen)
+    counts.create_if_missing(sum_by_hour(landing.stream).schema)
+    return landing.writer(then=add_new_changes)
 
 
-class Bursts:
-    """Keep the bursts of a change log: runs of a key's changes that lie at most ``gap`` apart.
+def track_bursts(changes: DataFrame, log: ChangeLog, gap: timedelta, seen: History, bursts: Dataset) -> DataStreamWriter:
+    """Keep the bursts of a change log: the runs of a key's changes that lie at most ``gap`` apart.
 
-    Bursts are stored cut at midnight, so an increment rewrites only the days it touches; ``rows`` joins the pieces.
+    An increment takes up again only the stored bursts that its changes can reach, so a late change may fuse two.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, log: ChangeLog, gap: timedelta):
-        self._log, self._gap = log, gap
-        self._seen = AppendOnce(History(spark, f"{path}/seen"), schema, log.id, log.changed_at)
-        self._pieces = History(spark, f"{path}/bursts")
-        if not self._pieces.exists:
-            self._pieces.create(single_bursts(self._seen.rows(), log).schema, log.keys)
-
-    def __call__(self, changes: DataFrame, increment: int) -> None:
-        done = self._pieces.last_stamp()
-        if done is not None and increment <= done:
-            return
-        if days := self._seen.land(self._log.usable(changes), increment):
-            added = single_bursts(self._seen.first_seen(increment, days), self._log)
-            pieces = added.withColumn(FOLDER, day_folder(F.col("burst_start"))).unionByName(self._pieces.read(days).drop(STAMP))
-            fused = fuse_bursts(pieces, [*self._log.keys, FOLDER], self._gap)
-            self._pieces.replace(fused.withColumn(STAMP, F.lit(increment).cast("bigint")), days, increment)
-            self._pieces.reclaim(KEPT_COMMITS)
-
-    def rows(self) -> DataFrame:
-        return fuse_bursts(self._pieces.read(), self._log.keys, self._gap)
+    def add_new_changes() -> None:
+        if seen.last_stamp() != bursts.mark("includes"):
+            added = single_bursts(seen.read(after=bursts.mark("includes")), log)
+            reopened = bursts_in_reach(bursts.read(), added, log.keys, gap)
+            with materialized(fuse_bursts(added.unionByName(reopened), log.keys, gap), bursts.spark) as fused:
+                bursts.update([*log.keys, "burst_start"], fused, removed=reopened, includes=seen.last_stamp())
+            bursts.reclaim(KEPT_COMMITS)
+
+    narrow = log.usable(changes).select(columns([log.id, *log.keys, log.changed_at]))
+    bursts.create_if_missing(single_bursts(narrow, log).schema)
+    return Landing(narrow, log.id, log.changed_at, seen).writer(then=add_new_changes)

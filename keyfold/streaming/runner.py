@@ -1,4 +1,8 @@
-"""Running a sink over a stream, and replaying a stored log as one."""
+"""Starting streaming jobs, and replaying a stored log as a stream.
+
+A streaming job here is a function that takes a streaming DataFrame and the stores to write to, and returns a
+``DataStreamWriter`` for ``start``. After a stop Spark repeats the last increment, which every job tolerates.
+"""
 
 from __future__ import annotations
 
@@ -6,25 +10,40 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyfold.errors import KeyfoldError
 from keyfold.sources.files import Files
-from keyfold.sources.scratch import scratch_path
+from keyfold.sources.scratch import materialized, scratch_path
 
-# A sink takes the rows of an increment and its number. After a stop, Spark hands it the last increment again.
-Sink = Callable[[DataFrame, int], None]
+# A job frees older versions of what it stores, but keeps this many for readers that are still at work.
+KEPT_COMMITS = 5
+_INCREMENT = "replay_increment"
 
 
-def start(stream: DataFrame, sink: Sink, progress: str, every: str | None = None) -> StreamingQuery:
-    """Feed a stream to a sink, resuming from the progress saved in the shared folder ``progress``.
+def start(writer: DataStreamWriter, progress: str, every: str | None = None) -> StreamingQuery:
+    """Start a job, resuming from the progress saved in the shared folder ``progress``.
 
     With an interval such as ``"5 minutes"`` the query keeps running; without, it ends once it has caught up.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", progress)
+    writer = writer.option("checkpointLocation", progress)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def for_each_update(aggregate: DataFrame, write: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """After each increment, hand ``write`` the rows of a streaming aggregate that the increment touched.
+
+    They pass through scratch files, so ``write`` can read them repeatedly, and with adaptive execution, which Spark
+    turns off inside a stateful query.
+    """
+
+    def handle(rows: DataFrame, _increment: int) -> None:
+        with materialized(rows, aggregate.sparkSession) as stored:
+            write(stored)
+
+    return aggregate.writeStream.outputMode("update").foreachBatch(handle)
+
+
 class Replay:
     """A stored log, delivered unchanged to a file stream in about equal increments in order of ``arrival``.
 
@@ -34,26 +53,26 @@ class Replay:
     def __init__(self, rows: DataFrame, arrival: Column, increments: int = 3):
         spark = rows.sparkSession
         self._files = Files(spark, scratch_path(spark, "replay"))
-        self._waiting, self.inbox, self.progress = (
-            f"{self._files.root}/{name}" for name in ("waiting", "inbox", "progress")
-        )
+        self._waiting = f"{self._files.root}/waiting"
+        self.inbox = f"{self._files.root}/inbox"
+        self.progress = f"{self._files.root}/progress"
         shares = [place / increments for place in range(1, increments + 1)]
         ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
         increment = sum((F.when(arrival > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-        numbered = rows.withColumn("replay_increment", F.lpad(increment.cast("string"), 6, "0"))
-        numbered.write.partitionBy("replay_increment").parquet(self._waiting)
+        numbered = rows.withColumn(_INCREMENT, F.lpad(increment.cast("string"), 6, "0"))
+        numbered.write.partitionBy(_INCREMENT).parquet(self._waiting)
         self._files.make_folder(self.inbox)
         self.stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(self.inbox)
 
     def deliveries(self) -> Iterator[str]:
         """Move the increments into the stream's inbox one at a time, yielding where each one now lies."""
         for name in self._files.names_in(self._waiting):
-            if name.startswith("replay_increment="):
+            if name.startswith(_INCREMENT):
                 if not self._files.move(f"{self._waiting}/{name}", f"{self.inbox}/{name}"):
                     raise KeyfoldError(f"Could not deliver {name} to {self.inbox}")
                 yield f"{self.inbox}/{name}"
 
-    def run(self, sink: Sink, stream: DataFrame | None = None) -> None:
-        """After each delivery, resume the query on ``stream``, by default the log itself, until it has caught up."""
+    def run(self, writer: DataStreamWriter) -> None:
+        """After each delivery, resume a job on ``stream`` from its saved progress and stop it once it has caught up."""
         for _ in self.deliveries():
-            start(self.stream if stream is None else stream, sink, self.progress).awaitTermination()
+            start(writer, self.progress).awaitTermination()

@@ -1,121 +1,54 @@
-"""Sinks that keep a keyed table, an index or a history current. Each can be handed an increment twice."""
+"""Streaming jobs that keep a keyed table or an index current.
+
+Each is a streaming aggregate with one state row per key, so an increment costs what it brings, not what is stored,
+and a hot key is reduced to one row in every task before the shuffle.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter
 
-from keyfold.functions.columns import FOLDER, STAMP, column, columns
-from keyfold.functions.dates import day_folder, is_date_folder
+from keyfold.functions.columns import FOLDER, STAMP
+from keyfold.functions.dates import is_date_folder
 from keyfold.operators.change_log import ChangeLog, last_changes
 from keyfold.operators.index import newest_entries
-from keyfold.operators.snapshot import live_rows
 from keyfold.sources.dataset import Dataset
-from keyfold.sources.history import History, by_folder, folders_of
-from keyfold.sources.scratch import cached
+from keyfold.streaming.runner import KEPT_COMMITS, for_each_update
 from keyfold.table import KeyedTable
 
-# A sink frees older versions of what it stores, but keeps this many for readers that are still at work.
-KEPT_COMMITS = 5
-
-
-class ApplyChanges:
-    """Apply a change log to a keyed table, in which each key's last change decides, whenever it arrives.
-
-    A delete is stored as a row too, so that a late, older update cannot undo it; ``rows`` hides those markers.
-    Only changes that beat the stored one are written, which makes redeliveries and replays harmless.
-    """
-
-    def __init__(self, table: KeyedTable, schema: StructType, log: ChangeLog):
-        self._table, self._log = table, log
-        table.create_if_missing(schema)
-
-    def __call__(self, changes: DataFrame, increment: int) -> None:
-        table, keys = self._table, self._table.keys
-        with cached(last_changes(self._log.usable(changes), self._log)) as offers:
-            if not offers.count():
-                return
-            stored = live_rows(table.history().join(offers, keys, "left_semi"), table.index(), keys)
-            rivals = offers.join(stored.select(*columns(keys), self._log.position().alias("_stored")), keys, "left")
-            winners = rivals.where(F.col("_stored").isNull() | (self._log.position() > F.col("_stored")))
-            table.commit(table.stage(winners.drop("_stored")))
-        table.index_store.reclaim(KEPT_COMMITS)
-
-    def rows(self) -> DataFrame:
-        """The keys whose deciding change is an update, each with that change."""
-        return self._table.snapshot().where(self._log.has_mode("update"))
-
 
-class AppendOnce:
-    """Land rows in the date folders of a history, each ``id`` once however much later an exact copy comes again.
+def apply_changes(changes: DataFrame, log: ChangeLog, table: KeyedTable) -> DataStreamWriter:
+    """Upsert and delete the keys of a change log in a table. Each key's last change decides, whenever it arrives.
 
-    A copy falls into its original's folder, so an increment is only compared with the ids of the days it touches.
-    No state is held besides the history, and no watermark has to give up on late rows.
+    The state remembers deletes too, so a late, older update cannot undo one. A repeated increment writes the same
+    rows under a new stamp, which replaces them instead of doubling them.
     """
 
-    def __init__(self, history: History, schema: StructType, id: str, dated_by: str):
-        self._history, self._id, self._dated_by = history, id, dated_by
-        if not history.exists:
-            history.create(schema, [id])
+    def write(deciding: DataFrame) -> None:
+        updates, deletes = deciding.where(log.has_mode("update")), deciding.where(log.has_mode("delete"))
+        table.commit(table.stage(updates.hint("rebalance")), deleted=deletes)
+        table.reclaim(KEPT_COMMITS)
 
-    def __call__(self, rows: DataFrame, increment: int) -> None:
-        self.land(rows, increment)
+    table.create_if_missing(changes.schema)
+    return for_each_update(last_changes(log.usable(changes), log), write)
 
-    def land(self, rows: DataFrame, increment: int) -> set[str]:
-        """Store the new rows with the increment's number as their stamp, and return the folders it touches."""
-        dated = rows.withColumns({STAMP: F.lit(increment).cast("bigint"), FOLDER: day_folder(column(self._dated_by))})
-        if folders := folders_of(dated):
-            fresh = dated.dropDuplicates([self._id]).join(self._history.read(folders), self._id, "left_anti")
-            self._history.append(by_folder(fresh), increment)
-            self._history.reclaim(KEPT_COMMITS)
-        return folders
 
-    def first_seen(self, increment: int, folders: set[str]) -> DataFrame:
-        """The rows that an increment brought for the first time; the same ones when it is replayed."""
-        return self._history.read(folders).where(F.col(STAMP) == increment)
+def follow_history(history: DataFrame, keys: Sequence[str], index: Dataset) -> DataStreamWriter:
+    """From a stream of history rows, keep a replica's index of each key's newest version and its ``first_stamp``."""
+    entries = newest_entries(history.where(is_date_folder(F.col(FOLDER))), keys, first_stamp=F.min(STAMP))
+    return store_updates(entries, keys, index)
 
-    def rows(self) -> DataFrame:
-        return self._history.read().drop(STAMP)
 
+def store_updates(aggregate: DataFrame, keys: Sequence[str], target: Dataset) -> DataStreamWriter:
+    """Keep the result of a streaming aggregate in a dataset, each new row in place of the earlier one of its key."""
 
-class FollowHistory:
-    """Keep a replica's index of each key's newest version, and its ``first_stamp``, from a stream of history rows.
+    def write(rows: DataFrame) -> None:
+        target.update(keys, rows)
+        target.reclaim(KEPT_COMMITS)
 
-    Greatest and least values don't change when rows come again, so replays need no bookkeeping.
-    """
-
-    def __init__(self, index: Dataset, schema: StructType, keys: Sequence[str]):
-        self._index, self._keys = index, list(keys)
-        if not index.exists:
-            index.create(self._entries(index.spark.createDataFrame([], schema), STAMP).schema)
-
-    def __call__(self, rows: DataFrame, increment: int) -> None:
-        offers = self._entries(rows.where(is_date_folder(F.col(FOLDER))), STAMP)
-        merge_by_key(self._index, offers, self._keys, lambda rivals: self._entries(rivals, "first_stamp"))
-
-    def rows(self) -> DataFrame:
-        return self._index.read()
-
-    def _entries(self, rows: DataFrame, first_stamp: str) -> DataFrame:
-        return newest_entries(rows, self._keys, first_stamp=F.min(first_stamp))
-
-
-def merge_by_key(
-    state: Dataset, offers: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-) -> bool:
-    """Merge offers into stored rows, both one per key, and tell whether there were any.
-
-    ``combine`` reduces the rows of the offered keys to one each. If the offers are few, the other stored rows stream
-    through without a shuffle.
-    """
-    with cached(offers):
-        if not offers.count():
-            return False
-        stored = state.read()
-        touched = stored.join(offers, list(keys), "left_semi").unionByName(offers)
-        state.replace(stored.join(offers, list(keys), "left_anti").unionByName(combine(touched)))
-    state.reclaim(KEPT_COMMITS)
-    return True
+    target.create_if_missing(aggregate.schema)
+    return for_each_update(aggregate, write)

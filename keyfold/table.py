@@ -7,17 +7,28 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from keyfold.errors import DamagedStore, KeyfoldError
-from keyfold.functions.columns import FOLDER, STAMP, column, columns, key_list
+from pyspark.sql.types import StructType
+
+from keyfold.errors import DamagedStore, KeyfoldError, MissingTable
+from keyfold.functions.columns import (
+    FOLDER,
+    STAMP,
+    column,
+    columns,
+    entry_columns,
+    fields_named,
+    key_list,
+    own_columns,
+    with_version_columns,
+)
 from keyfold.functions.dates import folder_of_stamp
 from keyfold.operators.checks import KeyCounts, check_columns, check_keys, check_stamp, count_keys
 from keyfold.operators.folders import folder_staleness
-from keyfold.operators.index import index_entries, put_entries, remove_keys, stamp_rows
+from keyfold.operators.index import changed_entries, index_entries, stamp_rows
 from keyfold.operators.snapshot import live_rows
 from keyfold.sources.dataset import Dataset
-from keyfold.sources.history import History
+from keyfold.sources.history import History, folders_of
+from keyfold.sources.scratch import materialize
 
 
 class KeyedTable:
@@ -48,31 +59,63 @@ class KeyedTable:
     @property
     def schema(self) -> StructType:
         """The table's own columns, without stamp and folder."""
-        return _own_columns(self.history_store.schema)
-
-    def history(self, folders: Collection[str] | None = None) -> DataFrame:
-        """Every stored row, live or not, with its stamp and folder."""
-        return self.history_store.read(folders)
+        return own_columns(self.history_store.schema)
 
-    def index(self) -> DataFrame:
-        """One entry per key: the stamp and folder of its live version."""
-        if self.exists and not self.index_store.exists:
-            raise DamagedStore(f"Table {self.name} has a history but no index; rebuild the index")
-        return self.index_store.read()
-
-    def live(self) -> DataFrame:
+    @property
+    def version(self) -> int:
+        """The number of the index's newest commit, which rises with every upsert and delete."""
+        return self.index_store.version
+
+    def has_version(self, version: int) -> bool:
+        """Whether the table can still be read as it was at a version, which ends with the next compaction after it."""
+        is_complete = version >= self.history_store.mark("complete_since", 0)
+        return version == self.version or (is_complete and version in self.index_store.versions())
+
+    def history(self, folders: Collection[str] | None = None, after: int | None = None) -> DataFrame:
+        """Every stored row, live or not, with its stamp and folder; or those of some folders, or after a stamp."""
+        return self.history_store.read(folders, after)
+
+    def index(self, version: int | None = None) -> DataFrame:
+        """One entry per key: the stamp and folder of its live rows, now or at an earlier ``version``."""
+        self._require_index()
+        if version is not None and not self.has_version(version):
+            raise MissingTable(f"Table {self.name} cannot be read at version {version}")
+        return self.index_store.read(version)
+
+    def live(self, version: int | None = None) -> DataFrame:
         """The history rows that the index names, with their stamp and folder."""
-        return live_rows(self.history(), self.index(), self.keys)
+        return live_rows(self.history(), self.index(version), self.keys)
 
-    def snapshot(self) -> DataFrame:
-        """The current state: the live rows with their folder and without the stamp."""
-        return self.live().drop(STAMP)
+    def snapshot(self, version: int | None = None) -> DataFrame:
+        """The state now, or at an earlier ``version``: the live rows with their folder and without the stamp."""
+        return self.live(version).drop(STAMP)
 
     def publish(self, view: str) -> DataFrame:
         """Offer the current state to SQL as a temporary view, and return that view."""
         self.snapshot().createOrReplaceTempView(view)
         return self.spark.table(view)
 
+    def get(self, keys: DataFrame | str) -> DataFrame:
+        """The live rows of some keys, with their stamp and folder."""
+        return self.fetch(self.index().join(self._key_rows(keys).distinct(), self.keys, "left_semi"))
+
+    def changes(self, since: int) -> DataFrame:
+        """The rows that left or entered the live state since a version, each with its ``change_type``.
+
+        That is ``insert``, ``delete``, ``update_before`` or ``update_after``. States in between don't show.
+        """
+        return self.fetch(changed_entries(self.index(since), self.index(), self.keys))
+
+    def fetch(self, entries: DataFrame) -> DataFrame:
+        """The history rows that some distinct entries name, followed by any further columns of those entries.
+
+        Only the date folders that occur in the entries are read.
+        """
+        entries = materialize(entries)
+        history = self.history(folders_of(entries))
+        further = [name for name in entries.columns if name not in history.columns]
+        return history.join(entries, entry_columns(self.keys)).select(columns(history.columns + further))
+
     def upsert(
         self,
         batch: DataFrame | str,
@@ -83,7 +126,8 @@ class KeyedTable:
         """Insert new keys and replace the whole rows of known ones. Returns the number of rows written.
 
         The stamp defaults to the present and the folder to the stamp's UTC day. A faulty batch raises
-        ``BatchRefused`` before anything is written. Pass ``counts`` if the batch's keys were already counted.
+        ``BatchRefused`` before anything is written. Its keys are read once for that check, unless their ``counts``
+        are passed in, and its rows once more for the write, so the batch must not change in between.
         """
         rows = self.conform(batch)
         if counts is None:
@@ -96,18 +140,15 @@ class KeyedTable:
 
     def delete(self, keys: DataFrame | str) -> None:
         """Take keys out of the index. Their rows stay in the history until it is compacted."""
-        rows = self._rows(keys)
-        wanted = {key.lower() for key in self.keys}
-        key_fields = StructType([field for field in rows.schema if field.name.lower() in wanted])
-        check_columns(key_fields, self.keys)
         if self.exists:
-            self.commit(deleted=rows)
+            self.commit(deleted=self._key_rows(keys))
 
     def append(self, batch: DataFrame | str, folder: str | None = None) -> None:
         """Add rows to the history as they are: no stamp, no key check and no index entry, so they are never live."""
         rows = self.conform(batch)
         self.create_if_missing(rows.schema)
-        self.history_store.append(stamp_rows(rows, None, folder_of_stamp(_now()) if folder is None else folder))
+        unstamped = stamp_rows(rows, None, folder_of_stamp(_now()) if folder is None else folder)
+        self.history_store.append(unstamped, last_stamp=None)
 
     def compact(self, folders: Collection[str] | None = None, min_stale_share: float = 0.0) -> list[str]:
         """Drop the rows that aren't live from all folders or the given ones, in one job, and ``reclaim`` the space.
@@ -115,15 +156,18 @@ class KeyedTable:
         A folder is rewritten only if more than ``min_stale_share`` of its rows would go. Readers see the same rows
         before and after, but DataFrames and views obtained earlier must be obtained again.
         """
-        history, index = self.history(folders), self._entries_in(folders)
-        shares = dict(folder_staleness(history, index, self.keys).select(FOLDER, "stale_share").collect())
-        stale = {folder for folder, share in shares.items() if share > min_stale_share}
-        if stale and len(stale) == len(shares):
-            self.history_store.replace(live_rows(history, index, self.keys), folders)
-        elif stale:
-            self.history_store.replace(live_rows(self.history(stale), self._entries_in(stale), self.keys), stale)
+        staleness = folder_staleness(self.history(folders), self._entries_in(folders), self.keys)
+        shares = dict(staleness.select(FOLDER, "stale_share").collect())
+        if stale := {folder for folder, share in shares.items() if share > min_stale_share}:
+            partly_live = {folder for folder in stale if shares[folder] < 1}
+            kept = live_rows(self.history(partly_live), self._entries_in(partly_live), self.keys)
+            self.keep_only(kept, folders if stale == shares.keys() else stale)
         return self.reclaim()
 
+    def keep_only(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
+        """Reduce the history, or some folders, to ``rows``, which include the live ones. Earlier versions are lost."""
+        self.history_store.replace(rows, folders, complete_since=self.version)
+
     def reclaim(self, keep: int = 1) -> list[str]:
         """Remove what this run wrote and the newest ``keep`` commits don't need.
 
@@ -131,6 +175,12 @@ class KeyedTable:
         """
         return self.index_store.reclaim(keep) + self.history_store.reclaim(keep)
 
+    def add_columns(self, added: StructType | str) -> None:
+        """Add columns, given as a schema or like ``"site string, floor int"``. Stored rows have null in them."""
+        added = StructType.fromDDL(added) if isinstance(added, str) else added
+        check_columns(StructType([*self.schema, *added]), self.keys)
+        self.history_store.add_columns(added)
+
     def stage(self, rows: DataFrame, stamp: int | None = None, folder: str | None = None) -> DataFrame:
         """First half of an upsert, for rows known to have complete, unique keys: write them to the history.
 
@@ -138,6 +188,7 @@ class KeyedTable:
         """
         rows = self.conform(rows)
         self.create_if_missing(rows.schema)
+        self._require_index()
         last_stamp = self.history_store.last_stamp()
         if stamp is None:
             stamp = _now() if last_stamp is None else max(_now(), last_stamp + 1)
@@ -147,18 +198,16 @@ class KeyedTable:
 
     def commit(self, entries: DataFrame | None = None, deleted: DataFrame | None = None) -> None:
         """In one step, take the ``deleted`` keys out of the index and put in ``entries``, one per key."""
-        index = self.index()
-        if deleted is not None:
-            index = remove_keys(index, deleted, self.keys)
-        if entries is not None:
-            index = put_entries(index, entries, self.keys)
-        self.index_store.replace(index)
+        self._require_index()
+        self.index_store.update(self.keys, entries, deleted)
 
     def conform(self, batch: DataFrame | str) -> DataFrame:
         """The batch with its columns in the table's order and spelling; refused if they don't fit the table."""
         rows = self._rows(batch)
         check_columns(rows.schema, self.keys, self.schema if self.exists else None)
-        return rows.select([column(name).alias(name) for name in self.schema.names]) if self.exists else rows
+        if self.exists and rows.columns != self.schema.names:
+            return rows.select([column(name).alias(name) for name in self.schema.names])
+        return rows
 
     def create_if_missing(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists."""
@@ -172,38 +221,45 @@ class KeyedTable:
         index, no row is live until one is rebuilt.
         """
         schema = schema or self.spark.read.parquet(history_path).schema
-        self._create(_own_columns(schema), history_path, index_path)
+        self._create(own_columns(schema), history_path, index_path)
         return self
 
     def load(self, history: DataFrame, index: DataFrame) -> KeyedTable:
-        """Create the table as a copy of a history and its index."""
-        self._create(_own_columns(history.schema))
-        self.history_store.replace(history)
-        self.index_store.replace(index.select(columns(self.index_store.schema.names)))
+        """Create the table as a copy of a history and its index. It exists only once both are complete."""
+        schema = own_columns(history.schema)
+        self._adopt_keys(schema)
+        self.index_store.replace(index_entries(index, self.keys))
+        self.history_store.create(schema, self.keys, rows=history)
         return self
 
     def _create(self, schema: StructType, history_path: str | None = None, index_path: str | None = None) -> None:
+        self._adopt_keys(schema)
+        # The index comes first, so that a history without one is known to have lost it.
+        self.index_store.create(with_version_columns(fields_named(schema, self.keys)), index_path)
+        self.history_store.create(schema, self.keys, history_path)
+
+    def _adopt_keys(self, schema: StructType) -> None:
+        """Check the columns of a table that is about to be created, and spell the keys as they do."""
         if self.exists:
             raise KeyfoldError(f"Table {self.name} already exists under {self.root}")
         check_columns(schema, self.keys)
-        fields = {field.name.lower(): field for field in schema.toNullable()}
-        key_fields = [fields[key.lower()] for key in self.keys]
-        self.keys = [field.name for field in key_fields]
-        version_fields = [StructField(STAMP, LongType()), StructField(FOLDER, StringType())]
-        # The index comes first, so that a history without one is known to have lost it.
-        self.index_store.create(StructType(key_fields + version_fields), index_path)
-        self.history_store.create(schema, self.keys, history_path)
+        self.keys = fields_named(schema, self.keys).names
+
+    def _require_index(self) -> None:
+        if self.exists and not self.index_store.exists:
+            raise DamagedStore(f"Table {self.name} has a history but no index; rebuild the index")
 
     def _entries_in(self, folders: Collection[str] | None) -> DataFrame:
         return self.index() if folders is None else self.index().where(F.col(FOLDER).isin(list(folders)))
 
+    def _key_rows(self, source: DataFrame | str) -> DataFrame:
+        rows = self._rows(source)
+        check_columns(fields_named(rows.schema, self.keys), self.keys, fields_named(self.schema, self.keys))
+        return rows.select([column(key).alias(key) for key in self.keys])
+
     def _rows(self, source: DataFrame | str) -> DataFrame:
         return self.spark.table(source) if isinstance(source, str) else source
 
 
-def _own_columns(schema: StructType) -> StructType:
-    return StructType([field for field in schema if field.name.lower() not in (STAMP, FOLDER)])
-
-
 def _now() -> int:
     return time.time_ns() // 1_000_000

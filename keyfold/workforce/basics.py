@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyfold.operators.skew import lookup
 from keyfold.operators.snapshot import flag_live
 from keyfold.plans.batches import apply_batches
 from keyfold.workforce import sql
@@ -47,6 +48,14 @@ SELECT max(emp_id) AS max_emp_id, count(*) AS live_rows, count(DISTINCT emp_id)
 FROM {sql.LIVE_EMPLOYEES}"""
 
 
+def fetch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored timecards that the waiting batches name, read only from the folders that the index points to."""
+    return attached_table(spark, data_dir, "timecard").get(read(spark, data_dir, "timecard_feed"))
+
+
+FETCH_BY_KEY_SQL = f"SELECT * FROM {sql.LIVE_TIMECARDS} SEMI JOIN timecard_feed USING ({sql.TIMECARD_KEY})"
+
+
 def upsert_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the employee table from its first batch, the extract, which is handed over by name."""
     read(spark, data_dir, "employee_extract").createOrReplaceTempView("first_employee_batch")
@@ -70,6 +79,24 @@ UPSERT_STORED_TABLE_SQL = f"""
 UNION ALL {READ_SNAPSHOT_SQL} ANTI JOIN employee_extract USING (emp_id)"""
 
 
+def upsert_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the stored employees a column for their division, rewriting nothing, and upsert the extract with it."""
+    table = attached_table(spark, data_dir, "employee")
+    table.add_columns("division string")
+    divisions = read(spark, data_dir, "departments").select("dept_id", "division")
+    batch = lookup(read(spark, data_dir, "employee_extract"), divisions, ["dept_id"], spread_by=["emp_id"])
+    table.upsert(batch, folder=LOAD_FOLDER)
+    return table.snapshot()
+
+
+UPSERT_ADDED_COLUMN_SQL = f"""
+SELECT {sql.EMPLOYEE_COLUMNS}, division, '{LOAD_FOLDER}' AS partition_date_folder
+FROM employee_extract LEFT JOIN departments USING (dept_id)
+UNION ALL
+SELECT {sql.EMPLOYEE_COLUMNS}, NULL, partition_date_folder
+FROM {sql.LIVE_EMPLOYEES} ANTI JOIN employee_extract USING (emp_id)"""
+
+
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees left after deleting all waiting delete keys, which touches only the index."""
     table = attached_table(spark, data_dir, "employee")

@@ -29,7 +29,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
-    """The jobs that modules define: their public functions whose first parameter is the session."""
+    """The jobs that modules define: their public functions from a session to a DataFrame."""
     return {
         name: function
         for module in modules
@@ -37,6 +37,7 @@ def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
         if function.__module__ == module.__name__
         and not name.startswith("_")
         and next(iter(inspect.signature(function).parameters), None) == "spark"
+        and inspect.signature(function).return_annotation == "DataFrame"
     }
 
 

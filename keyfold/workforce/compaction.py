@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.columns import total
 from keyfold.operators.folders import describe_folders, rank_for_compaction
-from keyfold.plans.retention import archive, compact_since, count_traces, erase
+from keyfold.plans.batches import apply_batches
+from keyfold.plans.retention import archive, compact_since, count_traces, erase, merge_small_files
 from keyfold.session import side_by_side
 from keyfold.sources.history import History
 from keyfold.sources.scratch import scratch_path
 from keyfold.workforce import sql
-from keyfold.workforce.tables import KEYS, attached_table, copied_table, read, schema_of, stored
+from keyfold.workforce.tables import (
+    KEYS,
+    attached_table,
+    copied_table,
+    feeds_of,
+    new_history,
+    new_table,
+    read,
+    schedule_of,
+    schema_of,
+    stored,
+)
 
 FIRST_FOLDER = "20240101"
 # Time travel has to reach back to 1 March 2024.
@@ -25,9 +37,8 @@ ARCHIVE_BEFORE = date(2024, 2, 1)
 
 def history_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the employee history out in date folders, and list each one's rows, batches and range of stamps."""
-    history = History(spark, scratch_path(spark, "employee-history"))
-    history.create(schema_of("employee_extract"), ["emp_id"])
-    history.replace(read(spark, data_dir, "employee_history"))
+    history = new_history(spark, "employee-history")
+    history.create(schema_of("employee_extract"), ["emp_id"], rows=read(spark, data_dir, "employee_history"))
     return describe_folders(history.read(), history.keys)
 
 
@@ -89,6 +100,18 @@ QUALIFY i.emp_id IS NOT NULL OR h.event_timestamp > {RETENTION_CUTOFF} OR h.even
     max(h.event_timestamp) FILTER (h.event_timestamp <= {RETENTION_CUTOFF}) OVER (PARTITION BY h.emp_id)"""
 
 
+def minor_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the week's employee updates after each day's small files were merged, with every row kept."""
+    table = new_table(spark, "employee")
+    apply_batches(table, schedule_of(spark, data_dir, "employee"), feeds_of(spark, data_dir, "employee", "update"))
+    merge_small_files(table.history_store)
+    return table.history()
+
+
+MINOR_COMPACTION_SQL = f"""{sql.after_batches("employee", from_stored=False, with_deletes=False)}
+SELECT * EXCLUDE (batch_id) FROM written"""
+
+
 def archive_old_rows(spark: SparkSession, data_dir: str, before: date = ARCHIVE_BEFORE) -> DataFrame:
     """Move timecards past their retention date to an archive, compact the table, and show what each now holds."""
     table = attached_table(spark, data_dir, "timecard")
@@ -110,7 +133,7 @@ def erase_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def erase_from(name: str) -> DataFrame:
         table = copied_table(spark, data_dir, name, root)
-        removed = erase(table, requests).removed.withColumnsRenamed({"rows": f"{name}_rows", "entries": f"{name}_entries"})
+        removed = erase(table, requests).removed.toDF("emp_id", f"{name}_rows", f"{name}_entries")
         left = count_traces(table, requests).select("emp_id", (F.col("rows") + F.col("entries")).alias("rows_left"))
         return removed.unionByName(left, allowMissingColumns=True)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.columns import STAMP, all_present
 from keyfold.plans.batches import in_mode, stamp_feed
-from keyfold.plans.merges import delete_matching, patch, sync, update_matching
+from keyfold.plans.merges import delete_cascading, delete_matching, patch, sync, update_matching
 from keyfold.workforce import sql
 from keyfold.workforce.tables import LOAD_FOLDER, LOAD_STAMP, attached_table, has_left, new_table, read, schedule_of
 
@@ -87,3 +87,15 @@ DELETE_WHERE_SQL = f"""
 SELECT * FROM employee_index
 ANTI JOIN (SELECT emp_id FROM {sql.LIVE_EMPLOYEES} WHERE lower(trim(emp_status, ' ')) = 'left') USING (emp_id)
 WHERE emp_id IS NOT NULL"""
+
+
+def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timecards that are left after deleting the waiting employee keys together with all of their cards."""
+    employees = attached_table(spark, data_dir, "employee")
+    timecards = attached_table(spark, data_dir, "timecard", employees.root)
+    delete_cascading(employees, [timecards], read(spark, data_dir, "employee_deletes"))
+    return timecards.snapshot()
+
+
+CASCADE_DELETE_SQL = f"""
+SELECT * EXCLUDE (event_timestamp) FROM {sql.LIVE_TIMECARDS} ANTI JOIN employee_deletes USING (emp_id)"""

@@ -21,9 +21,7 @@ def approx_keys_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how late each day's badge changes arrived, to choose how long a batch waits before it closes."""
     dated = read(spark, data_dir, "badge_changes").where(F.col("changed_at").isNotNull())
-    delays = dated.select(
-        F.col("changed_at").cast("date").alias("change_date"), F.floor(BADGE_LOG.delay_seconds() * 1000).cast("bigint").alias("delay_ms")
-    )
+    delays = dated.withColumns({"change_date": F.col("changed_at").cast("date"), "delay_ms": BADGE_LOG.delay_millis()})
     return estimate_quantiles(delays, "change_date", "delay_ms", {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99})
 
 

@@ -1,4 +1,4 @@
-"""What is handed on to consumers: daily batches, summaries, new rows, a second index and CSV files."""
+"""What is handed on to consumers: daily batches, summaries, new rows, changes, a second index and CSV files."""
 
 from __future__ import annotations
 
@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from keyfold.functions.columns import FOLDER, total
 from keyfold.functions.text import normalized
 from keyfold.operators.change_log import fold_by_day
+from keyfold.plans.batches import apply_batches
 from keyfold.plans.downstream import build_secondary_index, pull_new_rows, refresh_summary
 from keyfold.sources.csv_files import read_export, write_export
 from keyfold.sources.history import by_folder
 from keyfold.sources.scratch import scratch_path
 from keyfold.workforce import sql
-from keyfold.workforce.tables import BADGE_LOG, LOAD_FOLDER, SALARY_TOTAL, attached_table, new_dataset, read
+from keyfold.workforce.tables import (
+    BADGE_LOG,
+    LOAD_FOLDER,
+    SALARY_TOTAL,
+    attached_table,
+    feeds_of,
+    new_dataset,
+    read,
+    schedule_of,
+)
 
 # The consumer of timecards has everything up to the start of 15 March 2024.
 BOOKMARK = 1710460800000
@@ -75,6 +85,25 @@ def incremental_pull(spark: SparkSession, data_dir: str, bookmark: int = BOOKMAR
 INCREMENTAL_PULL_SQL = f"SELECT * FROM {sql.LIVE_TIMECARDS} WHERE event_timestamp > {BOOKMARK}"
 
 
+def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the week's batches did to the timecards, deletes included, as the rows before and after each change."""
+    table = attached_table(spark, data_dir, "timecard")
+    start_of_week = table.version
+    feeds = feeds_of(spark, data_dir, "timecard", "update", "delete")
+    apply_batches(table, schedule_of(spark, data_dir, "timecard"), feeds)
+    return table.changes(since=start_of_week)
+
+
+CHANGE_FEED_SQL = f"""{sql.after_batches("timecard")}
+SELECT h.*, if(i.emp_id IS NULL, 'delete', 'update_before') AS change_type
+FROM {sql.LIVE_TIMECARDS} h LEFT JOIN final_index i USING ({sql.TIMECARD_KEY})
+WHERE h.event_timestamp IS DISTINCT FROM i.event_timestamp
+UNION ALL
+SELECT h.*, if(i.emp_id IS NULL, 'insert', 'update_after')
+FROM final_live h LEFT JOIN timecard_index i USING ({sql.TIMECARD_KEY})
+WHERE h.event_timestamp IS DISTINCT FROM i.event_timestamp"""
+
+
 def secondary_index_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index that finds current employees by email address and shows which addresses are shared."""
     table, target = attached_table(spark, data_dir, "employee"), new_dataset(spark, "email-index")

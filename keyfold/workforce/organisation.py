@@ -90,11 +90,12 @@ def fuzzy_duplicate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_people(employees: DataFrame) -> DataFrame:
     """Apply ``PERSON_RULES``. Names may differ in case, accents, word order and nickname; similar ones sound alike."""
-    cleaned = employees.select(
+    people = employees.select("emp_id", "full_name", "email", "hire_date", "address.postcode").distinct()
+    cleaned = people.select(
         "emp_id",
         "hire_date",
         name_words(F.col("full_name")).alias("name"),
         F.regexp_replace(own_email(), r"\+[^@]*@", "@").alias("mailbox"),
-        normalized(F.replace("address.postcode", F.lit(" "))).alias("postcode"),
+        normalized(F.replace("postcode", F.lit(" "))).alias("postcode"),
     ).withColumn("name_sound", F.sort_array(F.transform("name", lambda word: F.soundex(word))))
     return match_rows(cleaned, "emp_id", PERSON_RULES)

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.operators.audit import integrity_findings
-from keyfold.plans.recovery import rebuild_index, repair_index, restore_keys, roll_back
+from keyfold.plans.recovery import (
+    rebuild_index,
+    repair_index,
+    restore_keys,
+    restore_version,
+    roll_back,
+    settle_repeated_rows,
+)
 from keyfold.workforce import sql
-from keyfold.workforce.tables import attached_table, new_table, path_of, read, schema_of, stored
+from keyfold.workforce.basics import UPSERT_STORED_TABLE_SQL
+from keyfold.workforce.tables import LOAD_FOLDER, attached_table, new_table, path_of, read, schema_of, stored
 
 # The start of 12 March 2024.
 ROLLBACK_TARGET = 1710201600000
@@ -95,3 +103,34 @@ def restore_deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 RESTORE_DELETED_KEYS_SQL = f"""
 SELECT * FROM {sql.STAMPED_EMPLOYEES} SEMI JOIN employee_extract USING (emp_id) ANTI JOIN employee_index USING (emp_id)
 QUALIFY rank() OVER (PARTITION BY emp_id {_NEWEST_FIRST}) = 1"""
+
+
+def undo_to_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the extract and delete the waiting keys, then take back the delete alone, which no stamp could tell."""
+    table = attached_table(spark, data_dir, "employee")
+    table.upsert(read(spark, data_dir, "employee_extract"), folder=LOAD_FOLDER)
+    before_delete = table.version
+    table.delete(read(spark, data_dir, "employee_deletes"))
+    restore_version(table, before_delete)
+    return table.snapshot()
+
+
+UNDO_TO_VERSION_SQL = UPSERT_STORED_TABLE_SQL
+
+
+def resolve_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current timecards after every key that had several live rows was left with its most complete one."""
+    table = attached_table(spark, data_dir, "timecard")
+    settle_repeated_rows(table, folder=LOAD_FOLDER)
+    return table.snapshot()
+
+
+RESOLVE_REPEATED_ROWS_SQL = f"""
+SELECT {sql.TIMECARD_COLUMNS},
+    if(count(*) OVER (PARTITION BY {sql.TIMECARD_KEY}) > 1, '{LOAD_FOLDER}', partition_date_folder)
+        AS partition_date_folder
+FROM {sql.LIVE_TIMECARDS}
+QUALIFY row_number() OVER (
+    PARTITION BY {sql.TIMECARD_KEY}
+    ORDER BY (clock_in IS NULL)::INT + (hours_worked IS NULL)::INT + (approved IS NULL)::INT + (remark IS NULL)::INT,
+        clock_in DESC, hours_worked DESC, approved DESC, remark DESC) = 1"""

@@ -8,35 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.columns import STAMP, key_list
-from keyfold.functions.dates import epoch_seconds
 from keyfold.operators.index import index_entries
+from keyfold.operators.skew import lookup
 from keyfold.operators.snapshot import current_values
-from keyfold.sources.history import History
-from keyfold.sources.scratch import materialize, scratch_path
-from keyfold.streaming.reports import Bursts, Enrich, HourlyCounts, KeepLatest, LiveTotals, repeated_key_alerts
+from keyfold.sources.scratch import materialize
+from keyfold.streaming.landing import Landing
+from keyfold.streaming.reports import alert_repeated_keys, count_by_hour, total_live_keys, track_bursts
 from keyfold.streaming.runner import Replay
-from keyfold.streaming.tables import AppendOnce, FollowHistory
+from keyfold.streaming.tables import follow_history
 from keyfold.workforce import sql
-from keyfold.workforce.tables import BADGE_LOG, KEYS, new_dataset, read, stored
+from keyfold.workforce.tables import BADGE_LOG, KEYS, new_dataset, new_history, read, replay_badges, stored
 
 LATE_AFTER = timedelta(hours=1)
 BURST_GAP = timedelta(minutes=30)
 
 
-def replay_badges(spark: SparkSession, data_dir: str, *values: str) -> Replay:
-    """The badge log in order of receipt, with the columns that every job needs and the given further ones."""
-    changes = read(spark, data_dir, "badge_changes")
-    needed = changes.select("change_id", "badge_code", "change_mode", "changed_at", "received_at", *values)
-    return Replay(needed, epoch_seconds(F.col("received_at")).cast("bigint"))
-
-
 def stream_append_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the badge stream in folders by day of receipt, each change exactly once despite redeliveries."""
     replay = replay_badges(spark, data_dir, "emp_id", "site_code", "access_level", "detail")
-    history = History(spark, scratch_path(spark, "badge-history"))
-    sink = AppendOnce(history, replay.stream.schema, BADGE_LOG.id, BADGE_LOG.received_at)
-    replay.run(sink)
-    return sink.rows()
+    history = new_history(spark, "badge-history")
+    replay.run(Landing(replay.stream, BADGE_LOG.id, BADGE_LOG.received_at, history).writer())
+    return history.read().drop(STAMP)
 
 
 STREAM_APPEND_ONCE_SQL = """
@@ -47,9 +39,9 @@ def stream_index_follower(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the timecard history as it grows, and keep a replica's index of each key's newest version."""
     keys = key_list(KEYS["timecard"])
     replay = Replay(index_entries(read(spark, data_dir, "timecard_history"), keys), F.col(STAMP))
-    sink = FollowHistory(new_dataset(spark, "replica-index"), replay.stream.schema, keys)
-    replay.run(sink)
-    return sink.rows()
+    index = new_dataset(spark, "replica-index")
+    replay.run(follow_history(replay.stream, keys, index))
+    return index.read()
 
 
 STREAM_INDEX_FOLLOWER_SQL = f"""
@@ -62,10 +54,9 @@ QUALIFY row_number() OVER (PARTITION BY {sql.TIMECARD_KEY} ORDER BY event_timest
 def stream_duplicate_key_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn, while an employee batch is still arriving, about the repeated keys that will get it refused."""
     replay = Replay(read(spark, data_dir, "employee_feed").select("row_id", "batch_id", "emp_id"), F.col("row_id"))
-    alerts = repeated_key_alerts(replay.stream, ["emp_id"], serial="row_id")
-    sink = KeepLatest(new_dataset(spark, "alerts"), alerts.schema, ["batch_id", "emp_id"])
-    replay.run(sink, alerts)
-    return sink.rows()
+    alerts = new_dataset(spark, "alerts")
+    replay.run(alert_repeated_keys(replay.stream, ["emp_id"], "row_id", alerts))
+    return alerts.read()
 
 
 STREAM_DUPLICATE_KEY_ALERTS_SQL = """
@@ -76,9 +67,9 @@ FROM employee_feed WHERE emp_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
 def stream_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the badge stream's volume, deletes, unusable rows and lateness by hour of source time."""
     replay = replay_badges(spark, data_dir)
-    sink = HourlyCounts(spark, scratch_path(spark, "hourly-ingest"), replay.stream.schema, BADGE_LOG, LATE_AFTER)
-    replay.run(sink)
-    return sink.rows()
+    seen, counts = new_history(spark, "seen-changes"), new_dataset(spark, "hourly-ingest")
+    replay.run(count_by_hour(replay.stream, BADGE_LOG, LATE_AFTER, seen, counts))
+    return counts.read()
 
 
 STREAM_HOURLY_INGEST_SQL = f"""
@@ -93,11 +84,13 @@ def stream_snapshot_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the badge stream with its holders' current department and status, flagging unknown holders."""
     employees = current_values(*stored(spark, data_dir, "employee"), ["dept_id", "emp_status"])
     holders = materialize(employees.withColumn("holder_found", F.lit(True)))
-    replay = replay_badges(spark, data_dir, "emp_id")
-    sink = Enrich(holders, ["emp_id"], History(spark, scratch_path(spark, "enriched")), replay.stream.schema, BADGE_LOG)
-    replay.run(sink)
-    enriched = sink.rows().fillna({"holder_found": False})
-    return enriched.select("change_id", "badge_code", "emp_id", "holder_found", "dept_id", "emp_status")
+
+    def add_holder(changes: DataFrame) -> DataFrame:
+        return lookup(changes, holders, ["emp_id"], spread_by=[BADGE_LOG.id]).fillna({"holder_found": False})
+
+    replay, output = replay_badges(spark, data_dir, "emp_id"), new_history(spark, "enriched")
+    replay.run(Landing(replay.stream, BADGE_LOG.id, BADGE_LOG.received_at, output, add_holder).writer())
+    return output.read().select("change_id", "badge_code", "emp_id", "holder_found", "dept_id", "emp_status")
 
 
 STREAM_SNAPSHOT_LOOKUP_SQL = f"""
@@ -109,9 +102,9 @@ def stream_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the number of live badges per site and access level current as badges move and are deleted."""
     groups = ["site_code", "access_level"]
     replay = replay_badges(spark, data_dir, *groups)
-    sink = LiveTotals(spark, scratch_path(spark, "live-totals"), replay.stream.schema, BADGE_LOG, groups)
-    replay.run(sink)
-    return sink.rows().withColumnRenamed("live_keys", "live_badges")
+    totals = new_dataset(spark, "live-totals")
+    replay.run(total_live_keys(replay.stream, BADGE_LOG, groups, totals))
+    return totals.read().withColumnRenamed("live_keys", "live_badges")
 
 
 STREAM_LIVE_TOTALS_SQL = f"""
@@ -122,9 +115,9 @@ FROM {sql.LIVE_BADGES} GROUP BY ALL"""
 def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each badge's rapid changes into bursts, of which only the last change needs to be written."""
     replay = replay_badges(spark, data_dir)
-    sink = Bursts(spark, scratch_path(spark, "bursts"), replay.stream.schema, BADGE_LOG, BURST_GAP)
-    replay.run(sink)
-    return sink.rows()
+    seen, bursts = new_history(spark, "seen-changes"), new_dataset(spark, "bursts")
+    replay.run(track_bursts(replay.stream, BADGE_LOG, BURST_GAP, seen, bursts))
+    return bursts.read()
 
 
 STREAM_CHANGE_BURSTS_SQL = f"""

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfold.functions.columns import key_list
+from keyfold.functions.dates import epoch_seconds
 from keyfold.functions.text import normalized
 from keyfold.operators.change_log import ChangeLog
 from keyfold.sources.dataset import Dataset
+from keyfold.sources.history import History
 from keyfold.sources.scratch import scratch_path
+from keyfold.streaming.runner import Replay
 from keyfold.table import KeyedTable
 
 _EMPLOYEE = (
@@ -100,6 +103,17 @@ def new_dataset(spark: SparkSession, label: str) -> Dataset:
     return Dataset(spark, scratch_path(spark, label))
 
 
+def new_history(spark: SparkSession, label: str) -> History:
+    return History(spark, scratch_path(spark, label))
+
+
+def replay_badges(spark: SparkSession, data_dir: str, *values: str) -> Replay:
+    """The badge log in order of receipt, with the columns that every job needs and the given further ones."""
+    changes = read(spark, data_dir, "badge_changes")
+    needed = changes.select("change_id", "badge_code", "change_mode", "changed_at", "received_at", *values)
+    return Replay(needed, epoch_seconds(F.col("received_at")))
+
+
 def schedule_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The batches that wait for one table."""
     return read(spark, data_dir, "ingest_batches").where(F.col("target_table") == name)
