@@ -166,6 +166,7 @@ class KeyedTable:
 
     def keep_only(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
         """Reduce the history, or some folders, to ``rows``, which include the live ones. Earlier versions are lost."""
+        self.index_store.check_current()
         self.history_store.replace(rows, folders, complete_since=self.version)
 
     def reclaim(self, keep: int = 1) -> list[str]:
@@ -199,6 +200,7 @@ class KeyedTable:
     def commit(self, entries: DataFrame | None = None, deleted: DataFrame | None = None) -> None:
         """In one step, take the ``deleted`` keys out of the index and put in ``entries``, one per key."""
         self._require_index()
+        self.history_store.check_current()
         self.index_store.update(self.keys, entries, deleted)
 
     def conform(self, batch: DataFrame | str) -> DataFrame:

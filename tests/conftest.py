@@ -4,30 +4,40 @@ import pytest
 
 from keyfold import KeyedTable
 from keyfold.session import build_session
-from tests.support import frame
+from tests.support import AS_IF_LARGE, frame, settings
 from tests.warehouses import odd_tables, write_warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone has daylight saving, which must not affect any result."""
+    """A local session that retries a failed task once. Its time zone has daylight saving, which must not matter."""
     session = build_session(
         "keyfold-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "20",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(params=["as_small", "as_large"])
+def at_either_size(request, spark):
+    """Runs a test once as it is, and once with the joins and commits that large tables get."""
+    with settings(spark, AS_IF_LARGE if request.param == "as_large" else {}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -58,3 +68,9 @@ def table(spark, tmp_path):
 def items(spark):
     """Makes a batch for ``table`` from pairs of id and name."""
     return lambda *pairs: frame(spark, "id bigint, name string", *pairs)
+
+
+@pytest.fixture
+def ids(spark):
+    """Makes a set of keys for ``table``."""
+    return lambda *values: frame(spark, "id bigint", *zip(values))

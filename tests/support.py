@@ -7,16 +7,26 @@ from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from keyfold import KeyedTable
+from keyfold.sources.dataset import REWRITE_LIMIT
 from keyfold.workforce.tables import SCHEMAS, path_of
 
+# Makes small tables take the paths of large ones: shuffled and salted joins, and commits through an overlay.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", REWRITE_LIMIT: "0"}
+
+
+class Stopped(Exception):
+    """Stands in for the death of the process."""
+
 
 def frame(spark, ddl, *tuples):
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, values, strict=True)) for values in tuples]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(2)
 
 
 def rows(result, *names):
@@ -25,6 +35,15 @@ def rows(result, *names):
     return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
 
 
+def state(table, version=None):
+    """The pairs of id and name that a newly opened handle on the table reads."""
+    return rows(reopened(table).snapshot(version), "id", "name")
+
+
+def reopened(table):
+    return KeyedTable(table.spark, table.root, table.name)
+
+
 def ask(data_dir, statement):
     """The answer of DuckDB over the warehouse tables, as an Arrow table."""
     connection = duckdb.connect()
@@ -41,7 +60,9 @@ def assert_same_as_sql(result, data_dir, statement):
     """The same column names and exactly the same rows, each as often, in any order."""
     actual, expected = result.toArrow(), ask(data_dir, statement)
     assert actual.column_names == expected.column_names
-    assert Counter(map(repr, actual.to_pylist())) == Counter(map(repr, expected.to_pylist()))
+    actual_rows, expected_rows = (Counter(map(repr, side.to_pylist())) for side in (actual, expected))
+    surplus, missing = list(actual_rows - expected_rows), list(expected_rows - actual_rows)
+    assert not surplus and not missing, f"surplus: {surplus[:3]}, missing: {missing[:3]}"
 
 
 def parquet_files(location):
@@ -60,16 +81,26 @@ def executed_plan(result):
 
 @contextmanager
 def settings(spark, changed):
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
+@contextmanager
+def stopping_before_commit(store, expected=Stopped):
+    """The job in the block must die when it has written its files to a store and is about to commit them."""
 
-def without_broadcasts(spark):
-    """Take the paths that large tables take."""
-    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    def stop(_record):
+        raise Stopped("stopped before the commit")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(expected, match="stopped before the commit"):
+        patch.setattr(store, "_commit", stop)
+        yield

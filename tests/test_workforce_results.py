@@ -1,31 +1,46 @@
 """Every job whose result can be stated exactly, against the SQL statement that stands beside it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from keyfold.workforce.catalog import JOBS
-from tests.support import assert_same_as_sql, without_broadcasts
+from keyfold.workforce import estimates, predictions
+from keyfold.workforce.catalog import JOBS, jobs_in
+from tests.support import AS_IF_LARGE, assert_same_as_sql, settings
 
 STATEMENTS = {
     name: statement
     for name, job in JOBS.items()
     if (statement := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
 }
-every_job = pytest.mark.parametrize("name", STATEMENTS)
+WAREHOUSES = {"sample_dir": {}, "odd_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-@every_job
-def test_result_on_the_sample_warehouse(spark, sample_dir, name):
-    assert_same_as_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+def compare(spark, name, data_dir, changed_settings):
+    with settings(spark, changed_settings):
+        assert_same_as_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
-@every_job
-def test_result_on_odd_rows_with_the_joins_of_large_tables(spark, odd_dir, name):
-    with without_broadcasts(spark):
-        assert_same_as_sql(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run several at a time in sessions of their own, since each leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
 
+    def submit(warehouse, name):
+        data_dir = request.getfixturevalue(warehouse)
+        return pool.submit(compare, spark.newSession(), name, data_dir, WAREHOUSES[warehouse])
 
-@every_job
-def test_result_on_empty_tables(spark, empty_dir, name):
-    assert_same_as_sql(JOBS[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+    yield {(case["warehouse"], case["name"]): submit(**case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("warehouse", WAREHOUSES)
+def test_result_equals_its_sql(comparisons, warehouse, name):
+    comparisons[warehouse, name].result()
+
+
+def test_only_estimates_models_and_fuzzy_matches_go_without_sql():
+    assert JOBS.keys() - STATEMENTS.keys() == {*jobs_in([estimates, predictions]), "fuzzy_duplicate_employees"}
