@@ -27,6 +27,7 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
     try:

@@ -58,10 +58,12 @@ def column(name: str) -> Column:
 
 
 def columns(names: Iterable[str]) -> list[Column]:
+    """The ``column`` of each name."""
     return [column(name) for name in names]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """All conditions joined by AND."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 

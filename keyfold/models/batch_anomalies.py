@@ -21,7 +21,7 @@ def score_batches(
 ) -> DataFrame:
     """Score each batch of ``waiting`` by its most unusual feature, in robust standard deviations from normal.
 
-    The features are ``batch_size``, the logarithm of the rows, and the batch's mean of each of the ``measures``.
+    The features are ``batch_size``, compared on a logarithmic scale, and the batch's mean of each of ``measures``.
     Normal is the median over the batches of ``stored``. The deviation allowed combines their spread with the
     sampling error of a batch of this size, so that a small batch isn't flagged for chance alone.
     """
@@ -37,11 +37,11 @@ def score_batches(
             ((F.coalesce(F.sum(F.col("row_variance") * F.col("row_count")), F.lit(0)) + 1) / rows).alias("variance"),
         )
     )
-    chance = F.when(F.col("feature") == "batch_size", _SIZE_TOLERANCE).otherwise(
-        F.sqrt(F.col("variance") / F.col("row_count"))
-    )
+    is_size = F.col("feature") == "batch_size"
+    chance = F.when(is_size, _SIZE_TOLERANCE).otherwise(F.sqrt(F.col("variance") / F.col("row_count")))
     score = F.abs(F.col("value") - F.col("usual_value")) / F.hypot("spread", chance)
-    worst = F.struct(score.alias("anomaly_score"), "feature", F.col("value").alias("batch_value"), "usual_value")
+    found, usual = (F.when(is_size, F.round(F.exp(name))).otherwise(F.col(name)) for name in ("value", "usual_value"))
+    worst = F.struct(score.alias("anomaly_score"), "feature", found.alias("batch_value"), usual.alias("usual_value"))
     return (
         _features(waiting, waiting_id, measures)
         .join(normal, "feature", "left")

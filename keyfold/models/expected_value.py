@@ -37,7 +37,11 @@ def estimate_amounts(
     cells = materialize(
         described.where(F.col("_log").isNotNull())
         .groupBy("_fold", *levels)
-        .agg(F.count("*").alias("_rows"), F.sum("_log").alias("_sum"), F.percentile_approx("_log", 0.5, 200).alias("_log"))
+        .agg(
+            F.count("*").alias("_rows"),
+            F.sum("_log").alias("_sum"),
+            F.percentile_approx("_log", 0.5, 200).alias("_log"),
+        )
     )
     other_folds = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.lit(_FOLDS - 1)), F.col("_fold"))
     training = cells.withColumn("_fold", F.explode(other_folds)).withColumn("_fit", F.lit(None).cast("double"))

@@ -60,7 +60,8 @@ def predict_rewrites(history: DataFrame, keys: Sequence[str], cutoff: int, until
 
 def _fit_prior(rewritten: np.ndarray, watched: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The share of keys with each daily chance: a mixture of binomials, fitted by expectation-maximization."""
-    log_likelihood = np.outer(rewritten, np.log(_DAILY_CHANCES)) + np.outer(watched - rewritten, np.log1p(-_DAILY_CHANCES))
+    quiet = watched - rewritten
+    log_likelihood = np.outer(rewritten, np.log(_DAILY_CHANCES)) + np.outer(quiet, np.log1p(-_DAILY_CHANCES))
     likelihood = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
     uniform = np.full(len(_DAILY_CHANCES), 1 / len(_DAILY_CHANCES))
     prior = uniform

@@ -14,7 +14,7 @@ from keyfold.sources.scratch import materialize
 _DAY = 24
 _WEEK = 7 * _DAY
 _LOOKBACK_WEEKS = 8
-# The number of expected events at which a source's own count in an hour of the week weighs as much as the shared rhythm.
+# With this many expected events, a source's own count in an hour of the week weighs as much as the shared rhythm.
 _CREDIBLE_EVENTS = 300.0
 
 

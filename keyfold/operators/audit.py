@@ -49,11 +49,15 @@ def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     slots = {data_type: f"slot_{place}" for place, data_type in enumerate(dict.fromkeys(type_of.values()))}
 
     def cell(name: str) -> Column:
-        values = [(column(name) if type_of[name] == kind else F.lit(None).cast(kind)).alias(slots[kind]) for kind in slots]
-        return F.struct(F.lit(name).alias("column_name"), column(name).isNull().alias("is_null"), *values)
+        values = {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
+        values[slots[type_of[name]]] = column(name)
+        fields = [value.alias(slot) for slot, value in values.items()]
+        return F.struct(F.lit(name).alias("column_name"), column(name).isNull().alias("is_null"), *fields)
 
     cells = rows.select(F.inline(F.array(*map(cell, names))))
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("column_name"))
+    # A row for each column that counts nothing keeps the column in the report when there are no rows.
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    every_column = one_row.select(F.explode(F.lit(list(names))).alias("column_name"))
     return (
         cells.groupBy(cells.columns)
         .count()

@@ -46,11 +46,9 @@ def last_changes(changes: DataFrame, log: ChangeLog, per: Sequence[str] = (), **
     """The last change of each key and value of ``per``. Every task reduces a hot key to one row before the shuffle."""
     group = [*log.keys, *per]
     others = F.struct(*columns(name for name in changes.columns if name not in group))
-    return (
-        changes.groupBy(columns(group))
-        .agg(F.max_by(others, log.position()).alias("_last"), *(value.alias(name) for name, value in aggregates.items()))
-        .select(*columns(group), "_last.*", *aggregates)
-    )
+    further = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    folded = changes.groupBy(columns(group)).agg(F.max_by(others, log.position()).alias("_last"), *further)
+    return folded.select(*columns(group), "_last.*", *aggregates)
 
 
 def fold_by_day(changes: DataFrame, log: ChangeLog, values: Sequence[str]) -> DataFrame:
@@ -100,7 +98,7 @@ def single_bursts(changes: DataFrame, log: ChangeLog) -> DataFrame:
 
 
 def bursts_in_reach(stored: DataFrame, added: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """The stored bursts that ``added`` ones may fuse with: those that hadn't ended a ``gap`` before their key's first."""
+    """The stored bursts that ``added`` ones may fuse with: per key, all that end at most ``gap`` before them."""
     reach = added.groupBy(columns(keys)).agg((F.min("burst_start") - F.lit(gap)).alias("_reach"))
     return stored.join(reach, list(keys)).where(F.col("burst_end") >= F.col("_reach")).drop("_reach")
 

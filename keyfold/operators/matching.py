@@ -5,20 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import all_present, column, row_digest
+from keyfold.functions.columns import all_present, column, row_text
 from keyfold.operators.clusters import connected_clusters, shared_tokens
 from keyfold.sources.scratch import materialize
 
 
 class MatchRule(NamedTuple):
-    """Rows match if they have, and agree in, all of these cleaned-up columns. ``confidence`` is from 0 to 1."""
+    """Rows match if they have, and agree in, all of these cleaned-up ``columns``. ``confidence`` is from 0 to 1.
+
+    With ``any_of``, they must also have an item of that array column in common.
+    """
 
     name: str
     columns: Sequence[str]
     confidence: float
+    any_of: str | None = None
 
 
 def match_rows(rows: DataFrame, key: str, rules: Sequence[MatchRule]) -> DataFrame:
@@ -27,18 +31,23 @@ def match_rows(rows: DataFrame, key: str, rules: Sequence[MatchRule]) -> DataFra
     The fuzziness lies in how the columns were cleaned. Matching itself is by equality, so the work grows with the
     rows and not with their pairs, and even a huge group of look-alikes is reported whole.
     """
-    signatures = [
-        F.struct(
-            F.when(all_present(rule.columns), row_digest(rule.columns)).alias("token"),
-            F.lit(rule.name).alias("rule"),
-            F.lit(float(rule.confidence)).alias("confidence"),
-        )
-        for rule in rules
-    ]
-    tokens = materialize(rows.select(column(key).alias("node"), F.inline(F.array(*signatures))))
+    signatures = F.inline(F.concat(*map(_signatures, rules)))
+    tokens = materialize(rows.select(column(key).alias("node"), signatures))
     matches = materialize(shared_tokens(tokens).drop("token"))
     evidence = matches.groupBy("node").agg(
         F.concat_ws(", ", F.sort_array(F.collect_set("rule"))).alias("matched_on"),
         F.max("confidence").alias("confidence"),
     )
     return connected_clusters(matches).join(evidence, "node").withColumnRenamed("node", key)
+
+
+def _signatures(rule: MatchRule) -> Column:
+    """An array with a ``token`` for each way in which a row can match under a rule; equal tokens are a match."""
+
+    def signature(item: Column) -> Column:
+        token = F.unhex(F.sha2(F.concat(row_text(rule.columns), item), 256))
+        confidence = F.lit(float(rule.confidence))
+        return F.struct(token.alias("token"), F.lit(rule.name).alias("rule"), confidence.alias("confidence"))
+
+    items = column(rule.any_of) if rule.any_of else F.array(F.lit(""))
+    return F.transform(F.coalesce(F.when(all_present(rule.columns), items), F.array()), signature)

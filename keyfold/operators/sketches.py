@@ -21,11 +21,9 @@ _KEYS_PER_BLOCK = 40
 
 def estimate_folder_keys(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per folder: its rows with a complete key, and estimates of the different keys in it and up to it."""
-    sketches = (
-        history.where(all_present(keys))
-        .groupBy(FOLDER)
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64(*columns(keys)), _LOG_REGISTERS).alias("keys"))
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64(*columns(keys)), _LOG_REGISTERS)
+    folders = history.where(all_present(keys)).groupBy(FOLDER)
+    sketches = folders.agg(F.count("*").alias("row_count"), sketch.alias("keys"))
     # The window sees one sketch per date folder.
     so_far = F.hll_union_agg("keys").over(Window.orderBy(FOLDER))
     return sketches.select(
@@ -70,6 +68,7 @@ def estimate_hot_keys(rows: DataFrame, key: str, min_share: float, tolerance: fl
 
 
 def bloom_block_count(key_count: int) -> int:
+    """How many blocks a Bloom filter needs for this many keys."""
     return max(1, math.ceil(key_count / _KEYS_PER_BLOCK))
 
 
@@ -91,7 +90,7 @@ def probe_bloom(rows: DataFrame, blocks: DataFrame, keys: Sequence[str], block_c
 
 
 def in_key_sample(keys: Sequence[str], chance: float, seed: int = 0) -> Column:
-    """True for a repeatable random choice of keys. It depends on the key alone, so tables agree on it without a join."""
+    """True for a repeatable random choice of keys. It depends on the key alone, so tables agree without a join."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns(keys)), 11) / 2**53
     return all_present(keys) & (draw < chance)
 

@@ -11,15 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import (
-    FOLDER,
-    STAMP,
-    all_present,
-    column,
-    columns,
-    entry_columns,
-    greatest_values,
-)
+from keyfold.functions.columns import FOLDER, STAMP, all_present, column, columns, entry_columns, greatest_values
+from keyfold.operators.skew import fits_broadcast
 
 
 def live_rows(history: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,11 +63,10 @@ def look_up_keys(
     ``key_state`` is ``live``, ``dangling`` (an entry without its row), ``history_only`` (rows without an entry) or
     ``unknown``. The entry, the live ``values`` and the number of ``history_rows`` follow.
     """
-    versions = (
-        history.groupBy(columns(entry_columns(keys)))
-        .agg(F.count("*").alias("history_rows"), *greatest_values(values))
-        .join(wanted, list(keys), "left_semi")
-    )
+    if fits_broadcast(wanted):
+        history = history.join(wanted, list(keys), "left_semi")
+    per_version = history.groupBy(columns(entry_columns(keys)))
+    versions = per_version.agg(F.count("*").alias("history_rows"), *greatest_values(values))
     stored = (
         flag_live(versions, index, keys)
         .groupBy(columns(keys))

@@ -8,6 +8,7 @@ and a few counts per batch are ever collected.
 from __future__ import annotations
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
@@ -40,7 +41,7 @@ class Batch(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """What became of a batch: ``accepted``, ``empty``, ``skipped`` or the verdict with which it was refused."""
+    """What became of a batch: ``accepted``, ``empty``, ``skipped``, ``seen_before`` or why it was refused."""
 
     batch: Batch
     verdict: str
@@ -78,16 +79,29 @@ def read_schedule(schedule: DataFrame, feeds: Mapping[str, DataFrame], keys: Seq
 def apply_batches(table: KeyedTable, schedule: DataFrame, feeds: Mapping[str, DataFrame]) -> list[Outcome]:
     """Apply batches one by one in order of arrival, each in its own commit, and go on past refused ones.
 
-    ``feeds`` gives the feed for each of the modes ``update``, ``delete`` and ``append`` that is to be applied.
+    ``feeds`` gives the feed for each of the modes ``update``, ``delete`` and ``append`` that is to be applied. Every
+    commit notes its ``batch_id``, so a second run over the same queue carries on where the first one stopped.
     """
+
+    def update(rows: DataFrame, batch: Batch) -> None:
+        check_keys(batch.counts)
+        entries = _staged_entries(table, batch)
+        if entries is None:
+            entries = table.stage(rows, batch.stamp, batch.folder, staged_batch=batch.batch_id)
+        table.commit(entries, last_batch=batch.batch_id)
+
     actions = {
-        "update": lambda rows, batch: table.upsert(rows, batch.stamp, batch.folder, batch.counts),
-        "delete": lambda rows, batch: table.delete(rows),
-        "append": lambda rows, batch: table.append(rows, batch.folder),
+        "update": update,
+        "delete": lambda rows, batch: table.delete(rows, last_batch=batch.batch_id),
+        "append": lambda rows, batch: table.append(rows, batch.folder, last_batch=batch.batch_id),
     }
     if "update" in feeds:
         table.create_if_missing(feeds["update"].drop("batch_id").schema)
-    return [_apply(batch, feeds, actions) for batch in read_schedule(schedule, feeds, table.keys)]
+    reached = max(store.mark("last_batch", -math.inf) for store in (table.index_store, table.history_store))
+    return [
+        Outcome(batch, "seen_before") if batch.batch_id <= reached else _apply(batch, feeds, actions)
+        for batch in read_schedule(schedule, feeds, table.keys)
+    ]
 
 
 def run_table(table: KeyedTable, schedule: DataFrame, feeds: Mapping[str, DataFrame], view: str) -> list[Outcome]:
@@ -165,6 +179,14 @@ def _apply(batch: Batch, feeds: Mapping[str, DataFrame], actions: Mapping[str, A
     return Outcome(batch, "accepted")
 
 
+def _staged_entries(table: KeyedTable, batch: Batch) -> DataFrame | None:
+    """The entries of a batch that a stopped run wrote to the history but did not commit, if all its rows are there."""
+    if table.history_store.mark("staged_batch") != batch.batch_id:
+        return None
+    entries = index_entries(table.history([batch.folder]).where(F.col(STAMP) == batch.stamp), table.keys)
+    return entries if entries.count() == batch.counts.row_count else None
+
+
 def _check_only(_rows: DataFrame, batch: Batch) -> None:
     check_keys(batch.counts)
 

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyfold.sources.csv_files import check_records
+from keyfold.sources.csv_files import check_records, wrong_headers
 from keyfold.sources.dataset import Dataset
 from keyfold.table import KeyedTable
 
 
-def set_aside(records: DataFrame, quarantine: Dataset) -> DataFrame:
-    """Write the failing lines of ``check_records`` to the quarantine, and return the other lines as typed rows."""
-    quarantine.replace(records.where(F.col("reason").isNotNull()).drop("record"))
-    return records.where(F.col("reason").isNull()).select("record.*")
+def rejected_lines(records: DataFrame) -> DataFrame:
+    """The failing lines of ``check_records``, with their place and reason."""
+    return records.where(F.col("reason").isNotNull()).drop("record")
 
 
 def load_csv(
@@ -27,7 +26,8 @@ def load_csv(
 ) -> None:
     """Upsert the good records of CSV files, given as by ``read_lines``, as one batch, and quarantine the bad ones.
 
-    Files whose header doesn't name the columns of ``schema`` are refused whole; ``check_headers`` tells why.
+    A file whose header doesn't name the columns of ``schema`` is refused whole, and its header is quarantined.
     """
-    good = set_aside(check_records(lines, schema, table.keys), quarantine)
-    table.commit(table.stage(good, stamp, folder))
+    records = check_records(lines, schema, table.keys)
+    quarantine.replace(rejected_lines(records).unionByName(wrong_headers(lines, schema)))
+    table.commit(table.stage(records.where(F.col("reason").isNull()).select("record.*"), stamp, folder))

@@ -68,7 +68,7 @@ def sync(table: KeyedTable, extract: DataFrame | str, stamp: int | None = None,
     compared = stored.join(extract.select(*columns(keys), digest.alias("_wanted")), keys, "full")
     actions = materialize(compared.select(*columns(keys), action.alias("sync_action")))
     changed = extract.join(actions.where(F.col("sync_action").isin("insert", "update")), keys, "left_semi")
-    table.commit(table.stage(changed, stamp, folder), deleted=actions.where(F.col("sync_action") == "delete"))
+    table.commit(table.stage(changed, stamp, folder), deleted=table.index().join(extract, keys, "left_anti"))
     return actions
 
 

@@ -57,7 +57,7 @@ def check_headers(lines: DataFrame, schema: StructType, keys: Sequence[str]) ->
         F.when(names.isNull(), "no_header")
         .when(F.arrays_overlap(names, F.lit([STAMP, FOLDER])), "reserved_column")
         .when(~all_of(F.array_contains(names, key.lower()) for key in keys), "missing_key")
-        .when(names != F.lit(expected), "schema_drift")
+        .when(~_names_match(schema), "schema_drift")
         .otherwise("ok")
     )
     return files.join(_headers(lines), "file_id", "left").select(
@@ -75,18 +75,23 @@ def check_records(lines: DataFrame, schema: StructType, keys: Sequence[str]) ->
     The reason is the first that applies of ``malformed``, ``bad_key``, ``bad_value`` and ``duplicate_key``, which
     fails all otherwise good lines of a key in any file. It is null for lines that can be upserted.
     """
-    accepted = _headers(lines).where(F.col("names") == F.lit([name.lower() for name in schema.names]))
-    data = lookup(
-        lines.where(F.col("line_no") > 1), materialize(accepted.select("file_id")), ["file_id"], ["line_no"], "inner"
-    )
-    parsed = materialize(_parse(data, schema, keys))
-    keyed = parsed.withColumn("_key", F.when(F.col("reason").isNull(), F.struct(*(F.col("record")[key] for key in keys))))
-    repeated = materialize(keyed.where(F.col("reason").isNull()).groupBy("_key").count().where(F.col("count") > 1))
+    accepted = materialize(_headers(lines).where(_names_match(schema)).select("file_id"))
+    data = lookup(lines.where(F.col("line_no") > 1), accepted, ["file_id"], spread_by=["line_no"], how="inner")
+    is_good = F.col("reason").isNull()
+    key = F.struct(*(F.col("record")[name] for name in keys))
+    parsed = materialize(_parse(data, schema, keys)).withColumn("_key", F.when(is_good, key))
+    repeated = materialize(parsed.where(is_good).groupBy("_key").count().where(F.col("count") > 1))
     reason = F.coalesce("reason", F.when(F.col("count").isNotNull(), "duplicate_key"))
-    checked = lookup(keyed, repeated, ["_key"], spread_by=["file_id", "line_no"])
+    checked = lookup(parsed, repeated, ["_key"], spread_by=["file_id", "line_no"])
     return checked.select("file_id", "line_no", reason.alias("reason"), "raw_line", "record")
 
 
+def wrong_headers(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The header lines for which ``check_records`` leaves a file out, with the ``reason`` ``bad_header``."""
+    wrong = _headers(lines).where(~_names_match(schema))
+    return wrong.select("file_id", "line_no", F.lit("bad_header").alias("reason"), "raw_line")
+
+
 def write_export(rows: DataFrame, path: str) -> None:
     """Write rows of flat columns as UTF-8 CSV files with a header, one per task, for ``read_export``."""
     _replace_in_text(rows, r"\A(\\+N)\z", r"\\$1").write.options(**_EXPORT).csv(path)
@@ -100,7 +105,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def _headers(lines: DataFrame) -> DataFrame:
     names = F.split(F.lower(F.replace("raw_line", F.lit(" "))), ",")
-    return lines.where(F.col("line_no") == 1).select("file_id", names.alias("names"))
+    return lines.where(F.col("line_no") == 1).withColumn("names", names)
+
+
+def _names_match(schema: StructType) -> Column:
+    return F.col("names") == F.lit([name.lower() for name in schema.names])
 
 
 def _parse(lines: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:

@@ -35,7 +35,7 @@ class Dataset(CommittedFolder):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier commit. Lost files are an error, not fewer rows."""
-        record = self._record if version is None else self._read_record(version)
+        record = self._record_at(version)
         base = self._read_base(record)
         if "overlay" not in record:
             return base
@@ -44,7 +44,7 @@ class Dataset(CommittedFolder):
         return untouched.unionByName(overlay.where(~F.col(_REMOVED)).drop(_REMOVED))
 
     def replace(self, rows: DataFrame, **marks: Any) -> None:
-        """Write rows, which may derive from the current ones, and switch to them once they are complete."""
+        """Write rows, which may derive from the current ones, and switch to them and to new marks at once."""
         part, size = self._write(rows)
         self._commit({"schema": rows.schema.jsonValue(), "parts": {part: size}, "base": part, "marks": marks})
 
@@ -56,6 +56,7 @@ class Dataset(CommittedFolder):
         A large dataset isn't rewritten for this. Its recent changes are kept in a small overlay that ``read`` lays
         over it, and are merged in once writing the overlays has cost as much as one rewrite.
         """
+        marks = self._marked(marks)["marks"]
         base_size = self._base_size()
         if base_size <= int(self.spark.conf.get(REWRITE_LIMIT, str(_DEFAULT_REWRITE_LIMIT))):
             kept = self.read() if removed is None else remove_keys(self.read(), removed, keys)
@@ -73,7 +74,8 @@ class Dataset(CommittedFolder):
         overlay = self._read_overlay(record)
         if removed is not None:
             gone = removed.select(columns(keys)).where(all_present(keys)).distinct()
-            overlay = put_entries(overlay, gone.withColumn(_REMOVED, F.lit(True)).to(overlay.schema.toNullable()), keys)
+            markers = gone.withColumn(_REMOVED, F.lit(True)).to(overlay.schema.toNullable())
+            overlay = put_entries(overlay, markers, keys)
         if rows is not None:
             overlay = put_entries(overlay, rows.withColumn(_REMOVED, F.lit(False)), keys)
         part, size = self._write(overlay.hint("rebalance"))

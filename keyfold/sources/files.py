@@ -12,6 +12,8 @@ _made_in_this_run: set[str] = set()
 
 
 class Usage(NamedTuple):
+    """A number of files and their bytes."""
+
     files: int
     size: int
 

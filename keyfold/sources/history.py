@@ -17,6 +17,8 @@ from keyfold.sources.files import Files
 
 # The folder name under which Spark stores an empty partition value.
 _UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Copies of one row compress to almost nothing, and Spark cuts scans by bytes. This keeps them from sharing one task.
+_MAX_ROWS_PER_FILE = 5_000_000
 
 
 class History(CommittedFolder):
@@ -79,7 +81,7 @@ class History(CommittedFolder):
             rows = rows.unionByName(self._read_attached(folders))
         return rows if after is None else rows.where(F.col(STAMP) > after)
 
-    def append(self, rows: DataFrame, last_stamp: int | None) -> DataFrame:
+    def append(self, rows: DataFrame, last_stamp: int | None, **marks: Any) -> DataFrame:
         """Add rows to their date folders and return them as stored.
 
         ``last_stamp`` is their greatest stamp, and None for rows without stamps.
@@ -88,7 +90,7 @@ class History(CommittedFolder):
         parts = self._write(rows, self.schema)
         self._commit(
             {
-                **self._record,
+                **self._marked(marks),
                 "parts": {**self._record["parts"], **dict.fromkeys(parts, last_stamp)},
                 "last_stamp": max((stamp for stamp in stamps if stamp is not None), default=None),
             }
@@ -100,7 +102,7 @@ class History(CommittedFolder):
 
         A replaced folder that keeps no rows disappears.
         """
-        record = {**self._record, "marks": {**self._record["marks"], **marks}}
+        record = self._marked(marks)
         if folders is None:
             record |= {"parts": {}, "attached": None, "replaced_in_attached": []}
         else:
@@ -130,7 +132,8 @@ class History(CommittedFolder):
 
     def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
         write = self._new_write()
-        rows.select(columns(schema.names)).write.partitionBy(FOLDER).parquet(f"{self.path}/{write}")
+        writer = rows.select(columns(schema.names)).write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
+        writer.partitionBy(FOLDER).parquet(f"{self.path}/{write}")
         parts = [f"{write}/{name}" for name in self._subfolders(write)]
         for part in parts:
             self._files.claim(f"{self.path}/{part}")

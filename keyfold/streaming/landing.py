@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keyfold.functions.columns import FOLDER, STAMP, column
 from keyfold.functions.dates import day_folder
-from keyfold.sources.history import History, folders_of
+from keyfold.sources.history import History
 from keyfold.streaming.runner import KEPT_COMMITS
 
 Step = Callable[[DataFrame], DataFrame]
@@ -29,7 +29,7 @@ class Landing:
 
     def __init__(self, stream: DataFrame, id: str, dated_by: str, history: History, enrich: Step = lambda rows: rows):
         self.stream, self.history = stream, history
-        self._id, self._enrich = id, enrich
+        self._id, self._dated_by, self._enrich = id, dated_by, enrich
         self._folder = F.coalesce(day_folder(column(dated_by)), F.lit("undated"))
         history.create_if_missing(enrich(history.spark.createDataFrame([], stream.schema)).schema, [id])
 
@@ -43,7 +43,8 @@ class Landing:
         return self.stream.writeStream.foreachBatch(handle)
 
     def _land(self, rows: DataFrame) -> None:
-        if folders := folders_of(rows.withColumn(FOLDER, self._folder)):
+        days = rows.select(column(self._dated_by).cast("date")).distinct()
+        if folders := {folder for (folder,) in days.select(self._folder).collect()}:
             fresh = rows.dropDuplicates([self._id]).join(self.history.read(folders), self._id, "left_anti")
             serial = (self.history.last_stamp() or 0) + 1
             version = {STAMP: F.lit(serial).cast("bigint"), FOLDER: self._folder}

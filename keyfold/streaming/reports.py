@@ -84,7 +84,9 @@ def count_by_hour(
     return landing.writer(then=add_new_changes)
 
 
-def track_bursts(changes: DataFrame, log: ChangeLog, gap: timedelta, seen: History, bursts: Dataset) -> DataStreamWriter:
+def track_bursts(
+    changes: DataFrame, log: ChangeLog, gap: timedelta, seen: History, bursts: Dataset
+) -> DataStreamWriter:
     """Keep the bursts of a change log: the runs of a key's changes that lie at most ``gap`` apart.
 
     An increment takes up again only the stored bursts that its changes can reach, so a late change may fuse two.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Collection, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ class KeyedTable:
     Wherever rows are taken, the name of a table or view does as well as a DataFrame.
 
     The index commit is what makes a change visible, so a job that stops earlier changes nothing for readers and can
-    be run again. A table takes one writer at a time; open a new handle to see what others committed.
+    be run again. A table takes one writer at a time; open a new handle to see what others committed. ``marks`` are
+    committed together with a change, which lets a job note how far it has got.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, keys: str | Sequence[str] | None = None):
@@ -83,7 +85,12 @@ class KeyedTable:
         return self.index_store.read(version)
 
     def live(self, version: int | None = None) -> DataFrame:
-        """The history rows that the index names, with their stamp and folder."""
+        """The history rows that the index names, with their stamp and folder.
+
+        Between a full compaction and the next change these are all rows, so they are read without a join.
+        """
+        if version is None and self._is_compact():
+            return self.history()
         return live_rows(self.history(), self.index(version), self.keys)
 
     def snapshot(self, version: int | None = None) -> DataFrame:
@@ -138,17 +145,17 @@ class KeyedTable:
             self.commit(self.stage(rows, stamp, folder))
         return counts.row_count
 
-    def delete(self, keys: DataFrame | str) -> None:
+    def delete(self, keys: DataFrame | str, **marks: Any) -> None:
         """Take keys out of the index. Their rows stay in the history until it is compacted."""
         if self.exists:
-            self.commit(deleted=self._key_rows(keys))
+            self.commit(deleted=self._key_rows(keys), **marks)
 
-    def append(self, batch: DataFrame | str, folder: str | None = None) -> None:
+    def append(self, batch: DataFrame | str, folder: str | None = None, **marks: Any) -> None:
         """Add rows to the history as they are: no stamp, no key check and no index entry, so they are never live."""
         rows = self.conform(batch)
         self.create_if_missing(rows.schema)
         unstamped = stamp_rows(rows, None, folder_of_stamp(_now()) if folder is None else folder)
-        self.history_store.append(unstamped, last_stamp=None)
+        self.history_store.append(unstamped, last_stamp=None, compacted_for=None, **marks)
 
     def compact(self, folders: Collection[str] | None = None, min_stale_share: float = 0.0) -> list[str]:
         """Drop the rows that aren't live from all folders or the given ones, in one job, and ``reclaim`` the space.
@@ -156,12 +163,16 @@ class KeyedTable:
         A folder is rewritten only if more than ``min_stale_share`` of its rows would go. Readers see the same rows
         before and after, but DataFrames and views obtained earlier must be obtained again.
         """
+        if self._is_compact():
+            return self.reclaim()
         staleness = folder_staleness(self.history(folders), self._entries_in(folders), self.keys)
         shares = dict(staleness.select(FOLDER, "stale_share").collect())
         if stale := {folder for folder, share in shares.items() if share > min_stale_share}:
             partly_live = {folder for folder in stale if shares[folder] < 1}
             kept = live_rows(self.history(partly_live), self._entries_in(partly_live), self.keys)
             self.keep_only(kept, folders if stale == shares.keys() else stale)
+        if folders is None and min_stale_share == 0:
+            self.history_store.set_marks(compacted_for=self.index_store.commit_id())
         return self.reclaim()
 
     def keep_only(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
@@ -182,7 +193,7 @@ class KeyedTable:
         check_columns(StructType([*self.schema, *added]), self.keys)
         self.history_store.add_columns(added)
 
-    def stage(self, rows: DataFrame, stamp: int | None = None, folder: str | None = None) -> DataFrame:
+    def stage(self, rows: DataFrame, stamp: int | None = None, folder: str | None = None, **marks: Any) -> DataFrame:
         """First half of an upsert, for rows known to have complete, unique keys: write them to the history.
 
         Returns their index entries, read from the written files. Readers see nothing until those are committed.
@@ -195,13 +206,13 @@ class KeyedTable:
             stamp = _now() if last_stamp is None else max(_now(), last_stamp + 1)
         check_stamp(stamp, last_stamp)
         stamped = stamp_rows(rows, stamp, folder_of_stamp(stamp) if folder is None else folder)
-        return index_entries(self.history_store.append(stamped, stamp), self.keys)
+        return index_entries(self.history_store.append(stamped, stamp, compacted_for=None, **marks), self.keys)
 
-    def commit(self, entries: DataFrame | None = None, deleted: DataFrame | None = None) -> None:
+    def commit(self, entries: DataFrame | None = None, deleted: DataFrame | None = None, **marks: Any) -> None:
         """In one step, take the ``deleted`` keys out of the index and put in ``entries``, one per key."""
         self._require_index()
         self.history_store.check_current()
-        self.index_store.update(self.keys, entries, deleted)
+        self.index_store.update(self.keys, entries, deleted, **marks)
 
     def conform(self, batch: DataFrame | str) -> DataFrame:
         """The batch with its columns in the table's order and spelling; refused if they don't fit the table."""
@@ -247,6 +258,11 @@ class KeyedTable:
         check_columns(schema, self.keys)
         self.keys = fields_named(schema, self.keys).names
 
+    def _is_compact(self) -> bool:
+        """Whether the history was fully compacted for the current index, and has had nothing added since."""
+        self._require_index()
+        return self.history_store.mark("compacted_for") == self.index_store.commit_id()
+
     def _require_index(self) -> None:
         if self.exists and not self.index_store.exists:
             raise DamagedStore(f"Table {self.name} has a history but no index; rebuild the index")

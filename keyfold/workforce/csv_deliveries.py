@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keyfold.plans.csv_load import load_csv, set_aside
+from keyfold.plans.csv_load import load_csv, rejected_lines
 from keyfold.sources.csv_files import check_headers, check_records
 from keyfold.workforce.tables import LOAD_FOLDER, LOAD_STAMP, new_dataset, new_table, read
 
@@ -61,7 +61,7 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine each delivered line that cannot be upserted, with its place and reason, for the sender to correct."""
     records = check_records(read(spark, data_dir, "employee_csv"), StructType.fromDDL(DELIVERY_SCHEMA), ["emp_id"])
     quarantine = new_dataset(spark, "quarantine")
-    set_aside(records, quarantine)
+    quarantine.replace(rejected_lines(records))
     return quarantine.read()
 
 

@@ -73,7 +73,8 @@ def delete_then_reinsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the timecard updates and deletes in order, and show for each deleted key whether it came back."""
     table = attached_table(spark, data_dir, "timecard")
     keys = table.keys
-    schedule, feeds = schedule_of(spark, data_dir, "timecard"), feeds_of(spark, data_dir, "timecard", "update", "delete")
+    schedule = schedule_of(spark, data_dir, "timecard")
+    feeds = feeds_of(spark, data_dir, "timecard", "update", "delete")
     before = table.index().select(*keys, F.col(STAMP).alias("stamp_before"))
     apply_batches(table, schedule, feeds)
     named = feeds["delete"].join(in_mode(schedule, "delete"), "batch_id", "left_semi")
@@ -190,7 +191,8 @@ UNION ALL SELECT * EXCLUDE (event_timestamp) FROM {sql.LIVE_EMPLOYEES} ANTI JOIN
 def upsert_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the employee table from all updates, setting keyless and repeated rows aside instead of whole batches."""
     table, quarantine = new_table(spark, "employee"), new_dataset(spark, "quarantine")
-    salvage(table, schedule_of(spark, data_dir, "employee"), read(spark, data_dir, "employee_feed"), quarantine, "row_id")
+    schedule, feed = schedule_of(spark, data_dir, "employee"), read(spark, data_dir, "employee_feed")
+    salvage(table, schedule, feed, quarantine, serial="row_id")
     set_aside = quarantine.read().groupBy("emp_id").agg(F.count("*").alias("quarantined_rows"))
     return table.snapshot().join(set_aside, "emp_id", "left").fillna({"quarantined_rows": 0})
 

@@ -20,6 +20,7 @@ PERSON_RULES = [
     MatchRule("name and hire date", ["name", "hire_date"], 0.9),
     MatchRule("similar name, hire date and postcode", ["name_sound", "hire_date", "postcode"], 0.85),
     MatchRule("name and postcode", ["name", "postcode"], 0.8),
+    MatchRule("part of the name, hire date and postcode", ["hire_date", "postcode"], 0.75, any_of="name"),
     MatchRule("mailbox", ["mailbox"], 0.7),
 ]
 

@@ -14,8 +14,9 @@ from keyfold.operators.snapshot import current_values
 from keyfold.sources.scratch import materialize
 from keyfold.streaming.landing import Landing
 from keyfold.streaming.reports import alert_repeated_keys, count_by_hour, total_live_keys, track_bursts
-from keyfold.streaming.runner import Replay
-from keyfold.streaming.tables import follow_history
+from keyfold.streaming.runner import Replay, start
+from keyfold.streaming.tables import apply_changes, follow_history
+from keyfold.table import KeyedTable
 from keyfold.workforce import sql
 from keyfold.workforce.tables import BADGE_LOG, KEYS, new_dataset, new_history, read, replay_badges, stored
 
@@ -23,6 +24,13 @@ LATE_AFTER = timedelta(hours=1)
 BURST_GAP = timedelta(minutes=30)
 
 
+def catch_up_badge_table(changes: DataFrame, root: str, progress: str) -> KeyedTable:
+    """Bring the table of badges under ``root`` up to date with their change stream, from stored state alone."""
+    table = KeyedTable(changes.sparkSession, root, "badge", BADGE_LOG.keys)
+    start(apply_changes(changes, BADGE_LOG, table), progress).awaitTermination()
+    return table
+
+
 def stream_append_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the badge stream in folders by day of receipt, each change exactly once despite redeliveries."""
     replay = replay_badges(spark, data_dir, "emp_id", "site_code", "access_level", "detail")

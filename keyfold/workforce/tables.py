@@ -66,20 +66,24 @@ class Stored(NamedTuple):
 
 
 def path_of(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
 def schema_of(name: str) -> StructType:
+    """The declared schema of an input table."""
     return StructType.fromDDL(SCHEMAS[name])
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table under its declared schema, which spares Spark a job to find it out."""
     return spark.read.schema(SCHEMAS[name]).parquet(path_of(data_dir, name))
 
 
 def stored(spark: SparkSession, data_dir: str, name: str) -> Stored:
     """The history, index and key of ``employee`` or ``timecard``, for jobs that only read."""
-    return Stored(read(spark, data_dir, f"{name}_history"), read(spark, data_dir, f"{name}_index"), key_list(KEYS[name]))
+    history, index = read(spark, data_dir, f"{name}_history"), read(spark, data_dir, f"{name}_index")
+    return Stored(history, index, key_list(KEYS[name]))
 
 
 def new_table(spark: SparkSession, name: str, root: str | None = None) -> KeyedTable:
@@ -100,10 +104,12 @@ def copied_table(spark: SparkSession, data_dir: str, name: str, root: str | None
 
 
 def new_dataset(spark: SparkSession, label: str) -> Dataset:
+    """A dataset in an unused scratch folder."""
     return Dataset(spark, scratch_path(spark, label))
 
 
 def new_history(spark: SparkSession, label: str) -> History:
+    """A history in an unused scratch folder."""
     return History(spark, scratch_path(spark, label))
 
 

@@ -34,6 +34,7 @@ def test_delivered_files_are_loaded_and_their_bad_lines_quarantined(spark, tmp_p
     load_csv(table, read_lines(spark, str(inbox)), StructType.fromDDL("id bigint, name string"), quarantine)
     assert state(table) == [(1, 'Bo, "Al"'), (4, " spaced "), (5, None)]
     assert rows(quarantine.read(), "line_no", "reason", "raw_line") == [
+        (1, "bad_header", "name,id"),
         (2, "duplicate_key", "002,again"),
         (3, "duplicate_key", "2,twice"),
         (4, "bad_key", "x,bad key"),

@@ -65,7 +65,8 @@ def test_subtree_totals_equal_a_plain_walk(spark, parents):
         children = sum(parents[other] == node for other in under[node])
         return node, children, len(under[node]), sum(weights[other] or 0 for other in under[node])
 
-    nodes = frame(spark, "node bigint, parent bigint, weight int", *((*pair, weights[pair[0]]) for pair in parents.items()))
+    records = [(node, parent, weights[node]) for node, parent in parents.items()]
+    nodes = frame(spark, "node bigint, parent bigint, weight int", *records)
     assert rows(subtree_totals(nodes)) == [totals(node) for node in sorted(parents)]
 
 
@@ -100,6 +101,7 @@ def test_people_are_matched_through_spelling_differences_but_namesakes_are_not(s
         (7, "Ana Li", PLACEHOLDER_EMAIL, later, {"postcode": "ab12cd"}),
         (8, None, "", hired, {"postcode": None}),
         (9, " ", "", hired, {"postcode": None}),
+        (10, "Ana Okafor", "married@x", later, {"postcode": "AB12CD"}),
     )
     assert rows(match_people(people), "emp_id", "cluster_id", "cluster_size", "confidence") == [
         (1, 1, 3, 0.9),
@@ -107,6 +109,8 @@ def test_people_are_matched_through_spelling_differences_but_namesakes_are_not(s
         (3, 1, 3, 0.99),
         (5, 5, 2, 0.85),
         (6, 5, 2, 0.85),
+        (7, 7, 2, 0.75),
+        (10, 7, 2, 0.75),
     ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyfold import KeyedTable
 from keyfold.functions.columns import FOLDER, STAMP
 from keyfold.operators.folders import folder_staleness, retained_rows
-from keyfold.operators.index import index_entries, latest_per_folder, newest_entries, put_entries
+from keyfold.operators.index import index_entries, newest_entries, put_entries
 from keyfold.operators.skew import day_lanes, edge_lanes, lookup
 from keyfold.operators.snapshot import current_values, flag_live, rows_as_of
 from keyfold.operators.versions import join_version_of_day

@@ -44,6 +44,19 @@ def test_every_batch_gets_an_outcome_and_refused_ones_do_not_stop_the_rest(table
     assert (state(table), table.history().count()) == ([(2, "b")], 2)
 
 
+def test_a_queue_that_stopped_within_a_batch_carries_on_and_repeats_nothing(table, schedule, feed):
+    waiting = feed((1, 1, "a"), (1, 2, "b"), (2, 1, None), (3, 9, "raw"), (4, 1, "back"))
+    feeds = dict.fromkeys(["update", "delete", "append"], waiting)
+    queue = [("update", 10), ("delete", 20), ("append", 30), ("update", 40)]
+    apply_batches(table, schedule(*queue[:3]), feeds)
+    with stopping_before_commit(table.index_store):
+        apply_batches(table, schedule(*queue), feeds)
+    for last_verdict in ("accepted", "seen_before"):
+        outcomes = apply_batches(reopened(table), schedule(*queue), feeds)
+        assert [outcome.verdict for outcome in outcomes] == ["seen_before"] * 3 + [last_verdict]
+    assert (state(table), reopened(table).history().count()) == ([(1, "back"), (2, "b")], 4)
+
+
 def test_an_index_that_does_not_exist_yet_starts_empty(dataset, schedule, feed):
     waiting = feed((1, 1, ""), (1, 2, ""), (2, 1, ""), (3, 1, ""), (3, 2, ""))
     batches = schedule(("update", 20), ("delete", 0), ("update", 10))

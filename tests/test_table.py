@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyfold import BatchRefused, KeyedTable, KeyfoldError, MissingTable
 from keyfold.functions.columns import FOLDER, STAMP
 from keyfold.functions.dates import folder_of_stamp
-from tests.support import frame, parquet_files, reopened, rows, state
+from tests.support import executed_plan, frame, parquet_files, reopened, rows, state
 
 MONDAY, TUESDAY, WEDNESDAY = "20240101", "20240102", "20240103"
 
@@ -177,7 +177,8 @@ def test_a_composite_key_is_compared_exactly_and_keeps_its_types(spark, tmp_path
 def test_values_of_every_type_survive_storage_and_compaction(spark, table):
     ddl = "id int, tags map<string,int>, parts array<struct<a:string>>, data binary, at timestamp, ratio double"
     moment = datetime(2024, 3, 10, 7, 30, tzinfo=UTC)
-    batch = frame(spark, ddl, (1, [("k", None)], [{"a": None}, None], b"\0", moment, -0.0), (2, [], [], b"", None, None))
+    odd, bare = (1, [("k", None)], [{"a": None}, None], b"\0", moment, -0.0), (2, [], [], b"", None, None)
+    batch = frame(spark, ddl, odd, bare)
     table.upsert(batch, 1, MONDAY)
     table.upsert(batch, 2, MONDAY)
     table.compact()
@@ -213,6 +214,15 @@ def test_compaction_keeps_the_live_rows_and_touches_only_stale_folders(table, it
     assert parquet_files(table.history_store.path) == after
 
 
+@pytest.mark.parametrize("change", ["append", "stage", "delete"])
+def test_a_compacted_table_is_read_without_a_join_only_until_it_changes(table, items, change):
+    table.upsert(items((1, "a"), (2, "b")))
+    table.compact()
+    assert "Join" not in executed_plan(reopened(table).snapshot())
+    getattr(table, change)(items((2, "not live")))
+    assert state(table) == ([(1, "a")] if change == "delete" else [(1, "a"), (2, "b")])
+
+
 def test_compaction_can_be_limited_to_some_folders_or_to_the_stalest(table, items):
     table.upsert(items((1, "a"), (2, "b"), (3, "c"), (4, "d")), 1, MONDAY)
     table.upsert(items((4, "d2")), 2, TUESDAY)

@@ -22,7 +22,7 @@ _EMPLOYEE_VALUES = {
     "salary": [None, Decimal("0.00"), Decimal("9.50"), Decimal("10.00"), Decimal("-1.25"), Decimal("9999999999.99")],
     "hire_date": [None, date(1500, 1, 1), date(2020, 2, 29)],
     "skills": [None, [], [None], ["a", None], [None, "a"], ["a"], [""]],
-    "address": [None, {"city": None, "postcode": None}, {"city": "x", "postcode": None}, {"city": None, "postcode": "x"}],
+    "address": [None, {}, {"city": "x"}, {"postcode": "x"}],
     "notes": [None, "", r"\N", r"\\N", 'a "b",\r\nc\\', " \n", "null", "x" * 20_000],
 }
 _TIMECARD_VALUES = {
@@ -33,10 +33,12 @@ _TIMECARD_VALUES = {
 }
 _CSV_FIELDS = [
     ["", " 7", "-7", "7.0", "x", "٧", "9" * 19, "9" * 18, '"8"', "008", "emp_id"],
-    ["", '""', " Ana ", '"Bo, Ana"', '"A ""B"" C"', '""""', 'A "B"', '"open', '"a" ', "a\\", '"a\\"', "a,b", "#"],
+    ["", '""', " Ana ", '"Bo, Ana"', '"A ""B"" C"', '""""', 'A "B"', '"open', '"a" ']
+    + ["a\\", '"a\\"', "a,b", "#", "a\r\nb"],
     ["", '""', "-1", "1 ", "9" * 19, '"12"'],
     ["", "1.", ".5", "1.234", "1e3", "9999999999.99", "10000000000", '"1.5"'],
-    ["", "2023-02-29", "2024-02-29", "2024-1-01", "2024-01-01 ", "1582-10-10", "0000-01-01", "2024-01-01T00"],
+    ["", "2023-02-29", "2024-02-29", "2024-1-01", "1582-10-10", "0000-01-01"]
+    + [f"2024-01-01{rest}" for rest in (" ", "T00", "\r")],
 ]
 
 
@@ -133,7 +135,8 @@ def _history(chance, stamps, make_row, count):
         row = make_row(chance) | _version(chance, [None, *stamps])
         key = {name: row[name] for name in ("emp_id", "work_date", "shift_code") if name in row}
         resent, copied = row | _version(chance, stamps), row | _version(chance, [row["event_timestamp"]])
-        written += [row, *chance.sample([row, resent, copied, row | make_row(chance) | key], chance.choice([0, 0, 1, 2]))]
+        conflicting = row | make_row(chance) | key
+        written += [row, *chance.sample([row, resent, copied, conflicting], chance.choice([0, 0, 1, 2]))]
     return written
 
 
@@ -175,7 +178,8 @@ def _numbered(chance, feed):
 
 
 def _csv_lines(chance):
-    headers = [HEADER, HEADER.upper().replace(",", " , "), "", f"{HEADER},", f'"emp_id",{HEADER}', "Event_Timestamp", None]
+    wrong_headers = ["", f"{HEADER},", f'"emp_id",{HEADER}', "Event_Timestamp", None]
+    headers = [HEADER, HEADER.upper().replace(",", " , "), *wrong_headers]
     lines = []
     for file_id, header in enumerate(headers):
         texts = [header, "", HEADER, "1,2,3", ",,,,", f'{900 + file_id},"{"a, " * 30_000}",,,']
