@@ -92,6 +92,11 @@ def row_digest(names: Iterable[str]) -> Column:
     return F.unhex(F.sha2(row_text(names), 256))
 
 
+def fingerprint(*values: Column) -> Column:
+    """A quick 128-bit hash of non-null values, as the numbers ``low`` and ``high``."""
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("low", "high")))
+
+
 def row_content(schema: StructType, names: Iterable[str]) -> Column:
     """The named columns as one value that can be compared and ordered, nulls being equal.
 

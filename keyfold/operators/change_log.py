@@ -54,9 +54,10 @@ def last_changes(changes: DataFrame, log: ChangeLog, per: Sequence[str] = (), **
 def fold_by_day(changes: DataFrame, log: ChangeLog, values: Sequence[str]) -> DataFrame:
     """Each key's last change of each day, with the day's folder, its ``batch_mode`` and the ``changes_folded``."""
     once = log.usable(changes).select(columns([*log.keys, log.id, log.mode, log.changed_at, *values])).distinct()
-    dated = once.withColumn(FOLDER, day_folder(column(log.changed_at)))
-    return last_changes(dated, log, [FOLDER], changes_folded=F.count("*")).select(
-        *columns([*log.keys, FOLDER]),
+    dated = once.withColumn("_day", column(log.changed_at).cast("date"))
+    return last_changes(dated, log, ["_day"], changes_folded=F.count("*")).select(
+        *columns(log.keys),
+        day_folder(F.col("_day")).alias(FOLDER),
         F.lower(column(log.mode)).alias("batch_mode"),
         *columns([log.id, *values, "changes_folded"]),
     )

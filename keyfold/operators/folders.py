@@ -1,8 +1,10 @@
-"""What the date folders of a history hold, and which of their rows a compaction keeps."""
+"""What the date folders of a history hold, which of their rows a compaction keeps, and how they are written."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +14,33 @@ from keyfold.functions.dates import is_date_folder
 from keyfold.operators.index import index_entries
 from keyfold.operators.snapshot import flag_live, stamps_as_of
 
+# Fewer rows than this aren't worth a task and a file of their own.
+_MIN_SLICE_ROWS = 50_000
+
+
+def folder_sizes(rows: DataFrame) -> dict[str, int]:
+    """The number of rows in each date folder: one figure per day, however many rows there are."""
+    return dict(rows.groupBy(FOLDER).count().collect())
+
+
+def by_folder(rows: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """Arrange rows for writing few, well-sized files per date folder.
+
+    Spark gathers small folders and splits those of many bytes. With rough ``sizes`` in rows, a folder that would be
+    more than one task's fair share is also cut into slices, however well its rows compress.
+    """
+    sizes = sizes or {}
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(sum(sizes.values()) / (2 * tasks), _MIN_SLICE_ROWS)
+    # Rounding to powers of two leaves few cases, each a lookup in a set of folders.
+    cut_into = defaultdict(list)
+    for folder, size in sizes.items():
+        if size > share:
+            cut_into[2 ** math.ceil(math.log2(size / share))].append(folder)
+    slices = F.coalesce(*(F.when(F.col(FOLDER).isin(names), count) for count, names in cut_into.items()), F.lit(1))
+    sliced = rows.withColumn("_slice", F.spark_partition_id() % slices)
+    return sliced.hint("rebalance", FOLDER, "_slice").drop("_slice")
+
 
 def describe_folders(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per folder with its rows, keys, batches and range of stamps."""

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import all_present, column, row_text
+from keyfold.functions.columns import all_present, column, columns, fingerprint
 from keyfold.operators.clusters import connected_clusters, shared_tokens
 from keyfold.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def _signatures(rule: MatchRule) -> Column:
     """An array with a ``token`` for each way in which a row can match under a rule; equal tokens are a match."""
 
     def signature(item: Column) -> Column:
-        token = F.unhex(F.sha2(F.concat(row_text(rule.columns), item), 256))
+        token = fingerprint(F.lit(rule.name), *columns(rule.columns), item)
         confidence = F.lit(float(rule.confidence))
         return F.struct(token.alias("token"), F.lit(rule.name).alias("rule"), confidence.alias("confidence"))
 

@@ -20,6 +20,11 @@ def live_rows(history: DataFrame, index: DataFrame, keys: Sequence[str]) -> Data
     return history.join(index, entry_columns(keys), "left_semi").select(columns(history.columns))
 
 
+def live_entries(history: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The index entries that name at least one of the history rows."""
+    return live_rows(history.select(columns(entry_columns(keys))).distinct(), index, keys)
+
+
 def flag_live(history: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every history row, with ``is_live`` telling whether the index names it."""
     entries = index.select(*columns(entry_columns(keys)), F.lit(True).alias("is_live"))

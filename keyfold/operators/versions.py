@@ -8,7 +8,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import STAMP, all_of, all_present, column, columns, greatest_values, row_text
+from keyfold.functions.columns import (
+    STAMP,
+    all_of,
+    all_present,
+    column,
+    columns,
+    fingerprint,
+    greatest_values,
+    row_text,
+)
 from keyfold.functions.dates import MILLIS_PER_DAY, stamp_day
 from keyfold.operators.skew import day_lanes, edge_lanes, lane_window, with_previous
 from keyfold.operators.snapshot import current_values
@@ -79,15 +88,15 @@ def count_batch_changes(history: DataFrame, keys: Sequence[str], values: Sequenc
     A version's content is the set of its different rows. Rows are reduced to 128-bit fingerprints before the first
     shuffle, so that wide rows never travel and no set is ever gathered in one place.
     """
-    halves = {"_low": 1, "_high": 2}
+    combined = F.struct(F.bit_xor("low").alias("low"), F.bit_xor("high").alias("high"))
     contents = (
         history.where(all_present([*keys, STAMP]))
-        .select(*columns([*keys, STAMP]), row_text(values).alias("_text"))
-        .withColumns({half: F.xxhash64(F.lit(seed), "_text") for half, seed in halves.items()})
-        .drop("_text")
+        .withColumn("_text", row_text(values))
+        .withColumn("_row", fingerprint(F.col("_text")))
+        .select(*columns([*keys, STAMP]), "_row.*")
         .distinct()
         .groupBy(columns([*keys, STAMP]))
-        .agg(F.struct(*(F.bit_xor(half).alias(half) for half in halves)).alias("content"))
+        .agg(combined.alias("content"))
     )
     same = F.col("previous.content") == F.col("content")
     return (

@@ -1,105 +1,42 @@
-"""Applying a queue of waiting batches to a table.
-
-A *schedule* has one row per batch: its ``batch_id``, which rises with arrival, its ``batch_mode`` in any case, and the
-stamp and folder it is to get. A *feed* holds the rows of many batches, each with its ``batch_id``. Only the schedule
-and a few counts per batch are ever collected.
-"""
+"""Applying a queue of waiting batches, as described in ``schedule``, in order of arrival."""
 
 from __future__ import annotations
 
-import logging
 import math
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from keyfold.errors import BatchRefused
-from keyfold.functions.columns import FOLDER, STAMP, all_present, column, columns, entry_columns
-from keyfold.operators.checks import KeyCounts, check_keys, count_keys
-from keyfold.operators.index import index_entries, newer_offers, newest_entries, replay_on_index
-from keyfold.operators.skew import lookup
-from keyfold.sources.dataset import Dataset
-from keyfold.sources.history import by_folder, folders_of
-from keyfold.sources.scratch import materialize
-from keyfold.table import KeyedTable
-
-log = logging.getLogger(__name__)
-
-
-class Batch(NamedTuple):
-    """A scheduled batch, with its mode in lower case and the counts of its keys."""
-
-    batch_id: int
-    mode: str
-    stamp: int
-    folder: str
-    counts: KeyCounts
-
-
-class Outcome(NamedTuple):
-    """What became of a batch: ``accepted``, ``empty``, ``skipped``, ``seen_before`` or why it was refused."""
-
-    batch: Batch
-    verdict: str
-    message: str = ""
+from collections.abc import Mapping, Sequence
 
+from pyspark.sql import DataFrame
 
-Action = Callable[[DataFrame, Batch], object]
-
-
-def in_mode(schedule: DataFrame, mode: str) -> DataFrame:
-    """The part of a schedule that has one mode."""
-    return schedule.where(F.lower("batch_mode") == mode)
-
-
-def stamp_feed(feed: DataFrame, schedule: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """The feed's rows of the scheduled batches, each with its batch's stamp and folder."""
-    return lookup(feed, schedule.select("batch_id", STAMP, FOLDER), ["batch_id"], spread_by, how="inner")
-
-
-def read_schedule(schedule: DataFrame, feeds: Mapping[str, DataFrame], keys: Sequence[str]) -> list[Batch]:
-    """The batches in order of arrival. One job counts the keys of them all, each in the feed of its mode."""
-    planned = sorted(schedule.select("batch_id", "batch_mode", STAMP, FOLDER).collect())
-    waiting = [
-        feed.where(F.col("batch_id").isin([row.batch_id for row in planned if row.batch_mode.lower() == mode]))
-        for mode, feed in feeds.items()
-    ]
-    all_keys = reduce(DataFrame.unionByName, (rows.select("batch_id", *columns(keys)) for rows in waiting))
-    counts = {row.batch_id: KeyCounts(*row[1:]) for row in count_keys(all_keys, keys, per=["batch_id"]).collect()}
-    return [
-        Batch(batch_id, mode.lower(), stamp, folder, counts.get(batch_id, KeyCounts()))
-        for batch_id, mode, stamp, folder in planned
-    ]
+from keyfold.functions.columns import columns
+from keyfold.operators.checks import check_keys
+from keyfold.operators.index import index_entries, replay_on_index
+from keyfold.plans.schedule import Batch, Outcome, attempt, is_accepted, read_schedule, stamp_feed
+from keyfold.sources.dataset import Dataset
+from keyfold.table import KeyedTable
 
 
 def apply_batches(table: KeyedTable, schedule: DataFrame, feeds: Mapping[str, DataFrame]) -> list[Outcome]:
-    """Apply batches one by one in order of arrival, each in its own commit, and go on past refused ones.
+    """Apply batches one by one, each in its own commit, and go on past refused ones.
 
     ``feeds`` gives the feed for each of the modes ``update``, ``delete`` and ``append`` that is to be applied. Every
     commit notes its ``batch_id``, so a second run over the same queue carries on where the first one stopped.
     """
 
-    def update(rows: DataFrame, batch: Batch) -> None:
-        check_keys(batch.counts)
-        entries = _staged_entries(table, batch)
-        if entries is None:
-            entries = table.stage(rows, batch.stamp, batch.folder, staged_batch=batch.batch_id)
-        table.commit(entries, last_batch=batch.batch_id)
-
-    actions = {
-        "update": update,
-        "delete": lambda rows, batch: table.delete(rows, last_batch=batch.batch_id),
-        "append": lambda rows, batch: table.append(rows, batch.folder, last_batch=batch.batch_id),
+    def rows_of(batch: Batch) -> DataFrame:
+        feed = feeds[batch.mode]
+        return feed.where(feed["batch_id"] == batch.batch_id).drop("batch_id")
+
+    known_actions = {
+        "update": lambda batch: _upsert(table, batch, rows_of(batch)),
+        "delete": lambda batch: table.delete(rows_of(batch), last_batch=batch.batch_id),
+        "append": lambda batch: table.append(rows_of(batch), batch.folder, last_batch=batch.batch_id),
     }
+    actions = {mode: known_actions[mode] for mode in feeds}
     if "update" in feeds:
         table.create_if_missing(feeds["update"].drop("batch_id").schema)
     reached = max(store.mark("last_batch", -math.inf) for store in (table.index_store, table.history_store))
     return [
-        Outcome(batch, "seen_before") if batch.batch_id <= reached else _apply(batch, feeds, actions)
+        Outcome(batch, "seen_before") if batch.batch_id <= reached else attempt(batch, actions)
         for batch in read_schedule(schedule, feeds, table.keys)
     ]
 
@@ -120,109 +57,27 @@ def maintain_index(
     A late update isn't refused: per key the greater stamp wins. A delete leaves no trace, so any later update
     brings its key back. Entries with an incomplete key are dropped.
     """
-    checks = {"update": _check_only, "delete": lambda rows, batch: None}
-    feeds = {mode: feeds[mode] for mode in checks}
-    outcomes = [_apply(batch, feeds, checks) for batch in read_schedule(schedule, feeds, keys)]
-    updates, deletes = (feeds[mode].where(_accepted(outcomes, mode)) for mode in ("update", "delete"))
+    checks = {"update": lambda batch: check_keys(batch.counts), "delete": lambda batch: None}
+    outcomes = [attempt(batch, checks) for batch in read_schedule(schedule, feeds, keys)]
+    updates, deletes = (feeds[mode].where(is_accepted(outcomes, mode)) for mode in ("update", "delete"))
     offers = stamp_feed(updates.select("batch_id", *columns(keys)), schedule, spread_by=keys)
     index.create_if_missing(index_entries(offers, keys).schema)
     index.replace(replay_on_index(index.read(), offers, deletes, keys))
     return outcomes
 
 
-def backfill(table: KeyedTable, schedule: DataFrame, feed: DataFrame) -> list[Outcome]:
-    """Catch up on all waiting update batches with one write to the history and one to the index.
-
-    Batches with null or repeated keys are refused, late ones are not. Per key the greatest stamp wins; a tie goes
-    to the stored entry, then to the batch that arrived first.
-    """
-    feeds = {"update": feed}
-    outcomes = [_apply(batch, feeds, {"update": _check_only}) for batch in read_schedule(schedule, feeds, table.keys)]
-    accepted = _accepted(outcomes, "update")
-    _merge_batches(table, schedule.where(accepted), feed.where(accepted), F.asc("batch_id"))
-    return outcomes
-
+def _upsert(table: KeyedTable, batch: Batch, rows: DataFrame) -> None:
+    check_keys(batch.counts)
+    entries = _entries_left_staged(table, batch)
+    if entries is None:
+        entries = table.stage(rows, batch.stamp, batch.folder, staged_batch=batch.batch_id)
+    table.commit(entries, last_batch=batch.batch_id)
 
-def salvage(table: KeyedTable, schedule: DataFrame, feed: DataFrame, quarantine: Dataset, serial: str) -> None:
-    """Upsert what can be saved of update batches that the key check would refuse.
 
-    Rows with an incomplete key, and all but the greatest ``serial`` of a key that repeats within a batch, go to the
-    quarantine with their ``reason``. Of the others, per key the greatest stamp wins, then the batch that came last.
-    """
-    updates = in_mode(schedule, "update")
-    rows = feed.join(updates, "batch_id", "left_semi")
-    batch_key = ["batch_id", *table.keys]
-    # Repeated keys are usually few, so once their number is known the wide rows are flagged without a shuffle.
-    repeated = materialize(
-        rows.where(all_present(table.keys))
-        .groupBy(columns(batch_key))
-        .agg(F.max(column(serial)).alias("_kept"), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
-    )
-    reason = F.when(~all_present(table.keys), "null_key").when(column(serial) < F.col("_kept"), "duplicate_key")
-    flagged = lookup(rows, repeated, batch_key, spread_by=[serial])
-    quarantine.replace(flagged.where(reason.isNotNull()).select(*columns(feed.columns), reason.alias("reason")))
-    cleaned = flagged.where(reason.isNull()).select(columns(name for name in feed.columns if name != serial))
-    _merge_batches(table, updates, cleaned, F.desc("batch_id"))
-
-
-def _apply(batch: Batch, feeds: Mapping[str, DataFrame], actions: Mapping[str, Action]) -> Outcome:
-    if batch.mode not in feeds:
-        return Outcome(batch, "skipped")
-    if not batch.counts.row_count:
-        return Outcome(batch, "empty")
-    try:
-        actions[batch.mode](feeds[batch.mode].where(F.col("batch_id") == batch.batch_id).drop("batch_id"), batch)
-    except BatchRefused as refusal:
-        log.warning("Batch %s was refused: %s", batch.batch_id, refusal)
-        return Outcome(batch, refusal.verdict, str(refusal))
-    return Outcome(batch, "accepted")
-
-
-def _staged_entries(table: KeyedTable, batch: Batch) -> DataFrame | None:
-    """The entries of a batch that a stopped run wrote to the history but did not commit, if all its rows are there."""
-    if table.history_store.mark("staged_batch") != batch.batch_id:
+def _entries_left_staged(table: KeyedTable, batch: Batch) -> DataFrame | None:
+    """The entries of a batch that a stopped run staged, if it is still whole and still the newest in the history."""
+    history = table.history_store
+    if history.mark("staged_batch") != batch.batch_id or history.last_stamp() != batch.stamp:
         return None
-    entries = index_entries(table.history([batch.folder]).where(F.col(STAMP) == batch.stamp), table.keys)
+    entries = index_entries(history.read([batch.folder], after=batch.stamp - 1), table.keys)
     return entries if entries.count() == batch.counts.row_count else None
-
-
-def _check_only(_rows: DataFrame, batch: Batch) -> None:
-    check_keys(batch.counts)
-
-
-def _accepted(outcomes: Sequence[Outcome], mode: str) -> Column:
-    """True for the rows of the accepted batches of one mode."""
-    batches = [outcome.batch for outcome in outcomes if outcome.verdict == "accepted"]
-    return F.col("batch_id").isin([batch.batch_id for batch in batches if batch.mode == mode])
-
-
-def _merge_batches(table: KeyedTable, schedule: DataFrame, feed: DataFrame, tie_order: Column) -> None:
-    """Write batches with unique keys at once, whatever their stamps, and index each key's greatest stamp.
-
-    Rows that lose to a greater stamp are kept as earlier versions. Rows that lose a tie are left out, since an entry
-    could not tell them from the winner.
-    """
-    table.create_if_missing(table.conform(feed.drop("batch_id")).schema)
-    stamps = [row[STAMP] for row in schedule.select(STAMP).collect()]
-    if not stamps:
-        return
-    version = [*table.keys, STAMP]
-    rows = stamp_feed(feed, schedule, spread_by=table.keys)
-    if shared := [stamp for stamp, batches in Counter(stamps).items() if batches > 1]:
-        place = F.row_number().over(Window.partitionBy(columns(version)).orderBy(tie_order))
-        tied = rows.where(F.col(STAMP).isin(shared)).withColumn("_place", place).where("_place = 1").drop("_place")
-        rows = rows.where(~F.col(STAMP).isin(shared)).unionByName(tied)
-    last_stamp = table.history_store.last_stamp()
-    rows = rows.join(table.index().where(F.col(STAMP).isin(stamps)), version, "left_anti")
-    if used := [stamp for stamp in stamps if last_stamp is not None and stamp <= last_stamp]:
-        _drop_earlier_attempts(table, index_entries(rows, table.keys), used)
-    written = table.history_store.append(by_folder(rows), max(stamps))
-    table.commit(materialize(newer_offers(table.index(), newest_entries(written, table.keys), table.keys)))
-
-
-def _drop_earlier_attempts(table: KeyedTable, entries: DataFrame, stamps: list[int]) -> None:
-    """Remove rows that a stopped run left under the very entries about to be committed, which would double them."""
-    entry = entry_columns(table.keys)
-    if folders := folders_of(table.history().where(F.col(STAMP).isin(stamps)).join(entries, entry, "left_semi")):
-        table.keep_only(table.history(folders).join(entries, entry, "left_anti"), folders)

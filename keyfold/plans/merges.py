@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.columns import all_present, column, columns, entry_columns, row_content, row_digest
 from keyfold.operators.checks import KeyCounts, check_keys, count_keys
-from keyfold.operators.index import index_entries
 from keyfold.operators.skew import lookup
-from keyfold.operators.snapshot import aggregate_live
+from keyfold.operators.snapshot import aggregate_live, live_entries
 from keyfold.sources.scratch import materialize
 from keyfold.table import KeyedTable
 
@@ -86,7 +85,7 @@ def update_matching(
     content = row_content(table.schema, names)
     agreed = F.when(F.min(content) == F.max(content), F.first(F.struct(*columns(names))))
     # The matches are found on a few columns; if they are few, the wide rows are then fetched without a shuffle.
-    matches = index_entries(table.live().where(condition), keys).dropDuplicates(keys)
+    matches = live_entries(table.history().where(condition), table.index(), keys)
     per_key = table.fetch(matches).groupBy(columns(keys)).agg(agreed.alias("_row"))
     chosen = per_key.where(F.col("_row").isNotNull()).select("_row.*")
     table.commit(table.stage(chosen.withColumns(dict(assignments)), stamp, folder))
@@ -94,7 +93,7 @@ def update_matching(
 
 def delete_matching(table: KeyedTable, condition: Column) -> None:
     """Delete every key that has a live row meeting a condition."""
-    table.delete(table.snapshot().where(condition))
+    table.delete(live_entries(table.history().where(condition), table.index(), table.keys))
 
 
 def delete_cascading(parent: KeyedTable, children: Sequence[KeyedTable], keys: DataFrame) -> None:

@@ -41,8 +41,8 @@ def repair_index(table: KeyedTable) -> DataFrame:
     Returns every key that had an entry, with its ``outcome`` (``kept``, ``repointed`` or ``removed``) and new entry.
     """
     keys = table.keys
-    stored = index_entries(table.history(), keys).distinct()
-    lost = table.index().where(all_present(keys)).join(stored, entry_columns(keys), "left_anti")
+    stored = index_entries(table.history(), keys)
+    lost = table.index().where(all_present(keys)).join(stored.distinct(), entry_columns(keys), "left_anti")
     dangling = materialize(lost.select(*columns(keys), F.col(STAMP).alias("_lost_stamp")))
     candidates = lookup(stored, dangling, keys, spread_by=[STAMP, FOLDER], how="inner")
     repointed = materialize(newest_entries(candidates.where(F.col(STAMP) <= F.col("_lost_stamp")), keys))

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.errors import KeyfoldError
-from keyfold.functions.columns import FOLDER, STAMP, columns, entry_columns, total
-from keyfold.operators.folders import retained_rows
-from keyfold.operators.index import index_entries
+from keyfold.functions.columns import FOLDER, STAMP, columns, total
+from keyfold.operators.folders import by_folder, folder_sizes, retained_rows
 from keyfold.operators.sketches import in_key_sample
-from keyfold.operators.snapshot import live_rows
-from keyfold.sources.history import History, by_folder, folders_of
+from keyfold.operators.skew import fits_broadcast
+from keyfold.operators.snapshot import aggregate_live, live_rows
+from keyfold.sources.history import History
 from keyfold.sources.scratch import materialize
 from keyfold.table import KeyedTable
 
@@ -31,7 +31,8 @@ class Erasure(NamedTuple):
 
 def compact_since(table: KeyedTable, cutoff: int) -> list[str]:
     """Compact like ``KeyedTable.compact``, but keep what is needed to read the table as of ``cutoff`` or later."""
-    table.keep_only(retained_rows(table.history(), table.index(), table.keys, cutoff))
+    history = table.history()
+    table.keep_only(by_folder(retained_rows(history, table.index(), table.keys, cutoff), folder_sizes(history)))
     return table.reclaim()
 
 
@@ -41,7 +42,8 @@ def merge_small_files(history: History, min_file_size: int = 16 * 2**20) -> list
     Returns the replaced paths of earlier runs, as ``KeyedTable.compact`` does.
     """
     if folders := history.fragmented_folders(min_file_size):
-        history.replace(history.read(folders), folders)
+        rows = history.read(folders)
+        history.replace(by_folder(rows, folder_sizes(rows)), folders)
     return history.reclaim()
 
 
@@ -68,8 +70,11 @@ def erase(table: KeyedTable, values: DataFrame) -> Erasure:
     figures = [total(name).alias(name) for name in ("rows", "entries")]
     removed = materialize(traces.groupBy(columns(names)).agg(*figures))
     table.index_store.replace(table.index().join(removed, names, "left_anti"))
-    if folders := folders_of(traces.where(F.col("rows") > 0)):
-        table.keep_only(table.history(folders).join(removed, names, "left_anti"), folders)
+    if folders := set(folder_sizes(traces.where(F.col("rows") > 0))):
+        affected = table.history(folders)
+        kept = affected.join(removed, names, "left_anti")
+        # If the values are few enough to broadcast, the files stream through and stay in their folders unshuffled.
+        table.keep_only(kept if fits_broadcast(removed) else by_folder(kept, folder_sizes(affected)), folders)
     return Erasure(removed, table.reclaim())
 
 
@@ -80,13 +85,12 @@ def archive(table: KeyedTable, condition: Column, target: History) -> list[str]:
     """
     keys = table.keys
     target.create_if_missing(table.schema, keys)
-    leaving = materialize(index_entries(table.live().where(condition), keys).dropDuplicates(keys))
-    last_stamps = dict(leaving.groupBy(FOLDER).agg(F.max(STAMP)).collect())
-    if folders := set(last_stamps):
-        archived = index_entries(target.read(folders), keys).distinct()
-        due = materialize(leaving.join(archived, entry_columns(keys), "left_anti"))
-        rows = live_rows(table.history(folders), due, keys)
-        target.append(by_folder(rows), max(last_stamps.values()))
+    leaving = materialize(aggregate_live(table.history().where(condition), table.index(), keys))
+    per_folder = leaving.groupBy(FOLDER).agg(F.sum("live_rows"), F.max(STAMP)).collect()
+    if sizes := {folder: size for folder, size, _ in per_folder}:
+        archived = target.read(sizes).select(columns([*keys, STAMP])).distinct()
+        rows = live_rows(table.history(sizes), leaving.join(archived, [*keys, STAMP], "left_anti"), keys)
+        target.append(by_folder(rows, sizes), max(last_stamp for _, _, last_stamp in per_folder))
         table.delete(leaving)
     return table.compact()
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfold.functions.columns import FOLDER, STAMP, WRITE, columns, own_columns, with_version_columns
+from keyfold.operators.folders import by_folder, folder_sizes
 from keyfold.sources.commits import CommittedFolder
 from keyfold.sources.files import Files
 
@@ -25,7 +26,8 @@ class History(CommittedFolder):
     """Rows stored as ``<path>/keyfold_write=<id>/partition_date_folder=<day>/*.parquet``.
 
     A commit lists these parts, each with an upper bound on its stamps if one is known. A read of some folders, or
-    of recent stamps, thus never lists or opens the files of the other parts.
+    of recent stamps, thus never lists or opens the files of the other parts. ``append`` and ``replace`` don't
+    shuffle: rows of many folders that come mixed should first be arranged with ``by_folder``.
     """
 
     def create(
@@ -37,7 +39,7 @@ class History(CommittedFolder):
         never changed.
         """
         stored = with_version_columns(schema)
-        parts = [] if rows is None else self._write(_packed(rows, keys), stored)
+        parts = [] if rows is None else self._write(_sorted(by_folder(rows, folder_sizes(rows)), keys), stored)
         self._commit(
             {
                 "schema": stored.jsonValue(),
@@ -46,6 +48,7 @@ class History(CommittedFolder):
                 "attached": attached and Files(self.spark, attached).root,
                 "replaced_in_attached": [],
                 "last_stamp": None,
+                "all_live_in": None,
                 "marks": {},
             }
         )
@@ -63,6 +66,14 @@ class History(CommittedFolder):
         """The outside location that still supplies some of the rows, if any."""
         return self._record["attached"]
 
+    @property
+    def all_live_in(self) -> str | None:
+        """The id of an index commit that is known to name every row. Any append ends this."""
+        return self._record["all_live_in"]
+
+    def note_all_live_in(self, index_commit: str) -> None:
+        self._commit({**self._record, "all_live_in": index_commit})
+
     def last_stamp(self) -> int | None:
         """The greatest stamp written so far. Each commit carries it on, so it is scanned for at most once."""
         if self._record["last_stamp"] is None and (self._record["parts"] or self.attached):
@@ -93,6 +104,7 @@ class History(CommittedFolder):
                 **self._marked(marks),
                 "parts": {**self._record["parts"], **dict.fromkeys(parts, last_stamp)},
                 "last_stamp": max((stamp for stamp in stamps if stamp is not None), default=None),
+                "all_live_in": None,
             }
         )
         return self._read_parts(parts)
@@ -110,7 +122,7 @@ class History(CommittedFolder):
             record["parts"] = {part: bounds[part] for part in bounds if _folder_of(part) not in folders}
             if self.attached:
                 record["replaced_in_attached"] = sorted({*record["replaced_in_attached"], *folders})
-        parts = self._write(_packed(rows, self.keys), self.schema)
+        parts = self._write(_sorted(rows, self.keys), self.schema)
         self._commit({**record, "parts": {**record["parts"], **dict.fromkeys(parts, record["last_stamp"])}})
 
     def add_columns(self, added: StructType) -> None:
@@ -153,19 +165,9 @@ class History(CommittedFolder):
         return rows if folders is None else rows.where(F.col(FOLDER).isin(list(folders)))
 
 
-def by_folder(rows: DataFrame) -> DataFrame:
-    """Arrange rows for writing few, well-sized files: Spark merges small folders' tasks and splits large ones."""
-    return rows.hint("rebalance", FOLDER)
-
-
-def folders_of(rows: DataFrame) -> set[str]:
-    """The date folders that rows fall into: one name per day, however many rows there are."""
-    return {row[FOLDER] for row in rows.select(FOLDER).distinct().collect()}
-
-
-def _packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sorted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The writer sorts by folder anyway. Sorting on by key lets a search for a key skip most pages of each file.
-    return by_folder(rows).sortWithinPartitions(FOLDER, *columns(keys))
+    return rows.sortWithinPartitions(FOLDER, *columns(keys))
 
 
 def _folder_of(part: str) -> str:

@@ -29,9 +29,8 @@ def read_legacy_table(
         reader = spark.read.option("mergeSchema", True)
     else:
         reader = spark.read.schema(StructType([*schema.fields, StructField(STAMP, StringType())]))
-    history = reader.parquet(*folders).withColumns(
-        {STAMP: F.col(STAMP).cast("bigint"), FOLDER: F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))}
-    )
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    history = reader.parquet(*folders).withColumns({STAMP: F.col(STAMP).cast("bigint"), FOLDER: folder})
     index = spark.read.parquet(f"{root}/INDEX/{name}")
     fields = {field.name.lower(): field for field in history.schema}
     typed = [fields[name.lower()] for name in index.columns]

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keyfold.functions.columns import FOLDER, STAMP, column
 from keyfold.functions.dates import day_folder
+from keyfold.sources.dataset import Dataset
 from keyfold.sources.history import History
-from keyfold.streaming.runner import KEPT_COMMITS
+from keyfold.streaming.runner import for_each_increment
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -28,25 +29,33 @@ class Landing:
     """
 
     def __init__(self, stream: DataFrame, id: str, dated_by: str, history: History, enrich: Step = lambda rows: rows):
-        self.stream, self.history = stream, history
+        self._stream, self._history = stream, history
         self._id, self._dated_by, self._enrich = id, dated_by, enrich
         self._folder = F.coalesce(day_folder(column(dated_by)), F.lit("undated"))
         history.create_if_missing(enrich(history.spark.createDataFrame([], stream.schema)).schema, [id])
 
-    def writer(self, then: Callable[[], None] = lambda: None) -> DataStreamWriter:
-        """The job that lands each increment and calls ``then`` after it."""
+    def writer(self) -> DataStreamWriter:
+        """The job that lands each increment."""
+        return for_each_increment(self._stream, self._land, self._history)
 
-        def handle(rows: DataFrame, _increment: int) -> None:
+    def feeding(self, report: Dataset, add: Callable[..., None]) -> DataStreamWriter:
+        """The job that lands each increment and calls ``add(rows, **marks)`` with the rows that a report still lacks.
+
+        ``add`` commits the marks together with the report, so that no row is added twice, wherever the job stops.
+        """
+
+        def land_and_add(rows: DataFrame) -> None:
             self._land(rows)
-            then()
+            included, landed = report.mark("includes"), self._history.last_stamp()
+            if included != landed:
+                add(self._history.read(after=included), includes=landed)
 
-        return self.stream.writeStream.foreachBatch(handle)
+        return for_each_increment(self._stream, land_and_add, self._history, report)
 
     def _land(self, rows: DataFrame) -> None:
         days = rows.select(column(self._dated_by).cast("date")).distinct()
         if folders := {folder for (folder,) in days.select(self._folder).collect()}:
-            fresh = rows.dropDuplicates([self._id]).join(self.history.read(folders), self._id, "left_anti")
-            serial = (self.history.last_stamp() or 0) + 1
+            fresh = rows.dropDuplicates([self._id]).join(self._history.read(folders), self._id, "left_anti")
+            serial = (self._history.last_stamp() or 0) + 1
             version = {STAMP: F.lit(serial).cast("bigint"), FOLDER: self._folder}
-            self.history.append(self._enrich(fresh).withColumns(version), serial)
-            self.history.reclaim(KEPT_COMMITS)
+            self._history.append(self._enrich(fresh).withColumns(version), serial)

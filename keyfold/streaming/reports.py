@@ -1,13 +1,10 @@
-"""Reports that follow a stream. Their results don't depend on arrival order, lateness, redelivery or restarts.
-
-Reports that must count each change once land the changes in a history first. Their mark ``includes`` is committed
-together with their rows and tells up to which of that history's stamps they have got.
-"""
+"""Reports that follow a stream. Their results don't depend on arrival order, lateness, redelivery or restarts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +24,7 @@ from keyfold.sources.dataset import Dataset
 from keyfold.sources.history import History
 from keyfold.sources.scratch import materialized
 from keyfold.streaming.landing import Landing
-from keyfold.streaming.runner import KEPT_COMMITS
+from keyfold.streaming.runner import for_each_increment
 from keyfold.streaming.tables import store_updates
 
 
@@ -59,13 +56,10 @@ def total_live_keys(changes: DataFrame, log: ChangeLog, groups: Sequence[str], t
             F.count("*").alias("live_keys"), F.max(column(log.changed_at)).alias("last_changed_at")
         )
 
-    def write(deciding: DataFrame, _increment: int) -> None:
-        totals.replace(sum_up(deciding))
-        totals.reclaim(KEPT_COMMITS)
-
     narrow = log.usable(changes).select(columns([*log.keys, log.id, log.mode, log.changed_at, *groups]))
     totals.create_if_missing(sum_up(narrow).schema)
-    return last_changes(narrow, log).writeStream.outputMode("complete").foreachBatch(write)
+    deciding = last_changes(narrow, log)
+    return for_each_increment(deciding, lambda state: totals.replace(sum_up(state)), totals, mode="complete")
 
 
 def count_by_hour(
@@ -73,15 +67,12 @@ def count_by_hour(
 ) -> DataStreamWriter:
     """Keep the counts of ``hourly_terms``, adding each change once, to its own hour, however late it comes."""
 
-    def add_new_changes() -> None:
-        if seen.last_stamp() != counts.mark("includes"):
-            terms = seen.read(after=counts.mark("includes")).select(counts.schema.names)
-            counts.replace(sum_by_hour(terms.unionByName(counts.read())), includes=seen.last_stamp())
-            counts.reclaim(KEPT_COMMITS)
+    def add(new_terms: DataFrame, **marks: Any) -> None:
+        counts.replace(sum_by_hour(new_terms.select(counts.schema.names).unionByName(counts.read())), **marks)
 
-    landing = Landing(hourly_terms(changes, log, late_after), log.id, "hour_start", seen)
-    counts.create_if_missing(sum_by_hour(landing.stream).schema)
-    return landing.writer(then=add_new_changes)
+    terms = hourly_terms(changes, log, late_after)
+    counts.create_if_missing(sum_by_hour(terms).schema)
+    return Landing(terms, log.id, "hour_start", seen).feeding(counts, add)
 
 
 def track_bursts(
@@ -92,14 +83,12 @@ def track_bursts(
     An increment takes up again only the stored bursts that its changes can reach, so a late change may fuse two.
     """
 
-    def add_new_changes() -> None:
-        if seen.last_stamp() != bursts.mark("includes"):
-            added = single_bursts(seen.read(after=bursts.mark("includes")), log)
-            reopened = bursts_in_reach(bursts.read(), added, log.keys, gap)
-            with materialized(fuse_bursts(added.unionByName(reopened), log.keys, gap), bursts.spark) as fused:
-                bursts.update([*log.keys, "burst_start"], fused, removed=reopened, includes=seen.last_stamp())
-            bursts.reclaim(KEPT_COMMITS)
+    def add(new_changes: DataFrame, **marks: Any) -> None:
+        added = single_bursts(new_changes, log)
+        reopened = bursts_in_reach(bursts.read(), added, log.keys, gap)
+        with materialized(fuse_bursts(added.unionByName(reopened), log.keys, gap), bursts.spark) as fused:
+            bursts.update([*log.keys, "burst_start"], fused, removed=reopened, **marks)
 
     narrow = log.usable(changes).select(columns([log.id, *log.keys, log.changed_at]))
     bursts.create_if_missing(single_bursts(narrow, log).schema)
-    return Landing(narrow, log.id, log.changed_at, seen).writer(then=add_new_changes)
+    return Landing(narrow, log.id, log.changed_at, seen).feeding(bursts, add)

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyfold.errors import KeyfoldError
+from keyfold.sources.commits import CommittedFolder
 from keyfold.sources.files import Files
 from keyfold.sources.scratch import materialized, scratch_path
 
-# A job frees older versions of what it stores, but keeps this many for readers that are still at work.
-KEPT_COMMITS = 5
+# After every so many increments a job frees older versions of what it stores, but keeps a few for readers at work.
+_RECLAIM_EVERY = 20
+_KEPT_COMMITS = 5
 _INCREMENT = "replay_increment"
 
 
@@ -30,18 +32,34 @@ def start(writer: DataStreamWriter, progress: str, every: str | None = None) ->
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def for_each_update(aggregate: DataFrame, write: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """After each increment, hand ``write`` the rows of a streaming aggregate that the increment touched.
+def for_each_increment(
+    stream: DataFrame, write: Callable[[DataFrame], None], *stores: CommittedFolder, mode: str = "append"
+) -> DataStreamWriter:
+    """The job that hands each increment of a stream to ``write``, which commits to ``stores``."""
+
+    def handle(rows: DataFrame, increment: int) -> None:
+        write(rows)
+        if (increment + 1) % _RECLAIM_EVERY == 0:
+            for store in stores:
+                store.reclaim(_KEPT_COMMITS)
+
+    return stream.writeStream.outputMode(mode).foreachBatch(handle)
+
+
+def for_each_update(
+    aggregate: DataFrame, write: Callable[[DataFrame], None], *stores: CommittedFolder
+) -> DataStreamWriter:
+    """Like ``for_each_increment``, for the rows of a streaming aggregate that each increment touches.
 
     They pass through scratch files, so ``write`` can read them repeatedly, and with adaptive execution, which Spark
     turns off inside a stateful query.
     """
 
-    def handle(rows: DataFrame, _increment: int) -> None:
+    def write_stored(rows: DataFrame) -> None:
         with materialized(rows, aggregate.sparkSession) as stored:
             write(stored)
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(handle)
+    return for_each_increment(aggregate, write_stored, *stores, mode="update")
 
 
 class Replay:

@@ -17,7 +17,7 @@ from keyfold.functions.dates import is_date_folder
 from keyfold.operators.change_log import ChangeLog, last_changes
 from keyfold.operators.index import newest_entries
 from keyfold.sources.dataset import Dataset
-from keyfold.streaming.runner import KEPT_COMMITS, for_each_update
+from keyfold.streaming.runner import for_each_update
 from keyfold.table import KeyedTable
 
 
@@ -31,10 +31,9 @@ def apply_changes(changes: DataFrame, log: ChangeLog, table: KeyedTable) -> Data
     def write(deciding: DataFrame) -> None:
         updates, deletes = deciding.where(log.has_mode("update")), deciding.where(log.has_mode("delete"))
         table.commit(table.stage(updates.hint("rebalance")), deleted=deletes)
-        table.reclaim(KEPT_COMMITS)
 
     table.create_if_missing(changes.schema)
-    return for_each_update(last_changes(log.usable(changes), log), write)
+    return for_each_update(last_changes(log.usable(changes), log), write, table.index_store, table.history_store)
 
 
 def follow_history(history: DataFrame, keys: Sequence[str], index: Dataset) -> DataStreamWriter:
@@ -45,10 +44,5 @@ def follow_history(history: DataFrame, keys: Sequence[str], index: Dataset) -> D
 
 def store_updates(aggregate: DataFrame, keys: Sequence[str], target: Dataset) -> DataStreamWriter:
     """Keep the result of a streaming aggregate in a dataset, each new row in place of the earlier one of its key."""
-
-    def write(rows: DataFrame) -> None:
-        target.update(keys, rows)
-        target.reclaim(KEPT_COMMITS)
-
     target.create_if_missing(aggregate.schema)
-    return for_each_update(aggregate, write)
+    return for_each_update(aggregate, lambda rows: target.update(keys, rows), target)

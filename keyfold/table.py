@@ -24,11 +24,11 @@ from keyfold.functions.columns import (
 )
 from keyfold.functions.dates import folder_of_stamp
 from keyfold.operators.checks import KeyCounts, check_columns, check_keys, check_stamp, count_keys
-from keyfold.operators.folders import folder_staleness
+from keyfold.operators.folders import by_folder, folder_sizes, folder_staleness
 from keyfold.operators.index import changed_entries, index_entries, stamp_rows
 from keyfold.operators.snapshot import live_rows
 from keyfold.sources.dataset import Dataset
-from keyfold.sources.history import History, folders_of
+from keyfold.sources.history import History
 from keyfold.sources.scratch import materialize
 
 
@@ -119,26 +119,19 @@ class KeyedTable:
         Only the date folders that occur in the entries are read.
         """
         entries = materialize(entries)
-        history = self.history(folders_of(entries))
+        history = self.history(folder_sizes(entries))
         further = [name for name in entries.columns if name not in history.columns]
         return history.join(entries, entry_columns(self.keys)).select(columns(history.columns + further))
 
-    def upsert(
-        self,
-        batch: DataFrame | str,
-        stamp: int | None = None,
-        folder: str | None = None,
-        counts: KeyCounts | None = None,
-    ) -> int:
+    def upsert(self, batch: DataFrame | str, stamp: int | None = None, folder: str | None = None) -> int:
         """Insert new keys and replace the whole rows of known ones. Returns the number of rows written.
 
         The stamp defaults to the present and the folder to the stamp's UTC day. A faulty batch raises
-        ``BatchRefused`` before anything is written. Its keys are read once for that check, unless their ``counts``
-        are passed in, and its rows once more for the write, so the batch must not change in between.
+        ``BatchRefused`` before anything is written. Its keys are read once for that check and its rows once for the
+        write, so the batch must not change in between.
         """
         rows = self.conform(batch)
-        if counts is None:
-            counts = KeyCounts(*count_keys(rows, self.keys).first())
+        counts = KeyCounts(*count_keys(rows, self.keys).first())
         check_keys(counts)
         self.create_if_missing(rows.schema)
         if counts.row_count:
@@ -155,7 +148,7 @@ class KeyedTable:
         rows = self.conform(batch)
         self.create_if_missing(rows.schema)
         unstamped = stamp_rows(rows, None, folder_of_stamp(_now()) if folder is None else folder)
-        self.history_store.append(unstamped, last_stamp=None, compacted_for=None, **marks)
+        self.history_store.append(unstamped, last_stamp=None, **marks)
 
     def compact(self, folders: Collection[str] | None = None, min_stale_share: float = 0.0) -> list[str]:
         """Drop the rows that aren't live from all folders or the given ones, in one job, and ``reclaim`` the space.
@@ -165,14 +158,14 @@ class KeyedTable:
         """
         if self._is_compact():
             return self.reclaim()
-        staleness = folder_staleness(self.history(folders), self._entries_in(folders), self.keys)
-        shares = dict(staleness.select(FOLDER, "stale_share").collect())
-        if stale := {folder for folder, share in shares.items() if share > min_stale_share}:
-            partly_live = {folder for folder in stale if shares[folder] < 1}
-            kept = live_rows(self.history(partly_live), self._entries_in(partly_live), self.keys)
-            self.keep_only(kept, folders if stale == shares.keys() else stale)
+        history = self.history(folders)
+        reports = folder_staleness(history, self._entries_in(folders), self.keys).collect()
+        if stale := {report[FOLDER]: report.live_rows for report in reports if report.stale_share > min_stale_share}:
+            partly_live = [folder for folder, live in stale.items() if live]
+            kept = live_rows(history.where(F.col(FOLDER).isin(partly_live)), self._entries_in(partly_live), self.keys)
+            self.keep_only(by_folder(kept, stale), folders if len(stale) == len(reports) else stale)
         if folders is None and min_stale_share == 0:
-            self.history_store.set_marks(compacted_for=self.index_store.commit_id())
+            self.history_store.note_all_live_in(self.index_store.commit_id())
         return self.reclaim()
 
     def keep_only(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
@@ -206,7 +199,7 @@ class KeyedTable:
             stamp = _now() if last_stamp is None else max(_now(), last_stamp + 1)
         check_stamp(stamp, last_stamp)
         stamped = stamp_rows(rows, stamp, folder_of_stamp(stamp) if folder is None else folder)
-        return index_entries(self.history_store.append(stamped, stamp, compacted_for=None, **marks), self.keys)
+        return index_entries(self.history_store.append(stamped, stamp, **marks), self.keys)
 
     def commit(self, entries: DataFrame | None = None, deleted: DataFrame | None = None, **marks: Any) -> None:
         """In one step, take the ``deleted`` keys out of the index and put in ``entries``, one per key."""
@@ -261,7 +254,7 @@ class KeyedTable:
     def _is_compact(self) -> bool:
         """Whether the history was fully compacted for the current index, and has had nothing added since."""
         self._require_index()
-        return self.history_store.mark("compacted_for") == self.index_store.commit_id()
+        return self.history_store.all_live_in == self.index_store.commit_id()
 
     def _require_index(self) -> None:
         if self.exists and not self.index_store.exists:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.columns import STAMP, all_present
-from keyfold.plans.batches import in_mode, stamp_feed
 from keyfold.plans.merges import delete_cascading, delete_matching, patch, sync, update_matching
+from keyfold.plans.schedule import in_mode, stamp_feed
 from keyfold.workforce import sql
 from keyfold.workforce.tables import LOAD_FOLDER, LOAD_STAMP, attached_table, has_left, new_table, read, schedule_of
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from keyfold.functions.columns import FOLDER, total
 from keyfold.functions.text import normalized
 from keyfold.operators.change_log import fold_by_day
+from keyfold.operators.folders import by_folder
 from keyfold.plans.batches import apply_batches
 from keyfold.plans.downstream import build_secondary_index, pull_new_rows, refresh_summary
 from keyfold.sources.csv_files import read_export, write_export
-from keyfold.sources.history import by_folder
 from keyfold.sources.scratch import scratch_path
 from keyfold.workforce import sql
 from keyfold.workforce.tables import (

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.columns import FOLDER, STAMP, all_present
 from keyfold.operators.checks import admission_report
-from keyfold.plans.batches import apply_batches, backfill, in_mode, maintain_index, run_table, salvage
+from keyfold.plans.backfill import backfill, salvage
+from keyfold.plans.batches import apply_batches, maintain_index, run_table
+from keyfold.plans.schedule import in_mode
 from keyfold.session import side_by_side
 from keyfold.sources.scratch import scratch_path
 from keyfold.workforce import sql

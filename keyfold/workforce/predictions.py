@@ -13,7 +13,7 @@ from keyfold.models.batch_anomalies import score_batches
 from keyfold.models.expected_value import estimate_amounts
 from keyfold.models.rewrite_risk import predict_rewrites
 from keyfold.models.volume_forecast import forecast_week
-from keyfold.plans.batches import in_mode
+from keyfold.plans.schedule import in_mode
 from keyfold.workforce.tables import LOAD_STAMP, has_left, read, schedule_of, schema_of
 
 # The start of 1 March 2024.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold import KeyedTable
 from keyfold.functions.columns import FOLDER, STAMP
-from keyfold.operators.folders import folder_staleness, retained_rows
+from keyfold.operators.folders import by_folder, folder_sizes, folder_staleness, retained_rows
 from keyfold.operators.index import index_entries, newest_entries, put_entries
 from keyfold.operators.skew import day_lanes, edge_lanes, lookup
 from keyfold.operators.snapshot import current_values, flag_live, rows_as_of
@@ -102,6 +102,16 @@ def test_a_lookup_in_a_large_table_spreads_a_hot_key_over_all_tasks(spark, hot):
         assert rows(joined) == rows(hot.history().join(table, "key", "left"))
 
 
+def test_a_hot_folder_is_written_by_several_tasks_and_small_ones_by_one_each(spark):
+    folder = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 40).cast("string"))
+    copies = spark.range(1_200_000, numPartitions=8).select(folder.alias(FOLDER))
+    placed = by_folder(copies, folder_sizes(copies)).withColumn("task", F.spark_partition_id())
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = dict(rows(placed.groupBy(FOLDER).agg(F.count_distinct("task"))))
+    assert tasks.pop("hot") >= 4
+    assert set(tasks.values()) == {1}
+
+
 def test_no_window_gets_all_versions_of_a_hot_key(spark):
     versions = spark.range(ROWS).select(F.lit(1).alias("key"), (F.col("id") * 86_400).alias(STAMP))
     for lanes in (day_lanes(versions), edge_lanes(day_lanes(versions), ["key"])):

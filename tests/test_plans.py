@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from keyfold import BatchRefused, KeyedTable, KeyfoldError
 from keyfold.functions.columns import STAMP
-from keyfold.plans.batches import apply_batches, backfill, maintain_index, salvage
+from keyfold.plans.backfill import backfill, salvage
+from keyfold.plans.batches import apply_batches, maintain_index
 from keyfold.plans.downstream import pull_new_rows, refresh_summary
 from keyfold.plans.merges import delete_cascading, patch, sync, update_matching
 from keyfold.plans.recovery import repair_index, restore_version, roll_back
@@ -66,10 +67,12 @@ def test_an_index_that_does_not_exist_yet_starts_empty(dataset, schedule, feed):
 
 def test_a_backfill_that_stopped_or_finished_can_be_repeated_without_doubling_rows(table, items, schedule, feed):
     table.upsert(items((1, "stored"), (2, "stored")), 15, "20240101")
+    table.compact()
     batches = schedule(("update", 20), ("update", 10), ("update", 20))
     waiting = feed((1, 1, "first"), (2, 2, "late"), (2, 3, "late"), (3, 1, "tied"))
     with stopping_before_commit(table.index_store):
         backfill(table, batches, waiting)
+    assert state(table) == [(1, "stored"), (2, "stored")]
     for _ in range(2):
         backfill(reopened(table), batches, waiting)
         assert state(table) == [(1, "first"), (2, "stored"), (3, "late")]

@@ -10,6 +10,7 @@ from keyfold import KeyedTable
 from keyfold.functions.columns import FOLDER, STAMP
 from keyfold.sources.dataset import Dataset
 from keyfold.sources.history import History
+from keyfold.streaming import runner
 from keyfold.streaming.landing import Landing
 from keyfold.streaming.reports import count_by_hour, total_live_keys, track_bursts
 from keyfold.streaming.runner import Replay, start
@@ -111,6 +112,22 @@ def test_totals_withdraw_a_key_that_moves_and_a_late_update_does_not_undo_a_dele
     assert seen == [[("north", 1)], [(None, 1)], [], []]
 
 
+def test_a_running_job_picks_up_new_files_and_frees_its_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_RECLAIM_EVERY", 2)
+    monkeypatch.setattr(runner, "_KEPT_COMMITS", 1)
+    replay = one_by_one(spark, ("update", 1, "north"), ("update", 2, "south"))
+    totals = Dataset(spark, str(tmp_path))
+    query = start(total_live_keys(replay.stream, BADGE_LOG, ["site"], totals), replay.progress, "100 milliseconds")
+    try:
+        for delivered, _ in enumerate(replay.deliveries(), 1):
+            while totals.version <= delivered:
+                query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert (rows(totals.read(), "site"), totals.versions()) == ([("south",)], [3])
+
+
 def test_a_late_change_fuses_two_bursts_across_midnight(spark, tmp_path):
     replay = one_by_one(spark, ("update", -30, None), ("update", 30, None), ("delete", 0, None))
     seen, bursts = History(spark, str(tmp_path / "seen")), Dataset(spark, str(tmp_path / "bursts"))
