@@ -101,7 +101,9 @@ def single_bursts(changes: DataFrame, log: ChangeLog) -> DataFrame:
 def bursts_in_reach(stored: DataFrame, added: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """The stored bursts that ``added`` ones may fuse with: per key, all that end at most ``gap`` before them."""
     reach = added.groupBy(columns(keys)).agg((F.min("burst_start") - F.lit(gap)).alias("_reach"))
-    return stored.join(reach, list(keys)).where(F.col("burst_end") >= F.col("_reach")).drop("_reach")
+    # Bounding the time first keeps all older bursts out of the join.
+    recent = stored.where(F.col("burst_end") >= added.agg(F.min("burst_start") - F.lit(gap)).scalar())
+    return recent.join(reach, list(keys)).where(F.col("burst_end") >= F.col("_reach")).drop("_reach")
 
 
 def fuse_bursts(bursts: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:

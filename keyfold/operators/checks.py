@@ -93,7 +93,7 @@ def admission_report(batches: DataFrame, feed: DataFrame, history: DataFrame, ke
 
     ``batches`` has one row per batch with its stamp, and ``feed`` the rows of all batches.
     """
-    counts = count_keys(feed.join(batches, "batch_id", "left_semi"), keys, per=["batch_id"])
+    counts = count_keys(feed, keys, per=["batch_id"])
     fault = (
         F.when(F.col("row_count") == 0, "empty")
         .when(F.col("null_key_rows") > 0, "null_key")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.operators.skew import lookup
-from keyfold.sources.scratch import materialize, materialize_counting
+from keyfold.sources.scratch import materialize
 
 
 def chain_ends(nodes: DataFrame) -> DataFrame:
@@ -21,15 +21,15 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     ``chain_end`` is ``top`` (no parent), ``broken`` (the parent is no node) or ``loop``, which has no last node.
     """
     has_ended = F.col("chain_end").isNotNull()
-    walks, counts = materialize_counting(_first_steps(nodes), ended=has_ended, open=~has_ended)
-    ended = [walks.where(has_ended)]
+    walks = materialize(_first_steps(nodes))
+    ended = []
     # A longer chain contains every shorter depth, so once a pass ends no walk, only loops are left.
-    while counts["ended"] and counts["open"]:
-        longer = _double_walks(walks.where(~has_ended), _union([*ended[:-1], walks]))
-        walks, counts = materialize_counting(longer, ended=has_ended, open=~has_ended)
+    while walks.agg(F.bool_or(has_ended) & F.bool_or(~has_ended)).first()[0]:
+        longer = _double_walks(walks.where(~has_ended), _union([*ended, walks]))
         ended.append(walks.where(has_ended))
+        walks = materialize(longer)
     loops = walks.where(~has_ended).select("node", F.lit("loop").alias("chain_end"))
-    return _union(ended).unionByName(loops, allowMissingColumns=True)
+    return _union([*ended, walks.where(has_ended)]).unionByName(loops, allowMissingColumns=True)
 
 
 def subtree_totals(nodes: DataFrame) -> DataFrame:
@@ -86,14 +86,14 @@ def _bands(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
         F.count("*").alias("size"), F.sum("weight").alias("sum")
     )
     pointers = nodes.select("node", F.col("parent").alias("jump"), F.col("node").alias("low"))
-    band, counts = materialize_counting(children.join(pointers, "node"), rows=F.lit(True))
-    bands = [band]
-    while rows_before := counts["rows"]:
-        band, counts = materialize_counting(_next_band(band), rows=F.lit(True), low_fell=F.col("low_fell"))
-        bands.append(band)
-        if counts["rows"] == rows_before and not counts["low_fell"]:
+    bands = [materialize(children.join(pointers, "node"))]
+    size = bands[0].count()
+    while size_before := size:
+        bands.append(materialize(_next_band(bands[-1])))
+        size, low_fell = bands[-1].agg(F.count("*"), F.bool_or("low_fell")).first()
+        if size == size_before and not low_fell:
             # What remains has descendants at every distance, and has seen the smallest node of its loop.
-            return bands, band.select("node", F.col("low").alias("loop"))
+            return bands, bands[-1].select("node", F.col("low").alias("loop"))
     return bands, None
 
 

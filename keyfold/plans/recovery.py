@@ -19,7 +19,7 @@ def rebuild_index(table: KeyedTable) -> None:
 
     The history records neither deletes nor failed commits, so deleted keys that weren't compacted away come back.
     """
-    table.index_store.replace(newest_entries(table.history().where(is_date_folder(F.col(FOLDER))), table.keys))
+    table.index_store.start_over(newest_entries(table.history().where(is_date_folder(F.col(FOLDER))), table.keys))
 
 
 def restore_version(table: KeyedTable, version: int) -> None:

@@ -44,7 +44,11 @@ class Dataset(CommittedFolder):
         return untouched.unionByName(overlay.where(~F.col(_REMOVED)).drop(_REMOVED))
 
     def replace(self, rows: DataFrame, **marks: Any) -> None:
-        """Write rows, which may derive from the current ones, and switch to them and to new marks at once."""
+        """Write rows, which may derive from the current ones, and switch to them once they are complete."""
+        self.start_over(rows, **(self._marked(marks)["marks"] if self.exists else marks))
+
+    def start_over(self, rows: DataFrame, **marks: Any) -> None:
+        """Like ``replace``, but without the earlier marks, so it also works if the last commit is unreadable."""
         part, size = self._write(rows)
         self._commit({"schema": rows.schema.jsonValue(), "parts": {part: size}, "base": part, "marks": marks})
 
@@ -56,7 +60,6 @@ class Dataset(CommittedFolder):
         A large dataset isn't rewritten for this. Its recent changes are kept in a small overlay that ``read`` lays
         over it, and are merged in once writing the overlays has cost as much as one rewrite.
         """
-        marks = self._marked(marks)["marks"]
         base_size = self._base_size()
         if base_size <= int(self.spark.conf.get(REWRITE_LIMIT, str(_DEFAULT_REWRITE_LIMIT))):
             kept = self.read() if removed is None else remove_keys(self.read(), removed, keys)
@@ -65,12 +68,12 @@ class Dataset(CommittedFolder):
             return
         self._extend_overlay(keys, rows, removed, marks)
         if self._record["overlay_cost"] > base_size:
-            self.replace(self.read(), **marks)
+            self.replace(self.read())
 
     def _extend_overlay(
         self, keys: Sequence[str], rows: DataFrame | None, removed: DataFrame | None, marks: dict[str, Any]
     ) -> None:
-        record = self._record
+        record = self._marked(marks)
         overlay = self._read_overlay(record)
         if removed is not None:
             gone = removed.select(columns(keys)).where(all_present(keys)).distinct()
@@ -81,7 +84,7 @@ class Dataset(CommittedFolder):
         part, size = self._write(overlay.hint("rebalance"))
         parts = {name: old_size for name, old_size in record["parts"].items() if name == record.get("base")}
         changes = {"overlay": part, "overlay_cost": record.get("overlay_cost", 0) + size, "keys": list(keys)}
-        self._commit({**record, **changes, "parts": {**parts, part: size}, "marks": marks})
+        self._commit({**record, **changes, "parts": {**parts, part: size}})
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         part = self._new_write()

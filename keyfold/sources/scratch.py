@@ -7,8 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.errors import KeyfoldError
 from keyfold.sources.files import Files
@@ -31,14 +30,7 @@ def clear_scratch(spark: SparkSession) -> None:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into scratch Parquet. This cuts their lineage and tells Spark their true size."""
-    return _round_trip(rows, rows.sparkSession, scratch_path(rows.sparkSession, "step"))
-
-
-def materialize_counting(rows: DataFrame, /, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """``materialize`` rows and, in the same job, count those that meet each condition."""
-    counts = Observation()
-    observed = rows.observe(counts, *(F.count_if(condition).alias(name) for name, condition in conditions.items()))
-    return materialize(observed), counts.get
+    return _write_and_read(rows, rows.sparkSession, scratch_path(rows.sparkSession, "step"))
 
 
 @contextmanager
@@ -46,12 +38,12 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``materialize``, but read through the given session, and removed at the end of the block."""
     path = scratch_path(spark, "step")
     try:
-        yield _round_trip(rows, spark, path)
+        yield _write_and_read(rows, spark, path)
     finally:
         _remove(spark, path)
 
 
-def _round_trip(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -24,8 +24,8 @@ Step = Callable[[DataFrame], DataFrame]
 class Landing:
     """Stores the rows of ``stream`` in a history, in folders by the day of the column ``dated_by``, once per ``id``.
 
-    ``enrich`` may add columns to the new rows. It runs on each increment as a batch, where a join can split hot
-    keys. The stamps count the increments landed, so a consumer reads what is new with ``history.read(after=...)``.
+    Ids must not be null. ``enrich`` may add columns to the new rows. It runs on each increment as a batch, where a
+    join can split hot keys. The stamps count the increments landed, so ``history.read(after=...)`` gives what is new.
     """
 
     def __init__(self, stream: DataFrame, id: str, dated_by: str, history: History, enrich: Step = lambda rows: rows):
@@ -53,9 +53,15 @@ class Landing:
         return for_each_increment(self._stream, land_and_add, self._history, report)
 
     def _land(self, rows: DataFrame) -> None:
-        days = rows.select(column(self._dated_by).cast("date")).distinct()
-        if folders := {folder for (folder,) in days.select(self._folder).collect()}:
-            fresh = rows.dropDuplicates([self._id]).join(self._history.read(folders), self._id, "left_anti")
-            serial = (self._history.last_stamp() or 0) + 1
-            version = {STAMP: F.lit(serial).cast("bigint"), FOLDER: self._folder}
-            self._history.append(self._enrich(fresh).withColumns(version), serial)
+        per_day = rows.groupBy(column(self._dated_by).cast("date").alias(self._dated_by))
+        ranges = per_day.agg(F.min(column(self._id)).alias("low"), F.max(column(self._id)).alias("high"))
+        days = ranges.withColumn(FOLDER, self._folder).collect()
+        if not days:
+            return
+        # Where ids rise with time, their range lets the scan skip all but the newest files of those days.
+        in_range = column(self._id).between(min(day.low for day in days), max(day.high for day in days))
+        known = self._history.read({day[FOLDER] for day in days}).where(in_range)
+        fresh = rows.dropDuplicates([self._id]).join(known, self._id, "left_anti")
+        serial = (self._history.last_stamp() or 0) + 1
+        version = {STAMP: F.lit(serial).cast("bigint"), FOLDER: self._folder}
+        self._history.append(self._enrich(fresh).withColumns(version), serial)

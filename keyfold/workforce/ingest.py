@@ -11,7 +11,7 @@ from keyfold.functions.columns import FOLDER, STAMP, all_present
 from keyfold.operators.checks import admission_report
 from keyfold.plans.backfill import backfill, salvage
 from keyfold.plans.batches import apply_batches, maintain_index, run_table
-from keyfold.plans.schedule import in_mode
+from keyfold.plans.schedule import in_mode, is_accepted
 from keyfold.session import side_by_side
 from keyfold.sources.scratch import scratch_path
 from keyfold.workforce import sql
@@ -78,11 +78,11 @@ def delete_then_reinsert(spark: SparkSession, data_dir: str) -> DataFrame:
     schedule = schedule_of(spark, data_dir, "timecard")
     feeds = feeds_of(spark, data_dir, "timecard", "update", "delete")
     before = table.index().select(*keys, F.col(STAMP).alias("stamp_before"))
-    apply_batches(table, schedule, feeds)
-    named = feeds["delete"].join(in_mode(schedule, "delete"), "batch_id", "left_semi")
+    outcomes = apply_batches(table, schedule, feeds)
     return (
-        named.select(keys)
-        .where(all_present(keys))
+        feeds["delete"]
+        .where(is_accepted(outcomes, "delete") & all_present(keys))
+        .select(keys)
         .distinct()
         .join(before, keys, "left")
         .join(table.index(), keys, "left")

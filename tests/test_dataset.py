@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keyfold import MissingTable
 from keyfold.sources import scratch
 from keyfold.sources.dataset import REWRITE_LIMIT, Dataset
-from tests.support import local_path, parquet_files, rows, settings
+from tests.support import local_path, parquet_files, rows, settings, stopping_before_commit
 
 
 @pytest.fixture
@@ -44,11 +44,12 @@ def test_the_overlay_is_merged_in_once_it_has_cost_a_rewrite(spark, large):
     assert rows(large.read().where("id < 800")) == rows(changed)
 
 
-def test_marks_change_together_with_the_rows(spark, large, items):
+def test_marks_change_together_with_the_rows_and_stay_until_set_again(spark, large, items):
     large.update(["id"], items((1, "one")), bookmark=7)
-    assert Dataset(spark, large.path).mark("bookmark") == 7
-    large.replace(items())
-    assert Dataset(spark, large.path).mark("bookmark") is None
+    with stopping_before_commit(large):
+        large.replace(items(), bookmark=8)
+    large.replace(items(), other=1)
+    assert [Dataset(spark, large.path).mark(name) for name in ("bookmark", "other")] == [7, 1]
 
 
 def test_reclaim_keeps_as_many_versions_as_asked(large, items):
@@ -69,9 +70,3 @@ def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_cleared(spark, tm
     assert all(local_path(file).is_relative_to(tmp_path) for file in stored.inputFiles())
     scratch.clear_scratch(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["not-ours"]
-
-
-@pytest.mark.parametrize("count", [0, 5])
-def test_rows_are_counted_while_they_are_materialized(spark, count):
-    _, counts = scratch.materialize_counting(spark.range(count), rows=F.lit(True), odd=F.col("id") % 2 == 1)
-    assert counts == {"rows": count, "odd": count // 2}
