@@ -29,6 +29,9 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    if args.run is None:
+        _print_lines(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(JOBS.items()))
+        return 0
     spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
     try:
         result = args.run(spark, args)
@@ -160,7 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     command("restore", _restore, table).add_argument("version", type=int)
     command("rebuild-index", _rebuild_index, table)
     command("migrate", _migrate, table).add_argument("old_root", help="the folder with the old DATA and INDEX")
+    commands.add_parser("jobs", help="List the workforce jobs and what they do.").set_defaults(run=None)
     job = command("job", _job, output)
-    job.add_argument("name", choices=sorted(JOBS), metavar="name", help=", ".join(sorted(JOBS)))
+    job.add_argument("name", choices=sorted(JOBS), metavar="name", help="a name from the list of 'jobs'")
     job.add_argument("data_dir", help="the folder with the workforce tables")
     return parser

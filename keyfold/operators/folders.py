@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +18,24 @@ from keyfold.operators.snapshot import flag_live, stamps_as_of
 _MIN_SLICE_ROWS = 50_000
 
 
+def in_folders(rows: DataFrame, folders: Collection[str] | None = None, without: Collection[str] = ()) -> DataFrame:
+    """The rows of some date folders, by default of all, except those of the folders ``without``."""
+    if without:
+        rows = rows.where(~F.col(FOLDER).isin(list(without)))
+    return rows if folders is None else rows.where(F.col(FOLDER).isin(list(folders)))
+
+
 def folder_sizes(rows: DataFrame) -> dict[str, int]:
     """The number of rows in each date folder: one figure per day, however many rows there are."""
     return dict(rows.groupBy(FOLDER).count().collect())
 
 
+def folder_checksums(index: DataFrame, keys: Sequence[str]) -> dict[str, str]:
+    """For each date folder, a checksum of the entries that point into it. The index is scanned but not shuffled."""
+    checksum = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(*columns([*keys, STAMP]))))
+    return dict(index.groupBy(FOLDER).agg(checksum).collect())
+
+
 def by_folder(rows: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
     """Arrange rows for writing few, well-sized files per date folder.
 

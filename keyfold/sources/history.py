@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfold.functions.columns import FOLDER, STAMP, WRITE, columns, own_columns, with_version_columns
-from keyfold.operators.folders import by_folder, folder_sizes
+from keyfold.operators.folders import by_folder, folder_sizes, in_folders
 from keyfold.sources.commits import CommittedFolder
 from keyfold.sources.files import Files
 
@@ -48,7 +48,7 @@ class History(CommittedFolder):
                 "attached": attached and Files(self.spark, attached).root,
                 "replaced_in_attached": [],
                 "last_stamp": None,
-                "all_live_in": None,
+                "settled": {},
                 "marks": {},
             }
         )
@@ -67,12 +67,13 @@ class History(CommittedFolder):
         return self._record["attached"]
 
     @property
-    def all_live_in(self) -> str | None:
-        """The id of an index commit that is known to name every row. Any append ends this."""
-        return self._record["all_live_in"]
+    def settled(self) -> Mapping[str, str]:
+        """The folders that have had no append since ``settle``, with the checksums given there."""
+        return self._record["settled"]
 
-    def note_all_live_in(self, index_commit: str) -> None:
-        self._commit({**self._record, "all_live_in": index_commit})
+    def settle(self, checksums: Mapping[str, str]) -> None:
+        """Note that all rows of some folders are named by index entries that have these checksums."""
+        self._commit({**self._record, "settled": {**self.settled, **checksums}})
 
     def last_stamp(self) -> int | None:
         """The greatest stamp written so far. Each commit carries it on, so it is scanned for at most once."""
@@ -80,16 +81,19 @@ class History(CommittedFolder):
             self._record["last_stamp"] = self.read().agg(F.max(STAMP)).first()[0]
         return self._record["last_stamp"]
 
-    def read(self, folders: Collection[str] | None = None, after: int | None = None) -> DataFrame:
-        """All rows, or only those of some date folders, or only those with a stamp above ``after``."""
-        parts = [
-            part
-            for part, bound in self._record["parts"].items()
-            if (folders is None or _folder_of(part) in folders) and (after is None or bound is None or bound > after)
-        ]
-        rows = self._read_parts(parts)
+    def read(
+        self, folders: Collection[str] | None = None, after: int | None = None, without: Collection[str] = ()
+    ) -> DataFrame:
+        """All rows, or only those in some date ``folders``, stamped ``after`` a moment or ``without`` some folders."""
+
+        def is_wanted(folder: str, bound: int | None) -> bool:
+            is_too_old = after is not None and bound is not None and bound <= after
+            return (folders is None or folder in folders) and folder not in without and not is_too_old
+
+        bounds = self._record["parts"]
+        rows = self._read_parts([part for part in bounds if is_wanted(_folder_of(part), bounds[part])])
         if self.attached:
-            rows = rows.unionByName(self._read_attached(folders))
+            rows = rows.unionByName(self._read_attached(folders, without))
         return rows if after is None else rows.where(F.col(STAMP) > after)
 
     def append(self, rows: DataFrame, last_stamp: int | None, **marks: Any) -> DataFrame:
@@ -97,16 +101,15 @@ class History(CommittedFolder):
 
         ``last_stamp`` is their greatest stamp, and None for rows without stamps.
         """
-        stamps = [self._record["last_stamp"]] if last_stamp is None else [self.last_stamp(), last_stamp]
+        record = self._marked(marks)
+        if last_stamp is not None:
+            before = self.last_stamp()
+            record["last_stamp"] = last_stamp if before is None else max(before, last_stamp)
         parts = self._write(rows, self.schema)
-        self._commit(
-            {
-                **self._marked(marks),
-                "parts": {**self._record["parts"], **dict.fromkeys(parts, last_stamp)},
-                "last_stamp": max((stamp for stamp in stamps if stamp is not None), default=None),
-                "all_live_in": None,
-            }
-        )
+        touched = set(map(_folder_of, parts))
+        record["parts"] = {**record["parts"], **dict.fromkeys(parts, last_stamp)}
+        record["settled"] = {folder: checksum for folder, checksum in self.settled.items() if folder not in touched}
+        self._commit(record)
         return self._read_parts(parts)
 
     def replace(self, rows: DataFrame, folders: Collection[str] | None = None, **marks: Any) -> None:
@@ -158,11 +161,9 @@ class History(CommittedFolder):
         rows = reader.parquet(*(f"{self.path}/{part}" for part in parts)).drop(WRITE)
         return rows if all(map(_folder_of, parts)) else rows.fillna({FOLDER: ""})
 
-    def _read_attached(self, folders: Collection[str] | None) -> DataFrame:
+    def _read_attached(self, folders: Collection[str] | None, without: Collection[str]) -> DataFrame:
         rows = self._reader(self.schema).parquet(self.attached)
-        if self._record["replaced_in_attached"]:
-            rows = rows.where(~F.col(FOLDER).isin(self._record["replaced_in_attached"]))
-        return rows if folders is None else rows.where(F.col(FOLDER).isin(list(folders)))
+        return in_folders(rows, folders, without=[*without, *self._record["replaced_in_attached"]])
 
 
 def _sorted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

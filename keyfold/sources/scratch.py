@@ -22,10 +22,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``scratch_path`` gave to this process. Any other path is left alone."""
+    if path in _handed_out:
+        _handed_out.remove(path)
+        Files(spark, path).discard(path)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove all scratch folders that this process has made. Call it once their results are stored elsewhere."""
     while _handed_out:
-        _remove(spark, next(iter(_handed_out)))
+        remove_scratch(spark, next(iter(_handed_out)))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,7 +47,7 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(rows, spark, path)
     finally:
-        _remove(spark, path)
+        remove_scratch(spark, path)
 
 
 def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
@@ -48,11 +55,6 @@ def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    _handed_out.discard(path)
-    Files(spark, path).discard(path)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -85,8 +85,10 @@ def track_bursts(
 
     def add(new_changes: DataFrame, **marks: Any) -> None:
         added = single_bursts(new_changes, log)
-        reopened = bursts_in_reach(bursts.read(), added, log.keys, gap)
-        with materialized(fuse_bursts(added.unionByName(reopened), log.keys, gap), bursts.spark) as fused:
+        with (
+            materialized(bursts_in_reach(bursts.read(), added, log.keys, gap), bursts.spark) as reopened,
+            materialized(fuse_bursts(added.unionByName(reopened), log.keys, gap), bursts.spark) as fused,
+        ):
             bursts.update([*log.keys, "burst_start"], fused, removed=reopened, **marks)
 
     narrow = log.usable(changes).select(columns([log.id, *log.keys, log.changed_at]))

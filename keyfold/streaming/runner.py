@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from keyfold.errors import KeyfoldError
 from keyfold.sources.commits import CommittedFolder
 from keyfold.sources.files import Files
-from keyfold.sources.scratch import materialized, scratch_path
+from keyfold.sources.scratch import materialized, remove_scratch, scratch_path
 
 # After every so many increments a job frees older versions of what it stores, but keeps a few for readers at work.
 _RECLAIM_EVERY = 20
@@ -69,8 +69,9 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, arrival: Column, increments: int = 3):
-        spark = rows.sparkSession
-        self._files = Files(spark, scratch_path(spark, "replay"))
+        self._spark = rows.sparkSession
+        self._scratch = scratch_path(self._spark, "replay")
+        self._files = Files(self._spark, self._scratch)
         self._waiting = f"{self._files.root}/waiting"
         self.inbox = f"{self._files.root}/inbox"
         self.progress = f"{self._files.root}/progress"
@@ -80,7 +81,7 @@ class Replay:
         numbered = rows.withColumn(_INCREMENT, F.lpad(increment.cast("string"), 6, "0"))
         numbered.write.partitionBy(_INCREMENT).parquet(self._waiting)
         self._files.make_folder(self.inbox)
-        self.stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(self.inbox)
+        self.stream = self._spark.readStream.schema(rows.schema).parquet(self.inbox, recursiveFileLookup=True)
 
     def deliveries(self) -> Iterator[str]:
         """Move the increments into the stream's inbox one at a time, yielding where each one now lies."""
@@ -91,6 +92,11 @@ class Replay:
                 yield f"{self.inbox}/{name}"
 
     def run(self, writer: DataStreamWriter) -> None:
-        """After each delivery, resume a job on ``stream`` from its saved progress and stop it once it has caught up."""
+        """Take a job on ``stream`` through all deliveries, stopping and resuming after each, then remove the copy."""
         for _ in self.deliveries():
             start(writer, self.progress).awaitTermination()
+        self.close()
+
+    def close(self) -> None:
+        """Remove the delivered copy of the log and the saved progress."""
+        remove_scratch(self._spark, self._scratch)

@@ -7,7 +7,6 @@ from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfold.errors import DamagedStore, KeyfoldError, MissingTable
@@ -24,7 +23,7 @@ from keyfold.functions.columns import (
 )
 from keyfold.functions.dates import folder_of_stamp
 from keyfold.operators.checks import KeyCounts, check_columns, check_keys, check_stamp, count_keys
-from keyfold.operators.folders import by_folder, folder_sizes, folder_staleness
+from keyfold.operators.folders import by_folder, folder_checksums, folder_sizes, folder_staleness, in_folders
 from keyfold.operators.index import changed_entries, index_entries, stamp_rows
 from keyfold.operators.snapshot import live_rows
 from keyfold.sources.dataset import Dataset
@@ -53,6 +52,7 @@ class KeyedTable:
         self.keys = self.history_store.keys if self.exists or keys is None else key_list(keys)
         if keys is not None and {key.lower() for key in key_list(keys)} != {key.lower() for key in self.keys}:
             raise KeyfoldError(f"Table {name} is keyed by {self.keys}, not by {key_list(keys)}")
+        self._checksums_at: dict[int, dict[str, str]] = {}
 
     @property
     def exists(self) -> bool:
@@ -87,11 +87,12 @@ class KeyedTable:
     def live(self, version: int | None = None) -> DataFrame:
         """The history rows that the index names, with their stamp and folder.
 
-        Between a full compaction and the next change these are all rows, so they are read without a join.
+        Folders that no change has touched since they were compacted hold nothing else, so they bypass the join.
         """
-        if version is None and self._is_compact():
-            return self.history()
-        return live_rows(self.history(), self.index(version), self.keys)
+        clean = self._clean_folders() if version is None else set()
+        entries = in_folders(self.index(version), without=clean)
+        joined = live_rows(self.history_store.read(without=clean), entries, self.keys)
+        return self.history(clean).unionByName(joined) if clean else joined
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         """The state now, or at an earlier ``version``: the live rows with their folder and without the stamp."""
@@ -156,16 +157,17 @@ class KeyedTable:
         A folder is rewritten only if more than ``min_stale_share`` of its rows would go. Readers see the same rows
         before and after, but DataFrames and views obtained earlier must be obtained again.
         """
-        if self._is_compact():
-            return self.reclaim()
-        history = self.history(folders)
-        reports = folder_staleness(history, self._entries_in(folders), self.keys).collect()
-        if stale := {report[FOLDER]: report.live_rows for report in reports if report.stale_share > min_stale_share}:
-            partly_live = [folder for folder, live in stale.items() if live]
-            kept = live_rows(history.where(F.col(FOLDER).isin(partly_live)), self._entries_in(partly_live), self.keys)
-            self.keep_only(by_folder(kept, stale), folders if len(stale) == len(reports) else stale)
-        if folders is None and min_stale_share == 0:
-            self.history_store.note_all_live_in(self.index_store.commit_id())
+        clean = self._clean_folders()
+        history, index = self.history_store.read(folders, without=clean), in_folders(self.index(), folders, clean)
+        reports = folder_staleness(history, index, self.keys).collect()
+        stale = {report[FOLDER]: report.live_rows for report in reports if report.stale_share > min_stale_share}
+        rewritten = [folder for folder, live in stale.items() if live]
+        if stale:
+            kept = live_rows(in_folders(history, rewritten), in_folders(index, rewritten), self.keys)
+            is_everything = folders is None and not clean and len(stale) == len(reports)
+            self.keep_only(by_folder(kept, stale), None if is_everything else stale)
+        if now_clean := rewritten + [report[FOLDER] for report in reports if not report.stale_rows]:
+            self.history_store.settle({folder: self._checksums()[folder] for folder in now_clean})
         return self.reclaim()
 
     def keep_only(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
@@ -251,18 +253,21 @@ class KeyedTable:
         check_columns(schema, self.keys)
         self.keys = fields_named(schema, self.keys).names
 
-    def _is_compact(self) -> bool:
-        """Whether the history was fully compacted for the current index, and has had nothing added since."""
-        self._require_index()
-        return self.history_store.all_live_in == self.index_store.commit_id()
+    def _clean_folders(self) -> set[str]:
+        """The compacted folders that have since gained no row and lost no entry, so that all their rows are live."""
+        settled = self.history_store.settled
+        return {folder for folder in settled if settled[folder] == self._checksums().get(folder)}
+
+    def _checksums(self) -> dict[str, str]:
+        """The ``folder_checksums`` of the current index, which take one job per version."""
+        if self.version not in self._checksums_at:
+            self._checksums_at = {self.version: folder_checksums(self.index(), self.keys)}
+        return self._checksums_at[self.version]
 
     def _require_index(self) -> None:
         if self.exists and not self.index_store.exists:
             raise DamagedStore(f"Table {self.name} has a history but no index; rebuild the index")
 
-    def _entries_in(self, folders: Collection[str] | None) -> DataFrame:
-        return self.index() if folders is None else self.index().where(F.col(FOLDER).isin(list(folders)))
-
     def _key_rows(self, source: DataFrame | str) -> DataFrame:
         rows = self._rows(source)
         check_columns(fields_named(rows.schema, self.keys), self.keys, fields_named(self.schema, self.keys))

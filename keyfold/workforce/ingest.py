@@ -131,7 +131,7 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee history that is left after the week's upserts, deletes and appends and a compaction."""
     table = copied_table(spark, data_dir, "employee")
     feeds = feeds_of(spark, data_dir, "employee", "update", "delete", "append")
-    run_table(table, schedule_of(spark, data_dir, "employee"), feeds, view="employee")
+    run_table(table, schedule_of(spark, data_dir, "employee"), feeds, view="compacted_employee")
     return table.history()
 
 
@@ -149,7 +149,7 @@ def multi_table_run(spark: SparkSession, data_dir: str) -> DataFrame:
         outcomes = apply_batches(table, schedule_of(spark, data_dir, name), feeds)
         updates = [outcome for outcome in outcomes if outcome.batch.mode == "update" and outcome.verdict != "empty"]
         written = [outcome.batch.counts.row_count for outcome in updates if outcome.verdict == "accepted"]
-        return table.publish(name).agg(
+        return table.publish(f"current_{name}").agg(
             F.lit(name).alias("target_table"),
             F.lit(len(written)).cast("bigint").alias("accepted_batches"),
             F.lit(len(updates) - len(written)).cast("bigint").alias("refused_batches"),

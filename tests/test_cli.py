@@ -59,5 +59,8 @@ def test_a_workforce_job_runs_by_name(spark, sample_dir, capsys):
     assert "max_emp_id" in capsys.readouterr().out
 
 
-def test_every_job_says_what_it_does():
-    assert [name for name, job in JOBS.items() if not job.__doc__] == []
+def test_every_job_is_listed_with_what_it_does(capsys):
+    assert main(["jobs"]) == 0
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == JOBS.keys()
+    assert all(summary.endswith(".") for summary in listed.values())

@@ -7,10 +7,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from keyfold import KeyedTable
+from keyfold.cli import main
 from keyfold.plans.csv_load import load_csv
 from keyfold.sources.csv_files import read_export, read_lines, write_export
 from keyfold.sources.dataset import Dataset
-from keyfold.sources.legacy import read_legacy_table
 from tests.support import frame, rows, settings, state
 
 
@@ -65,6 +65,7 @@ def test_an_old_table_is_migrated_with_typed_keys_and_without_leftover_folders(s
     index = frame(spark, "ID string, DAY string, EVENT_TIMESTAMP string, PARTITION_DATE_FOLDER string", *entries)
     index.write.parquet(str(old / "INDEX/T"))
 
-    table = KeyedTable(spark, str(tmp_path / "new"), "T", "ID,DAY").load(*read_legacy_table(spark, str(old), "T"))
+    assert main(["migrate", str(tmp_path / "new"), "T", str(old), "--keys", "ID,DAY"]) == 0
+    table = KeyedTable(spark, str(tmp_path / "new"), "T")
     assert rows(table.snapshot()) == [(1, day, None, "20240101"), (2, day, "added", "20240102")]
     assert (table.history().count(), table.history_store.last_stamp()) == (3, 1000)

@@ -215,12 +215,19 @@ def test_compaction_keeps_the_live_rows_and_touches_only_stale_folders(table, it
 
 
 @pytest.mark.parametrize("change", ["append", "stage", "delete"])
-def test_a_compacted_table_is_read_without_a_join_only_until_it_changes(table, items, change):
-    table.upsert(items((1, "a"), (2, "b")))
+def test_a_compacted_folder_bypasses_the_join_until_a_change_touches_it(table, items, change):
+    table.upsert(items((1, "a")), 1, MONDAY)
+    table.upsert(items((2, "b"), (3, "c")), 2, TUESDAY)
     table.compact()
     assert "Join" not in executed_plan(reopened(table).snapshot())
-    getattr(table, change)(items((2, "not live")))
-    assert state(table) == ([(1, "a")] if change == "delete" else [(1, "a"), (2, "b")])
+
+    if change == "delete":
+        table.delete(items((3, "c")))
+    else:
+        getattr(table, change)(items((2, "not live")), folder=TUESDAY)
+    assert state(table) == [(1, "a"), (2, "b"), (3, "c")][: 2 if change == "delete" else 3]
+    unjoined, _, joined = executed_plan(table.snapshot()).partition("Join")
+    assert (unjoined.count("FileScan"), joined.count("FileScan")) == (1, 2)
 
 
 def test_compaction_can_be_limited_to_some_folders_or_to_the_stalest(table, items):

@@ -7,7 +7,7 @@ import pytest
 from tests.support import reopened, rows, state, stopping_before_commit
 
 KEYS = range(12)
-STEPS = ["upsert", "upsert", "upsert", "delete", "delete", "append", "compact", "stopped upsert"]
+STEPS = ["upsert", "upsert", "upsert", "delete", "delete", "append", "compact", "compact", "stopped upsert"]
 
 
 @pytest.mark.parametrize("seed", [1, 2])
