@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyfold.functions.columns import STAMP, columns
 from keyfold.functions.dates import stamp_day
+from keyfold.settings import WINDOW_VERSIONS
 
 SALTS = 4096
 
@@ -22,7 +23,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows, whose keys may be hot, to a table with one row per key. ``how`` is ``left`` or ``inner``.
+    """Join rows, whose keys may be hot, to a table with one row per key, in a left, inner or anti join.
 
     A table of checked size is broadcast. Otherwise the rows are salted by the columns ``spread_by``, and each table
     row is copied to just the salts that its key has: a hot key is split ``SALTS`` ways, a rare one is not copied.
@@ -35,28 +36,28 @@ def lookup(
     return salted.join(copies, salted_keys, how).drop("_salt")
 
 
-def with_previous(versions: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Add the struct ``previous``: the stamp and values of the key's version before this one, null for its first."""
-    before = F.lag(F.struct(STAMP, *columns(values))).over(lane_window(keys))
-    within_days = day_lanes(versions).withColumn("previous", before)
-    return edge_lanes(within_days, keys).withColumn("previous", F.coalesce("previous", before)).drop("_lane")
+def needs_lanes(history: DataFrame) -> bool:
+    """Whether a key may have too many versions for one window. It has at most one for each stamp in the history."""
+    return history.agg(F.approx_count_distinct(STAMP)).first()[0] > WINDOW_VERSIONS.of(history.sparkSession)
 
 
-def lane_window(keys: Sequence[str]) -> WindowSpec:
-    """A key's versions in stamp order, split by the column ``_lane`` so that no task gets all of a hot key.
+def walk_versions(
+    versions: DataFrame, keys: Sequence[str], step: Callable[[DataFrame, Sequence[str]], DataFrame], in_lanes: bool
+) -> DataFrame:
+    """Relate each key's neighbouring versions with ``step(rows, group)``, which works on each group in stamp order.
 
-    Walk it twice: with ``day_lanes`` to relate neighbours within a day, then with ``edge_lanes`` for the rest.
+    Plainly, the group is the key. ``in_lanes`` it is split so that no task gets all of a hot key, and the step runs
+    twice: first within each day, then on the first and last rows of all days, at most two per key and day.
     """
-    return Window.partitionBy(*columns(keys), "_lane").orderBy(STAMP)
-
-
-def day_lanes(versions: DataFrame) -> DataFrame:
-    """Give every day a lane of its own."""
-    return versions.withColumn("_lane", stamp_day(F.col(STAMP)))
+    if not in_lanes:
+        return step(versions, keys)
+    lane = [*keys, "_lane"]
+    within_days = step(versions.withColumn("_lane", stamp_day(F.col(STAMP))), lane)
+    day = in_stamp_order(lane)
+    is_inner = F.lag(STAMP).over(day).isNotNull() & F.lead(STAMP).over(day).isNotNull()
+    return step(within_days.withColumn("_lane", F.when(is_inner, F.col("_lane"))), lane).drop("_lane")
 
 
-def edge_lanes(in_day_lanes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Move each day's first and last row to one shared lane, which thus holds at most two rows per key and day."""
-    day = lane_window(keys)
-    is_inner = F.lag(STAMP).over(day).isNotNull() & F.lead(STAMP).over(day).isNotNull()
-    return in_day_lanes.withColumn("_lane", F.when(is_inner, F.col("_lane")))
+def in_stamp_order(group: Sequence[str]) -> WindowSpec:
+    """The window for a step of ``walk_versions``."""
+    return Window.partitionBy(columns(group)).orderBy(STAMP)

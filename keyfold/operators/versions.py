@@ -19,7 +19,7 @@ from keyfold.functions.columns import (
     row_text,
 )
 from keyfold.functions.dates import MILLIS_PER_DAY, stamp_day
-from keyfold.operators.skew import day_lanes, edge_lanes, lane_window, with_previous
+from keyfold.operators.skew import in_stamp_order, needs_lanes, walk_versions
 from keyfold.operators.snapshot import current_values
 from keyfold.sources.scratch import materialize
 
@@ -32,6 +32,16 @@ def versions_of(history: DataFrame, keys: Sequence[str], values: Sequence[str] =
     return rows.groupBy(columns([*keys, STAMP])).agg(*greatest_values(values))
 
 
+def with_previous(versions: DataFrame, keys: Sequence[str], values: Sequence[str], in_lanes: bool) -> DataFrame:
+    """Add the struct ``previous``: the stamp and values of the key's version before this one, null for its first."""
+
+    def look_back(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        before = F.lag(F.struct(STAMP, *columns(values))).over(in_stamp_order(group))
+        return rows.withColumn("previous", F.coalesce("previous", before))
+
+    return walk_versions(versions.withColumn("previous", F.lit(None)), keys, look_back, in_lanes)
+
+
 def validity_periods(history: DataFrame, index: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """A slowly changing dimension: one row for each run of a key's versions in which ``values`` stay the same.
 
@@ -43,10 +53,9 @@ def validity_periods(history: DataFrame, index: DataFrame, keys: Sequence[str],
         F.lit(None).cast("bigint").alias("valid_to"),
         F.lit(1).alias("versions"),
     )
-    within_days = _join_runs(day_lanes(versions), keys)
     indexed = index.select(*columns(keys), F.lit(True).alias("_indexed"))
     return (
-        _join_runs(edge_lanes(within_days, keys), keys)
+        walk_versions(versions, keys, _join_runs, needs_lanes(history))
         .join(indexed, list(keys), "left")
         .select(
             *columns(keys),
@@ -75,7 +84,7 @@ def column_changes(history: DataFrame, keys: Sequence[str], values: Sequence[str
         for name in values
     ]
     return (
-        with_previous(versions_of(history, keys, values), keys, values)
+        with_previous(versions_of(history, keys, values), keys, values, needs_lanes(history))
         .where(previous.isNotNull())
         .select(*columns([*keys, STAMP]), F.inline(F.array(*changes)))
         .where(F.col("column_name").isNotNull())
@@ -100,7 +109,7 @@ def count_batch_changes(history: DataFrame, keys: Sequence[str], values: Sequenc
     )
     same = F.col("previous.content") == F.col("content")
     return (
-        with_previous(contents, keys, ["content"])
+        with_previous(contents, keys, ["content"], needs_lanes(history))
         .groupBy(STAMP)
         .agg(
             F.count_if(same.isNull()).alias("inserted_keys"),
@@ -208,14 +217,15 @@ def _last_versions(versions: DataFrame, per: Sequence[str], values: Sequence[str
     return versions.groupBy(columns(per)).agg(F.max(F.struct(STAMP, *columns(values))).alias("_version"))
 
 
-def _join_runs(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Within each lane, join every open period with the next if their values agree, and close it otherwise."""
-    lane = lane_window(keys)
-    continues = F.lag("valid_to").over(lane).isNull() & F.lag("_values").over(lane).eqNullSafe(F.col("_values"))
+def _join_runs(periods: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Within each group, join every open period with the next if their values agree, and close it otherwise."""
+    in_order = in_stamp_order(group)
+    follows_open = F.lag("valid_to").over(in_order).isNull()
+    continues = follows_open & F.lag("_values").over(in_order).eqNullSafe(F.col("_values"))
     return (
         periods.withColumn("_start", F.when(~continues, F.col(STAMP)))
-        .withColumn("_start", F.max("_start").over(lane))
-        .groupBy(*columns(keys), "_lane", "_values", F.col("_start").alias(STAMP))
+        .withColumn("_start", F.max("_start").over(in_order))
+        .groupBy(*columns(group), "_values", F.col("_start").alias(STAMP))
         .agg(F.max("valid_to").alias("valid_to"), F.sum("versions").alias("versions"))
-        .withColumn("valid_to", F.coalesce("valid_to", F.lead(STAMP).over(lane)))
+        .withColumn("valid_to", F.coalesce("valid_to", F.lead(STAMP).over(in_order)))
     )

@@ -78,17 +78,21 @@ def update_matching(
     stamp: int | None = None,
     folder: str | None = None,
 ) -> None:
-    """Set columns in the live rows that meet a condition. A key whose live rows conflict is left as it is."""
-    if {name.lower() for name in assignments} & {key.lower() for key in table.keys}:
-        raise ValueError("A key column cannot be updated; delete the key and upsert the new one")
+    """Set columns, which keep their types, in the live rows that meet a condition.
+
+    A key whose live rows conflict is left as it is.
+    """
     keys, names = table.keys, table.schema.names
+    changeable = {name.lower() for name in names if name not in keys}
+    if others := [name for name in assignments if name.lower() not in changeable]:
+        raise ValueError(f"A key column or an unknown column cannot be updated: {others}")
     content = row_content(table.schema, names)
     agreed = F.when(F.min(content) == F.max(content), F.first(F.struct(*columns(names))))
     # The matches are found on a few columns; if they are few, the wide rows are then fetched without a shuffle.
     matches = live_entries(table.history().where(condition), table.index(), keys)
     per_key = table.fetch(matches).groupBy(columns(keys)).agg(agreed.alias("_row"))
     chosen = per_key.where(F.col("_row").isNotNull()).select("_row.*")
-    table.commit(table.stage(chosen.withColumns(dict(assignments)), stamp, folder))
+    table.commit(table.stage(chosen.withColumns(dict(assignments)).to(table.schema), stamp, folder))
 
 
 def delete_matching(table: KeyedTable, condition: Column) -> None:

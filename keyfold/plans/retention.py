@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.errors import KeyfoldError
-from keyfold.functions.columns import FOLDER, STAMP, columns, total
+from keyfold.functions.columns import FOLDER, STAMP, columns, entry_columns, total
 from keyfold.operators.folders import by_folder, folder_sizes, retained_rows
+from keyfold.operators.index import index_entries
 from keyfold.operators.sketches import in_key_sample
-from keyfold.operators.skew import fits_broadcast
+from keyfold.operators.skew import fits_broadcast, lookup
 from keyfold.operators.snapshot import aggregate_live, live_rows
 from keyfold.sources.history import History
 from keyfold.sources.scratch import materialize
@@ -69,10 +70,14 @@ def erase(table: KeyedTable, values: DataFrame) -> Erasure:
     traces = materialize(count_traces(table, values))
     figures = [total(name).alias(name) for name in ("rows", "entries")]
     removed = materialize(traces.groupBy(columns(names)).agg(*figures))
-    table.index_store.replace(table.index().join(removed, names, "left_anti"))
+
+    def others(rows: DataFrame) -> DataFrame:
+        return lookup(rows, removed, names, spread_by=entry_columns(table.keys), how="left_anti")
+
+    table.index_store.replace(index_entries(others(table.index()), table.keys))
     if folders := set(folder_sizes(traces.where(F.col("rows") > 0))):
         affected = table.history(folders)
-        kept = affected.join(removed, names, "left_anti")
+        kept = others(affected)
         # If the values are few enough to broadcast, the files stream through and stay in their folders unshuffled.
         table.keep_only(kept if fits_broadcast(removed) else by_folder(kept, folder_sizes(affected)), folders)
     return Erasure(removed, table.reclaim())

@@ -12,17 +12,20 @@ from pyspark.sql.types import BooleanType, StructType
 from keyfold.errors import DamagedStore
 from keyfold.functions.columns import all_present, columns
 from keyfold.operators.index import put_entries, remove_keys
+from keyfold.settings import REWRITE_BYTES
 from keyfold.sources.commits import CommittedFolder, Record
 from keyfold.sources.files import Files
 
-# The session setting for the size up to which an update simply rewrites the whole dataset.
-REWRITE_LIMIT = "spark.keyfold.rewriteUpToBytes"
-_DEFAULT_REWRITE_LIMIT = 16 * 2**20
+# In an overlay, this column tells the keys that were taken out from the rows that were put in.
 _REMOVED = "_removed"
 
 
 class Dataset(CommittedFolder):
-    """Rows that readers see either before or after a change, never halfway."""
+    """Rows that readers see either before or after a change, never halfway.
+
+    They lie in a ``base`` part or an ``attached`` location, possibly under an ``overlay`` part with recent changes.
+    A commit lists its parts with their bytes, so that a lost file is noticed.
+    """
 
     def create(self, schema: StructType, attached: str | None = None) -> None:
         """Start without rows, or with the Parquet data at ``attached``, which is read in place and never changed."""
@@ -30,6 +33,7 @@ class Dataset(CommittedFolder):
         self._commit({"schema": schema.jsonValue(), "parts": {}, "attached": location, "marks": {}})
 
     def create_if_missing(self, schema: StructType) -> None:
+        """Make the dataset readable, without rows, unless it exists."""
         if not self.exists:
             self.create(schema)
 
@@ -61,7 +65,7 @@ class Dataset(CommittedFolder):
         over it, and are merged in once writing the overlays has cost as much as one rewrite.
         """
         base_size = self._base_size()
-        if base_size <= int(self.spark.conf.get(REWRITE_LIMIT, str(_DEFAULT_REWRITE_LIMIT))):
+        if base_size <= REWRITE_BYTES.of(self.spark):
             kept = self.read() if removed is None else remove_keys(self.read(), removed, keys)
             updated = kept if rows is None else put_entries(kept, rows, keys)
             self.replace(updated.select(columns(self.schema.names)), **marks)

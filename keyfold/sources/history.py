@@ -54,6 +54,7 @@ class History(CommittedFolder):
         )
 
     def create_if_missing(self, schema: StructType, keys: Sequence[str]) -> None:
+        """Make the history readable, without rows, unless it exists."""
         if not self.exists:
             self.create(schema, keys)
 
@@ -85,6 +86,7 @@ class History(CommittedFolder):
         self, folders: Collection[str] | None = None, after: int | None = None, without: Collection[str] = ()
     ) -> DataFrame:
         """All rows, or only those in some date ``folders``, stamped ``after`` a moment or ``without`` some folders."""
+        _check_not_text(folders)
 
         def is_wanted(folder: str, bound: int | None) -> bool:
             is_too_old = after is not None and bound is not None and bound <= after
@@ -117,6 +119,7 @@ class History(CommittedFolder):
 
         A replaced folder that keeps no rows disappears.
         """
+        _check_not_text(folders)
         record = self._marked(marks)
         if folders is None:
             record |= {"parts": {}, "attached": None, "replaced_in_attached": []}
@@ -166,6 +169,12 @@ class History(CommittedFolder):
         return in_folders(rows, folders, without=[*without, *self._record["replaced_in_attached"]])
 
 
+def _check_not_text(folders: Collection[str] | None) -> None:
+    # A single name is a collection too, of its characters, and would quietly select the wrong rows.
+    if isinstance(folders, str):
+        raise TypeError(f"Give folders as a list, such as [{folders!r}]")
+
+
 def _sorted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The writer sorts by folder anyway. Sorting on by key lets a search for a key skip most pages of each file.
     return rows.sortWithinPartitions(FOLDER, *columns(keys))

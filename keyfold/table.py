@@ -207,7 +207,7 @@ class KeyedTable:
         """In one step, take the ``deleted`` keys out of the index and put in ``entries``, one per key."""
         self._require_index()
         self.history_store.check_current()
-        self.index_store.update(self.keys, entries, deleted, **marks)
+        self.index_store.update(self.keys, entries, deleted, in_use=True, **marks)
 
     def conform(self, batch: DataFrame | str) -> DataFrame:
         """The batch with its columns in the table's order and spelling; refused if they don't fit the table."""
@@ -250,6 +250,8 @@ class KeyedTable:
         """Check the columns of a table that is about to be created, and spell the keys as they do."""
         if self.exists:
             raise KeyfoldError(f"Table {self.name} already exists under {self.root}")
+        if self.index_store.mark("in_use"):
+            raise DamagedStore(f"Table {self.name} has an index, but the commits of its history are lost")
         check_columns(schema, self.keys)
         self.keys = fields_named(schema, self.keys).names
 

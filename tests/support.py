@@ -12,11 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyfold import KeyedTable
-from keyfold.sources.dataset import REWRITE_LIMIT
+from keyfold.settings import REWRITE_BYTES, WINDOW_VERSIONS
 from keyfold.workforce.tables import SCHEMAS, path_of
 
-# Makes small tables take the paths of large ones: shuffled and salted joins, and commits through an overlay.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", REWRITE_LIMIT: "0"}
+# Makes small tables take the paths of large ones: shuffled and salted joins, overlays and split windows.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", REWRITE_BYTES.name: "0", WINDOW_VERSIONS.name: "0"}
 
 
 class Stopped(Exception):

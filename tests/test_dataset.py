@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold import MissingTable
+from keyfold.settings import REWRITE_BYTES
 from keyfold.sources import scratch
-from keyfold.sources.dataset import REWRITE_LIMIT, Dataset
+from keyfold.sources.dataset import Dataset
 from tests.support import local_path, parquet_files, rows, settings, stopping_before_commit
 
 
@@ -14,7 +15,7 @@ def large(spark, tmp_path):
     """A dataset that counts as large, with the ids below 2,000."""
     dataset = Dataset(spark, str(tmp_path))
     dataset.replace(spark.range(2000, numPartitions=1).withColumn("name", F.md5(F.col("id").cast("string"))))
-    with settings(spark, {REWRITE_LIMIT: "1000"}):
+    with settings(spark, {REWRITE_BYTES.name: "1000"}):
         yield dataset
 
 

@@ -78,6 +78,12 @@ def test_a_lost_index_is_an_error_until_it_is_rebuilt(filled, items):
     assert state(filled) == [(1, "a"), (2, "b")]
 
 
+def test_a_table_whose_history_lost_its_commits_is_not_started_anew(filled, items):
+    shutil.rmtree(local_path(filled.history_store.path) / "_commits")
+    with pytest.raises(DamagedStore):
+        KeyedTable(filled.spark, filled.root, filled.name, "id").upsert(items((3, "c")))
+
+
 def test_a_lost_index_file_is_not_taken_for_deleted_keys(filled, items):
     parquet_files(filled.index_store.path).pop().unlink()
     with pytest.raises(DamagedStore):

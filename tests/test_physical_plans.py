@@ -9,9 +9,9 @@ from keyfold import KeyedTable
 from keyfold.functions.columns import FOLDER, STAMP
 from keyfold.operators.folders import by_folder, folder_sizes, folder_staleness, retained_rows
 from keyfold.operators.index import index_entries, newest_entries, put_entries
-from keyfold.operators.skew import day_lanes, edge_lanes, lookup
+from keyfold.operators.skew import lookup, needs_lanes, walk_versions
 from keyfold.operators.snapshot import current_values, flag_live, rows_as_of
-from keyfold.operators.versions import join_version_of_day
+from keyfold.operators.versions import join_version_of_day, validity_periods
 from tests.support import AS_IF_LARGE, executed_plan, rows, settings
 
 ROWS = 30_000
@@ -112,7 +112,28 @@ def test_a_hot_folder_is_written_by_several_tasks_and_small_ones_by_one_each(spa
     assert set(tasks.values()) == {1}
 
 
-def test_no_window_gets_all_versions_of_a_hot_key(spark):
-    versions = spark.range(ROWS).select(F.lit(1).alias("key"), (F.col("id") * 86_400).alias(STAMP))
-    for lanes in (day_lanes(versions), edge_lanes(day_lanes(versions), ["key"])):
-        assert max(count for _, count in rows(lanes.groupBy("_lane").count())) <= 1000
+@pytest.fixture
+def restless(spark):
+    """A history of one key that is written a thousand times a day and changes its value every 700th time."""
+    number = F.col("id")
+    return spark.range(ROWS).select(
+        F.lit(1).alias("key"), (number * 86_400).alias(STAMP), (F.floor(number / 700) % 2).alias("value")
+    )
+
+
+def test_no_window_gets_all_versions_of_a_key_that_has_very_many(hot, restless):
+    largest_groups = []
+
+    def measure(versions, group):
+        largest_groups.append(versions.groupBy(group).count().agg(F.max("count")).first()[0])
+        return versions
+
+    walk_versions(restless, ["key"], measure, needs_lanes(restless))
+    assert largest_groups == [1000, 998]
+    assert not needs_lanes(hot.history())
+
+
+def test_periods_run_on_across_the_days_that_a_hot_key_is_split_into(restless):
+    periods = validity_periods(restless, restless.select("key").distinct(), ["key"], ["value"])
+    expected = [(start * 86_400, min(700, ROWS - start), start + 700 > ROWS) for start in range(0, ROWS, 700)]
+    assert rows(periods, "valid_from", "versions", "is_current") == expected

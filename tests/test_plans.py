@@ -1,5 +1,7 @@
 """What the jobs of several steps promise beyond their results: what they write, and that they can be run again."""
 
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +115,12 @@ def test_a_conditional_update_writes_only_the_matches_and_only_once(table, items
         update_matching(table, F.lit(True), {"ID": F.lit(0)})
 
 
+def test_an_updated_column_keeps_its_type(spark, table):
+    table.upsert(frame(spark, "id bigint, pay decimal(6,2)", (1, Decimal("10.01"))))
+    update_matching(table, F.lit(True), {"pay": F.col("pay") * Decimal("1.1")})
+    assert rows(table.snapshot(), "pay") == [(Decimal("11.01"),)]
+
+
 def test_a_cascade_that_stops_halfway_leaves_no_orphans(spark, table, items, ids):
     table.upsert(items((1, "a"), (2, "b")))
     child = KeyedTable(spark, table.root, "parts", "id, name")
@@ -141,7 +149,7 @@ def test_a_second_repair_keeps_every_entry(spark, odd_dir):
     assert rows(repair_index(table).select("outcome").distinct()) == [("kept",)]
 
 
-def test_an_erased_key_is_in_no_file_any_more(table, items, ids):
+def test_an_erased_key_is_in_no_file_any_more(table, items, ids, at_either_size):
     table.upsert(items((1, "a"), (2, "b")), 1, "20240101")
     table.upsert(items((3, "c")), 2, "20240102")
     table.append(items((1, "x"), (None, "y")), "20240103")

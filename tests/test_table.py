@@ -114,6 +114,11 @@ def test_delete_keys_of_another_type_are_refused(spark, week):
         week.delete(frame(spark, "id string", ("1",)))
 
 
+def test_a_bare_folder_name_is_not_taken_for_a_list_of_folders(week):
+    with pytest.raises(TypeError, match="as a list"):
+        week.compact(MONDAY)
+
+
 def test_a_table_cannot_be_opened_under_another_key(spark, week):
     with pytest.raises(KeyfoldError, match="keyed by"):
         KeyedTable(spark, week.root, week.name, "name")
