@@ -33,7 +33,10 @@ def versions_of(history: DataFrame, keys: Sequence[str], values: Sequence[str] =
 
 
 def with_previous(versions: DataFrame, keys: Sequence[str], values: Sequence[str], in_lanes: bool) -> DataFrame:
-    """Add the struct ``previous``: the stamp and values of the key's version before this one, null for its first."""
+    """Add the struct ``previous``: the stamp and values of the key's version before this one, null for its first.
+
+    ``needs_lanes`` tells whether the versions of a history must be walked ``in_lanes``.
+    """
 
     def look_back(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         before = F.lag(F.struct(STAMP, *columns(values))).over(in_stamp_order(group))
@@ -123,8 +126,8 @@ def net_changes(
     history: DataFrame, index: DataFrame, keys: Sequence[str], values: Sequence[str], since: int
 ) -> DataFrame:
     """The keys that were ``added``, ``removed`` or ``changed`` between the stamp ``since`` and the live state."""
-    earlier = _last_versions(versions_of(history.where(F.col(STAMP) <= since), keys, values), keys, values)
-    old = earlier.select(*columns(keys), F.col("_version").alias("old"))
+    earlier = versions_of(history.where(F.col(STAMP) <= since), keys, values)
+    old = earlier.groupBy(columns(keys)).agg(F.max(F.struct(STAMP, *columns(values))).alias("old"))
     new = current_values(history, index, keys, values).select(*columns(keys), F.struct(*columns(values)).alias("new"))
     unchanged = all_of(F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in values)
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~unchanged, "changed")
@@ -180,27 +183,32 @@ def join_version_of_day(
 
 
 def daily_totals(
-    versions: DataFrame, keys: Sequence[str], group: str, measures: Mapping[str, Column], first: date, last: date
+    versions: DataFrame,
+    keys: Sequence[str],
+    group: str,
+    measures: Mapping[str, Column],
+    days: tuple[date, date],
+    in_lanes: bool,
 ) -> DataFrame:
-    """Sum ``measures`` by ``group`` over every key's newest version at the end of each ``as_of_date``.
+    """Sum ``measures`` by ``group`` over every key's newest version, at the end of each of a range of ``days``.
 
-    A version adds its measures on the day it is written and takes them back on the day it is replaced. Running sums
-    over these steps give all days at the cost of one, where a snapshot per day would multiply the rows.
+    On its day, a version adds its own measures and takes back those of the version before it. Running sums over these
+    steps give every ``as_of_date`` at the cost of one, where a snapshot per day would multiply the rows.
     """
-    start, end = ((day - date(1970, 1, 1)).days for day in (first, last))
+    start, end = ((day - date(1970, 1, 1)).days for day in days)
     measured = versions.where(F.col(STAMP) < (end + 1) * MILLIS_PER_DAY).select(
         *columns([*keys, STAMP, group]),
-        F.greatest(stamp_day(F.col(STAMP)), F.lit(start)).alias("_day"),
         *(F.coalesce(measure, F.lit(0)).alias(name) for name, measure in measures.items()),
     )
-    spans = _last_versions(measured, [*keys, "_day"], [group, *measures]).select(
-        "_version.*", "_day", F.lead("_day").over(Window.partitionBy(columns(keys)).orderBy("_day")).alias("_until")
-    )
+    previous = F.col("previous")
+    added = F.struct(*columns([group, *measures]))
+    taken_back = F.struct(previous[group].alias(group), *((-previous[name]).alias(name) for name in measures))
+    terms = F.when(previous.isNull(), F.array(added)).otherwise(F.array(added, taken_back))
     steps = (
-        spans.select(*columns([group, *measures]), F.expr("stack(2, _day, 1, _until, -1) AS (_day, _sign)"))
-        .where(F.col("_day").isNotNull())
+        with_previous(measured, keys, [group, *measures], in_lanes)
+        .select(F.greatest(stamp_day(F.col(STAMP)), F.lit(start)).alias("_day"), F.inline(terms))
         .groupBy(column(group), "_day")
-        .agg(*(F.sum(column(name) * F.col("_sign")).alias(name) for name in measures))
+        .agg(*(F.sum(column(name)).alias(name) for name in measures))
     )
     calendar = Window.partitionBy(column(group)).orderBy("_day")
     levels = steps.select(
@@ -213,10 +221,6 @@ def daily_totals(
     )
 
 
-def _last_versions(versions: DataFrame, per: Sequence[str], values: Sequence[str]) -> DataFrame:
-    return versions.groupBy(columns(per)).agg(F.max(F.struct(STAMP, *columns(values))).alias("_version"))
-
-
 def _join_runs(periods: DataFrame, group: Sequence[str]) -> DataFrame:
     """Within each group, join every open period with the next if their values agree, and close it otherwise."""
     in_order = in_stamp_order(group)

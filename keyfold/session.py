@@ -16,8 +16,6 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     # Split a hot join key wherever one is found, even if that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Once every partition of an index is measured to be this small, hash it instead of sorting the wide history.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams keep one state row per key. Hold those on disk, not on the heap, and save only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -14,7 +14,7 @@ from keyfold.operators.snapshot import current_values
 from keyfold.sources.scratch import materialize
 from keyfold.streaming.landing import Landing
 from keyfold.streaming.reports import alert_repeated_keys, count_by_hour, total_live_keys, track_bursts
-from keyfold.streaming.runner import Replay, start
+from keyfold.streaming.runner import Replay
 from keyfold.streaming.tables import apply_changes, follow_history
 from keyfold.table import KeyedTable
 from keyfold.workforce import sql
@@ -24,10 +24,10 @@ LATE_AFTER = timedelta(hours=1)
 BURST_GAP = timedelta(minutes=30)
 
 
-def catch_up_badge_table(changes: DataFrame, root: str, progress: str) -> KeyedTable:
-    """Bring the table of badges under ``root`` up to date with their change stream, from stored state alone."""
-    table = KeyedTable(changes.sparkSession, root, "badge", BADGE_LOG.keys)
-    start(apply_changes(changes, BADGE_LOG, table), progress).awaitTermination()
+def catch_up_badge_table(replay: Replay, root: str) -> KeyedTable:
+    """Bring the table of badges under ``root`` up to date with the delivered changes, from stored state alone."""
+    table = KeyedTable(replay.stream.sparkSession, root, "badge", BADGE_LOG.keys)
+    replay.catch_up(apply_changes(replay.stream, BADGE_LOG, table))
     return table
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators import versions
 from keyfold.operators.index import latest_per_folder
+from keyfold.operators.skew import needs_lanes
 from keyfold.operators.snapshot import live_rows, rows_as_of
 from keyfold.workforce import sql
 from keyfold.workforce.tables import SALARY_TOTAL, has_left, read, schema_of, stored
@@ -144,7 +145,7 @@ def daily_headcount(
     history = read(spark, data_dir, "employee_history")
     employees = versions.versions_of(history, ["emp_id"], ["dept_id", "emp_status", "salary"])
     measures = {"headcount": F.when(~has_left(), 1), "total_salary": F.when(~has_left(), F.col("salary"))}
-    totals = versions.daily_totals(employees, ["emp_id"], "dept_id", measures, first, last)
+    totals = versions.daily_totals(employees, ["emp_id"], "dept_id", measures, (first, last), needs_lanes(history))
     return totals.where(F.col("headcount") > 0).withColumn("total_salary", F.col("total_salary").cast(SALARY_TOTAL))
 
 

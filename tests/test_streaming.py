@@ -17,7 +17,7 @@ from keyfold.streaming.runner import Replay, start
 from keyfold.streaming.tables import apply_changes
 from keyfold.workforce import sql, streams
 from keyfold.workforce.tables import BADGE_LOG, read
-from tests.support import assert_same_as_sql, frame, reopened, rows, stopping_before_commit
+from tests.support import assert_same_as_sql, frame, local_path, reopened, rows, settings, stopping_before_commit
 
 
 @pytest.fixture
@@ -112,6 +112,17 @@ def test_totals_withdraw_a_key_that_moves_and_a_late_update_does_not_undo_a_dele
     assert seen == [[("north", 1)], [(None, 1)], [], []]
 
 
+def test_a_small_replay_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, tmp_path):
+    replay = one_by_one(spark, ("update", 1, "north"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        next(replay.deliveries())
+        replay.catch_up(total_live_keys(replay.stream, BADGE_LOG, ["site"], Dataset(spark, str(tmp_path))))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(local_path(replay.progress).glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    replay.close()
+    assert not local_path(replay.inbox).exists()
+
+
 def test_a_running_job_picks_up_new_files_and_frees_its_old_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "_RECLAIM_EVERY", 2)
     monkeypatch.setattr(runner, "_KEPT_COMMITS", 1)
