@@ -48,8 +48,8 @@ def estimate_amounts(
     scored = described.withColumn("_fit", F.lit(None).cast("double"))
     for group in [["_fold"], *(["_fold", level] for level in levels)]:
         effects = materialize(_median_effects(training, group, _SHRINKAGE if len(group) > 1 else 0.0))
-        training = _add_effect(training, effects, group, spread_by=levels)
-        scored = _add_effect(scored, effects, group, spread_by=keys)
+        training = _add_effect(training, effects, group)
+        scored = _add_effect(scored, effects, group)
 
     # If all known amounts lie in a row's own fold, it falls back on the geometric mean of the other rows.
     known, log_sum = cells.agg(F.sum("_rows"), F.sum("_sum")).first()
@@ -66,6 +66,6 @@ def _median_effects(training: DataFrame, group: list[str], shrinkage: float) ->
     return training.groupBy(group).agg((median * F.sum("_rows") / (F.sum("_rows") + shrinkage)).alias("_effect"))
 
 
-def _add_effect(rows: DataFrame, effects: DataFrame, group: list[str], spread_by: Sequence[str]) -> DataFrame:
+def _add_effect(rows: DataFrame, effects: DataFrame, group: list[str]) -> DataFrame:
     fit = F.coalesce(F.col("_fit") + F.col("_effect"), "_fit", "_effect")
-    return lookup(rows, effects, group, spread_by).withColumn("_fit", fit).drop("_effect")
+    return lookup(rows, effects, group).withColumn("_fit", fit).drop("_effect")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.operators.skew import lookup
-from keyfold.sources.scratch import materialize
+from keyfold.sources.scratch import materialize, release
 
 
 def shared_tokens(tokens: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def shared_tokens(tokens: DataFrame) -> DataFrame:
     tokens = tokens.where(F.col("node").isNotNull() & F.col("token").isNotNull())
     holders = tokens.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("rim"))
     hubs = materialize(holders.where(F.col("hub") < F.col("rim")).drop("rim"))
-    return lookup(tokens, hubs, ["token"], spread_by=["node"], how="inner")
+    return lookup(tokens, hubs, ["token"], how="inner")
 
 
 def connected_clusters(links: DataFrame) -> DataFrame:
@@ -28,9 +28,11 @@ def connected_clusters(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.where(F.col("hub") < F.col("node")).select("node", "hub").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        for step in (_large_star, _small_star):
+            before, links = links, materialize(step(links))
+            release(before)
     sizes = links.groupBy("hub").agg((F.count("*") + 1).alias("cluster_size"))
-    members = lookup(links, sizes, ["hub"], spread_by=["node"], how="inner")
+    members = lookup(links, sizes, ["hub"], how="inner")
     return members.unionByName(sizes.withColumn("node", F.col("hub"))).select(
         "node", F.col("hub").alias("cluster_id"), "cluster_size"
     )
@@ -50,7 +52,7 @@ def cluster_by_tokens(tokens: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its hub on to that hub's smallest neighbour."""
     onward = links.groupBy("node").agg(F.min("hub").alias("least")).withColumnRenamed("node", "hub")
-    moved = lookup(links, onward, ["hub"], spread_by=["node"])
+    moved = lookup(links, onward, ["hub"])
     return moved.select("node", F.coalesce("least", "hub").alias("hub"))
 
 
@@ -58,7 +60,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its other hubs, to the smallest of its hubs."""
     smallest = links.groupBy("node").agg(F.min("hub").alias("least"))
     other_end = F.when(F.col("hub") == F.col("least"), F.col("node")).otherwise(F.col("hub"))
-    moved = lookup(links, smallest, ["node"], spread_by=["hub"], how="inner")
+    moved = lookup(links, smallest, ["node"], how="inner")
     return moved.select(other_end.alias("node"), F.col("least").alias("hub")).distinct()
 
 

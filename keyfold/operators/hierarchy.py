@@ -61,7 +61,7 @@ def _first_steps(nodes: DataFrame) -> DataFrame:
     nodes = materialize(nodes.select("node", "parent"))
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
     has_parent = F.col("has_parent").isNotNull()
-    return lookup(nodes, known, ["parent"], spread_by=["node"]).select(
+    return lookup(nodes, known, ["parent"]).select(
         "node",
         F.when(F.col("parent").isNull(), "top").when(~has_parent, "broken").alias("chain_end"),
         F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("last"),
@@ -72,7 +72,7 @@ def _first_steps(nodes: DataFrame) -> DataFrame:
 def _double_walks(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     """Extend each open walk by the walk that starts at its last node."""
     onward = all_walks.select(F.col("node").alias("last"), F.struct("chain_end", "last", "depth").alias("onward"))
-    return lookup(open_walks, onward, ["last"], spread_by=["node"], how="inner").select(
+    return lookup(open_walks, onward, ["last"], how="inner").select(
         "node", "onward.chain_end", "onward.last", (F.col("depth") + F.col("onward.depth")).alias("depth")
     )
 
@@ -104,7 +104,7 @@ def _next_band(band: DataFrame) -> DataFrame:
     steps up, and ``low`` the smallest node on the way there.
     """
     ahead = band.select(F.col("node").alias("jump"), F.col("jump").alias("far"), F.col("low").alias("low_ahead"))
-    stepped = lookup(band, ahead, ["jump"], spread_by=["node"])
+    stepped = lookup(band, ahead, ["jump"])
     # Each row keeps its new pointer for itself and hands its totals to the ancestors s and 2s steps up.
     is_own = F.col("place") == 0
     return (
@@ -133,11 +133,11 @@ def _recount_loops(totals: DataFrame, loops: DataFrame) -> DataFrame:
         "weight",
     )
     whole = (
-        lookup(feeders, loops.withColumnRenamed("node", "parent"), ["parent"], spread_by=["node"], how="inner")
+        lookup(feeders, loops.withColumnRenamed("node", "parent"), ["parent"], how="inner")
         .groupBy("loop")
         .agg(F.sum("size").alias("loop_size"), (F.sum("below") + F.sum("weight")).alias("loop_weight"))
     )
-    members = lookup(totals.where(in_loop), whole, ["loop"], spread_by=["node"]).withColumns(
+    members = lookup(totals.where(in_loop), whole, ["loop"]).withColumns(
         {"descendants": F.col("loop_size") - 1, "descendant_weight": F.col("loop_weight") - F.col("weight")}
     )
     return totals.where(~in_loop).unionByName(members.select(totals.columns))

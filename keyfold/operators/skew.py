@@ -7,12 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import STAMP, columns
+from keyfold.functions.columns import STAMP, all_of, column, columns
 from keyfold.functions.dates import stamp_day
 from keyfold.settings import WINDOW_VERSIONS
 
-SALTS = 4096
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for rows is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -20,20 +18,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join rows, whose keys may be hot, to a table with one row per key, in a left, inner or anti join.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows, whose keys may be hot, to a table with one or a few rows per key: left, inner, semi or anti.
 
-    A table of checked size is broadcast. Otherwise the rows are salted by the columns ``spread_by``, and each table
-    row is copied to just the salts that its key has: a hot key is split ``SALTS`` ways, a rare one is not copied.
+    Spark broadcasts a table within its size limit. Otherwise each side is shuffled once, and adaptive execution splits
+    the partition of a hot key over many tasks. It does so only if no neighbouring step shares the join's partitioning,
+    so the condition holds one redundant term, which gives the join a partitioning of its own.
     """
-    if fits_broadcast(table):
-        return rows.join(table, list(keys), how)
-    salted_keys = [*keys, "_salt"]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*columns(spread_by)), F.lit(SALTS)))
-    copies = salted.select(columns(salted_keys)).distinct().join(table, list(keys))
-    return salted.join(copies, salted_keys, how).drop("_salt")
+    theirs = {key: f"_their_key_{place}" for place, key in enumerate(keys)}
+    pairs = [(column(key), F.col(name)) for key, name in theirs.items()]
+    pairs.append(tuple(F.greatest(side, side) for side in pairs[0]))
+    same = all_of(mine == other for mine, other in pairs)
+    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
 def needs_lanes(history: DataFrame) -> bool:

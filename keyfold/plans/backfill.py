@@ -28,7 +28,7 @@ def backfill(table: KeyedTable, schedule: DataFrame, feed: DataFrame) -> list[Ou
     outcomes = [attempt(batch, checks) for batch in read_schedule(schedule, {"update": feed}, table.keys)]
     accepted = is_accepted(outcomes, "update")
     updates = schedule.where(accepted)
-    rows = stamp_feed(feed.where(accepted), updates, spread_by=table.keys)
+    rows = stamp_feed(feed.where(accepted), updates)
     _merge_batches(table, updates, rows, tie_order=F.asc("batch_id"))
     return outcomes
 
@@ -40,7 +40,7 @@ def salvage(table: KeyedTable, schedule: DataFrame, feed: DataFrame, quarantine:
     quarantine with their ``reason``. Of the others, per key the greatest stamp wins, then the batch that came last.
     """
     updates = in_mode(schedule, "update")
-    rows = stamp_feed(feed, updates, spread_by=[serial])
+    rows = stamp_feed(feed, updates)
     batch_key = ["batch_id", *table.keys]
     # Repeated keys are usually few, so once their number is known the wide rows are flagged without a shuffle.
     repeated = materialize(
@@ -50,7 +50,7 @@ def salvage(table: KeyedTable, schedule: DataFrame, feed: DataFrame, quarantine:
         .where(F.col("_rows") > 1)
     )
     reason = F.when(~all_present(table.keys), "null_key").when(column(serial) < F.col("_kept"), "duplicate_key")
-    flagged = lookup(rows, repeated, batch_key, spread_by=[serial])
+    flagged = lookup(rows, repeated, batch_key)
     quarantine.replace(flagged.where(reason.isNotNull()).select(*columns(feed.columns), reason.alias("reason")))
     cleaned = flagged.where(reason.isNull()).select(columns(name for name in rows.columns if name != serial))
     _merge_batches(table, updates, cleaned, tie_order=F.desc("batch_id"))

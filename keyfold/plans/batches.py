@@ -60,7 +60,7 @@ def maintain_index(
     checks = {"update": lambda batch: check_keys(batch.counts), "delete": lambda batch: None}
     outcomes = [attempt(batch, checks) for batch in read_schedule(schedule, feeds, keys)]
     updates, deletes = (feeds[mode].where(is_accepted(outcomes, mode)) for mode in ("update", "delete"))
-    offers = stamp_feed(updates.select("batch_id", *columns(keys)), schedule, spread_by=keys)
+    offers = stamp_feed(updates.select("batch_id", *columns(keys)), schedule)
     index.create_if_missing(index_entries(offers, keys).schema)
     index.replace(replay_on_index(index.read(), offers, deletes, keys))
     return outcomes

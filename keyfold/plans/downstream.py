@@ -73,7 +73,7 @@ def build_secondary_index(table: KeyedTable, target: Dataset, name: str, value:
     )
     counts = entries.groupBy(column(name)).agg(F.count("*").alias("sharing_keys"))
     shared = materialize(counts.where(F.col("sharing_keys") > 1))
-    counted = lookup(entries, shared, [name], spread_by=table.keys).fillna({"sharing_keys": 1})
+    counted = lookup(entries, shared, [name]).fillna({"sharing_keys": 1})
     target.replace(counted.orderBy(columns([name, *table.keys])))
     return target.read()
 

@@ -107,5 +107,5 @@ def delete_cascading(parent: KeyedTable, children: Sequence[KeyedTable], keys: D
     """
     unwanted = materialize(keys.select(columns(parent.keys)).distinct())
     for child in children:
-        child.delete(lookup(child.index(), unwanted, parent.keys, spread_by=child.keys, how="inner"))
+        child.delete(lookup(child.index(), unwanted, parent.keys, how="inner"))
     parent.delete(unwanted)

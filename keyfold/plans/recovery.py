@@ -44,7 +44,7 @@ def repair_index(table: KeyedTable) -> DataFrame:
     stored = index_entries(table.history(), keys)
     lost = table.index().where(all_present(keys)).join(stored.distinct(), entry_columns(keys), "left_anti")
     dangling = materialize(lost.select(*columns(keys), F.col(STAMP).alias("_lost_stamp")))
-    candidates = lookup(stored, dangling, keys, spread_by=[STAMP, FOLDER], how="inner")
+    candidates = lookup(stored, dangling, keys, how="inner")
     repointed = materialize(newest_entries(candidates.where(F.col(STAMP) <= F.col("_lost_stamp")), keys))
     table.commit(repointed, deleted=dangling)
 

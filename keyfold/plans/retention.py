@@ -72,7 +72,7 @@ def erase(table: KeyedTable, values: DataFrame) -> Erasure:
     removed = materialize(traces.groupBy(columns(names)).agg(*figures))
 
     def others(rows: DataFrame) -> DataFrame:
-        return lookup(rows, removed, names, spread_by=entry_columns(table.keys), how="left_anti")
+        return lookup(rows, removed, names, how="left_anti")
 
     table.index_store.replace(index_entries(others(table.index()), table.keys))
     if folders := set(folder_sizes(traces.where(F.col("rows") > 0))):

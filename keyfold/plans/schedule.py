@@ -46,9 +46,9 @@ def in_mode(schedule: DataFrame, mode: str) -> DataFrame:
     return schedule.where(F.lower("batch_mode") == mode)
 
 
-def stamp_feed(feed: DataFrame, schedule: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def stamp_feed(feed: DataFrame, schedule: DataFrame) -> DataFrame:
     """The feed's rows of the scheduled batches, each with its batch's stamp and folder."""
-    return lookup(feed, schedule.select("batch_id", STAMP, FOLDER), ["batch_id"], spread_by, how="inner")
+    return lookup(feed, schedule.select("batch_id", STAMP, FOLDER), ["batch_id"], how="inner")
 
 
 def read_schedule(schedule: DataFrame, feeds: Mapping[str, DataFrame], keys: Sequence[str]) -> list[Batch]:

@@ -39,7 +39,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select(*split, (lines_so_far - F.col("last_serial")).alias("shift"))
     )
-    numbered = lookup(lines, materialize(shifts), split, spread_by=["serial"], how="inner")
+    numbered = lookup(lines, materialize(shifts), split, how="inner")
     return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "raw_line")
 
 
@@ -76,13 +76,13 @@ def check_records(lines: DataFrame, schema: StructType, keys: Sequence[str]) ->
     fails all otherwise good lines of a key in any file. It is null for lines that can be upserted.
     """
     accepted = materialize(_headers(lines).where(_names_match(schema)).select("file_id"))
-    data = lookup(lines.where(F.col("line_no") > 1), accepted, ["file_id"], spread_by=["line_no"], how="inner")
+    data = lookup(lines.where(F.col("line_no") > 1), accepted, ["file_id"], how="inner")
     is_good = F.col("reason").isNull()
     key = F.struct(*(F.col("record")[name] for name in keys))
     parsed = materialize(_parse(data, schema, keys)).withColumn("_key", F.when(is_good, key))
     repeated = materialize(parsed.where(is_good).groupBy("_key").count().where(F.col("count") > 1))
     reason = F.coalesce("reason", F.when(F.col("count").isNotNull(), "duplicate_key"))
-    checked = lookup(parsed, repeated, ["_key"], spread_by=["file_id", "line_no"])
+    checked = lookup(parsed, repeated, ["_key"])
     return checked.select("file_id", "line_no", reason.alias("reason"), "raw_line", "record")
 
 

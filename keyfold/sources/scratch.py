@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from keyfold.errors import KeyfoldError
 from keyfold.sources.files import Files
 
 _handed_out: set[str] = set()
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -40,6 +42,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, rows.sparkSession, scratch_path(rows.sparkSession, "step"))
 
 
+def release(*results: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again."""
+    for result in results:
+        remove_scratch(result.sparkSession, _folder_of.pop(result))
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``materialize``, but read through the given session, and removed at the end of the block."""
@@ -52,7 +60,9 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
 def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = path
+    return stored
 
 
 def _shared_folder(spark: SparkSession) -> str:

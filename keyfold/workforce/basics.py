@@ -84,7 +84,7 @@ def upsert_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
     table = attached_table(spark, data_dir, "employee")
     table.add_columns("division string")
     divisions = read(spark, data_dir, "departments").select("dept_id", "division")
-    batch = lookup(read(spark, data_dir, "employee_extract"), divisions, ["dept_id"], spread_by=["emp_id"])
+    batch = lookup(read(spark, data_dir, "employee_extract"), divisions, ["dept_id"])
     table.upsert(batch, folder=LOAD_FOLDER)
     return table.snapshot()
 

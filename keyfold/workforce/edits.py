@@ -20,7 +20,7 @@ def patch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_table(spark, "employee")
     table.upsert(read(spark, data_dir, "employee_extract"), LOAD_STAMP, LOAD_FOLDER)
     updates = in_mode(schedule_of(spark, data_dir, "employee"), "update")
-    patches = stamp_feed(read(spark, data_dir, "employee_feed"), updates, spread_by=["row_id"])
+    patches = stamp_feed(read(spark, data_dir, "employee_feed"), updates)
     patch(table, patches, order=[STAMP, "row_id"], folder=LOAD_FOLDER)
     return table.snapshot().select(table.schema.names)
 

@@ -94,7 +94,7 @@ def stream_snapshot_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     holders = materialize(employees.withColumn("holder_found", F.lit(True)))
 
     def add_holder(changes: DataFrame) -> DataFrame:
-        return lookup(changes, holders, ["emp_id"], spread_by=[BADGE_LOG.id]).fillna({"holder_found": False})
+        return lookup(changes, holders, ["emp_id"]).fillna({"holder_found": False})
 
     replay, output = replay_badges(spark, data_dir, "emp_id"), new_history(spark, "enriched")
     replay.run(Landing(replay.stream, BADGE_LOG.id, BADGE_LOG.received_at, output, add_holder).writer())

@@ -1,6 +1,7 @@
 """What Spark makes of the operators when tables are large and one key holds a third of the rows."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,14 +95,28 @@ def test_a_hot_version_is_folded_before_its_shuffle(spark, hot):
     assert plan.count("Exchange") == 2
 
 
-def test_a_lookup_in_a_large_table_spreads_a_hot_key_over_all_tasks(spark, hot):
+def test_a_lookup_in_a_large_table_spreads_a_hot_key_over_many_tasks(spark, hot):
     table = hot.index().where("key <> 7").select("key", F.col(STAMP).alias("found"))
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
-        joined = lookup(hot.history(), table, ["key"], spread_by=["number"])
-        assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 1.3 * ROWS / 8
+    # A partition is split along the tasks that wrote it, so each file gets its own, as large files do.
+    with settings(spark, {**SMALL_PARTITIONS, "spark.sql.files.maxPartitionBytes": "1m"}):
+        joined = lookup(hot.history(), table, ["key"])
+        tasks = Counter(row[-1] for row in joined.withColumn("task", F.spark_partition_id()).collect())
+        assert max(tasks.values()) < 1.3 * ROWS / 8
         assert rows(joined) == rows(hot.history().join(table, "key", "left"))
 
 
+def test_a_lookup_scans_and_shuffles_each_side_once_and_copies_no_key(spark, hot):
+    with settings(spark, AS_IF_LARGE):
+        plan = executed_plan(lookup(hot.history(), hot.index().select("key", F.col(STAMP).alias("found")), ["key"]))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (2, 2, 1)
+
+
+def test_a_lookup_is_split_even_between_two_aggregates_on_its_key(spark, hot):
+    with settings(spark, SMALL_PARTITIONS):
+        joined = lookup(hot.history(), hot.index().groupBy("key").count(), ["key"])
+        assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("wide"), F.sum("count")))
+
+
 def test_a_hot_folder_is_written_by_several_tasks_and_small_ones_by_one_each(spark):
     folder = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 40).cast("string"))
     copies = spark.range(1_200_000, numPartitions=8).select(folder.alias(FOLDER))
