@@ -8,14 +8,14 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyfold import KeyedTable
 from keyfold.settings import REWRITE_BYTES, WINDOW_VERSIONS
 from keyfold.workforce.tables import SCHEMAS, path_of
 
-# Makes small tables take the paths of large ones: shuffled and salted joins, overlays and split windows.
+# Makes small tables take the paths of large ones: shuffled joins, overlays and split windows.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", REWRITE_BYTES.name: "0", WINDOW_VERSIONS.name: "0"}
 
 
@@ -57,9 +57,15 @@ def ask_rows(data_dir, statement):
 
 
 def assert_same_as_sql(result, data_dir, statement):
-    """The same column names and exactly the same rows, each as often, in any order."""
-    actual, expected = result.toArrow(), ask(data_dir, statement)
-    assert actual.column_names == expected.column_names
+    assert_same_tables(result.toArrow(), ask(data_dir, statement))
+
+
+def assert_same_tables(actual, expected):
+    """The same column names and types, and exactly the same rows, each as often, in any order."""
+    actual_columns, expected_columns = (
+        from_arrow_schema(side.schema, prefer_timestamp_ntz=True).simpleString() for side in (actual, expected)
+    )
+    assert actual_columns == expected_columns
     actual_rows, expected_rows = (Counter(map(repr, side.to_pylist())) for side in (actual, expected))
     surplus, missing = list(actual_rows - expected_rows), list(expected_rows - actual_rows)
     assert not surplus and not missing, f"surplus: {surplus[:3]}, missing: {missing[:3]}"

@@ -97,8 +97,9 @@ def test_a_hot_version_is_folded_before_its_shuffle(spark, hot):
 
 def test_a_lookup_in_a_large_table_spreads_a_hot_key_over_many_tasks(spark, hot):
     table = hot.index().where("key <> 7").select("key", F.col(STAMP).alias("found"))
-    # A partition is split along the tasks that wrote it, so each file gets its own, as large files do.
-    with settings(spark, {**SMALL_PARTITIONS, "spark.sql.files.maxPartitionBytes": "1m"}):
+    # As with large data, each file gets a task of its own and no partitions are merged.
+    unmerged = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {**SMALL_PARTITIONS, **unmerged}):
         joined = lookup(hot.history(), table, ["key"])
         tasks = Counter(row[-1] for row in joined.withColumn("task", F.spark_partition_id()).collect())
         assert max(tasks.values()) < 1.3 * ROWS / 8
