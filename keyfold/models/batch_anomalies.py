@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import column
+from keyfold.functions.columns import all_present, column, columns
 from keyfold.sources.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # However regular the stored batches are, a tenth more or fewer rows is no more than one deviation.
 _SIZE_TOLERANCE = 0.1
+# A value is an outlier from this many interquartile ranges beyond the quartiles.
+_FAR_OUT = 3
 
 
 def score_batches(
-    stored: DataFrame, stored_id: str, waiting: DataFrame, waiting_id: str, measures: Mapping[str, Column]
+    stored: DataFrame,
+    stored_id: str,
+    waiting: DataFrame,
+    waiting_id: str,
+    measures: Mapping[str, Column],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Score each batch of ``waiting`` by its most unusual feature, in robust standard deviations from normal.
 
-    The features are ``batch_size``, compared on a logarithmic scale, and the batch's mean of each of ``measures``.
+    The features are ``batch_size``, compared on a logarithmic scale; the mean of each of ``measures``; for a numeric
+    one, its ``outlier_share_<name>`` far outside the stored values; and with ``keys``, the ``repeated_key_share``.
     Normal is the median over the batches of ``stored``. The deviation allowed combines their spread with the
     sampling error of a batch of this size, so that a small batch isn't flagged for chance alone.
     """
+    measures = {**measures, **_outlier_measures(stored, measures)}
     low, middle, high = (F.percentile_approx("value", [0.25, 0.5, 0.75])[place] for place in range(3))
     rows = F.sum("row_count")
     normal = materialize(
-        _features(stored, stored_id, measures)
+        _features(stored, stored_id, measures, keys)
         .groupBy("feature")
         .agg(
             middle.alias("usual_value"),
@@ -43,7 +52,7 @@ def score_batches(
     found, usual = (F.when(is_size, F.round(F.exp(name))).otherwise(F.col(name)) for name in ("value", "usual_value"))
     worst = F.struct(score.alias("anomaly_score"), "feature", found.alias("batch_value"), usual.alias("usual_value"))
     return (
-        _features(waiting, waiting_id, measures)
+        _features(waiting, waiting_id, measures, keys)
         .join(normal, "feature", "left")
         .groupBy(column(waiting_id), "row_count")
         .agg(F.max(F.when(score.isNotNull(), worst)).alias("worst"))
@@ -51,7 +60,19 @@ def score_batches(
     )
 
 
-def _features(rows: DataFrame, batch: str, measures: Mapping[str, Column]) -> DataFrame:
+def _outlier_measures(stored: DataFrame, measures: Mapping[str, Column]) -> dict[str, Column]:
+    values = stored.select([measure.alias(name) for name, measure in measures.items()])
+    numeric = [name for name, data_type in values.dtypes if data_type != "boolean"]
+    quartiles = F.array(*(F.percentile_approx(column(name).cast("double"), [0.25, 0.75]) for name in numeric))
+    found = values.agg(F.count("*"), quartiles).first()[1]
+
+    def is_far(value: Column, low: float, high: float) -> Column:
+        return ~value.between(low - _FAR_OUT * (high - low), high + _FAR_OUT * (high - low))
+
+    return {f"outlier_share_{name}": is_far(measures[name], *both) for name, both in zip(numeric, found) if both}
+
+
+def _features(rows: DataFrame, batch: str, measures: Mapping[str, Column], keys: Sequence[str]) -> DataFrame:
     def feature(name: str, value: Column, row_variance: Column) -> Column:
         return F.struct(F.lit(name).alias("feature"), value.alias("value"), row_variance.alias("row_variance"))
 
@@ -60,6 +81,9 @@ def _features(rows: DataFrame, batch: str, measures: Mapping[str, Column]) -> Da
         feature("batch_size", F.log(F.count("*")), F.lit(0.0)),
         *(feature(name, F.avg(number), F.var_pop(number)) for name, number in numbers.items()),
     ]
+    if keys:
+        repeated = 1 - F.try_divide(F.count_distinct(*columns(keys)), F.count_if(all_present(keys)))
+        features.append(feature("repeated_key_share", repeated, repeated * (1 - repeated)))
     return (
         rows.where(column(batch).isNotNull())
         .groupBy(column(batch))

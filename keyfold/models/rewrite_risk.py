@@ -15,7 +15,6 @@ from keyfold.sources.scratch import materialize
 
 # The daily chances of a rewrite that the model tells apart, from about once in five years to nearly every day.
 _DAILY_CHANCES = np.geomspace(0.0005, 0.98, 32)
-_LOOKBACK_DAYS = 365
 _EM_STEPS = 200
 
 
@@ -23,10 +22,9 @@ def predict_rewrites(history: DataFrame, keys: Sequence[str], cutoff: int, until
     """For each key known before ``cutoff``, its ``prior_versions`` and the ``rewrite_probability`` up to ``until``.
 
     Every key is taken to have a daily chance of its own. How those chances are spread over the keys is learned from
-    the rows before the cutoff (empirical Bayes), and each key's own record then updates that prior.
+    all rows before the cutoff (empirical Bayes), and each key's own record then updates that prior.
     """
     age = F.floor((cutoff - 1 - F.col(STAMP)) / MILLIS_PER_DAY)
-    recent_days = F.count_if(F.col("age") < _LOOKBACK_DAYS)
     records = materialize(
         versions_of(history.where(F.col(STAMP) < cutoff), keys)
         .groupBy(*columns(keys), age.alias("age"))
@@ -35,11 +33,11 @@ def predict_rewrites(history: DataFrame, keys: Sequence[str], cutoff: int, until
         .agg(
             F.sum("count").alias("prior_versions"),
             # The day of a key's first version is its insert, not a rewrite.
-            (recent_days - (F.max("age") < _LOOKBACK_DAYS).cast("int")).alias("rewritten_days"),
-            F.least(F.max("age"), F.lit(_LOOKBACK_DAYS)).alias("watched_days"),
+            (F.count("*") - 1).alias("rewritten_days"),
+            F.max("age").alias("watched_days"),
         )
     )
-    # At most one row for each two numbers of days in the look-back, however many keys there are.
+    # At most one row for each two numbers of days in the table's life, however many keys there are.
     histogram = np.array(records.groupBy("rewritten_days", "watched_days").count().collect()).reshape(-1, 3)
     soon = 1 - (1 - _DAILY_CHANCES) ** ((until - cutoff) / MILLIS_PER_DAY)
 

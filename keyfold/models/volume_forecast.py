@@ -13,7 +13,6 @@ from keyfold.sources.scratch import materialize
 
 _DAY = 24
 _WEEK = 7 * _DAY
-_LOOKBACK_WEEKS = 8
 # With this many expected events, a source's own count in an hour of the week weighs as much as the shared rhythm.
 _CREDIBLE_EVENTS = 300.0
 
@@ -23,6 +22,7 @@ def forecast_week(events: DataFrame, source: str, id: str, moment: str, first_da
 
     All sources share a rhythm of weekdays and hours, which is far less noisy than any single source's past. It is
     scaled to each source's volume, and gives way to the source's own pattern as far as its counts can be trusted.
+    Every event before ``first_day`` takes part, however old.
     """
     origin = F.lit(first_day)
     hour = F.datediff(column(moment).cast("date"), origin).cast("bigint") * _DAY + F.hour(column(moment))
@@ -32,12 +32,11 @@ def forecast_week(events: DataFrame, source: str, id: str, moment: str, first_da
         .agg(F.count_distinct(column(id)).alias("events"))
     )
     is_past = F.col("hour") < 0
-    is_training = is_past & (F.col("hour") >= -_LOOKBACK_WEEKS * _WEEK)
     is_forecast = F.col("hour").between(0, _WEEK - 1)
-    trained = total(F.when(is_training, F.col("events")))
+    trained = total(F.when(is_past, F.col("events")))
 
-    # One row for each hour of the look-back.
-    totals = np.array(hourly.where(is_training).groupBy("hour").agg(trained).collect(), dtype=np.int64).reshape(-1, 2)
+    # One row for each past hour, however many events and sources there are.
+    totals = np.array(hourly.where(is_past).groupBy("hour").agg(trained).collect(), dtype=np.int64).reshape(-1, 2)
     rates, weeks_seen = (F.lit(values.tolist())[F.col("slot")] for values in _weekly_rhythm(*totals.T))
     shared = F.col("source_events") * rates
     own_correction = (F.col("slot_events") + _CREDIBLE_EVENTS) / (shared * weeks_seen + _CREDIBLE_EVENTS)

@@ -44,11 +44,14 @@ def estimate_quantiles(
     )
 
 
-def estimate_hot_keys(rows: DataFrame, key: str, min_share: float, tolerance: float = 0.0005) -> DataFrame:
+def estimate_hot_keys(rows: DataFrame, key: str, min_share: float, relative_error: float = 0.1) -> DataFrame:
     """The non-null keys with at least ``min_share`` of the rows, and their ``approx_rows``, in one pass.
 
-    Counts are right to within ``tolerance`` times all rows, so keys that fall short by twice that may be listed too.
+    Counts are right to within ``relative_error`` of that share, so keys that fall short by twice that may be listed.
     """
+    if not (0 < min_share <= 1 and 0 < relative_error < 0.5):
+        raise ValueError("The share must lie between 0 and 1, and the relative error below one half")
+    tolerance = relative_error * min_share
     tracked = math.ceil(4 / tolerance)
     candidates = math.ceil(1 / (min_share - 2 * tolerance))
     merged = (

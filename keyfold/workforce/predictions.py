@@ -48,7 +48,8 @@ def batch_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float =
     """How unusual each waiting employee update is, and in which feature. A batch without rows is always flagged."""
     updates = in_mode(schedule_of(spark, data_dir, "employee"), "update").select("batch_id")
     written = read(spark, data_dir, "employee_history").where(is_date_folder(F.col(FOLDER)))
-    scores = score_batches(written, STAMP, read(spark, data_dir, "employee_feed"), "batch_id", _employee_measures())
+    waiting = read(spark, data_dir, "employee_feed")
+    scores = score_batches(written, STAMP, waiting, "batch_id", _employee_measures(), keys=["emp_id"])
     is_empty = F.col("row_count").isNull()
     return updates.join(scores, "batch_id", "left").withColumns(
         {

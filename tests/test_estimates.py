@@ -78,3 +78,8 @@ def test_a_sample_is_repeatable_and_has_every_row_of_about_a_tenth_of_the_keys(s
         FROM employee_history h LEFT JOIN employee_index i USING (emp_id, {sql.VERSION_COLUMNS})
         WHERE list_contains({chosen}, h.emp_id)"""
     assert_same_as_sql(estimates.sample_table_by_key(spark, any_dir), any_dir, statement)
+
+
+def test_keys_with_a_very_small_share_can_be_asked_for(spark):
+    keys = spark.range(100_000).select(F.when(F.col("id") % 500 == 0, -1).otherwise(F.col("id")).alias("key"))
+    assert rows(estimate_hot_keys(keys, "key", min_share=0.001), "key") == [(-1,)]

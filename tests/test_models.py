@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.functions.columns import STAMP
+from keyfold.functions.dates import MILLIS_PER_DAY
 from keyfold.models.batch_anomalies import score_batches
 from keyfold.models.expected_value import estimate_amounts
 from keyfold.models.rewrite_risk import predict_rewrites
@@ -54,6 +55,13 @@ def test_rewrite_risk_does_not_look_past_the_cutoff(spark, odd_dir):
     assert with_future == pytest.approx(without)
 
 
+def test_rewrite_risk_learns_from_all_of_a_history_of_two_years(spark):
+    ages = [(1, age) for age in range(430, 730)] + [(key, 729) for key in range(2, 50)]
+    written = frame(spark, f"key bigint, {STAMP} bigint", *((key, -age * MILLIS_PER_DAY) for key, age in ages))
+    chances = dict(rows(predict_rewrites(written, ["key"], 0, 30 * MILLIS_PER_DAY).drop("prior_versions")))
+    assert chances[1] > 0.9 and chances[2] < 0.05
+
+
 def test_salary_estimates_halve_the_error_of_the_median(spark, any_dir, sample_dir):
     estimated = rows(predictions.salary_estimate_model(spark, any_dir))
     assert [row[:2] for row in estimated] == ask_rows(any_dir, "SELECT emp_id, salary FROM employee_extract ORDER BY 1")
@@ -106,6 +114,28 @@ def test_the_forecast_does_not_look_at_the_week_it_predicts(spark):
     assert rows(forecast) == [("a", monday, 50, pytest.approx(4))]
 
 
+def test_the_forecast_learns_from_all_of_a_history_of_two_years(spark):
+    monday = datetime(2024, 4, 1, 9)
+    moments = [monday - weeks * WEEK for weeks in range(53, 105)]
+    events = frame(spark, "id bigint, at timestamp_ntz", *enumerate(moments)).withColumn("site", F.lit("a"))
+    forecast = forecast_week(events, "site", "id", "at", date(2024, 4, 1)).where("forecast > 0.01")
+    assert rows(forecast) == [("a", monday, 0, pytest.approx(0.5))]
+
+
+def test_a_few_wild_values_or_repeated_keys_get_a_batch_flagged(spark):
+    def batch(name, wild=0, repeated=0):
+        chance = random.Random(name)
+        amounts = [chance.lognormvariate(11, 0.5) * (100 if id < wild else 1) for id in range(500)]
+        return [(name, max(id, repeated), amount) for id, amount in enumerate(amounts)]
+
+    ddl = "batch string, id bigint, amount double"
+    stored = frame(spark, ddl, *(row for day in range(20) for row in batch(str(day), wild=day % 2)))
+    waiting = frame(spark, ddl, *batch("usual", wild=1), *batch("wild", wild=10), *batch("repeated", repeated=10))
+    scores = score_batches(stored, "batch", waiting, "batch", {"amount": F.log("amount")}, keys=["id"])
+    flagged = rows(scores.where(F.col("anomaly_score") >= ANOMALY_THRESHOLD), "batch", "feature")
+    assert flagged == [("repeated", "repeated_key_share"), ("wild", "outlier_share_amount")]
+
+
 def test_unusual_batches_score_high_in_the_right_feature_and_usual_ones_low(spark):
     chance = random.Random(2)
 
