@@ -26,3 +26,22 @@ def name_words(name: Column) -> Column:
     plain = F.translate(bare, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     words = F.regexp_extract_all(F.replace(plain, F.lit("ß"), F.lit("ss")), F.lit(r"\p{L}+"), 0)
     return F.nullif(F.sort_array(words), F.array().cast("array<string>"))
+
+
+def typo_variants(text: Column) -> Column:
+    """The text, and the text without each of its letters in turn. Texts that are one slip apart share a variant.
+
+    Digits always stay, since another number is rarely a slip.
+    """
+
+    def shortened(character: Column, place: Column) -> Column:
+        return F.when(character.rlike(r"\p{L}"), F.overlay(text, F.lit(""), place + 1, F.lit(1))).otherwise(text)
+
+    return F.array_append(F.transform(F.split(text, ""), shortened), text)
+
+
+def name_variants(name: Column) -> Column:
+    """What other spellings of a name may have in common with it: its ``typo_variants``, its sound, or a word."""
+    words = F.split(name, " ")
+    sound = F.array_join(F.sort_array(F.transform(words, lambda word: F.soundex(word))), " ")
+    return F.concat(typo_variants(name), F.array(sound), words)

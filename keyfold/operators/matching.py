@@ -1,53 +1,139 @@
-"""Finding rows under different keys that probably describe the same thing."""
+"""Finding rows under different keys that probably describe the same thing.
+
+Pairs are scored as by Fellegi and Sunter, "A Theory for Record Linkage" (1969): each field multiplies the odds of a
+match by how much likelier its agreement is for a match than by chance, so a rare value says more than a common one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import all_present, column, columns, fingerprint
-from keyfold.operators.clusters import connected_clusters, shared_tokens
-from keyfold.sources.scratch import materialize
+from keyfold.functions.columns import column, columns, fingerprint, row_text
+from keyfold.operators.clusters import connected_clusters
+from keyfold.operators.skew import lookup
+from keyfold.sources.scratch import materialize, release
+
+# The share of rows that are expected to have a duplicate.
+_DUPLICATE_SHARE = 0.05
+# Values count as rare among the rows and this many strangers, or nothing in a small table would be rare.
+_STRANGERS = 10_000
 
 
-class MatchRule(NamedTuple):
-    """Rows match if they have, and agree in, all of these cleaned-up ``columns``. ``confidence`` is from 0 to 1.
+class Field(NamedTuple):
+    """A cleaned-up text column, and the chances that two rows of one thing have the ``same`` or a ``similar`` value.
 
-    With ``any_of``, they must also have an item of that array column in common.
+    Values are similar if they share one of their ``variants``. A ``coincidence`` far below 1 marks an identifier,
+    which strangers share even less often than its frequency suggests.
     """
 
     name: str
-    columns: Sequence[str]
-    confidence: float
-    any_of: str | None = None
+    same: float
+    similar: float = 0.0
+    variants: Callable[[Column], Column] = lambda value: F.array()
+    coincidence: float = 1.0
 
 
-def match_rows(rows: DataFrame, key: str, rules: Sequence[MatchRule]) -> DataFrame:
-    """The keys that match another: their cluster, the rules they ``matched_on`` and the best rule's ``confidence``.
+def match_rows(rows: DataFrame, key: str, fields: Sequence[Field], min_confidence: float = 0.8) -> DataFrame:
+    """The keys that match another: their cluster, and their best match's ``confidence`` and what it ``matched_on``.
 
-    The fuzziness lies in how the columns were cleaned. Matching itself is by equality, so the work grows with the
-    rows and not with their pairs, and even a huge group of look-alikes is reported whole.
+    A block holds the rows that agree in a value or variant of each of several fields, rare enough together to make a
+    match. A common value is thus split by the other fields and never capped. The rows of a block are alike in the same
+    way, so each is scored against its first and last only: the work grows with the rows and not with their pairs.
     """
-    signatures = F.inline(F.concat(*map(_signatures, rules)))
-    tokens = materialize(rows.select(column(key).alias("node"), signatures))
-    matches = materialize(shared_tokens(tokens).drop("token"))
-    evidence = matches.groupBy("node").agg(
-        F.concat_ws(", ", F.sort_array(F.collect_set("rule"))).alias("matched_on"),
-        F.max("confidence").alias("confidence"),
+    names = [field.name for field in fields]
+    record = F.struct(column(key).alias("node"), F.xxhash64(row_text(names)).alias("content")).alias("record")
+    records = materialize(rows.where(column(key).isNotNull()).select(record, *columns(names)).distinct())
+    odds = _Odds(fields, records.count() + _STRANGERS)
+    least = math.log(min_confidence / (1 - min_confidence))
+    described = materialize(records.join(_shared_clues(records, fields), "record"))
+
+    packed = described.select("record", F.struct("*").alias("one"))
+    pairs = lookup(_candidates(described, odds, least), packed, ["record"])
+    pairs = lookup(pairs, packed.toDF("partner", "other"), ["partner"])
+    scored = pairs.select("record.node", F.col("partner.node").alias("hub"), odds.of_pair().alias("score"))
+    matches = materialize(scored.where(F.col("score.log_odds") >= least))
+    release(records, described)
+
+    ends = matches.select(F.explode(F.array("node", "hub")).alias("node"), "score")
+    best = F.max("score")
+    evidence = ends.groupBy("node").agg(
+        best["matched_on"].alias("matched_on"), (1 / (1 + F.exp(-best["log_odds"]))).alias("confidence")
     )
     return connected_clusters(matches).join(evidence, "node").withColumnRenamed("node", key)
 
 
-def _signatures(rule: MatchRule) -> Column:
-    """An array with a ``token`` for each way in which a row can match under a rule; equal tokens are a match."""
+class _Odds(NamedTuple):
+    """The log-odds of a match in a population."""
+
+    fields: Sequence[Field]
+    population: int
+
+    @property
+    def prior(self) -> Column:
+        return F.lit(math.log(_DUPLICATE_SHARE / self.population))
+
+    def of_agreement(self, field: Field, is_same: Column, holders: Column, closeness: Column | float = 1.0) -> Column:
+        likelihood = F.when(is_same, field.same / field.coincidence).otherwise(field.similar * closeness)
+        return F.log(likelihood * self.population / (holders - 1))
+
+    def of_pair(self) -> Column:
+        """The ``log_odds`` of the records ``one`` and ``other``, and what they ``matched_on``."""
+        log_odds, agreements = self.prior, []
+        for field in self.fields:
+            one, other = F.col("one")[field.name], F.col("other")[field.name]
+            holders = F.array_min(_clues_of(field, F.array_intersect("one.clues", "other.clues"))["holders"])
+            closeness = 1 - F.try_divide(F.levenshtein(one, other), F.greatest(F.length(one), F.length(other)))
+            differing = F.when(one != other, math.log(1 - field.same - field.similar))
+            log_odds += F.coalesce(self.of_agreement(field, one == other, holders, closeness), differing, F.lit(0.0))
+            agreements.append(F.when(one == other, field.name).when(holders.isNotNull(), f"similar {field.name}"))
+        return F.struct(log_odds.alias("log_odds"), F.concat_ws(", ", *agreements).alias("matched_on"))
+
+
+def _shared_clues(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Per ``record``, the ``clues`` (values and variants) that it shares with other keys, and their ``holders``."""
+
+    def clues(field: Field) -> Column:
+        def clue(text: Column, is_value: bool) -> Column:
+            return F.struct(F.lit(field.name).alias("field"), F.lit(is_value).alias("is_value"), text.alias("text"))
+
+        value = column(field.name)
+        variants = F.array_distinct(field.variants(value).cast("array<string>"))
+        every = F.array_append(F.transform(variants, lambda text: clue(text, False)), clue(value, True))
+        return F.coalesce(F.when(value.isNotNull(), every), F.array())
+
+    identity = ["field", "is_value", "text"]
+    held = records.select("record", F.inline(F.concat(*map(clues, fields))))
+    counts = held.groupBy(identity).agg(F.count_distinct("record.node").alias("holders")).where("holders > 1")
+    shared = lookup(held, counts, identity, "inner")
+    return shared.groupBy("record").agg(F.collect_list(F.struct(*identity, "holders")).alias("clues"))
+
+
+def _candidates(described: DataFrame, odds: _Odds, least: float) -> DataFrame:
+    """Each ``record`` with a smaller ``partner``, one of the two being the first or last of a block of both."""
+    choices = described.select("record", "clues", odds.prior.alias("at_best"), F.lit("").alias("chosen"))
+    for field in odds.fields:
+        own = _clues_of(field, F.col("clues"))
+        same_value = F.coalesce(F.get(F.filter(own, lambda clue: clue.is_value), 0)["holders"], F.lit(1))
+        # A variant that only the holders of the value itself have would repeat that value's blocks.
+        telling = F.filter(own, lambda clue: clue.is_value | (clue.holders > same_value))
+        gain = odds.of_agreement(field, F.col("clue.is_value"), F.col("clue.holders"))
+        choices = choices.withColumn("clue", F.explode(F.array_append(telling, F.get(own, -1)))).withColumns(
+            {
+                "at_best": F.col("at_best") + F.coalesce(gain, F.lit(0.0)),
+                "chosen": F.concat("chosen", row_text(["clue"])),
+            }
+        )
+    members = choices.where(F.col("at_best") >= least).select("record", fingerprint(F.col("chosen")).alias("block"))
+    ends = members.groupBy("block").agg(F.array(F.min("record"), F.max("record")).alias("ends"))
+    pairs = lookup(members, ends, ["block"]).select("record", F.explode("ends").alias("end")).where("record <> end")
+    in_order = [F.greatest("record", "end").alias("record"), F.least("record", "end").alias("partner")]
+    return pairs.select(in_order).distinct()
 
-    def signature(item: Column) -> Column:
-        token = fingerprint(F.lit(rule.name), *columns(rule.columns), item)
-        confidence = F.lit(float(rule.confidence))
-        return F.struct(token.alias("token"), F.lit(rule.name).alias("rule"), confidence.alias("confidence"))
 
-    items = column(rule.any_of) if rule.any_of else F.array(F.lit(""))
-    return F.transform(F.coalesce(F.when(all_present(rule.columns), items), F.array()), signature)
+def _clues_of(field: Field, clues: Column) -> Column:
+    return F.filter(clues, lambda clue: clue["field"] == field.name)

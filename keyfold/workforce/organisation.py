@@ -5,23 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.text import name_words, normalized
+from keyfold.functions.text import name_variants, name_words, normalized, typo_variants
 from keyfold.operators.clusters import cluster_by_tokens
 from keyfold.operators.hierarchy import chain_ends, subtree_totals
-from keyfold.operators.matching import MatchRule, match_rows
+from keyfold.operators.matching import Field, match_rows
 from keyfold.operators.snapshot import current_values, live_rows
 from keyfold.workforce import sql
 from keyfold.workforce.tables import PLACEHOLDER_EMAIL, SALARY_TOTAL, own_email, read, stored
 
-# What makes two employee rows one person. A name alone never does, since namesakes are common.
-PERSON_RULES = [
-    MatchRule("name and mailbox", ["name", "mailbox"], 0.99),
-    MatchRule("similar name and mailbox", ["name_sound", "mailbox"], 0.95),
-    MatchRule("name and hire date", ["name", "hire_date"], 0.9),
-    MatchRule("similar name, hire date and postcode", ["name_sound", "hire_date", "postcode"], 0.85),
-    MatchRule("name and postcode", ["name", "postcode"], 0.8),
-    MatchRule("part of the name, hire date and postcode", ["hire_date", "postcode"], 0.75, any_of="name"),
-    MatchRule("mailbox", ["mailbox"], 0.7),
+# How two rows of one person compare. A rehire has a new hire date, and people move and marry.
+PERSON_FIELDS = [
+    Field("name", same=0.8, similar=0.18, variants=name_variants),
+    Field("mailbox", same=0.5, similar=0.1, variants=typo_variants, coincidence=1e-6),
+    Field("postcode", same=0.6),
+    Field("hire_date", same=0.5),
 ]
 
 
@@ -90,13 +87,12 @@ def fuzzy_duplicate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_people(employees: DataFrame) -> DataFrame:
-    """Apply ``PERSON_RULES``. Names may differ in case, accents, word order and nickname; similar ones sound alike."""
-    people = employees.select("emp_id", "full_name", "email", "hire_date", "address.postcode").distinct()
-    cleaned = people.select(
+    """Match by ``PERSON_FIELDS``. Case, accents, word order, nicknames and the tags of addresses don't count."""
+    cleaned = employees.select(
         "emp_id",
-        "hire_date",
-        name_words(F.col("full_name")).alias("name"),
+        F.array_join(name_words(F.col("full_name")), " ").alias("name"),
         F.regexp_replace(own_email(), r"\+[^@]*@", "@").alias("mailbox"),
-        normalized(F.replace("postcode", F.lit(" "))).alias("postcode"),
-    ).withColumn("name_sound", F.sort_array(F.transform("name", lambda word: F.soundex(word))))
-    return match_rows(cleaned, "emp_id", PERSON_RULES)
+        normalized(F.replace("address.postcode", F.lit(" "))).alias("postcode"),
+        F.col("hire_date").cast("string"),
+    )
+    return match_rows(cleaned, "emp_id", PERSON_FIELDS)

@@ -102,16 +102,47 @@ def test_people_are_matched_through_spelling_differences_but_namesakes_are_not(s
         (8, None, "", hired, {"postcode": None}),
         (9, " ", "", hired, {"postcode": None}),
         (10, "Ana Okafor", "married@x", later, {"postcode": "AB12CD"}),
+        (11, "Jonathan Miller", "jonathan.miller@x", date(2010, 1, 1), {"postcode": "9"}),
+        (12, "Jonathon Miller", "jonathon.miller@x", date(2015, 1, 1), {"postcode": "9"}),
     )
-    assert rows(match_people(people), "emp_id", "cluster_id", "cluster_size", "confidence") == [
-        (1, 1, 3, 0.9),
-        (2, 1, 3, 0.99),
-        (3, 1, 3, 0.99),
-        (5, 5, 2, 0.85),
-        (6, 5, 2, 0.85),
-        (7, 7, 2, 0.75),
-        (10, 7, 2, 0.75),
+    found = rows(match_people(people), "emp_id", "cluster_id", "cluster_size", "matched_on", "confidence")
+    assert [row[:4] for row in found] == [
+        (1, 1, 3, "name, hire_date"),
+        (2, 1, 3, "name, mailbox"),
+        (3, 1, 3, "name, mailbox"),
+        (5, 5, 2, "similar name, postcode, hire_date"),
+        (6, 5, 2, "similar name, postcode, hire_date"),
+        (7, 7, 2, "similar name, postcode, hire_date"),
+        (10, 7, 2, "similar name, postcode, hire_date"),
+        (11, 11, 2, "similar name, similar mailbox, postcode"),
+        (12, 11, 2, "similar name, similar mailbox, postcode"),
     ]
+    confidence = {row[0]: row[4] for row in found}
+    assert 0.8 < confidence[1] < confidence[7] < confidence[5] < confidence[2] < 1
+
+
+def test_mistyped_copies_planted_among_real_employees_are_found(spark, sample_dir):
+    chance = random.Random(9)
+
+    def mistyped(text):
+        at = chance.choice([place for place, letter in enumerate(text.partition("@")[0]) if "a" <= letter <= "z"])
+        return text[:at] + chance.choice(["", "y", text[at] + "h"]) + text[at + 1 :]
+
+    ddl = "emp_id bigint, full_name string, email string, hire_date date, address struct<postcode:string>"
+    staff = ask_rows(
+        sample_dir,
+        """SELECT emp_id, full_name, email, hire_date, {'postcode': address.postcode} FROM employee_extract
+        WHERE full_name SIMILAR TO '.*[a-z].*' AND email SIMILAR TO '.*[a-z].*@.*'
+        QUALIFY count(*) OVER (PARTITION BY lower(trim(email))) = 1 ORDER BY 1""",
+    )
+    # No copy has its original's name or address, and every other one was hired anew.
+    copies = [
+        (-id, mistyped(name), mistyped(email), date(2024, 5, 1 + id % 28) if id % 2 else hired, address)
+        for id, name, email, hired, address in chance.sample(staff, 200)
+    ]
+    found = set(rows(match_people(frame(spark, ddl, *staff, *copies)), "emp_id", "cluster_id"))
+    planted = {(id, copy[0]) for copy in copies for id in (copy[0], -copy[0])}
+    assert len(found & planted) >= 0.95 * len(planted) and len(found & planted) >= 0.98 * len(found)
 
 
 def test_current_employees_with_one_address_share_a_cluster(spark, any_dir):
