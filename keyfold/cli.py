@@ -11,12 +11,17 @@ import sys
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from keyfold.errors import BatchRefused, KeyfoldError
-from keyfold.operators.audit import integrity_findings
+from keyfold.functions.columns import FOLDER
+from keyfold.operators.audit import integrity_findings, stored_states
+from keyfold.plans.batch_log import BatchLog
+from keyfold.plans.csv_load import load_csv
 from keyfold.plans.recovery import rebuild_index, restore_version
 from keyfold.plans.retention import merge_small_files
 from keyfold.session import build_session
+from keyfold.sources.csv_files import read_export, read_lines, write_export
 from keyfold.sources.legacy import read_legacy_table
 from keyfold.sources.scratch import clear_scratch
 from keyfold.table import KeyedTable
@@ -63,6 +68,35 @@ def _append(spark: SparkSession, args: Arguments) -> None:
     _table(spark, args).append(_source(spark, args), args.folder)
 
 
+def _load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Upsert the good records of delivered CSV files, and list the lines that were quarantined."""
+    table = _table(spark, args)
+    quarantine = table.companion("QUARANTINE")
+    load_csv(table, read_lines(spark, args.source), StructType.fromDDL(args.schema), quarantine)
+    return quarantine.read()
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write the current state as CSV files that --format export loads again without loss."""
+    write_export(_table(spark, args).snapshot().drop(FOLDER), args.target)
+
+
+def _stored(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show every history row beside its key's index entry, and the entries that name no row."""
+    table = _table(spark, args)
+    return stored_states(table.history(), table.index(), table.keys)
+
+
+def _batches(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what became of each batch of the table's queue."""
+    return BatchLog(_table(spark, args)).read()
+
+
+def _keep_versions(spark: SparkSession, args: Arguments) -> None:
+    """Set how many versions of the table stay readable."""
+    _table(spark, args).keep_versions(args.count)
+
+
 def _read(spark: SparkSession, args: Arguments) -> DataFrame:
     """Read the current state, or answer a SQL query on a view that has the table's name."""
     view = _table(spark, args).publish(args.table)
@@ -87,8 +121,7 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _versions(spark: SparkSession, args: Arguments) -> None:
     """List the versions that can still be restored."""
-    table = _table(spark, args)
-    _print_lines(filter(table.has_version, table.index_store.versions()))
+    _print_lines(_table(spark, args).versions())
 
 
 def _restore(spark: SparkSession, args: Arguments) -> None:
@@ -118,8 +151,10 @@ def _table(spark: SparkSession, args: Arguments) -> KeyedTable:
 def _source(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.format == "table":
         return spark.table(args.source)
-    if args.format in ("csv", "json") and not args.schema:
+    if args.format in ("csv", "export", "json") and not args.schema:
         raise KeyfoldError(f"Give the --schema of {args.format} files; guessed types would differ between batches")
+    if args.format == "export":
+        return read_export(spark, args.source, args.schema)
     strict = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
     return spark.read.load(args.source, args.format, args.schema, **strict)
 
@@ -135,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("table", help="the table's name")
     table.add_argument("--keys", help="comma-separated key columns; needed only to create the table")
     source.add_argument("source", help="the path of the batch, or its name with --format table")
-    source.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json", "table"])
+    source.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "export", "json", "table"])
     source.add_argument("--schema", help="the columns of CSV or JSON files, such as 'id bigint, name string'")
     output.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
 
@@ -154,6 +189,13 @@ def _parser() -> argparse.ArgumentParser:
     command("delete", _delete, table, source)
     command("append", _append, table, source).add_argument("--folder", help="the date folder; by default today's")
     command("read", _read, table, output).add_argument("--sql", help="a query on the table")
+    load = command("load-csv", _load_csv, table, output)
+    load.add_argument("source", help="the folder with the delivered files")
+    load.add_argument("--schema", required=True, help="their columns, such as 'id bigint, name string'")
+    command("export", _export, table).add_argument("target", help="a new folder for the files")
+    command("stored", _stored, table, output)
+    command("batches", _batches, table, output)
+    command("keep-versions", _keep_versions, table).add_argument("count", type=int)
     compact = command("compact", _compact, table)
     compact.add_argument("--folders", nargs="+", help="the date folders to compact; by default all")
     compact.add_argument("--min-stale-share", type=float, default=0.0, help="spare folders with no more stale rows")

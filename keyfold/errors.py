@@ -9,7 +9,7 @@ class BatchRefused(KeyfoldError):
     """A batch was turned away whole, before any of it was written.
 
     ``verdict`` is one of ``reserved_column``, ``missing_key``, ``schema_drift``, ``null_key``,
-    ``duplicate_key`` and ``stale_stamp``.
+    ``duplicate_key``, ``stale_stamp`` and ``passed_over``.
     """
 
     def __init__(self, verdict: str, message: str):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.columns import FOLDER, STAMP, all_present, column, columns, entry_columns, total
 from keyfold.functions.dates import is_date_folder
+from keyfold.operators.skew import lookup
 
 
 def integrity_findings(history: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,6 +41,22 @@ def integrity_findings(history: DataFrame, index: DataFrame, keys: Sequence[str]
     )
 
 
+def stored_states(history: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every history row with its key's ``entry_stamp`` and ``entry_folder``, and every entry that names no row.
+
+    The ``row_state`` is ``live``, ``hidden`` (the entry names another version) or ``unindexed``; an entry without its
+    row is ``dangling`` and has null in all but the key columns.
+    """
+    entries = index.where(all_present(keys)).select(columns(entry_columns(keys)))
+    as_shown = {STAMP: "entry_stamp", FOLDER: "entry_folder"}
+    is_named = (F.col(STAMP) == F.col("entry_stamp")) & (F.col(FOLDER) == F.col("entry_folder"))
+    state = F.when(F.col("entry_stamp").isNull(), "unindexed").when(is_named, "live").otherwise("hidden")
+    rows = lookup(history, entries.withColumnsRenamed(as_shown), keys).withColumn("row_state", state)
+    dangling = entries.join(history.select(columns(entries.columns)).distinct(), entries.columns, "left_anti")
+    dangling = dangling.withColumnsRenamed(as_shown).withColumn("row_state", F.lit("dangling"))
+    return rows.unionByName(dangling, allowMissingColumns=True)
+
+
 def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per named column with its exact counts of rows, nulls and different values, and its range as text.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.columns import FOLDER, all_present, column, columns
 from keyfold.functions.dates import day_folder, epoch_seconds, hour_start, millis_between
+from keyfold.operators.skew import lookup
 
 HOURLY_COUNTS = ("changes", "upserts", "deletes", "unusable", "late_changes")
 
@@ -99,11 +100,12 @@ def single_bursts(changes: DataFrame, log: ChangeLog) -> DataFrame:
 
 
 def bursts_in_reach(stored: DataFrame, added: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """The stored bursts that ``added`` ones may fuse with: per key, all that end at most ``gap`` before them."""
-    reach = added.groupBy(columns(keys)).agg((F.min("burst_start") - F.lit(gap)).alias("_reach"))
-    # Bounding the time first keeps all older bursts out of the join.
-    recent = stored.where(F.col("burst_end") >= added.agg(F.min("burst_start") - F.lit(gap)).scalar())
-    return recent.join(reach, list(keys)).where(F.col("burst_end") >= F.col("_reach")).drop("_reach")
+    """The stored bursts that ``added`` ones may fuse with: per key, all within ``gap`` of the time that those span."""
+    reach = added.groupBy(columns(keys)).agg(
+        (F.min("burst_start") - F.lit(gap)).alias("_from"), (F.max("burst_end") + F.lit(gap)).alias("_to")
+    )
+    in_reach = (F.col("burst_end") >= F.col("_from")) & (F.col("burst_start") <= F.col("_to"))
+    return lookup(stored, reach, keys, "inner").where(in_reach).drop("_from", "_to")
 
 
 def fuse_bursts(bursts: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:

@@ -48,6 +48,11 @@ def check_keys(counts: KeyCounts) -> None:
         raise BatchRefused(next(iter(faults)), "; ".join(faults.values()))
 
 
+def check_unique(entries: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse index entries among which a key comes twice, nulls being equal: it could have two live versions."""
+    check_keys(KeyCounts(repeated_keys=key_uniqueness(entries, keys).first().repeated_keys))
+
+
 def check_stamp(stamp: int, last_stamp: int | None) -> None:
     """Refuse a stamp that isn't new: a used one could double rows, and an old one could undo later changes."""
     if last_stamp is not None and stamp <= last_stamp:

@@ -36,6 +36,11 @@ def folder_checksums(index: DataFrame, keys: Sequence[str]) -> dict[str, str]:
     return dict(index.groupBy(FOLDER).agg(checksum).collect())
 
 
+def entries_behind(checksum: str | None) -> int:
+    """The number of entries that one of the ``folder_checksums`` stands for; 0 for a folder that has none."""
+    return int(checksum.partition(":")[0]) if checksum else 0
+
+
 def by_folder(rows: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
     """Arrange rows for writing few, well-sized files per date folder.
 

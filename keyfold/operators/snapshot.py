@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.columns import FOLDER, STAMP, all_present, column, columns, entry_columns, greatest_values
+from keyfold.operators.screening import without
 from keyfold.operators.skew import fits_broadcast
 
 
@@ -25,6 +26,20 @@ def live_entries(history: DataFrame, index: DataFrame, keys: Sequence[str]) -> D
     return live_rows(history.select(columns(entry_columns(keys))).distinct(), index, keys)
 
 
+def stale_versions(history: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key, stamp and folder of the history that the index doesn't name, with its ``stale_rows``.
+
+    No data column is read.
+    """
+    versions = history.groupBy(columns(entry_columns(keys))).agg(F.count("*").alias("stale_rows"))
+    return versions.join(index, entry_columns(keys), "left_anti")
+
+
+def rows_besides(history: DataFrame, stale: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The live rows, found by leaving out the ``stale_versions``. If those are few, hardly a row is shuffled."""
+    return without(history.where(all_present(entry_columns(keys))), stale, entry_columns(keys))
+
+
 def flag_live(history: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every history row, with ``is_live`` telling whether the index names it."""
     entries = index.select(*columns(entry_columns(keys)), F.lit(True).alias("is_live"))

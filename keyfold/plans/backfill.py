@@ -12,6 +12,7 @@ from keyfold.operators.checks import check_keys
 from keyfold.operators.folders import by_folder, folder_sizes
 from keyfold.operators.index import index_entries, newer_offers, newest_entries
 from keyfold.operators.skew import lookup
+from keyfold.operators.snapshot import live_entries
 from keyfold.plans.schedule import Outcome, attempt, in_mode, is_accepted, read_schedule, stamp_feed
 from keyfold.sources.dataset import Dataset
 from keyfold.sources.scratch import materialize
@@ -60,18 +61,19 @@ def _merge_batches(table: KeyedTable, schedule: DataFrame, stamped: DataFrame, t
     """Write the stamped rows of batches with unique keys, and index each key's greatest stamp.
 
     Rows that lose to a greater stamp are kept as earlier versions. Rows that lose a tie are left out, since an entry
-    could not tell them from the winner.
+    could not tell them from the winner. A row that is already stored under the same key, stamp and folder wins, so
+    nothing ever leaves the history, and a repeated run takes up the rows of a stopped one.
     """
     table.create_if_missing(table.conform(stamped.drop("batch_id", STAMP, FOLDER)).schema)
     stamps = [row[STAMP] for row in schedule.select(STAMP).collect()]
     if not stamps:
         return
     rows = _without_lost_ties(table, stamped, stamps, tie_order)
-    last_stamp = table.history_store.last_stamp()
-    if used := [stamp for stamp in stamps if last_stamp is not None and stamp <= last_stamp]:
-        _drop_earlier_attempts(table, index_entries(rows, table.keys), used)
-    written = table.history_store.append(by_folder(rows, folder_sizes(stamped)), max(stamps))
-    table.commit(materialize(newer_offers(table.index(), newest_entries(written, table.keys), table.keys)))
+    stored = _already_stored(table, index_entries(rows, table.keys), stamps)
+    new_rows = lookup(rows, stored, entry_columns(table.keys), "left_anti")
+    written = table.history_store.append(by_folder(new_rows, folder_sizes(stamped)), max(stamps))
+    offers = newest_entries(index_entries(written, table.keys).unionByName(stored), table.keys)
+    table.commit(materialize(newer_offers(table.index(), offers, table.keys)))
 
 
 def _without_lost_ties(table: KeyedTable, rows: DataFrame, stamps: list[int], tie_order: Column) -> DataFrame:
@@ -85,9 +87,11 @@ def _without_lost_ties(table: KeyedTable, rows: DataFrame, stamps: list[int], ti
     return rows.join(table.index().where(F.col(STAMP).isin(stamps)), version, "left_anti")
 
 
-def _drop_earlier_attempts(table: KeyedTable, entries: DataFrame, stamps: list[int]) -> None:
-    """Remove rows that a stopped run left under the very entries about to be committed, which would double them."""
-    entry = entry_columns(table.keys)
-    same_stamps = table.history(after=min(stamps) - 1).where(F.col(STAMP).isin(stamps))
-    if folders := set(folder_sizes(same_stamps.join(entries, entry, "left_semi"))):
-        table.keep_only(by_folder(table.history(folders).join(entries, entry, "left_anti")), folders)
+def _already_stored(table: KeyedTable, entries: DataFrame, stamps: list[int]) -> DataFrame:
+    """The entries under which the history has a row already: an earlier version, or what a stopped run wrote."""
+    last_stamp = table.history_store.last_stamp()
+    used = [stamp for stamp in stamps if last_stamp is not None and stamp <= last_stamp]
+    if not used:
+        return entries.limit(0)
+    same_stamps = table.history(after=min(used) - 1).where(F.col(STAMP).isin(used))
+    return materialize(live_entries(same_stamps, entries, table.keys))

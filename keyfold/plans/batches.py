@@ -2,51 +2,69 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from keyfold.errors import BatchRefused
 from keyfold.functions.columns import columns
 from keyfold.operators.checks import check_keys
 from keyfold.operators.index import index_entries, replay_on_index
+from keyfold.operators.screening import among
+from keyfold.plans.batch_log import BatchLog, LogLine
 from keyfold.plans.schedule import Batch, Outcome, attempt, is_accepted, read_schedule, stamp_feed
 from keyfold.sources.dataset import Dataset
 from keyfold.table import KeyedTable
 
 
-def apply_batches(table: KeyedTable, schedule: DataFrame, feeds: Mapping[str, DataFrame]) -> list[Outcome]:
+class Cycle(NamedTuple):
+    """What became of each batch, and the replaced files of earlier runs that the table's owner has yet to remove."""
+
+    outcomes: list[Outcome]
+    paths_left: list[str]
+
+
+def apply_batches(
+    table: KeyedTable, schedule: DataFrame, feeds: Mapping[str, DataFrame], measure: bool = False
+) -> list[Outcome]:
     """Apply batches one by one, each in its own commit, and go on past refused ones.
 
-    ``feeds`` gives the feed for each of the modes ``update``, ``delete`` and ``append`` that is to be applied. Every
-    commit notes its ``batch_id``, so a second run over the same queue carries on where the first one stopped.
+    ``feeds`` gives the feed for each of the modes ``update``, ``delete`` and ``append`` that is to be applied. Each
+    batch reads its feed through a filter on ``batch_id``, so a large feed should be stored by batch.
+
+    Outcomes go to the table's ``BatchLog``, with the numbers of keys changed if ``measure`` is on. A later run may be
+    given the whole queue again: applied batches are ``seen_before``, and refused ones keep their verdict. A batch that
+    is first offered after a later one was applied is refused as ``passed_over``, since it could undo that one.
     """
+    return list(work_through(table, schedule, feeds, measure))
 
-    def rows_of(batch: Batch) -> DataFrame:
-        feed = feeds[batch.mode]
-        return feed.where(feed["batch_id"] == batch.batch_id).drop("batch_id")
 
-    known_actions = {
-        "update": lambda batch: _upsert(table, batch, rows_of(batch)),
-        "delete": lambda batch: table.delete(rows_of(batch), last_batch=batch.batch_id),
-        "append": lambda batch: table.append(rows_of(batch), batch.folder, last_batch=batch.batch_id),
-    }
-    actions = {mode: known_actions[mode] for mode in feeds}
+def work_through(
+    table: KeyedTable, schedule: DataFrame, feeds: Mapping[str, DataFrame], measure: bool = False
+) -> Iterator[Outcome]:
+    """Like ``apply_batches``, but each batch waits until its outcome is asked for, so a caller can stop at any."""
     if "update" in feeds:
         table.create_if_missing(feeds["update"].drop("batch_id").schema)
-    reached = max(store.mark("last_batch", -math.inf) for store in (table.index_store, table.history_store))
-    return [
-        Outcome(batch, "seen_before") if batch.batch_id <= reached else attempt(batch, actions)
-        for batch in read_schedule(schedule, feeds, table.keys)
-    ]
-
-
-def run_table(table: KeyedTable, schedule: DataFrame, feeds: Mapping[str, DataFrame], view: str) -> list[Outcome]:
+    run = _Run(table, feeds, measure)
+    logged = run.log.lines_of(schedule)
+    final = {batch_id: line for batch_id, line in logged.items() if line.is_final}
+    actions = dict.fromkeys(feeds.keys() & {"update", "delete", "append"}, run.apply)
+    for batch in read_schedule(schedule, feeds, table.keys, {id: line.counts for id, line in final.items()}):
+        if line := final.get(batch.batch_id):
+            yield Outcome(batch, "seen_before" if line.verdict == "accepted" else line.verdict, line.message)
+            continue
+        outcome, before = attempt(batch, actions), logged.get(batch.batch_id)
+        if outcome.verdict not in ("accepted", before and before.verdict):
+            run.log.add(run.line(outcome))
+        yield outcome
+
+
+def run_table(table: KeyedTable, schedule: DataFrame, feeds: Mapping[str, DataFrame], view: str) -> Cycle:
     """A table's whole cycle: apply the waiting batches, compact the history and publish the state as a view."""
-    outcomes = apply_batches(table, schedule, feeds)
-    table.compact()
+    cycle = Cycle(apply_batches(table, schedule, feeds), table.compact())
     table.publish(view)
-    return outcomes
+    return cycle
 
 
 def maintain_index(
@@ -66,12 +84,48 @@ def maintain_index(
     return outcomes
 
 
-def _upsert(table: KeyedTable, batch: Batch, rows: DataFrame) -> None:
-    check_keys(batch.counts)
-    entries = _entries_left_staged(table, batch)
-    if entries is None:
-        entries = table.stage(rows, batch.stamp, batch.folder, staged_batch=batch.batch_id)
-    table.commit(entries, last_batch=batch.batch_id)
+class _Run:
+    """Applies single batches to a table and logs them."""
+
+    def __init__(self, table: KeyedTable, feeds: Mapping[str, DataFrame], measure: bool):
+        self._table, self._feeds, self._measure = table, feeds, measure
+        self.log = BatchLog(table)
+        self.log.catch_up()
+
+    def apply(self, batch: Batch) -> None:
+        table, feed, newest = self._table, self._feeds[batch.mode], self.log.last_applied
+        if newest is not None and batch.batch_id < newest:
+            raise BatchRefused("passed_over", f"The later batch {newest} has already been applied")
+        rows, accepted = feed.where(feed["batch_id"] == batch.batch_id).drop("batch_id"), Outcome(batch, "accepted")
+        if batch.mode == "update":
+            check_keys(batch.counts)
+            entries = _entries_left_staged(table, batch)
+            if entries is None:
+                entries = table.stage(rows, batch.stamp, batch.folder, staged_batch=batch.batch_id)
+            replaced = self._indexed(entries)
+            line = self.line(accepted, added=batch.counts.row_count - replaced, replaced=replaced)
+            table.commit(entries, **BatchLog.marks(line))
+        elif batch.mode == "delete":
+            line = self.line(accepted, removed=self._indexed(rows))
+            table.delete(rows, **BatchLog.marks(line))
+        else:
+            line = self.line(accepted, unwritten_rows=batch.counts.row_count)
+            table.append(rows, batch.folder, **BatchLog.marks(line))
+        self.log.add(line)
+
+    def line(
+        self, outcome: Outcome, added: int = 0, replaced: int = 0, removed: int = 0, unwritten_rows: int = 0
+    ) -> LogLine:
+        batch, figures = outcome.batch, ()
+        if self._measure:
+            stored_rows = self._table.history().count() if self._table.exists else 0
+            figures = (added, replaced, removed, stored_rows + unwritten_rows)
+        return LogLine(batch.batch_id, batch.mode, outcome.verdict, outcome.message, *batch.counts, *figures)
+
+    def _indexed(self, rows: DataFrame) -> int:
+        """How many keys of the rows have an entry, if that is measured."""
+        table = self._table
+        return among(table.index(), rows, table.keys).count() if self._measure and table.exists else 0
 
 
 def _entries_left_staged(table: KeyedTable, batch: Batch) -> DataFrame | None:

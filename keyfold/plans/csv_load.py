@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from keyfold.sources.csv_files import check_records, wrong_headers
 from keyfold.sources.dataset import Dataset
+from keyfold.sources.scratch import release
 from keyfold.table import KeyedTable
 
 
@@ -23,11 +24,13 @@ def load_csv(
     quarantine: Dataset,
     stamp: int | None = None,
     folder: str | None = None,
+    signed: bool = True,
 ) -> None:
     """Upsert the good records of CSV files, given as by ``read_lines``, as one batch, and quarantine the bad ones.
 
     A file whose header doesn't name the columns of ``schema`` is refused whole, and its header is quarantined.
     """
-    records = check_records(lines, schema, table.keys)
+    records = check_records(lines, schema, table.keys, signed)
     quarantine.replace(rejected_lines(records).unionByName(wrong_headers(lines, schema)))
     table.commit(table.stage(records.where(F.col("reason").isNull()).select("record.*"), stamp, folder))
+    release(records)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.errors import DamagedStore
 from keyfold.functions.columns import FOLDER, STAMP, all_present, column, columns, entry_columns, row_content
 from keyfold.functions.dates import is_date_folder
 from keyfold.operators.index import index_entries, newest_entries
@@ -18,8 +19,13 @@ def rebuild_index(table: KeyedTable) -> None:
     """Replace a lost or unreadable index with each key's newest version in a proper date folder.
 
     The history records neither deletes nor failed commits, so deleted keys that weren't compacted away come back.
+    The marks by which jobs resume are kept as long as the last commit can be read.
     """
-    table.index_store.start_over(newest_entries(table.history().where(is_date_folder(F.col(FOLDER))), table.keys))
+    entries = newest_entries(table.history().where(is_date_folder(F.col(FOLDER))), table.keys)
+    try:
+        table.index_store.replace(entries)
+    except DamagedStore:
+        table.index_store.start_over(entries)
 
 
 def restore_version(table: KeyedTable, version: int) -> None:

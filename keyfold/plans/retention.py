@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from keyfold.errors import KeyfoldError
 from keyfold.functions.columns import FOLDER, STAMP, columns, entry_columns, total
 from keyfold.operators.folders import by_folder, folder_sizes, retained_rows
 from keyfold.operators.index import index_entries
+from keyfold.operators.screening import among
 from keyfold.operators.sketches import in_key_sample
 from keyfold.operators.skew import fits_broadcast, lookup
 from keyfold.operators.snapshot import aggregate_live, live_rows
@@ -48,15 +50,15 @@ def merge_small_files(history: History, min_file_size: int = 16 * 2**20) -> list
     return history.reclaim()
 
 
-def count_traces(table: KeyedTable, values: DataFrame) -> DataFrame:
-    """The history ``rows`` per folder, and the index ``entries``, that have one of the given values of key columns."""
+def rows_left(table: KeyedTable, values: DataFrame) -> DataFrame:
+    """The ``rows_left`` of those given values of key columns that any file of the history or the index still holds.
+
+    Files that no reader sees count too: replaced ones, older index versions, and finished output of stopped jobs.
+    """
     names = values.columns
-    stored = table.history().select(*columns(names), FOLDER)
-    stored = stored.unionByName(table.index().select(columns(names)), allowMissingColumns=True)
-    counts = stored.groupBy(*columns(names), FOLDER).agg(
-        F.count(FOLDER).alias("rows"), F.count_if(F.col(FOLDER).isNull()).alias("entries")
-    )
-    return counts.join(values.distinct(), names, "left_semi")
+    stores = (table.history_store, table.index_store)
+    stored = reduce(DataFrame.union, (store.stored_rows().select(columns(names)) for store in stores))
+    return among(stored, values.distinct(), names).groupBy(columns(names)).agg(F.count("*").alias("rows_left"))
 
 
 def erase(table: KeyedTable, values: DataFrame) -> Erasure:
@@ -67,7 +69,7 @@ def erase(table: KeyedTable, values: DataFrame) -> Erasure:
     if table.history_store.attached:
         raise KeyfoldError(f"Table {table.name} reads rows in place from {table.history_store.attached}; load a copy")
     names = values.columns
-    traces = materialize(count_traces(table, values))
+    traces = materialize(_count_traces(table, values))
     figures = [total(name).alias(name) for name in ("rows", "entries")]
     removed = materialize(traces.groupBy(columns(names)).agg(*figures))
 
@@ -104,3 +106,12 @@ def copy_sample(table: KeyedTable, target: KeyedTable, chance: float, seed: int
     """Create ``target`` from a repeatable random choice of keys, each with all its versions and its entry."""
     chosen = in_key_sample(table.keys, chance, seed)
     return target.load(table.history().where(chosen), table.index().where(chosen))
+
+
+def _count_traces(table: KeyedTable, values: DataFrame) -> DataFrame:
+    """The history ``rows`` per folder, and the index ``entries``, that have one of the given values of key columns."""
+    names = values.columns
+    stored = table.history().select(*columns(names), FOLDER)
+    stored = stored.unionByName(table.index().select(columns(names)), allowMissingColumns=True)
+    traces = among(stored, values.distinct(), names).groupBy(*columns(names), FOLDER)
+    return traces.agg(F.count(FOLDER).alias("rows"), F.count_if(F.col(FOLDER).isNull()).alias("entries"))

@@ -34,7 +34,7 @@ class Batch(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """What became of a batch: ``accepted``, ``empty``, ``skipped``, ``seen_before`` or why it was refused."""
+    """What became of a batch: ``accepted``, ``seen_before`` (applied earlier), ``empty``, ``skipped`` or a refusal."""
 
     batch: Batch
     verdict: str
@@ -51,17 +51,20 @@ def stamp_feed(feed: DataFrame, schedule: DataFrame) -> DataFrame:
     return lookup(feed, schedule.select("batch_id", STAMP, FOLDER), ["batch_id"], how="inner")
 
 
-def read_schedule(schedule: DataFrame, feeds: Mapping[str, DataFrame], keys: Sequence[str]) -> list[Batch]:
-    """The batches in order of arrival. One job counts the keys of them all, each in the feed of its mode."""
+def read_schedule(
+    schedule: DataFrame, feeds: Mapping[str, DataFrame], keys: Sequence[str], counted: Mapping[int, KeyCounts] = {}
+) -> list[Batch]:
+    """The batches in order of arrival. One job counts the keys of all not yet ``counted``, each in its mode's feed."""
     planned = sorted(schedule.select("batch_id", "batch_mode", STAMP, FOLDER).collect())
+    uncounted = [row for row in planned if row.batch_id not in counted]
     waiting = [
-        feed.where(F.col("batch_id").isin([row.batch_id for row in planned if row.batch_mode.lower() == mode]))
+        feed.where(F.col("batch_id").isin([row.batch_id for row in uncounted if row.batch_mode.lower() == mode]))
         for mode, feed in feeds.items()
     ]
     all_keys = reduce(DataFrame.unionByName, (rows.select("batch_id", *columns(keys)) for rows in waiting))
     counts = {row.batch_id: KeyCounts(*row[1:]) for row in count_keys(all_keys, keys, per=["batch_id"]).collect()}
     return [
-        Batch(batch_id, mode.lower(), stamp, folder, counts.get(batch_id, KeyCounts()))
+        Batch(batch_id, mode.lower(), stamp, folder, counted.get(batch_id) or counts.get(batch_id, KeyCounts()))
         for batch_id, mode, stamp, folder in planned
     ]
 

@@ -17,7 +17,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# Up to this size, an index or other dataset is simply rewritten for every update.
+# Up to this size, an index or other dataset is simply rewritten for all but tiny updates.
 REWRITE_BYTES = Limit("spark.keyfold.rewriteUpToBytes", 16 * 2**20)
 # Up to this many versions of one key may meet in one window.
 WINDOW_VERSIONS = Limit("spark.keyfold.maxVersionsPerWindow", 10_000)

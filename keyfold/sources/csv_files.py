@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, Str
 
 from keyfold.functions.columns import FOLDER, STAMP, all_of, columns
 from keyfold.operators.skew import lookup
-from keyfold.sources.scratch import materialize
+from keyfold.sources.scratch import materialize, materialized
 
 # A field holds no double quote, or is wholly quoted and may then hold commas and doubled quotes.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -19,14 +19,15 @@ _UNTRIMMED = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailing
 _EXPORT = {**_UNTRIMMED, "header": "true", "encoding": "UTF-8", "lineSep": "\n", "nullValue": r"\N"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The lines of text files as ``file_id`` (the file's URI), ``line_no`` (from 1) and ``raw_line``.
 
-    Large files are read and numbered split by split; only the line counts of a file's splits meet in one task.
+    Subfolders are searched too. Lines end in LF, CR or both, unless ``line_end`` says otherwise. Large files are read
+    and numbered split by split; only the line counts of a file's splits meet in one task.
     """
     split = ["file_id", "split"]
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
@@ -69,21 +70,22 @@ def check_headers(lines: DataFrame, schema: StructType, keys: Sequence[str]) ->
     )
 
 
-def check_records(lines: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
+def check_records(lines: DataFrame, schema: StructType, keys: Sequence[str], signed: bool = True) -> DataFrame:
     """The data lines of the files with the right header, each with its typed ``record`` and the ``reason`` it fails.
 
     The reason is the first that applies of ``malformed``, ``bad_key``, ``bad_value`` and ``duplicate_key``, which
-    fails all otherwise good lines of a key in any file. It is null for lines that can be upserted.
+    fails all otherwise good lines of a key in any file. It is null for lines that can be upserted. Numbers may have
+    a sign unless ``signed`` is off.
     """
-    accepted = materialize(_headers(lines).where(_names_match(schema)).select("file_id"))
-    data = lookup(lines.where(F.col("line_no") > 1), accepted, ["file_id"], how="inner")
+    accepted = _headers(lines).where(_names_match(schema)).select("file_id")
+    data = lookup(lines.where(F.col("line_no") > 1), accepted, ["file_id"], "left_semi")
     is_good = F.col("reason").isNull()
     key = F.struct(*(F.col("record")[name] for name in keys))
-    parsed = materialize(_parse(data, schema, keys)).withColumn("_key", F.when(is_good, key))
-    repeated = materialize(parsed.where(is_good).groupBy("_key").count().where(F.col("count") > 1))
     reason = F.coalesce("reason", F.when(F.col("count").isNotNull(), "duplicate_key"))
-    checked = lookup(parsed, repeated, ["_key"])
-    return checked.select("file_id", "line_no", reason.alias("reason"), "raw_line", "record")
+    with materialized(_parse(data, schema, keys, "[+-]?" if signed else ""), lines.sparkSession) as parsed:
+        keyed = parsed.withColumn("_key", F.when(is_good, key))
+        checked = lookup(keyed, keyed.where(is_good).groupBy("_key").count().where(F.col("count") > 1), ["_key"])
+        return materialize(checked.select("file_id", "line_no", reason.alias("reason"), "raw_line", "record"))
 
 
 def wrong_headers(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -112,11 +114,11 @@ def _names_match(schema: StructType) -> Column:
     return F.col("names") == F.lit([name.lower() for name in schema.names])
 
 
-def _parse(lines: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
+def _parse(lines: DataFrame, schema: StructType, keys: Sequence[str], sign: str) -> DataFrame:
     as_text = StructType([StructField(name, StringType()) for name in schema.names]).toDDL()
     well_formed = F.col("raw_line").rlike(r"\A" + ",".join([_FIELD] * len(schema)) + r"\z")
     text = {name: F.nullif(F.col("fields")[name], F.lit("")) for name in schema.names}
-    record = F.struct(*(_typed(text[field.name], field.dataType).alias(field.name) for field in schema))
+    record = F.struct(*(_typed(text[field.name], field.dataType, sign).alias(field.name) for field in schema))
     has_value = {name: F.col("record")[name].isNotNull() for name in schema.names}
     reason = (
         F.when(F.col("fields").isNull(), "malformed")
@@ -130,13 +132,13 @@ def _parse(lines: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFra
     )
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
+def _typed(text: Column, data_type: DataType, sign: str) -> Column:
     """The value of a field, or null unless it is spelled strictly: a cast alone would trim, round off or guess."""
     if isinstance(data_type, IntegralType):
-        spelling = "[0-9]{1,18}"
+        spelling = sign + "[0-9]{1,18}"
     elif isinstance(data_type, DecimalType):
         fraction = rf"(\.[0-9]{{1,{data_type.scale}}})?" if data_type.scale else ""
-        spelling = f"[0-9]{{1,{max(1, data_type.precision - data_type.scale)}}}{fraction}"
+        spelling = f"{sign}[0-9]{{1,{max(1, data_type.precision - data_type.scale)}}}{fraction}"
     elif isinstance(data_type, DateType):
         spelling = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     else:

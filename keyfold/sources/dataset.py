@@ -12,12 +12,18 @@ from pyspark.sql.types import BooleanType, StructType
 from keyfold.errors import DamagedStore
 from keyfold.functions.columns import all_present, columns
 from keyfold.operators.index import put_entries, remove_keys
+from keyfold.operators.screening import SCREEN_KEYS, without
+from keyfold.operators.skew import estimated_bytes, lookup
 from keyfold.settings import REWRITE_BYTES
 from keyfold.sources.commits import CommittedFolder, Record
 from keyfold.sources.files import Files
 
 # In an overlay, this column tells the keys that were taken out from the rows that were put in.
 _REMOVED = "_removed"
+# Even a small dataset is rewritten only if that writes at most so many times the bytes of the change.
+_REWRITE_FACTOR = 10
+# Up to this size, at a few bytes per key, an overlay is laid over the base without shuffling it.
+_SCREENED_OVERLAY_BYTES = 4 * SCREEN_KEYS
 
 
 class Dataset(CommittedFolder):
@@ -39,13 +45,7 @@ class Dataset(CommittedFolder):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier commit. Lost files are an error, not fewer rows."""
-        record = self._record_at(version)
-        base = self._read_base(record)
-        if "overlay" not in record:
-            return base
-        overlay = self._read_overlay(record)
-        untouched = base.join(overlay, record["keys"], "left_anti").select(columns(base.columns))
-        return untouched.unionByName(overlay.where(~F.col(_REMOVED)).drop(_REMOVED))
+        return self._read(self._record_at(version))
 
     def replace(self, rows: DataFrame, **marks: Any) -> None:
         """Write rows, which may derive from the current ones, and switch to them once they are complete."""
@@ -61,23 +61,38 @@ class Dataset(CommittedFolder):
     ) -> None:
         """In a dataset with one row per key, take out the ``removed`` keys and then put in ``rows``, in one commit.
 
-        A large dataset isn't rewritten for this. Its recent changes are kept in a small overlay that ``read`` lays
-        over it, and are merged in once writing the overlays has cost as much as one rewrite.
+        A dataset that is large, or far larger than the change, isn't rewritten for this. Its recent changes are kept
+        in a small overlay that ``read`` lays over it, and are merged in once the overlays have cost one rewrite.
         """
         base_size = self._base_size()
-        if base_size <= REWRITE_BYTES.of(self.spark):
+        change_size = sum(estimated_bytes(change) for change in (rows, removed) if change is not None)
+        if base_size <= min(REWRITE_BYTES.of(self.spark), _REWRITE_FACTOR * change_size):
             kept = self.read() if removed is None else remove_keys(self.read(), removed, keys)
             updated = kept if rows is None else put_entries(kept, rows, keys)
             self.replace(updated.select(columns(self.schema.names)), **marks)
             return
-        self._extend_overlay(keys, rows, removed, marks)
-        if self._record["overlay_cost"] > base_size:
-            self.replace(self.read())
+        record = self._with_changes(self._marked(marks), keys, rows, removed)
+        if record["overlay_cost"] <= base_size:
+            self._commit(record)
+        else:
+            self.replace(self._read(record), **marks)
+            self._files.discard(f"{self.path}/{record['overlay']}")
+
+    def _read(self, record: Record) -> DataFrame:
+        base = self._read_base(record)
+        if "overlay" not in record:
+            return base
+        overlay = self._read_overlay(record)
+        if record["parts"][record["overlay"]] <= _SCREENED_OVERLAY_BYTES:
+            untouched = without(base, overlay, record["keys"])
+        else:
+            untouched = lookup(base, overlay, record["keys"], "left_anti")
+        return untouched.unionByName(overlay.where(~F.col(_REMOVED)).drop(_REMOVED))
 
-    def _extend_overlay(
-        self, keys: Sequence[str], rows: DataFrame | None, removed: DataFrame | None, marks: dict[str, Any]
-    ) -> None:
-        record = self._marked(marks)
+    def _with_changes(
+        self, record: Record, keys: Sequence[str], rows: DataFrame | None, removed: DataFrame | None
+    ) -> Record:
+        """Write an overlay that holds further changes, and return the record that would commit it."""
         overlay = self._read_overlay(record)
         if removed is not None:
             gone = removed.select(columns(keys)).where(all_present(keys)).distinct()
@@ -88,7 +103,7 @@ class Dataset(CommittedFolder):
         part, size = self._write(overlay.hint("rebalance"))
         parts = {name: old_size for name, old_size in record["parts"].items() if name == record.get("base")}
         changes = {"overlay": part, "overlay_cost": record.get("overlay_cost", 0) + size, "keys": list(keys)}
-        self._commit({**record, **changes, "parts": {**parts, part: size}})
+        return {**record, **changes, "parts": {**parts, part: size}}
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         part = self._new_write()

@@ -22,6 +22,7 @@ class Files:
     """The file system that holds ``location``; ``root`` is that location as a full URI."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._fs.makeQualified(self._path(location)).toString()
@@ -33,7 +34,10 @@ class Files:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        # The paths come over as one text, since a call into the JVM for each would cost far more than the listing.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(folder)))
+        joined = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def usage(self, folder: str) -> Usage:
         """The number of files below a folder and their bytes; both 0 if it does not exist."""
@@ -63,6 +67,10 @@ class Files:
             self.claim(file)
         return created
 
+    def touch(self, file: str) -> None:
+        """Leave an empty file that outlasts this run."""
+        self._fs.createNewFile(self._path(file))
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
@@ -76,9 +84,14 @@ class Files:
         _made_in_this_run.add(path)
         return path
 
+    @staticmethod
+    def is_own(path: str) -> bool:
+        """Whether this run made a path."""
+        return path in _made_in_this_run
+
     def discard(self, path: str) -> bool:
         """Remove a path if this run made it, and tell whether it was removed."""
-        if path not in _made_in_this_run:
+        if not self.is_own(path):
             return False
         _made_in_this_run.remove(path)
         return self._fs.delete(self._path(path), True)

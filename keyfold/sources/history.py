@@ -67,6 +67,11 @@ class History(CommittedFolder):
         """The outside location that still supplies some of the rows, if any."""
         return self._record["attached"]
 
+    @property
+    def folders(self) -> set[str]:
+        """The date folders that hold rows, apart from those of an attached location."""
+        return set(map(_folder_of, self._record["parts"]))
+
     @property
     def settled(self) -> Mapping[str, str]:
         """The folders that have had no append since ``settle``, with the checksums given there."""

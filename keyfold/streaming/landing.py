@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keyfold.functions.columns import FOLDER, STAMP, column
 from keyfold.functions.dates import day_folder
-from keyfold.sources.dataset import Dataset
+from keyfold.sources.commits import CommittedFolder
 from keyfold.sources.history import History
 from keyfold.streaming.runner import for_each_increment
 
@@ -38,7 +38,7 @@ class Landing:
         """The job that lands each increment."""
         return for_each_increment(self._stream, self._land, self._history)
 
-    def feeding(self, report: Dataset, add: Callable[..., None]) -> DataStreamWriter:
+    def feeding(self, report: CommittedFolder, add: Callable[..., None]) -> DataStreamWriter:
         """The job that lands each increment and calls ``add(rows, **marks)`` with the rows that a report still lacks.
 
         ``add`` commits the marks together with the report, so that no row is added twice, wherever the job stops.

@@ -10,21 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from keyfold.functions.columns import all_present, column, columns
+from keyfold.functions.columns import FOLDER, STAMP, all_present, column, columns
+from keyfold.functions.dates import day_folder
 from keyfold.operators.change_log import (
     ChangeLog,
     bursts_in_reach,
     fuse_bursts,
     hourly_terms,
-    last_changes,
     single_bursts,
     sum_by_hour,
 )
+from keyfold.operators.folders import by_folder, folder_sizes
+from keyfold.operators.screening import among, without
 from keyfold.sources.dataset import Dataset
 from keyfold.sources.history import History
 from keyfold.sources.scratch import materialized
+from keyfold.streaming.deciding import REPLACED, for_each_decision
 from keyfold.streaming.landing import Landing
-from keyfold.streaming.runner import for_each_increment
 from keyfold.streaming.tables import store_updates
 
 
@@ -43,23 +45,40 @@ def alert_repeated_keys(feed: DataFrame, keys: Sequence[str], serial: str, alert
     return store_updates(counts.where(F.col("row_count") > 1), batch_key, alerts)
 
 
-def total_live_keys(changes: DataFrame, log: ChangeLog, groups: Sequence[str], totals: Dataset) -> DataStreamWriter:
+def total_live_keys(
+    changes: DataFrame, log: ChangeLog, groups: Sequence[str], decided: Dataset, totals: Dataset
+) -> DataStreamWriter:
     """Keep, per group, the ``live_keys`` of a change log and their ``last_changed_at``.
 
-    The state holds each key's deciding change. A latest time cannot be subtracted, so each partition of that narrow
-    state is summed anew where it lies, which also withdraws the keys that moved or were deleted.
+    An increment adds its keys to their new groups and withdraws them from their old ones. A latest time cannot be
+    subtracted, so a group that loses its latest key and gains no later one looks it up again in ``decided``.
     """
-
-    def sum_up(deciding: DataFrame) -> DataFrame:
-        live = deciding.where(log.has_mode("update"))
-        return live.groupBy(columns(groups)).agg(
-            F.count("*").alias("live_keys"), F.max(column(log.changed_at)).alias("last_changed_at")
+    # Wrapped in a struct, null is a group like any other, also in joins.
+    group, time = F.struct(*columns(groups)).alias("group"), column(log.changed_at)
+
+    def live(rows: DataFrame, step: int, role: str) -> DataFrame:
+        return rows.where(log.has_mode("update")).select(group, F.lit(step).alias("live_keys"), time.alias(role))
+
+    def add(deciding: DataFrame, **marks: Any) -> None:
+        steps = totals.read().select(group, "live_keys", F.col("last_changed_at").alias("stored"))
+        for more in (live(deciding, 1, "gained"), live(deciding.select(f"{REPLACED}.*"), -1, "lost")):
+            steps = steps.unionByName(more, allowMissingColumns=True)
+        stored, gained, lost = map(F.max, ("stored", "gained", "lost"))
+        is_known = ~lost.eqNullSafe(stored) | (F.greatest(stored, gained) == gained)
+        summed = steps.groupBy("group").agg(
+            F.sum("live_keys").alias("live_keys"), F.when(is_known, F.greatest(stored, gained)).alias("latest")
         )
+        with materialized(summed.where(F.col("live_keys") > 0), totals.spark) as updated:
+            if not (unknown := updated.where(F.col("latest").isNull())).isEmpty():
+                members = among(live(decided.read(), 0, "latest"), unknown, ["group"])
+                updated = updated.unionByName(members).groupBy("group").agg(F.sum("live_keys"), F.max("latest"))
+            totals.replace(updated.select("group.*", *columns(updated.columns[1:])).toDF(*totals.schema.names), **marks)
 
-    narrow = log.usable(changes).select(columns([*log.keys, log.id, log.mode, log.changed_at, *groups]))
-    totals.create_if_missing(sum_up(narrow).schema)
-    deciding = last_changes(narrow, log)
-    return for_each_increment(deciding, lambda state: totals.replace(sum_up(state)), totals, mode="complete")
+    narrow = changes.select(columns([*log.keys, log.id, log.mode, log.changed_at, *groups]))
+    figures = [F.count("*").alias("live_keys"), F.max(time).alias("last_changed_at")]
+    totals.create_if_missing(narrow.groupBy(columns(groups)).agg(*figures).schema)
+    decided.create_if_missing(narrow.schema)
+    return for_each_decision(narrow, log, decided, add, totals)
 
 
 def count_by_hour(
@@ -76,21 +95,31 @@ def count_by_hour(
 
 
 def track_bursts(
-    changes: DataFrame, log: ChangeLog, gap: timedelta, seen: History, bursts: Dataset
+    changes: DataFrame, log: ChangeLog, gap: timedelta, seen: History, bursts: History
 ) -> DataStreamWriter:
     """Keep the bursts of a change log: the runs of a key's changes that lie at most ``gap`` apart.
 
-    An increment takes up again only the stored bursts that its changes can reach, so a late change may fuse two.
+    Bursts are stored by the day on which they end. An increment reads only the days that its changes can reach, and
+    rewrites only those in which a burst has changed. A late change may fuse two bursts.
     """
+    burst_key = [*log.keys, "burst_start"]
+    version = {STAMP: F.lit(None).cast("bigint"), FOLDER: day_folder(F.col("burst_end"))}
 
     def add(new_changes: DataFrame, **marks: Any) -> None:
         added = single_bursts(new_changes, log)
+        first_day = added.agg(day_folder(F.min("burst_start") - F.lit(gap))).first()[0]
+        if first_day is None:
+            bursts.set_marks(**marks)
+            return
+        recent = bursts.read([day for day in bursts.folders if int(day) >= int(first_day)])
         with (
-            materialized(bursts_in_reach(bursts.read(), added, log.keys, gap), bursts.spark) as reopened,
-            materialized(fuse_bursts(added.unionByName(reopened), log.keys, gap), bursts.spark) as fused,
+            materialized(bursts_in_reach(recent, added, log.keys, gap), bursts.spark) as reopened,
+            materialized(fuse_bursts(added.unionByName(reopened.drop(*version)), log.keys, gap), bursts.spark) as fused,
         ):
-            bursts.update([*log.keys, "burst_start"], fused, removed=reopened, **marks)
+            filed = fused.withColumns(version)
+            days = set(folder_sizes(filed.unionByName(reopened)))
+            bursts.replace(by_folder(without(bursts.read(days), reopened, burst_key).unionByName(filed)), days, **marks)
 
     narrow = log.usable(changes).select(columns([log.id, *log.keys, log.changed_at]))
-    bursts.create_if_missing(single_bursts(narrow, log).schema)
+    bursts.create_if_missing(single_bursts(narrow, log).schema, burst_key)
     return Landing(narrow, log.id, log.changed_at, seen).feeding(bursts, add)

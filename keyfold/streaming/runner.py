@@ -6,9 +6,7 @@ A streaming job here is a function that takes a streaming DataFrame and the stor
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +22,6 @@ _RECLAIM_EVERY = 20
 _KEPT_COMMITS = 5
 
 _INCREMENT = "replay_increment"
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_ROWS_PER_PARTITION = 250_000
-_changing_partitions = threading.Lock()
 
 
 def start(writer: DataStreamWriter, progress: str, every: str | None = None) -> StreamingQuery:
@@ -82,7 +77,7 @@ class Replay:
         self.inbox = f"{self._files.root}/inbox"
         self.progress = f"{self._files.root}/progress"
         shares = [place / increments for place in range(1, increments + 1)]
-        self._row_count, ends = rows.agg(F.count("*"), F.percentile_approx(arrival, shares, 100)).first()
+        ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
         increment = sum((F.when(arrival > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
         numbered = rows.withColumn(_INCREMENT, F.lpad(increment.cast("string"), 6, "0"))
         numbered.write.partitionBy(_INCREMENT).parquet(self._waiting)
@@ -99,10 +94,7 @@ class Replay:
 
     def catch_up(self, writer: DataStreamWriter) -> None:
         """Resume a job on ``stream`` from its saved progress, and stop it once it has taken all that was delivered."""
-        partitions = max(self._spark.sparkContext.defaultParallelism, self._row_count // _ROWS_PER_PARTITION)
-        with _at_most_partitions(self._spark, partitions):
-            query = start(writer, self.progress)
-        query.awaitTermination()
+        start(writer, self.progress).awaitTermination()
 
     def run(self, writer: DataStreamWriter) -> None:
         """``catch_up`` after each delivery, and ``close`` after the last."""
@@ -113,18 +105,3 @@ class Replay:
     def close(self) -> None:
         """Remove the delivered copy of the log and the saved progress."""
         remove_scratch(self._spark, self._scratch)
-
-
-@contextmanager
-def _at_most_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Limit the shuffle partitions of streams started in the block, which copy the session's settings as they start.
-
-    Adaptive execution cannot merge the partitions of a stream's state, and each one is saved in every increment.
-    """
-    with _changing_partitions:
-        configured = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(configured), partitions))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, configured)

@@ -1,22 +1,23 @@
 """Streaming jobs that keep a keyed table or an index current.
 
-Each is a streaming aggregate with one state row per key, so an increment costs what it brings, not what is stored,
-and a hot key is reduced to one row in every task before the shuffle.
+An increment shuffles only what it brings, and a hot key is reduced to one row in every task before that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from keyfold.functions.columns import FOLDER, STAMP
+from keyfold.functions.columns import FOLDER, STAMP, columns
 from keyfold.functions.dates import is_date_folder
 from keyfold.operators.change_log import ChangeLog, last_changes
 from keyfold.operators.index import newest_entries
 from keyfold.sources.dataset import Dataset
+from keyfold.streaming.deciding import REPLACED, for_each_decision
 from keyfold.streaming.runner import for_each_update
 from keyfold.table import KeyedTable
 
@@ -24,16 +25,19 @@ from keyfold.table import KeyedTable
 def apply_changes(changes: DataFrame, log: ChangeLog, table: KeyedTable) -> DataStreamWriter:
     """Upsert and delete the keys of a change log in a table. Each key's last change decides, whenever it arrives.
 
-    The state remembers deletes too, so a late, older update cannot undo one. A repeated increment writes the same
-    rows under a new stamp, which replaces them instead of doubling them.
+    The time and id of that change are kept with the table, in ``<root>/ORDER/<name>``, and for deleted keys too. So an
+    older change neither replaces a newer row nor undoes a delete, even in a stream that starts afresh.
     """
 
-    def write(deciding: DataFrame) -> None:
+    def write(deciding: DataFrame, **marks: Any) -> None:
         updates, deletes = deciding.where(log.has_mode("update")), deciding.where(log.has_mode("delete"))
-        table.commit(table.stage(updates.hint("rebalance")), deleted=deletes)
+        table.commit(table.stage(updates.drop(REPLACED).hint("rebalance")), deleted=deletes, **marks)
 
     table.create_if_missing(changes.schema)
-    return for_each_update(last_changes(log.usable(changes), log), write, table.index_store, table.history_store)
+    order = table.companion("ORDER")
+    if not order.exists:
+        order.replace(last_changes(table.live().select(columns([*log.keys, log.changed_at, log.id])), log))
+    return for_each_decision(changes, log, order, write, table.index_store, table.history_store)
 
 
 def follow_history(history: DataFrame, keys: Sequence[str], index: Dataset) -> DataStreamWriter:

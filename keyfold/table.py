@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Collection, Sequence
+from functools import reduce
+from itertools import accumulate
 from typing import Any
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keyfold.errors import DamagedStore, KeyfoldError, MissingTable
+from keyfold.errors import BatchRefused, DamagedStore, KeyfoldError, MissingTable
 from keyfold.functions.columns import (
     FOLDER,
     STAMP,
+    all_present,
     column,
     columns,
     entry_columns,
@@ -22,13 +27,20 @@ from keyfold.functions.columns import (
     with_version_columns,
 )
 from keyfold.functions.dates import folder_of_stamp
-from keyfold.operators.checks import KeyCounts, check_columns, check_keys, check_stamp, count_keys
-from keyfold.operators.folders import by_folder, folder_checksums, folder_sizes, folder_staleness, in_folders
+from keyfold.operators.checks import KeyCounts, check_columns, check_keys, check_stamp, check_unique, count_keys
+from keyfold.operators.folders import by_folder, entries_behind, folder_checksums, folder_sizes, in_folders
 from keyfold.operators.index import changed_entries, index_entries, stamp_rows
-from keyfold.operators.snapshot import live_rows
+from keyfold.operators.screening import SCREEN_KEYS
+from keyfold.operators.skew import fits_broadcast
+from keyfold.operators.snapshot import live_rows, rows_besides, stale_versions
 from keyfold.sources.dataset import Dataset
 from keyfold.sources.history import History
-from keyfold.sources.scratch import materialize
+from keyfold.sources.scratch import materialize, materialized
+
+log = logging.getLogger(__name__)
+
+# Where no more than this share of the rows is stale, it is cheaper to leave those out than to look up the others.
+_FEW_STALE = 0.2
 
 
 class KeyedTable:
@@ -53,6 +65,7 @@ class KeyedTable:
         if keys is not None and {key.lower() for key in key_list(keys)} != {key.lower() for key in self.keys}:
             raise KeyfoldError(f"Table {name} is keyed by {self.keys}, not by {key_list(keys)}")
         self._checksums_at: dict[int, dict[str, str]] = {}
+        self._staged: WeakSet[DataFrame] = WeakSet()
 
     @property
     def exists(self) -> bool:
@@ -69,9 +82,20 @@ class KeyedTable:
         return self.index_store.version
 
     def has_version(self, version: int) -> bool:
-        """Whether the table can still be read as it was at a version, which ends with the next compaction after it."""
+        """Whether the table can still be read as it was at a version: until a compaction, or ``keep_versions``."""
         is_complete = version >= self.history_store.mark("complete_since", 0)
-        return version == self.version or (is_complete and version in self.index_store.versions())
+        is_kept = self.version - version < (self.history_store.mark("kept_versions") or self.version)
+        return version == self.version or (is_complete and is_kept and self.index_store.has_commit(version))
+
+    def versions(self) -> list[int]:
+        """The versions that can still be read, oldest first."""
+        return list(filter(self.has_version, self.index_store.versions()))
+
+    def keep_versions(self, count: int | None) -> None:
+        """From now on, let every write ``reclaim`` all but the newest ``count`` index versions; None keeps all."""
+        if count is not None and count < 1:
+            raise ValueError("The newest version is always kept")
+        self.history_store.set_marks(kept_versions=count)
 
     def history(self, folders: Collection[str] | None = None, after: int | None = None) -> DataFrame:
         """Every stored row, live or not, with its stamp and folder; or those of some folders, or after a stamp."""
@@ -87,12 +111,19 @@ class KeyedTable:
     def live(self, version: int | None = None) -> DataFrame:
         """The history rows that the index names, with their stamp and folder.
 
-        Folders that no change has touched since they were compacted hold nothing else, so they bypass the join.
+        Folders that no change has touched since they were compacted hold nothing else, so they bypass the join. In
+        those that have since lost just a few entries, only the key and version columns are joined.
         """
+        index = self.index(version)
         clean = self._clean_folders() if version is None else set()
-        entries = in_folders(self.index(version), without=clean)
-        joined = live_rows(self.history_store.read(without=clean), entries, self.keys)
-        return self.history(clean).unionByName(joined) if clean else joined
+        thinned = self._thinned_folders() if version is None and not fits_broadcast(index) else set()
+        parts = [self.history(clean)] if clean else []
+        if thinned:
+            rows = self.history(thinned)
+            parts.append(rows_besides(rows, stale_versions(rows, in_folders(index, thinned), self.keys), self.keys))
+        others = self.history_store.read(without=clean | thinned)
+        parts.append(live_rows(others, in_folders(index, without=clean | thinned), self.keys))
+        return reduce(DataFrame.unionByName, parts)
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         """The state now, or at an earlier ``version``: the live rows with their folder and without the stamp."""
@@ -159,14 +190,21 @@ class KeyedTable:
         """
         clean = self._clean_folders()
         history, index = self.history_store.read(folders, without=clean), in_folders(self.index(), folders, clean)
-        reports = folder_staleness(history, index, self.keys).collect()
-        stale = {report[FOLDER]: report.live_rows for report in reports if report.stale_share > min_stale_share}
-        rewritten = [folder for folder, live in stale.items() if live]
-        if stale:
-            kept = live_rows(in_folders(history, rewritten), in_folders(index, rewritten), self.keys)
-            is_everything = folders is None and not clean and len(stale) == len(reports)
-            self.keep_only(by_folder(kept, stale), None if is_everything else stale)
-        if now_clean := rewritten + [report[FOLDER] for report in reports if not report.stale_rows]:
+        sizes = folder_sizes(history)
+        with materialized(stale_versions(history, index, self.keys), self.spark) as stale:
+            losses = dict(stale.groupBy(FOLDER).sum("stale_rows").collect())
+            left = {name: sizes[name] - lost for name, lost in losses.items() if lost > min_stale_share * sizes[name]}
+            rewritten = {folder for folder in left if left[folder]}
+            # Folders that lose few rows stream through in their files; the others are gathered into new ones.
+            streamed = _with_few_stale({folder: losses[folder] for folder in rewritten}, sizes)
+            gathered = {folder: left[folder] for folder in rewritten - streamed}
+            kept = by_folder(live_rows(in_folders(history, gathered), in_folders(index, gathered), self.keys), gathered)
+            if streamed:
+                kept = kept.unionByName(rows_besides(self.history(streamed), in_folders(stale, streamed), self.keys))
+            if left:
+                is_everything = folders is None and not clean and len(left) == len(sizes)
+                self.keep_only(kept, None if is_everything else left)
+        if now_clean := rewritten | (sizes.keys() - losses.keys()):
             self.history_store.settle({folder: self._checksums()[folder] for folder in now_clean})
         return self.reclaim()
 
@@ -180,7 +218,10 @@ class KeyedTable:
 
         Unneeded paths of earlier runs are never removed. They are returned for the table's owner to remove.
         """
-        return self.index_store.reclaim(keep) + self.history_store.reclaim(keep)
+        paths_left = self.index_store.reclaim(keep) + self.history_store.reclaim(keep)
+        if paths_left:
+            log.warning("Table %s still holds %d unneeded paths that earlier runs wrote", self.name, len(paths_left))
+        return paths_left
 
     def add_columns(self, added: StructType | str) -> None:
         """Add columns, given as a schema or like ``"site string, floor int"``. Stored rows have null in them."""
@@ -201,13 +242,31 @@ class KeyedTable:
             stamp = _now() if last_stamp is None else max(_now(), last_stamp + 1)
         check_stamp(stamp, last_stamp)
         stamped = stamp_rows(rows, stamp, folder_of_stamp(stamp) if folder is None else folder)
-        return index_entries(self.history_store.append(stamped, stamp, **marks), self.keys)
+        entries = index_entries(self.history_store.append(stamped, stamp, **marks), self.keys)
+        self._staged.add(entries)
+        return entries
 
     def commit(self, entries: DataFrame | None = None, deleted: DataFrame | None = None, **marks: Any) -> None:
-        """In one step, take the ``deleted`` keys out of the index and put in ``entries``, one per key."""
+        """As one new version, take the ``deleted`` keys out of the index and put in ``entries``.
+
+        Entries that don't come straight from ``stage`` are refused if a key comes twice among them.
+        """
         self._require_index()
+        if entries is not None and entries not in self._staged:
+            check_unique(entries, self.keys)
         self.history_store.check_current()
         self.index_store.update(self.keys, entries, deleted, in_use=True, **marks)
+        self._drop_old_versions()
+
+    def import_index(self, index: DataFrame | str) -> None:
+        """Replace the whole index by one made elsewhere, unless its columns differ or a key comes twice in it."""
+        entries = index_entries(self._rows(index), self.keys)
+        if entries.dtypes != index_entries(self.history(), self.keys).dtypes:
+            raise BatchRefused("schema_drift", f"The index's types differ from the table's: {entries.dtypes}")
+        check_unique(entries, self.keys)
+        self.history_store.check_current()
+        self.index_store.replace(entries, in_use=True)
+        self._drop_old_versions()
 
     def conform(self, batch: DataFrame | str) -> DataFrame:
         """The batch with its columns in the table's order and spelling; refused if they don't fit the table."""
@@ -222,24 +281,37 @@ class KeyedTable:
         if not self.exists:
             self._create(schema)
 
-    def attach(self, history_path: str, index_path: str | None, schema: StructType | None = None) -> KeyedTable:
+    def attach(
+        self, history_path: str, index_path: str | None, schema: StructType | None = None, check: bool = True
+    ) -> KeyedTable:
         """Create the table on top of an existing Parquet history and index, which are read in place.
 
         Nothing is copied, and the originals are never changed: all later writes go below ``root``. Without an
-        index, no row is live until one is rebuilt.
+        index, no row is live until one is rebuilt. An index in which a complete key comes twice is refused; turn
+        ``check`` off to spare that shuffle for one that is known to be unique.
         """
         schema = schema or self.spark.read.parquet(history_path).schema
+        if index_path and check:
+            check_unique(self.spark.read.parquet(index_path).where(all_present(self.keys)), self.keys)
         self._create(own_columns(schema), history_path, index_path)
         return self
 
     def load(self, history: DataFrame, index: DataFrame) -> KeyedTable:
-        """Create the table as a copy of a history and its index. It exists only once both are complete."""
+        """Create the table as a copy of a history and its index. It exists only once both are complete.
+
+        An index in which a complete key comes twice is refused before anything is written.
+        """
         schema = own_columns(history.schema)
         self._adopt_keys(schema)
+        check_unique(index.where(all_present(self.keys)), self.keys)
         self.index_store.replace(index_entries(index, self.keys))
         self.history_store.create(schema, self.keys, rows=history)
         return self
 
+    def companion(self, kind: str) -> Dataset:
+        """A dataset that a job keeps with the table, in ``<root>/<kind>/<name>``."""
+        return Dataset(self.spark, f"{self.root}/{kind}/{self.name}")
+
     def _create(self, schema: StructType, history_path: str | None = None, index_path: str | None = None) -> None:
         self._adopt_keys(schema)
         # The index comes first, so that a history without one is known to have lost it.
@@ -260,6 +332,17 @@ class KeyedTable:
         settled = self.history_store.settled
         return {folder for folder in settled if settled[folder] == self._checksums().get(folder)}
 
+    def _thinned_folders(self) -> set[str]:
+        """The compacted folders that have since gained no row, and lost entries for only a few of theirs."""
+        sizes = {folder: entries_behind(checksum) for folder, checksum in self.history_store.settled.items()}
+        changed = sizes.keys() - self._clean_folders()
+        losses = {folder: sizes[folder] - entries_behind(self._checksums().get(folder)) for folder in changed}
+        return _with_few_stale(losses, sizes)
+
+    def _drop_old_versions(self) -> None:
+        if count := self.history_store.mark("kept_versions"):
+            self.index_store.reclaim(count)
+
     def _checksums(self) -> dict[str, str]:
         """The ``folder_checksums`` of the current index, which take one job per version."""
         if self.version not in self._checksums_at:
@@ -279,5 +362,12 @@ class KeyedTable:
         return self.spark.table(source) if isinstance(source, str) else source
 
 
+def _with_few_stale(losses: dict[str, int], sizes: dict[str, int]) -> set[str]:
+    """The folders with the least shares of stale rows, as far as these are small and together fit one screen."""
+    few = [folder for folder in losses if losses[folder] <= _FEW_STALE * sizes[folder]]
+    few.sort(key=lambda folder: losses[folder] / sizes[folder])
+    return {folder for folder, so_far in zip(few, accumulate(map(losses.get, few))) if so_far <= SCREEN_KEYS}
+
+
 def _now() -> int:
     return time.time_ns() // 1_000_000

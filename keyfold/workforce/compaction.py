@@ -8,16 +8,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import total
+from keyfold.functions.columns import FOLDER, total
 from keyfold.operators.folders import describe_folders, rank_for_compaction
 from keyfold.plans.batches import apply_batches
-from keyfold.plans.retention import archive, compact_since, count_traces, erase, merge_small_files
+from keyfold.plans.retention import archive, compact_since, erase, merge_small_files, rows_left
 from keyfold.session import side_by_side
 from keyfold.sources.history import History
-from keyfold.sources.scratch import scratch_path
+from keyfold.sources.scratch import materialize, scratch_path
+from keyfold.table import KeyedTable
 from keyfold.workforce import sql
 from keyfold.workforce.tables import (
     KEYS,
+    LOAD_FOLDER,
     attached_table,
     copied_table,
     feeds_of,
@@ -33,6 +35,7 @@ FIRST_FOLDER = "20240101"
 # Time travel has to reach back to 1 March 2024.
 RETENTION_CUTOFF = 1709251200000
 ARCHIVE_BEFORE = date(2024, 2, 1)
+KEPT_VERSIONS = 2
 
 
 def history_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,15 +130,14 @@ FROM {sql.LIVE_TIMECARDS}"""
 
 
 def erase_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Physically erase the requested people from both tables, with a receipt of what went and what is left."""
+    """Physically erase the requested people from both tables, and tell what went and what any file still holds."""
     root = scratch_path(spark, "warehouse")
     requests = read(spark, data_dir, "employee_deletes").select("emp_id").where(F.col("emp_id").isNotNull())
 
     def erase_from(name: str) -> DataFrame:
         table = copied_table(spark, data_dir, name, root)
         removed = erase(table, requests).removed.toDF("emp_id", f"{name}_rows", f"{name}_entries")
-        left = count_traces(table, requests).select("emp_id", (F.col("rows") + F.col("entries")).alias("rows_left"))
-        return removed.unionByName(left, allowMissingColumns=True)
+        return removed.unionByName(rows_left(table, requests), allowMissingColumns=True)
 
     receipts = reduce(
         lambda so_far, part: so_far.unionByName(part, allowMissingColumns=True),
@@ -154,3 +156,57 @@ SELECT emp_id,
     (SELECT count(*) FROM timecard_index t WHERE t.emp_id = r.emp_id) AS timecard_entries,
     0::BIGINT AS rows_left
 FROM (SELECT DISTINCT emp_id FROM employee_deletes WHERE emp_id IS NOT NULL) r"""
+
+
+def reclaim_old_versions(spark: SparkSession, data_dir: str, kept: int = KEPT_VERSIONS) -> DataFrame:
+    """Write to a table that keeps few versions, then clean it up from a new handle, and show what storage holds.
+
+    ``stored_rows`` are counted in the files themselves, so whatever could not be removed shows there.
+    """
+
+    def storage(table: KeyedTable, phase: str) -> DataFrame:
+        held = table.history_store.stored_rows().groupBy(FOLDER).agg(F.count("*").alias("stored_rows"))
+
+        def at(version: int) -> DataFrame:
+            return held.join(table.live(version).groupBy(FOLDER).count(), FOLDER, "left").select(
+                F.lit(phase).alias("phase"),
+                F.lit(version).cast("bigint").alias("table_version"),
+                FOLDER,
+                F.coalesce("count", F.lit(0)).alias("live_rows"),
+                "stored_rows",
+            )
+
+        return reduce(DataFrame.union, map(at, table.versions()))
+
+    writer = copied_table(spark, data_dir, "employee")
+    writer.keep_versions(kept)
+    writer.commit(writer.stage(read(spark, data_dir, "employee_extract"), folder=LOAD_FOLDER))
+    deletes = read(spark, data_dir, "employee_deletes")
+    for (batch_id,) in sorted(deletes.select("batch_id").distinct().collect()):
+        writer.delete(deletes.where(F.col("batch_id") == batch_id))
+    written = materialize(storage(writer, "written"))
+
+    cleaner = new_table(spark, "employee", writer.root)
+    cleaner.compact()
+    return written.union(storage(cleaner, "reclaimed"))
+
+
+RECLAIM_OLD_VERSIONS_SQL = f"""
+WITH deletes AS (SELECT emp_id, 2 + dense_rank() OVER (ORDER BY batch_id) AS version FROM employee_deletes),
+newest AS (SELECT coalesce(max(version), 2) AS version FROM deletes),
+ends AS (SELECT emp_id, min(version) AS deleted_at FROM deletes GROUP BY emp_id),
+lives AS (
+    SELECT partition_date_folder, CASE WHEN i.emp_id IS NOT NULL THEN 1 END AS live_from,
+        CASE WHEN x.emp_id IS NOT NULL THEN 2 ELSE deleted_at END AS live_until
+    FROM employee_history h LEFT JOIN employee_index i USING (emp_id, {sql.VERSION_COLUMNS})
+    LEFT JOIN employee_extract x ON x.emp_id = h.emp_id LEFT JOIN ends ON ends.emp_id = h.emp_id
+    UNION ALL SELECT '{LOAD_FOLDER}', 2, deleted_at FROM employee_extract LEFT JOIN ends USING (emp_id)),
+written AS (
+    SELECT table_version, partition_date_folder,
+        count(*) FILTER (live_from <= table_version AND coalesce(table_version < live_until, true)) AS live_rows,
+        count(*) AS stored_rows
+    FROM lives, (SELECT unnest(range(version - {KEPT_VERSIONS} + 1, version + 1)) AS table_version FROM newest)
+    GROUP BY ALL)
+SELECT 'written' AS phase, * FROM written
+UNION ALL SELECT 'reclaimed', * REPLACE (live_rows AS stored_rows) FROM written
+WHERE live_rows > 0 AND table_version = (SELECT version FROM newest)"""

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keyfold.plans.csv_load import load_csv, rejected_lines
-from keyfold.sources.csv_files import check_headers, check_records
+from keyfold.sources.csv_files import check_headers, check_records, read_lines
+from keyfold.table import KeyedTable
 from keyfold.workforce.tables import LOAD_FOLDER, LOAD_STAMP, new_dataset, new_table, read
 
 DELIVERY_SCHEMA = "emp_id bigint, full_name string, dept_id bigint, salary decimal(12,2), hire_date date"
 
 _FIELDS_PATTERN = "^" + ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * 5) + "$"
-_CHECKED_LINES_SQL = f"""
+CHECKED_LINES_SQL = f"""
 WITH split AS (
     SELECT *, regexp_matches(raw_line, '{_FIELDS_PATTERN}') AS well_formed,
         [CASE WHEN text LIKE '"%' THEN replace(text[2:-2], '""', '"') ELSE text END
@@ -59,26 +60,20 @@ FROM files"""
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine each delivered line that cannot be upserted, with its place and reason, for the sender to correct."""
-    records = check_records(read(spark, data_dir, "employee_csv"), StructType.fromDDL(DELIVERY_SCHEMA), ["emp_id"])
+    lines = read(spark, data_dir, "employee_csv")
+    records = check_records(lines, StructType.fromDDL(DELIVERY_SCHEMA), ["emp_id"], signed=False)
     quarantine = new_dataset(spark, "quarantine")
     quarantine.replace(rejected_lines(records))
     return quarantine.read()
 
 
-CSV_REJECT_REPORT_SQL = f"""{_CHECKED_LINES_SQL}
+CSV_REJECT_REPORT_SQL = f"""{CHECKED_LINES_SQL}
 SELECT file_id, line_no, reason, raw_line FROM checked WHERE reason IS NOT NULL"""
 
 
-def csv_load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create an employee table from the good records of the delivered files."""
+def load_deliveries(spark: SparkSession, inbox: str, line_end: str | None = None) -> KeyedTable:
+    """Create an employee table from the good records of the CSV files in a folder."""
     table, quarantine = new_table(spark, "employee"), new_dataset(spark, "quarantine")
-    lines = read(spark, data_dir, "employee_csv")
-    load_csv(table, lines, StructType.fromDDL(DELIVERY_SCHEMA), quarantine, LOAD_STAMP, LOAD_FOLDER)
-    return table.snapshot()
-
-
-CSV_LOAD_UPSERT_SQL = f"""{_CHECKED_LINES_SQL}
-SELECT try_cast(f[1] AS BIGINT) AS emp_id, nullif(f[2], '') AS full_name, try_cast(f[3] AS BIGINT) AS dept_id,
-    try_cast(f[4] AS DECIMAL(12, 2)) AS salary, try_cast(f[5] AS DATE) AS hire_date,
-    '{LOAD_FOLDER}' AS partition_date_folder
-FROM checked WHERE reason IS NULL"""
+    lines = read_lines(spark, inbox, line_end)
+    load_csv(table, lines, StructType.fromDDL(DELIVERY_SCHEMA), quarantine, LOAD_STAMP, LOAD_FOLDER, signed=False)
+    return table

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from keyfold.functions.columns import FOLDER, STAMP, all_present
 from keyfold.operators.checks import admission_report
 from keyfold.plans.backfill import backfill, salvage
-from keyfold.plans.batches import apply_batches, maintain_index, run_table
+from keyfold.plans.batch_log import BatchLog
+from keyfold.plans.batches import apply_batches, maintain_index, run_table, work_through
 from keyfold.plans.schedule import in_mode, is_accepted
 from keyfold.session import side_by_side
 from keyfold.sources.scratch import scratch_path
 from keyfold.workforce import sql
 from keyfold.workforce.tables import (
     KEYS,
+    LOAD_FOLDER,
     attached_table,
     copied_table,
     feeds_of,
@@ -186,7 +189,10 @@ WITH best AS (
 winners AS (
     SELECT * FROM best b
     ANTI JOIN employee_index i ON i.emp_id = b.emp_id AND i.event_timestamp >= b.event_timestamp)
-SELECT {sql.EMPLOYEE_COLUMNS}, partition_date_folder FROM winners
+SELECT {sql.EMPLOYEE_COLUMNS}, partition_date_folder
+    FROM winners ANTI JOIN employee_history USING (emp_id, {sql.VERSION_COLUMNS})
+UNION ALL SELECT * EXCLUDE (event_timestamp)
+    FROM employee_history SEMI JOIN winners USING (emp_id, {sql.VERSION_COLUMNS})
 UNION ALL SELECT * EXCLUDE (event_timestamp) FROM {sql.LIVE_EMPLOYEES} ANTI JOIN winners USING (emp_id)"""
 
 
@@ -205,3 +211,61 @@ SELECT {sql.EMPLOYEE_COLUMNS}, partition_date_folder,
 FROM employee_feed JOIN {sql.batches("employee", "update")} USING (batch_id)
 WHERE emp_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY event_timestamp DESC, batch_id DESC, row_id DESC) = 1"""
+
+
+def batch_queue_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work through half of the timecard queue, resume it twice from stored state, and show the table's lasting log."""
+    schedule = schedule_of(spark, data_dir, "timecard")
+    feeds = feeds_of(spark, data_dir, "timecard", "update", "delete")
+    table = attached_table(spark, data_dir, "timecard")
+    list(islice(work_through(table, schedule, feeds, measure=True), schedule.count() // 2))
+    for _ in range(2):
+        table = new_table(spark, "timecard", table.root)
+        apply_batches(table, schedule, feeds, measure=True)
+    applied = F.when(F.col("batch_mode") == "delete", "deleted").otherwise("upserted")
+    verdict = F.col("verdict")
+    outcome = F.when(verdict == "accepted", applied).when(verdict == "skipped", "ignored").otherwise(verdict)
+    figures = ["keys_added", "keys_replaced", "keys_removed", "history_rows"]
+    return BatchLog(table).read().select("batch_id", outcome.alias("outcome"), *figures)
+
+
+BATCH_QUEUE_RESUME_SQL = f"""{sql.after_batches("timecard")},
+steps AS (
+    SELECT batch_id, event_timestamp IS NOT NULL AS is_put,
+        lag(event_timestamp) OVER (PARTITION BY {sql.TIMECARD_KEY} ORDER BY batch_id NULLS FIRST) IS NOT NULL AS was_in
+    FROM (SELECT DISTINCT * FROM index_events WHERE {sql.HAS_TIMECARD_KEY}))
+SELECT batch_id,
+    CASE WHEN lower(batch_mode) NOT IN ('update', 'delete') THEN 'ignored'
+        WHEN batch_id NOT IN (SELECT batch_id FROM timecard_feed) THEN 'empty'
+        WHEN lower(batch_mode) = 'delete' THEN 'deleted'
+        WHEN batch_id IN (SELECT batch_id FROM timecard_feed WHERE NOT ({sql.HAS_TIMECARD_KEY})) THEN 'null_key'
+        WHEN batch_id NOT IN (SELECT batch_id FROM faultless) THEN 'duplicate_key'
+        WHEN batch_id IN (SELECT batch_id FROM accepted) THEN 'upserted' ELSE 'stale_stamp' END AS outcome,
+    (SELECT count(*) FROM steps s WHERE s.batch_id = b.batch_id AND is_put AND NOT was_in) AS keys_added,
+    (SELECT count(*) FROM steps s WHERE s.batch_id = b.batch_id AND is_put AND was_in) AS keys_replaced,
+    (SELECT count(*) FROM steps s WHERE s.batch_id = b.batch_id AND NOT is_put AND was_in) AS keys_removed,
+    (SELECT count(*) FROM timecard_history) + (SELECT count(*) FROM written w WHERE w.batch_id <= b.batch_id)
+        AS history_rows
+FROM ingest_batches b WHERE target_table = 'timecard'
+"""
+
+
+def small_upserts_into_large_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert a morning's tiny terminal batches into the timecards one by one, each commit writing little."""
+    table = attached_table(spark, data_dir, "timecard")
+    edits = read(spark, data_dir, "timecard_edits").withColumn("batch_id", F.col(STAMP))
+    planned = {"batch_mode": F.lit("update"), FOLDER: F.lit(LOAD_FOLDER)}
+    apply_batches(table, edits.select("batch_id", STAMP).distinct().withColumns(planned), {"update": edits.drop(STAMP)})
+    return table.live()
+
+
+SMALL_UPSERTS_INTO_LARGE_TABLE_SQL = f"""
+WITH accepted AS (
+    SELECT event_timestamp FROM timecard_edits e
+    WHERE NOT EXISTS (SELECT 1 FROM timecard_history h WHERE h.event_timestamp >= e.event_timestamp)
+    GROUP BY 1 HAVING count(*) = count(DISTINCT row({sql.TIMECARD_KEY})) FILTER ({sql.HAS_TIMECARD_KEY})),
+newest AS (
+    SELECT * FROM timecard_edits SEMI JOIN accepted USING (event_timestamp)
+    QUALIFY row_number() OVER (PARTITION BY {sql.TIMECARD_KEY} ORDER BY event_timestamp DESC) = 1)
+SELECT *, '{LOAD_FOLDER}' AS partition_date_folder FROM newest
+UNION ALL SELECT * FROM {sql.LIVE_TIMECARDS} ANTI JOIN newest USING ({sql.TIMECARD_KEY})"""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyfold.operators.audit import integrity_findings
+from keyfold.operators.audit import integrity_findings, stored_states
+from keyfold.operators.snapshot import flag_live
 from keyfold.plans.recovery import (
     rebuild_index,
     repair_index,
@@ -13,9 +17,19 @@ from keyfold.plans.recovery import (
     roll_back,
     settle_repeated_rows,
 )
+from keyfold.plans.rekey import rekey
 from keyfold.workforce import sql
 from keyfold.workforce.basics import UPSERT_STORED_TABLE_SQL
-from keyfold.workforce.tables import LOAD_FOLDER, attached_table, new_table, path_of, read, schema_of, stored
+from keyfold.workforce.tables import (
+    LOAD_FOLDER,
+    attached_table,
+    new_dataset,
+    new_table,
+    path_of,
+    read,
+    schema_of,
+    stored,
+)
 
 # The start of 12 March 2024.
 ROLLBACK_TARGET = 1710201600000
@@ -134,3 +148,46 @@ QUALIFY row_number() OVER (
     PARTITION BY {sql.TIMECARD_KEY}
     ORDER BY (clock_in IS NULL)::INT + (hours_worked IS NULL)::INT + (approved IS NULL)::INT + (remark IS NULL)::INT,
         clock_in DESC, hours_worked DESC, approved DESC, remark DESC) = 1"""
+
+
+def show_history_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that the timecard table stores: each row beside its key's entry, and the entries that name no row."""
+    return stored_states(*stored(spark, data_dir, "timecard"))
+
+
+SHOW_HISTORY_AND_INDEX_SQL = f"""
+SELECT h.*, i.event_timestamp AS entry_stamp, i.partition_date_folder AS entry_folder,
+    CASE WHEN i.emp_id IS NULL THEN 'unindexed'
+        WHEN h.event_timestamp = entry_stamp AND h.partition_date_folder = entry_folder THEN 'live'
+        ELSE 'hidden' END AS row_state
+FROM timecard_history h LEFT JOIN timecard_index i USING ({sql.TIMECARD_KEY})
+UNION ALL BY NAME
+SELECT {sql.TIMECARD_KEY}, event_timestamp AS entry_stamp, partition_date_folder AS entry_folder,
+    'dangling' AS row_state
+FROM timecard_index ANTI JOIN timecard_history USING ({sql.TIMECARD_KEY}, {sql.VERSION_COLUMNS})
+WHERE {sql.HAS_TIMECARD_KEY}"""
+
+
+def rekey_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the timecards to trimmed, upper-case shift codes, quarantining the cards that lose a collision."""
+    target, quarantine = new_table(spark, "timecard"), new_dataset(spark, "quarantine")
+    tidy_code = F.translate(F.trim("shift_code"), ascii_lowercase, ascii_uppercase)
+    rekey(attached_table(spark, data_dir, "timecard"), {"shift_code": tidy_code}, target, quarantine)
+    shown = [*schema_of("timecard_history").names, "old_shift_code"]
+    outcome = F.when(F.col("is_live"), "live").otherwise("history").alias("outcome")
+    moved = flag_live(target.history(), target.index(), target.keys).select(*shown, outcome)
+    return moved.union(quarantine.read().select(*shown, F.lit("quarantined")))
+
+
+REKEY_TABLE_SQL = f"""
+WITH contenders AS (
+    SELECT *, translate(trim(shift_code, ' '), '{ascii_lowercase}', '{ascii_uppercase}') AS new_code,
+        row_number() OVER (PARTITION BY emp_id, work_date, new_code ORDER BY event_timestamp DESC, shift_code) AS place
+    FROM timecard_index SEMI JOIN timecard_history USING ({sql.TIMECARD_KEY}, {sql.VERSION_COLUMNS})),
+moved AS (
+    SELECT h.* REPLACE (new_code AS shift_code), h.shift_code AS old_shift_code, place,
+        h.event_timestamp = c.event_timestamp AND h.partition_date_folder = c.partition_date_folder AS is_live
+    FROM timecard_history h JOIN contenders c USING ({sql.TIMECARD_KEY}))
+SELECT * EXCLUDE (place, is_live),
+    CASE WHEN place > 1 THEN 'quarantined' WHEN is_live THEN 'live' ELSE 'history' END AS outcome
+FROM moved WHERE place = 1 OR is_live"""

@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import STAMP, key_list
+from keyfold.functions.columns import FOLDER, STAMP, key_list
 from keyfold.operators.index import index_entries
+from keyfold.operators.screening import screen
 from keyfold.operators.skew import lookup
 from keyfold.operators.snapshot import current_values
 from keyfold.sources.scratch import materialize
@@ -94,7 +95,7 @@ def stream_snapshot_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     holders = materialize(employees.withColumn("holder_found", F.lit(True)))
 
     def add_holder(changes: DataFrame) -> DataFrame:
-        return lookup(changes, holders, ["emp_id"]).fillna({"holder_found": False})
+        return lookup(changes, screen(holders, changes, ["emp_id"]), ["emp_id"]).fillna({"holder_found": False})
 
     replay, output = replay_badges(spark, data_dir, "emp_id"), new_history(spark, "enriched")
     replay.run(Landing(replay.stream, BADGE_LOG.id, BADGE_LOG.received_at, output, add_holder).writer())
@@ -110,8 +111,8 @@ def stream_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the number of live badges per site and access level current as badges move and are deleted."""
     groups = ["site_code", "access_level"]
     replay = replay_badges(spark, data_dir, *groups)
-    totals = new_dataset(spark, "live-totals")
-    replay.run(total_live_keys(replay.stream, BADGE_LOG, groups, totals))
+    decided, totals = new_dataset(spark, "deciding-changes"), new_dataset(spark, "live-totals")
+    replay.run(total_live_keys(replay.stream, BADGE_LOG, groups, decided, totals))
     return totals.read().withColumnRenamed("live_keys", "live_badges")
 
 
@@ -123,9 +124,9 @@ FROM {sql.LIVE_BADGES} GROUP BY ALL"""
 def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each badge's rapid changes into bursts, of which only the last change needs to be written."""
     replay = replay_badges(spark, data_dir)
-    seen, bursts = new_history(spark, "seen-changes"), new_dataset(spark, "bursts")
+    seen, bursts = new_history(spark, "seen-changes"), new_history(spark, "bursts")
     replay.run(track_bursts(replay.stream, BADGE_LOG, BURST_GAP, seen, bursts))
-    return bursts.read()
+    return bursts.read().drop(STAMP, FOLDER)
 
 
 STREAM_CHANGE_BURSTS_SQL = f"""

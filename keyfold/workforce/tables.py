@@ -38,6 +38,7 @@ SCHEMAS = {
     "employee_extract": _EMPLOYEE,
     "employee_csv": "file_id bigint, line_no bigint, raw_line string",
     "timecard_feed": f"{_TIMECARD}, batch_id bigint",
+    "timecard_edits": f"{_TIMECARD}, event_timestamp bigint",
     "badge_changes": (
         "change_id bigint, badge_code string, change_mode string, changed_at timestamp_ntz, "
         "received_at timestamp_ntz, emp_id bigint, site_code string, access_level int, detail string"
@@ -92,9 +93,9 @@ def new_table(spark: SparkSession, name: str, root: str | None = None) -> KeyedT
 
 
 def attached_table(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> KeyedTable:
-    """A writable table that starts from the stored one without copying it."""
-    history, index = f"{name}_history", f"{name}_index"
-    return new_table(spark, name, root).attach(path_of(data_dir, history), path_of(data_dir, index), schema_of(history))
+    """A writable table that starts from the stored one without copying it. Its index is known to be unique."""
+    paths = path_of(data_dir, f"{name}_history"), path_of(data_dir, f"{name}_index")
+    return new_table(spark, name, root).attach(*paths, schema_of(f"{name}_history"), check=False)
 
 
 def copied_table(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> KeyedTable:

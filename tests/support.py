@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import duckdb
@@ -85,6 +86,24 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_by(spark, action):
+    """The ``rows`` and the ``size`` in bytes that all Spark jobs of an action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage():
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = next_stage()
+    action()
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in range(first, next_stage())]
+    return SimpleNamespace(
+        rows=sum(stage.shuffleWriteRecords() for stage in stages),
+        size=sum(stage.shuffleWriteBytes() for stage in stages),
+    )
+
+
 @contextmanager
 def settings(spark, changed):
     before = {name: spark.conf.get(name, None) for name in changed}

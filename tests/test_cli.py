@@ -2,9 +2,10 @@
 
 import pytest
 
+from keyfold import KeyedTable
 from keyfold.cli import main
 from keyfold.workforce.catalog import JOBS
-from tests.support import rows, state
+from tests.support import reopened, rows, state
 
 
 @pytest.fixture
@@ -36,6 +37,23 @@ def test_a_table_is_filled_changed_compacted_and_queried(spark, tmp_path, run, c
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(1, "a"), (3, 'c "3"')]
 
 
+def test_an_export_is_loaded_again_without_loss(spark, tmp_path, table, items, run):
+    table.upsert(items((1, None), (2, ""), (3, "two\nlines"), (-4, r"\N")))
+    assert run("export", tmp_path / "out") == 0
+    source = [str(tmp_path / "out"), "--format", "export", "--schema", "id bigint, name string"]
+    assert main(["upsert", table.root, "copy", *source, "--keys", "id"]) == 0
+    assert state(KeyedTable(spark, table.root, "copy")) == state(table)
+
+
+def test_deliveries_with_signed_numbers_are_loaded_and_all_that_is_stored_is_shown(tmp_path, table, run, capsys):
+    (tmp_path / "hours.csv").write_text("id,hours\n1,-1.50\n-2,+8\n3,--1\n")
+    assert run("load-csv", tmp_path / "hours.csv", "--schema", "id bigint, hours decimal(5,2)", "--keys", "id") == 0
+    assert "bad_value" in capsys.readouterr().out
+    assert rows(reopened(table).snapshot(), "id", "hours") == [(-2, 8), (1, -1.5)]
+    assert run("keep-versions", 1) == run("batches") == run("stored") == 0
+    assert capsys.readouterr().out.count(" live|") == 2
+
+
 def test_a_listed_version_can_be_restored(table, items, run, capsys):
     table.upsert(items((1, "right")))
     table.upsert(items((1, "wrong")))

@@ -71,3 +71,23 @@ def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_cleared(spark, tm
     assert all(local_path(file).is_relative_to(tmp_path) for file in stored.inputFiles())
     scratch.clear_scratch(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["not-ours"]
+
+
+def test_released_results_are_removed(items):
+    stored = scratch.materialize(items((1, "a")))
+    files = [local_path(file) for file in stored.inputFiles()]
+    scratch.release(stored)
+    assert files and not any(file.exists() for file in files)
+
+
+def test_every_update_is_one_commit_whether_or_not_it_merges_the_overlay(spark, large):
+    for version in range(2, 7):
+        changed = spark.range(800).withColumn("name", F.md5(F.concat_ws("-", "id", F.lit(version))))
+        large.update(["id"], changed)
+        assert large.version == version
+        assert large.read().exceptAll(large.read(version - 1)).count() == 800
+
+
+def test_a_commit_lists_no_earlier_commits(large, items, monkeypatch):
+    monkeypatch.setattr(large._files, "names_in", lambda folder: pytest.fail(f"{folder} was listed"))
+    large.update(["id"], items((1, "one")))

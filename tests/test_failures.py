@@ -1,6 +1,9 @@
 """Stopped jobs, failed tasks, damaged files and rival writers. All damage here is made up for the tests."""
 
 import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,9 +11,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from keyfold import BatchRefused, ConcurrentWrite, DamagedStore, KeyedTable
+from keyfold.plans.batches import run_table
 from keyfold.plans.recovery import rebuild_index
+from keyfold.plans.retention import erase, rows_left
 from keyfold.sources import files
-from tests.support import local_path, parquet_files, reopened, rows, settings, state, stopping_before_commit
+from tests.support import frame, local_path, parquet_files, reopened, rows, settings, state, stopping_before_commit
 
 
 @pytest.fixture
@@ -149,3 +154,30 @@ def test_a_folder_with_foreign_files_is_not_taken_for_a_new_table(spark, tmp_pat
     (tmp_path / "DATA/items/20240101").mkdir(parents=True)
     with pytest.raises(DamagedStore, match="migrate"):
         KeyedTable(spark, str(tmp_path), "items", "id")
+
+
+def test_jobs_admit_what_they_leave_of_a_table_that_another_process_wrote(spark, tmp_path, items, ids):
+    items((1, "a"), (2, "b")).write.parquet(str(tmp_path / "batch"))
+    command = ["-m", "keyfold", "--conf", "spark.master=local[1]", "upsert", tmp_path, "items", tmp_path / "batch"]
+    subprocess.run([sys.executable, *command, "--keys", "id"], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    table = KeyedTable(spark, str(tmp_path), "items")
+
+    erasure = erase(table, ids(1))
+    assert (state(table), rows(rows_left(table, ids(1)))) == ([(2, "b")], [(1, 2)])
+    nothing = frame(spark, "batch_id bigint, batch_mode string, event_timestamp bigint, partition_date_folder string")
+    cycle = run_table(table, nothing, {"delete": ids().withColumn("batch_id", F.lit(0))}, "erased_items")
+    assert set(erasure.paths_left) <= set(cycle.paths_left)
+
+    for path in map(local_path, cycle.paths_left):
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    assert (state(table), rows(rows_left(table, ids(1))), table.reclaim()) == ([(2, "b")], [], [])
+
+
+def test_a_writer_learns_that_it_was_overtaken_even_if_the_next_commit_is_already_reclaimed(filled, ids, monkeypatch):
+    overtaken = reopened(filled)
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    for id in (7, 8):
+        filled.delete(ids(id))
+    filled.reclaim()
+    with pytest.raises(ConcurrentWrite):
+        overtaken.delete(ids(1))

@@ -10,10 +10,11 @@ from keyfold import KeyedTable
 from keyfold.functions.columns import FOLDER, STAMP
 from keyfold.operators.folders import by_folder, folder_sizes, folder_staleness, retained_rows
 from keyfold.operators.index import index_entries, newest_entries, put_entries
+from keyfold.operators.screening import among, without
 from keyfold.operators.skew import lookup, needs_lanes, walk_versions
 from keyfold.operators.snapshot import current_values, flag_live, rows_as_of
 from keyfold.operators.versions import join_version_of_day, validity_periods
-from tests.support import AS_IF_LARGE, executed_plan, rows, settings
+from tests.support import AS_IF_LARGE, executed_plan, rows, settings, shuffled_by
 
 ROWS = 30_000
 # Spark's limits for a skewed partition, scaled down to the size of these tests.
@@ -118,6 +119,35 @@ def test_a_lookup_is_split_even_between_two_aggregates_on_its_key(spark, hot):
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("wide"), F.sum("count")))
 
 
+@pytest.mark.parametrize(("screened", "how"), [(among, "left_semi"), (without, "left_anti")])
+def test_a_screened_join_equals_a_plain_one_but_leaves_the_other_rows_in_place(spark, hot, screened, how):
+    keys = spark.range(-1, 100).select(F.nullif(F.col("id").cast("int") * 7, F.lit(0)).alias("number"))
+    with settings(spark, AS_IF_LARGE):
+        result = screened(hot.history(), keys, ["number"])
+        assert shuffled_by(spark, result.collect).rows < 500
+    assert rows(result, "number") == rows(hot.history().join(keys, "number", how), "number")
+
+
+def test_after_a_small_update_of_every_compacted_folder_no_wide_row_is_shuffled(spark, tmp_path):
+    wide = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(part)), 512) for part in range(8))).alias("wide")
+    stored = spark.range(20_000).select("id", wide, F.lit(1).cast("bigint").alias(STAMP))
+    stored = stored.withColumn(FOLDER, F.concat(F.lit("2024010"), F.col("id") % 4 + 1))
+    table = KeyedTable(spark, str(tmp_path), "wide", "id").load(stored, stored)
+    table.compact()
+    a_tenth_of_the_table = 20_000 * 1024 / 10
+
+    def read():
+        assert rows(table.snapshot().agg(F.count("*"), F.count_if(F.col("wide") == "new"))) == [(20_000, 8)]
+
+    with settings(spark, AS_IF_LARGE):
+        table.upsert(spark.range(8).withColumn("wide", F.lit("new")), 2, "20240105")
+        assert shuffled_by(spark, table.index().collect).rows < 100
+        assert shuffled_by(spark, read).size < a_tenth_of_the_table
+        assert shuffled_by(spark, table.compact).size < a_tenth_of_the_table
+    read()
+    assert table.history().count() == 20_000
+
+
 def test_a_hot_folder_is_written_by_several_tasks_and_small_ones_by_one_each(spark):
     folder = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 40).cast("string"))
     copies = spark.range(1_200_000, numPartitions=8).select(folder.alias(FOLDER))

@@ -1,5 +1,6 @@
 """What the jobs of several steps promise beyond their results: what they write, and that they can be run again."""
 
+import shutil
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -8,16 +9,18 @@ from pyspark.sql import functions as F
 
 from keyfold import BatchRefused, KeyedTable, KeyfoldError
 from keyfold.functions.columns import STAMP
+from keyfold.plans import batch_log
 from keyfold.plans.backfill import backfill, salvage
+from keyfold.plans.batch_log import BatchLog
 from keyfold.plans.batches import apply_batches, maintain_index
 from keyfold.plans.downstream import pull_new_rows, refresh_summary
 from keyfold.plans.merges import delete_cascading, patch, sync, update_matching
-from keyfold.plans.recovery import repair_index, restore_version, roll_back
+from keyfold.plans.recovery import rebuild_index, repair_index, restore_version, roll_back
 from keyfold.plans.retention import archive, erase, merge_small_files
 from keyfold.sources.dataset import Dataset
 from keyfold.sources.history import History
 from keyfold.workforce.tables import attached_table
-from tests.support import frame, parquet_files, reopened, rows, state, stopping_before_commit
+from tests.support import Stopped, frame, local_path, parquet_files, reopened, rows, state, stopping_before_commit
 
 
 @pytest.fixture
@@ -60,6 +63,49 @@ def test_a_queue_that_stopped_within_a_batch_carries_on_and_repeats_nothing(tabl
     assert (state(table), reopened(table).history().count()) == ([(1, "back"), (2, "b")], 4)
 
 
+def test_only_applied_batches_count_as_seen_and_the_others_keep_or_get_a_refusal(table, schedule, feed, monkeypatch):
+    monkeypatch.setattr(batch_log, "_RECENT_LINES", 2)
+    waiting = feed((1, 1, "a"), (2, 1, None), (3, None, "x"), (4, 2, "b"), (5, 2, None))
+    queue = schedule(("update", 10), ("delete", 20), ("update", 30), ("update", 40), ("delete", 50))
+    apply_batches(table, queue, {"update": waiting})
+    outcomes = apply_batches(reopened(table), queue, {"update": waiting, "delete": waiting})
+    verdicts = ["seen_before", "passed_over", "null_key", "seen_before", "accepted"]
+    assert ([outcome.verdict for outcome in outcomes], state(table)) == (verdicts, [(1, "a")])
+    logged = rows(BatchLog(reopened(table)).read(), "batch_id", "verdict")
+    assert logged == [(id, verdict.replace("seen_before", "accepted")) for id, verdict in enumerate(verdicts, 1)]
+
+
+def test_a_queue_is_not_applied_again_after_the_index_was_lost_and_rebuilt(table, schedule, feed):
+    feeds = dict.fromkeys(["update", "delete"], feed((1, 1, "a"), (2, 1, None), (3, 1, "back"), (4, 2, "b")))
+    queue = schedule(("update", 10), ("delete", 20), ("update", 30), ("update", 40))
+    apply_batches(table, queue, feeds)
+    shutil.rmtree(local_path(table.index_store.path))
+    rebuild_index(reopened(table))
+    assert {outcome.verdict for outcome in apply_batches(reopened(table), queue, feeds)} == {"seen_before"}
+    assert state(table) == [(1, "back"), (2, "b")]
+
+
+def test_a_batch_that_was_applied_but_not_yet_logged_is_not_applied_again(table, schedule, feed):
+    def stop(*_):
+        raise Stopped
+
+    queue, feeds = schedule(("append", 10)), {"append": feed((1, 1, "raw"))}
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(BatchLog, "add", stop)
+        apply_batches(table, queue, feeds)
+    [outcome] = apply_batches(reopened(table), queue, feeds)
+    assert (outcome.verdict, reopened(table).history().count()) == ("seen_before", 1)
+
+
+def test_a_backfill_never_replaces_a_stored_version(table, items, schedule, feed):
+    table.upsert(items((1, "orig")), 10, "20240101")
+    first = table.version
+    table.upsert(items((1, "new")), 20, "20240101")
+    backfill(table, schedule(("update", 10)), feed((1, 1, "late"), (1, 2, "late")))
+    assert rows(table.history(), "id", "name") == [(1, "new"), (1, "orig"), (2, "late")]
+    assert (state(table, first), state(table)) == ([(1, "orig")], [(1, "new"), (2, "late")])
+
+
 def test_an_index_that_does_not_exist_yet_starts_empty(dataset, schedule, feed):
     waiting = feed((1, 1, ""), (1, 2, ""), (2, 1, ""), (3, 1, ""), (3, 2, ""))
     batches = schedule(("update", 20), ("delete", 0), ("update", 10))

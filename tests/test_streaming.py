@@ -14,10 +14,22 @@ from keyfold.streaming import runner
 from keyfold.streaming.landing import Landing
 from keyfold.streaming.reports import count_by_hour, total_live_keys, track_bursts
 from keyfold.streaming.runner import Replay, start
-from keyfold.streaming.tables import apply_changes
+from keyfold.streaming.tables import apply_changes, store_updates
 from keyfold.workforce import sql, streams
 from keyfold.workforce.tables import BADGE_LOG, read
-from tests.support import assert_same_as_sql, frame, local_path, reopened, rows, settings, stopping_before_commit
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_as_sql,
+    frame,
+    local_path,
+    reopened,
+    rows,
+    settings,
+    shuffled_by,
+    stopping_before_commit,
+)
+
+MIDNIGHT = datetime(2024, 1, 1)
 
 
 @pytest.fixture
@@ -67,35 +79,41 @@ def test_rows_land_once_despite_a_crash(spark, tmp_path, odd_dir, shuffled):
 
 
 @pytest.mark.parametrize(
-    ("job", "span", "statement"),
+    ("job", "span", "store", "statement"),
     [
-        pytest.param(count_by_hour, streams.LATE_AFTER, streams.STREAM_HOURLY_INGEST_SQL, id="hours"),
-        pytest.param(track_bursts, streams.BURST_GAP, streams.STREAM_CHANGE_BURSTS_SQL, id="bursts"),
+        pytest.param(count_by_hour, streams.LATE_AFTER, Dataset, streams.STREAM_HOURLY_INGEST_SQL, id="hours"),
+        pytest.param(track_bursts, streams.BURST_GAP, History, streams.STREAM_CHANGE_BURSTS_SQL, id="bursts"),
     ],
 )
 def test_a_report_counts_each_change_once_despite_a_crash_and_lost_progress(
-    spark, tmp_path, odd_dir, shuffled, job, span, statement
+    spark, tmp_path, odd_dir, shuffled, job, span, store, statement
 ):
     def open_job():
-        report = Dataset(spark, str(tmp_path / "report"))
+        report = store(spark, str(tmp_path / "report"))
         return job(shuffled.stream, BADGE_LOG, span, History(spark, str(tmp_path / "seen")), report), report
 
-    assert_same_as_sql(run_with_crash(shuffled, open_job).read(), odd_dir, statement)
+    assert_same_as_sql(run_with_crash(shuffled, open_job).read().drop(STAMP, FOLDER), odd_dir, statement)
     from_the_start, report = open_job()
     start(from_the_start, str(tmp_path / "new progress")).awaitTermination()
-    assert_same_as_sql(report.read(), odd_dir, statement)
+    assert_same_as_sql(report.read().drop(STAMP, FOLDER), odd_dir, statement)
 
 
 def one_by_one(spark, *changes):
-    """A replay with one increment for each mode, minute and site of a single badge."""
+    """A replay with one increment for each mode, minute and site, of the badge A unless another is given."""
     numbered = [
-        (id, "A", mode, datetime(2024, 1, 1) + timedelta(minutes=minute), site)
-        for id, (mode, minute, site) in enumerate(changes)
+        (id, "".join(badge) or "A", mode, MIDNIGHT + timedelta(minutes=minute), site)
+        for id, (mode, minute, site, *badge) in enumerate(changes)
     ]
     ddl = "change_id bigint, badge_code string, change_mode string, changed_at timestamp_ntz, site string"
     return Replay(frame(spark, ddl, *numbered), F.col("change_id"), increments=len(changes))
 
 
+def site_totals(stream, folder):
+    """The job that totals a stream by site on newly opened stores, and its totals."""
+    decided, totals = (Dataset(stream.sparkSession, str(folder / name)) for name in ("decided", "totals"))
+    return total_live_keys(stream, BADGE_LOG, ["site"], decided, totals), totals
+
+
 def after_each(replay, job, look):
     seen = []
     for _ in replay.deliveries():
@@ -106,19 +124,63 @@ def after_each(replay, job, look):
 
 def test_totals_withdraw_a_key_that_moves_and_a_late_update_does_not_undo_a_delete(spark, tmp_path):
     replay = one_by_one(spark, ("update", 1, "north"), ("update", 2, None), ("delete", 9, None), ("update", 5, "late"))
-    totals = Dataset(spark, str(tmp_path))
-    job = total_live_keys(replay.stream, BADGE_LOG, ["site"], totals)
+    job, totals = site_totals(replay.stream, tmp_path)
     seen = after_each(replay, job, lambda: rows(totals.read(), "site", "live_keys"))
     assert seen == [[("north", 1)], [(None, 1)], [], []]
 
 
-def test_a_small_replay_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, tmp_path):
+def test_totals_fall_back_on_an_earlier_time_when_the_latest_key_leaves_despite_a_crash(spark, tmp_path):
+    replay = one_by_one(spark, ("update", 1, None, "B"), ("update", 5, None), ("update", 7, "south"))
+    next(replay.deliveries())
+    totals = run_with_crash(replay, lambda: site_totals(replay.stream, tmp_path))
+    minutes = [MIDNIGHT + timedelta(minutes=minute) for minute in (1, 7)]
+    assert rows(totals.read()) == [(None, 1, minutes[0]), ("south", 1, minutes[1])]
+
+
+def test_older_changes_in_a_stream_with_fresh_progress_neither_replace_a_row_nor_undo_a_delete(spark, tmp_path):
+    newer = one_by_one(spark, ("update", 10, "new"), ("delete", 10, None, "B"))
+    older = one_by_one(spark, ("update", 5, "old"), ("update", 5, "old", "B"), ("update", 5, "first", "C"))
+    for replay in (newer, older):
+        table = KeyedTable(spark, str(tmp_path), "badge", BADGE_LOG.keys)
+        list(replay.deliveries())
+        replay.catch_up(apply_changes(replay.stream, BADGE_LOG, table))
+        assert not local_path(replay.progress).joinpath("state").exists()
+    assert rows(table.history(), "badge_code", "site") == [("A", "new"), ("C", "first")]
+    assert table.snapshot().count() == 2
+    assert table.companion("ORDER").read().columns == ["badge_code", "changed_at", "change_id"]
+
+
+@pytest.mark.parametrize("kind", ["table", "totals", "bursts"])
+def test_a_small_increment_does_not_shuffle_what_is_stored(spark, tmp_path, kind):
+    changes = spark.range(20_003).selectExpr(
+        "id AS change_id",
+        "string(id % 20000) AS badge_code",
+        "'update' AS change_mode",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(id DIV 20000) * 9) AS changed_at",
+        "string(id % 7) AS site",
+    )
+    inbox, progress = str(tmp_path / "inbox"), str(tmp_path / "progress")
+    changes.where("change_id < 20000").write.parquet(inbox)
+    stream = spark.readStream.schema(changes.schema).parquet(inbox)
+    seen, bursts = (History(spark, str(tmp_path / name)) for name in ("seen", "bursts"))
+    job = {
+        "table": lambda: apply_changes(stream, BADGE_LOG, KeyedTable(spark, str(tmp_path), "badge", BADGE_LOG.keys)),
+        "totals": lambda: site_totals(stream, tmp_path)[0],
+        "bursts": lambda: track_bursts(stream, BADGE_LOG, streams.BURST_GAP, seen, bursts),
+    }[kind]()
+    start(job, progress).awaitTermination()
+    changes.where("change_id >= 20000").write.parquet(inbox, mode="append")
+    with settings(spark, AS_IF_LARGE):
+        assert 0 < shuffled_by(spark, lambda: start(job, progress).awaitTermination()).rows < 500
+
+
+def test_a_replay_keeps_the_partitions_that_the_session_asks_for(spark, tmp_path):
     replay = one_by_one(spark, ("update", 1, "north"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+    partitions = spark.sparkContext.defaultParallelism + 3
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         next(replay.deliveries())
-        replay.catch_up(total_live_keys(replay.stream, BADGE_LOG, ["site"], Dataset(spark, str(tmp_path))))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
-    assert len(list(local_path(replay.progress).glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+        replay.catch_up(store_updates(replay.stream.groupBy("site").count(), ["site"], Dataset(spark, str(tmp_path))))
+    assert len(list(local_path(replay.progress).glob("state/0/[0-9]*"))) == partitions
     replay.close()
     assert not local_path(replay.inbox).exists()
 
@@ -127,8 +189,8 @@ def test_a_running_job_picks_up_new_files_and_frees_its_old_versions(spark, tmp_
     monkeypatch.setattr(runner, "_RECLAIM_EVERY", 2)
     monkeypatch.setattr(runner, "_KEPT_COMMITS", 1)
     replay = one_by_one(spark, ("update", 1, "north"), ("update", 2, "south"))
-    totals = Dataset(spark, str(tmp_path))
-    query = start(total_live_keys(replay.stream, BADGE_LOG, ["site"], totals), replay.progress, "100 milliseconds")
+    job, totals = site_totals(replay.stream, tmp_path)
+    query = start(job, replay.progress, "100 milliseconds")
     try:
         for delivered, _ in enumerate(replay.deliveries(), 1):
             while totals.version <= delivered:
@@ -141,7 +203,7 @@ def test_a_running_job_picks_up_new_files_and_frees_its_old_versions(spark, tmp_
 
 def test_a_late_change_fuses_two_bursts_across_midnight(spark, tmp_path):
     replay = one_by_one(spark, ("update", -30, None), ("update", 30, None), ("delete", 0, None))
-    seen, bursts = History(spark, str(tmp_path / "seen")), Dataset(spark, str(tmp_path / "bursts"))
+    seen, bursts = History(spark, str(tmp_path / "seen")), History(spark, str(tmp_path / "bursts"))
     job = track_bursts(replay.stream, BADGE_LOG, timedelta(minutes=30), seen, bursts)
     found = after_each(replay, job, lambda: rows(bursts.read(), "changes", "last_change_id"))
     assert found == [[(1, 0)], [(1, 0), (1, 1)], [(3, 1)]]

@@ -282,3 +282,31 @@ def test_an_attached_table_never_changes_its_originals(spark, tmp_path, week, it
     table.compact()
     assert rows(table.history(), "id", "name") == state(table) == [(1, "a2"), (2, "b2"), (3, None), (6, "f")]
     assert parquet_files(tmp_path / "outside") == originals
+
+
+def test_an_index_with_a_repeated_key_is_refused_on_every_way_in(spark, tmp_path, week):
+    history, index = str(tmp_path / "history"), str(tmp_path / "index")
+    every_version = week.history().drop("name")
+    week.history().write.parquet(history)
+    every_version.write.parquet(index)
+    table, version = KeyedTable(spark, str(tmp_path / "root"), "items", "id"), week.version
+    for way_in in (
+        lambda: table.load(week.history(), every_version),
+        lambda: table.attach(history, index),
+        lambda: week.commit(every_version),
+        lambda: week.import_index(week.index().union(week.index())),
+    ):
+        with pytest.raises(BatchRefused, match="Duplicates in Primary Key"):
+            way_in()
+    assert not (tmp_path / "root").exists() and reopened(week).version == version
+
+
+def test_writes_drop_all_but_the_versions_that_a_table_is_set_to_keep(table, items):
+    table.upsert(items((1, "a")))
+    table.keep_versions(2)
+    for name in "bcd":
+        table = reopened(table)
+        table.upsert(items((1, name)))
+    assert table.versions() == table.index_store.versions() == [table.version - 1, table.version]
+    assert (state(table, table.version - 1), table.history().count()) == ([(1, "c")], 4)
+    assert table.index_store.unused_paths(keep=2) == []

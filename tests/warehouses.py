@@ -12,6 +12,7 @@ from keyfold.functions.dates import folder_of_stamp
 from keyfold.workforce.tables import SCHEMAS, path_of, schema_of
 
 HEADER = "emp_id,full_name,dept_id,salary,hire_date"
+TIMECARD_KEY = ["emp_id", "work_date", "shift_code"]
 EMPLOYEE_IDS = [-5, 0, *range(1, 38), 2**62]
 
 _EMPLOYEE_VALUES = {
@@ -62,15 +63,19 @@ def odd_tables(seed):
         "employee_history": employees,
         "employee_index": _index(chance, employees, ["emp_id"], stamps),
         "timecard_history": timecards,
-        "timecard_index": _index(chance, timecards, ["emp_id", "work_date", "shift_code"], stamps),
+        "timecard_index": _index(chance, timecards, TIMECARD_KEY, stamps),
         "ingest_batches": batches,
         "employee_feed": _numbered(chance, _feed(chance, batches, _employee, ["emp_id"])),
         "employee_deletes": [_pick(chance, emp_id=[None, 77, *EMPLOYEE_IDS], batch_id=range(20)) for _ in range(25)],
         "employee_extract": _extract(chance, employees),
         "employee_csv": _csv_lines(chance),
-        "timecard_feed": _feed(chance, batches, _timecard, ["emp_id", "work_date", "shift_code"]),
+        "timecard_feed": _feed(chance, batches, _timecard, TIMECARD_KEY),
         "badge_changes": badge_changes(chance, 300),
         "departments": [{"dept_id": id, "division": division} for id, division in enumerate(["n", "n", None, "N"])],
+        "timecard_edits": [
+            row | {"event_timestamp": max(stamps) + row["batch_id"] - 1}
+            for row in _feed(chance, [{"batch_id": id} for id in range(8)], _timecard, TIMECARD_KEY)
+        ],
     }
 
 
