@@ -22,6 +22,8 @@ from keyfold.sources.files import Files
 _REMOVED = "_removed"
 # Even a small dataset is rewritten only if that writes at most so many times the bytes of the change.
 _REWRITE_FACTOR = 10
+# What a Parquet file takes without any rows.
+_FILE_BYTES = 1024
 # Up to this size, at a few bytes per key, an overlay is laid over the base without shuffling it.
 _SCREENED_OVERLAY_BYTES = 4 * SCREEN_KEYS
 
@@ -65,7 +67,7 @@ class Dataset(CommittedFolder):
         in a small overlay that ``read`` lays over it, and are merged in once the overlays have cost one rewrite.
         """
         base_size = self._base_size()
-        change_size = sum(estimated_bytes(change) for change in (rows, removed) if change is not None)
+        change_size = _FILE_BYTES + sum(estimated_bytes(change) for change in (rows, removed) if change is not None)
         if base_size <= min(REWRITE_BYTES.of(self.spark), _REWRITE_FACTOR * change_size):
             kept = self.read() if removed is None else remove_keys(self.read(), removed, keys)
             updated = kept if rows is None else put_entries(kept, rows, keys)

@@ -21,7 +21,7 @@ from keyfold.operators.change_log import (
     sum_by_hour,
 )
 from keyfold.operators.folders import by_folder, folder_sizes
-from keyfold.operators.screening import among, without
+from keyfold.operators.screening import without
 from keyfold.sources.dataset import Dataset
 from keyfold.sources.history import History
 from keyfold.sources.scratch import materialized
@@ -69,9 +69,9 @@ def total_live_keys(
             F.sum("live_keys").alias("live_keys"), F.when(is_known, F.greatest(stored, gained)).alias("latest")
         )
         with materialized(summed.where(F.col("live_keys") > 0), totals.spark) as updated:
-            if not (unknown := updated.where(F.col("latest").isNull())).isEmpty():
-                members = among(live(decided.read(), 0, "latest"), unknown, ["group"])
-                updated = updated.unionByName(members).groupBy("group").agg(F.sum("live_keys"), F.max("latest"))
+            if not updated.where(F.col("latest").isNull()).isEmpty():
+                with_members = updated.unionByName(live(decided.read(), 0, "latest"))
+                updated = with_members.groupBy("group").agg(F.sum("live_keys"), F.max("latest"))
             totals.replace(updated.select("group.*", *columns(updated.columns[1:])).toDF(*totals.schema.names), **marks)
 
     narrow = changes.select(columns([*log.keys, log.id, log.mode, log.changed_at, *groups]))
