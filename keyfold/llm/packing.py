@@ -50,8 +50,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``, ``sequence_id`` and ``offset``.
 
     A document is its token ids and then ``end_id``; ``ids`` holds a piece's as little-endian 32-bit numbers. Only a
-    document longer than ``capacity`` is cut, into full sequences and a rest. Offsets are gapless from 0. Sequence ids
-    are unique but not consecutive, and depend only on which rows share a partition, so a repeated task gives the same.
+    document longer than ``capacity`` is cut, into full sequences and up to four shorter pieces. Offsets are gapless
+    from 0. Sequence ids are unique but not consecutive. They depend only on which rows share a partition, so a
+    repeated task gives the same.
 
     A null or empty text is just ``end_id``, a null ``doc_id`` stays null, and repeated rows are packed once each.
     Texts may have any length, other columns are ignored, and an empty table gives no rows.
@@ -95,9 +96,14 @@ def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, ca
             ids = np.insert(ids.astype("<u4"), offsets[1:], end_id)
             documents = np.split(ids, offsets[1:-1] + np.arange(1, len(offsets) - 1))
             for doc_id, document in zip(batch["doc_id"][run].to_pylist(), documents):
-                for start in range(0, len(document), capacity):
-                    part = document[start : start + capacity]
-                    yield Piece(doc_id, start, len(part), len(document), part.tobytes())
+                for start, end in itertools.pairwise(_cuts(len(document), capacity)):
+                    yield Piece(doc_id, start, end - start, len(document), document[start:end].tobytes())
+
+
+def _cuts(length: int, capacity: int) -> list[int]:
+    """Differencing needs small items to even windows out. The rests of documents that are cut anyway supply them."""
+    rest = length % capacity if length > capacity else 0
+    return sorted({*range(0, length, capacity), *(length - rest // share for share in (2, 4, 8)), length})
 
 
 def _sequences(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:

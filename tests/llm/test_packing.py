@@ -54,21 +54,26 @@ def test_the_number_of_windows_rises_until_none_is_over_capacity():
 
 
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(odd, tokenizer_path, library_ids):
-    pieces, expected = pack_documents(odd, tokenizer_path, end_id=1, capacity=100), Counter()
+    pieces, expected, found = pack_documents(odd, tokenizer_path, end_id=1, capacity=100), Counter(), Counter()
     for doc_id, text, _ in odd_documents():
         ids = [*library_ids(text), 1]
-        expected.update((doc_id, at, len(ids), as_bytes(ids[at : at + 100])) for at in range(0, len(ids), 100))
-    assert Counter(rows(pieces, "doc_id", "start", "doc_tokens", "ids")) == expected
-    assert sum(sequence_lengths(pieces, 100)) == sum(len(piece[3]) // 4 for piece in expected.elements())
+        expected.update((doc_id, len(ids), *placed) for placed in enumerate(ids))
+    for doc_id, doc_tokens, start, ids in rows(pieces, "doc_id", "doc_tokens", "start", "ids"):
+        found.update((doc_id, doc_tokens, *placed) for placed in enumerate(np.frombuffer(ids, "<u4").tolist(), start))
+    assert found == expected
+    assert sum(sequence_lengths(pieces, 100)) == expected.total()
+    assert pieces.where("doc_tokens <= 100 AND start > 0").isEmpty()
     assert "Exchange" not in executed_plan(pieces)
 
 
 def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, sample_dir, library_ids):
-    pieces, expected = jobs.packed_pieces(spark, sample_dir), []
-    for doc_id, text in rows(jobs.read(spark, sample_dir, "documents"), "doc_id", "text"):
-        ids = [*library_ids(text), 1]
-        expected += [(doc_id, at, zlib.crc32(as_bytes(ids[at : at + 2048]))) for at in range(0, len(ids), 2048)]
-    assert rows(pieces, "doc_id", "start", "ids_crc32") == expected
+    pieces, covered = jobs.packed_pieces(spark, sample_dir), Counter()
+    texts = rows(jobs.read(spark, sample_dir, "documents"), "doc_id", "text")
+    ids = {doc_id: [*library_ids(text), 1] for doc_id, text in texts}
+    for doc_id, start, length, checksum in rows(pieces, "doc_id", "start", "length", "ids_crc32"):
+        assert (start, checksum) == (covered[doc_id], zlib.crc32(as_bytes(ids[doc_id][start : start + length])))
+        covered[doc_id] += length
+    assert covered == {doc_id: len(each) for doc_id, each in ids.items()}
     assert np.mean(sequence_lengths(pieces, 2048)) > 0.97 * 2048
 
 
