@@ -15,15 +15,17 @@ from keyfold.llm.descent import sigmoid
 # The three votes, which are also their places in the model's tables.
 AGAINST, FOR, ABSTAIN = range(3)
 
-_PASSES = 25
+_PASSES = 50
 # Made-up documents in each class that keep unseen combinations of votes from being impossible.
 _SMOOTHING = 1.0
+# Two voters count as independent unless one tells this share of what the label leaves open about the other.
+_LEAST_DEPENDENCE = 0.1
 
 
 class LabelModel(NamedTuple):
     """``joint[label, i, a, j, b]`` is the chance that voter i says a and voter j says b on a document of that label.
 
-    Each voter depends on the one that ``parents`` names; the first is the root.
+    Each voter depends on the one that ``parents`` names, or on none if that is -1.
     """
 
     prior: float
@@ -35,7 +37,7 @@ class LabelModel(NamedTuple):
         """Fit rows of votes that each stand for ``counts`` documents. Known ``labels`` anchor it; the rest are NaN."""
         said = np.eye(3)[votes].reshape(len(votes), 3 * votes.shape[1])
         alone = np.kron(np.eye(votes.shape[1]), np.eye(3) / 3 - 1 / 9) + 1 / 9
-        guesses = ((votes == FOR).sum(axis=1) >= 2).astype(float)
+        guesses = _first_guess(votes, counts)
         for _ in range(_PASSES):
             positive = counts * np.where(np.isnan(labels), guesses, labels)
             joint = np.array(
@@ -52,10 +54,13 @@ class LabelModel(NamedTuple):
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
         singles = _singles(self.joint)
-        evidence = np.log(singles[:, 0, votes[:, 0]])
-        for voter, parent in list(enumerate(self.parents))[1:]:
-            together = self.joint[:, voter, votes[:, voter], parent, votes[:, parent]]
-            evidence += np.log(together / singles[:, parent, votes[:, parent]])
+        evidence = np.zeros((2, len(votes)))
+        for voter, parent in enumerate(self.parents):
+            if parent < 0:
+                evidence += np.log(singles[:, voter, votes[:, voter]])
+            else:
+                together = self.joint[:, voter, votes[:, voter], parent, votes[:, parent]]
+                evidence += np.log(together / singles[:, parent, votes[:, parent]])
         return sigmoid(np.log(self.prior / (1 - self.prior)) + evidence[1] - evidence[0])
 
     def accuracies(self) -> np.ndarray:
@@ -72,6 +77,14 @@ class LabelModel(NamedTuple):
         return covariance / np.sqrt(np.outer(covariance.diagonal(), covariance.diagonal()))
 
 
+def _first_guess(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """1 where more voters than usual are for label 1, with voters that mostly agree sharing one voice; else 0."""
+    surplus = (votes == FOR) - counts @ (votes == FOR) / max(1, counts.sum())
+    covariance = surplus.T * counts @ surplus + _SMOOTHING * np.eye(votes.shape[1])
+    alike = (covariance**2 / np.outer(covariance.diagonal(), covariance.diagonal())).sum(axis=1)
+    return (surplus @ (1 / alike) > 0).astype(float)
+
+
 def _singles(joint: np.ndarray) -> np.ndarray:
     """Labels by voters by votes."""
     return np.einsum("yiaia->yia", joint)
@@ -84,11 +97,13 @@ def _shared_information(prior: float, joint: np.ndarray) -> np.ndarray:
     return np.einsum("y,yiajb->ij", np.array([1 - prior, prior]), joint * np.log(ratio))
 
 
-def _strongest_tree(strength: np.ndarray) -> np.ndarray:
-    """Each node's parent in the spanning tree of the greatest total strength, grown from node 0."""
-    parents, inside = np.zeros(len(strength), int), np.arange(len(strength)) == 0
+def _strongest_tree(information: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the spanning tree with the most shared information, without its weak edges."""
+    parents, inside = np.full(len(information), -1), np.arange(len(information)) == 0
     while not inside.all():
-        across = np.where(np.outer(inside, ~inside), strength, -np.inf)
+        across = np.where(np.outer(inside, ~inside), information, -np.inf)
         parent, child = np.unravel_index(across.argmax(), across.shape)
-        parents[child], inside[child] = parent, True
+        inside[child] = True
+        if information[parent, child] >= _LEAST_DEPENDENCE * information.diagonal()[[parent, child]].min():
+            parents[child] = parent
     return parents

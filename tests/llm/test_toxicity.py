@@ -23,7 +23,7 @@ def laced(chance, abuse):
 
 
 def test_voters_see_words_through_case_and_punctuation():
-    texts = Texts(pa.array(["IDIOTS,“Ärger”!", "one idiot", None, "", "an idiom, ärgerlich", "idiot " * 2 + "a " * 999]))
+    texts = Texts(pa.array(["IDIOTS,“Ärger”!", "one idiot", None, "", "idiom, ärgerlich", "idiot " * 2 + "a " * 999]))
     lexicon = Lexicon("test", ("idiot*", "ärger"))
     assert lexicon.vote(texts).tolist() == [FOR, ABSTAIN, AGAINST, AGAINST, AGAINST, ABSTAIN]
     assert Pattern("test", "^one").vote(texts).tolist() == [ABSTAIN, FOR, *[ABSTAIN] * 4]
