@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.columns import columns, row_text
+from keyfold.operators.screening import screen
 from keyfold.operators.skew import lookup
 from keyfold.sources.scratch import materialize
 
 # White space, as the inside of a regular expression's character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
-# A screen is a Bloom filter of at most this many 64-bit words. Up to 16 million keys it stops 96% of the other rows.
-_SCREEN_WORDS = 2**21
 
 
 def whole_text() -> Column:
@@ -43,25 +41,13 @@ def parts_for(spark: SparkSession, rows: int, rows_per_part: int) -> int:
     return max(3 * int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / rows_per_part))
 
 
-def screen(rows: DataFrame, wanted: DataFrame, key: str, passing: bool = True) -> DataFrame:
-    """The rows whose key may be in ``wanted``, or with ``passing`` off all the others. No row is shuffled.
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows that name a document by ``row_key``, each with its ``text``.
 
-    Put before an exact join, this keeps most texts out of its shuffle. The broadcast Bloom filter has a fixed greatest
-    size; with ever more wanted keys it lets more rows pass, and it never stops a wanted one.
+    Texts that aren't wanted are screened out and repeated rows are folded, so only the wanted ones are shuffled, once.
     """
-    bits = F.xxhash64(F.lit("screen"), key)
-    word = F.pmod(bits, F.lit(_SCREEN_WORDS))
-    places = [F.shiftright(bits, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50)]
-    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places])
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == words["_word"]) & (words["_bits"].bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), is_set, "left_semi" if passing else "left_anti")
-
-
-def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Rows that name a document by ``row_key``, with its ``text``; once for each time that the document is repeated."""
-    texts = screen(docs.select("doc_id", "text"), wanted.select("row_key.doc_id"), "doc_id")
-    return lookup(texts.select(row_key(), whole_text().alias("text")), wanted, ["row_key"], "inner")
+    texts = screen(docs.select("doc_id", "text"), wanted.select("row_key.doc_id"), ["doc_id"])
+    return wanted.join(texts.select(row_key(), whole_text().alias("text")).dropDuplicates(["row_key"]), "row_key")
 
 
 def sample_documents(docs: DataFrame, size: int, seed: int, labels: DataFrame | None = None) -> DataFrame:
@@ -88,7 +74,7 @@ def keep_only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     contested = materialize(per_key.where((F.col("rows") > 1) | ~F.col("kept")))
     packed = docs.select(row_key(), F.struct(*columns(docs.columns)).alias("document"))
     dropped = contested.where(~F.col("kept")).select("row_key")
-    staying = lookup(screen(packed, contested, "row_key"), dropped, ["row_key"], "left_anti")
+    staying = lookup(screen(packed, contested, ["row_key"]), dropped, ["row_key"], "left_anti")
     place = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64(row_text(["document"]))))
     once = staying.withColumn("place", place).where(F.col("place") == 1).drop("place")
-    return screen(packed, contested, "row_key", passing=False).unionByName(once).select("document.*")
+    return screen(packed, contested, ["row_key"], passing=False).unionByName(once).select("document.*")

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.documents import WHITE_SPACE, keep_only, parts_for, row_key, screen, whole_text, with_texts
+from keyfold.llm.documents import WHITE_SPACE, keep_only, parts_for, row_key, whole_text, with_texts
 from keyfold.llm.fuse_filter import FuseFilter
+from keyfold.operators.screening import among
 from keyfold.operators.skew import lookup
 from keyfold.sources.scratch import materialize, release, scratch_path
 
@@ -84,8 +85,7 @@ class Snapshot:
     def find(self, digests: DataFrame) -> DataFrame:
         """``digest``, ``row_key`` and ``normal`` text of the stored texts that have one of the digests."""
         positives = materialize(self.positives(digests))
-        entries = screen(self.docs.sparkSession.read.parquet(f"{self.path}/entries"), positives, "digest")
-        found = materialize(entries.join(positives, "digest", "left_semi"))
+        found = materialize(among(self.docs.sparkSession.read.parquet(f"{self.path}/entries"), positives, ["digest"]))
         release(positives)
         return _with_normal_texts(found, self.docs)
 

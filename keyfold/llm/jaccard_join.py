@@ -4,11 +4,11 @@
 2. Nodes that agree on a band of their MinHash signatures share a bucket. Buckets are cut into tiles of bounded size.
 3. A task compares the signatures of a tile's pairs a few values at a time, and drops a pair once its posterior chance
    of reaching the threshold is below the tolerance. A pair belongs to the first band that it agrees on.
-4. Only the nodes of surviving pairs have their shingles fetched, and these pairs are verified exactly.
+4. Only the nodes of surviving pairs have their texts fetched, and these pairs are verified exactly.
 5. A tile reports per node its number of links and one link that keeps it connected. Pairs never become rows.
 
-No bucket is capped. In a crowded one, the nodes that lie close to a common pivot are certainly linked to each other,
-so those links are counted without comparing pairs.
+No bucket is capped. A large group of near copies would crowd a bucket in every band, so it is gathered into one bucket
+of its own. Its nodes that lie close to a common pivot are certainly linked, and are counted without being compared.
 """
 
 from __future__ import annotations
@@ -24,16 +24,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from keyfold.llm.arrays import in_batches, sorted_groups
-from keyfold.llm.documents import keep_only, row_key, screen, whole_text, with_texts, words_of
+from keyfold.llm.documents import keep_only, row_key, whole_text, with_texts, words_of
 from keyfold.llm.minhash import Similarity, least_connected
 from keyfold.operators.clusters import connected_clusters
+from keyfold.operators.screening import screen
 from keyfold.operators.skew import lookup
 from keyfold.sources.scratch import materialize, release
 
 # A tile sets one block of a bucket against another. A block has about so many nodes, or so many shingles, at most.
-BLOCK_NODES = 512
+BLOCK_NODES = 256
 BLOCK_SHINGLES = 400_000
 
+# A node joins the gathering round a hub that it meets in so many crowded buckets. That bucket has no band of its own.
+_MEETINGS = 3
+_GATHERED = -1
 _CANDIDATES = pa.schema({"tile": pa.int64(), "node": pa.int64(), "partners": pa.binary()})
 _LINKS = pa.schema({"node": pa.int64(), "hub": pa.int64(), "links": pa.int64()})
 
@@ -60,11 +64,11 @@ def similar_documents(
     nodes = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
 
     members = _bucket_members(nodes, similarity)
-    cliques = _cliques(members.where(F.col("crowd") > block_nodes), nodes, docs, similarity)
-    candidates = materialize(_prune(_tiles(members, cliques, block_nodes), similarity))
-    verified = _verify(candidates, _shingle_sets(candidates, nodes, docs, similarity), similarity)
-    links = materialize(verified.unionByName(_clique_links(cliques)))
-    release(members, cliques, candidates)
+    gathered = _gatherings(members.where(F.col("crowd") > block_nodes), nodes, docs, similarity)
+    survivors = _prune(_tiles(members, gathered, block_nodes), similarity)
+    candidates = materialize(lookup(survivors, nodes.select("node", "copies", "first.row_key"), ["node"]))
+    links = materialize(_verify(with_texts(candidates, docs), similarity).unionByName(_certain_links(gathered)))
+    release(members, gathered, candidates)
 
     found = links.groupBy("node").agg(F.sum("links").alias("links")).join(connected_clusters(links), "node", "left")
     counted = lookup(nodes, found, ["node"]).select(
@@ -103,50 +107,58 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     # Near copies meet again in most bands. Of buckets with the same nodes, only the first has pairs of its own.
     same_nodes = buckets.where(F.col("crowd") > 1).groupBy("crowd", "hub", "roster")
     needed = materialize(same_nodes.agg(F.min_by("bucket", "band").alias("bucket"), F.min("band").alias("band")))
-    members = materialize(lookup(screen(entries, needed, "bucket"), needed.drop("roster"), ["bucket", "band"], "inner"))
+    members = materialize(lookup(screen(entries, needed, ["bucket"]), needed, ["bucket", "band"], "inner"))
     release(needed)
     return members
 
 
-def _cliques(crowded: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node``, ``copies`` and ``clique`` for groups in crowded buckets whose nodes are all similar to each other.
+def _gatherings(crowded: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that often meet one hub in crowded buckets, with that ``gathering`` and whether each ``is_close``.
 
-    Nodes gather round the usual hub of their buckets, and their pivot P is the shingles that most of them have. If two
-    sets lack a and b of these and have x and y others, their similarity is at least (|P| - a - b) / (|P| + x + y).
-    That reaches a threshold t whenever both a + t x and b + t y are at most (1 - t) |P| / 2.
+    The pivot P of a gathering is the shingles that most of its nodes have. If two sets lack a and b of these and have
+    x and y others, their similarity is at least (|P| - a - b) / (|P| + x + y). That reaches a threshold t whenever both
+    are close, which means that a + t x and b + t y are at most (1 - t) |P| / 2.
     """
-    if crowded.isEmpty():
-        return materialize(nodes.select("node", "copies", F.col("node").alias("clique")).limit(0))
-    anchors = materialize(crowded.groupBy("node").agg(F.mode("hub", deterministic=True).alias("clique")))
-    sets = materialize(lookup(_shingle_sets(anchors, nodes, docs, similarity), anchors, ["node"]))
-    holders = sets.select("clique", F.explode("shingles").alias("shingle")).groupBy("clique", "shingle").count()
-    counted = lookup(holders, anchors.groupBy("clique").agg(F.count("*").alias("gathered")), ["clique"])
-    usual = counted.where(2 * F.col("count") > F.col("gathered"))
+    meetings = crowded.groupBy("node", "hub").count().where(F.col("count") >= _MEETINGS)
+    usual_hubs = meetings.groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("gathering"))
+    described = nodes.select("node", "size", "signature", "copies", "first.row_key")
+    gathered = materialize(described.join(usual_hubs, "node").withColumn("is_close", F.lit(False)))
+    if gathered.isEmpty():
+        return gathered
+    sets = materialize(with_texts(gathered, docs).withColumn("shingles", _shingles(similarity)).drop("text"))
+    holders = sets.select("gathering", F.explode("shingles").alias("shingle")).groupBy("gathering", "shingle").count()
+    counted = lookup(holders, gathered.groupBy("gathering").agg(F.count("*").alias("nodes")), ["gathering"])
+    usual = counted.where(2 * F.col("count") > F.col("nodes"))
     # A pivot is at most twice as large as the mean of its sets.
-    pivots = usual.groupBy("clique").agg(F.collect_list("shingle").alias("pivot"))
-    shared = F.array_intersect("shingles", "pivot")
-    own, pivot, common = (F.size(each).cast("bigint") for each in ("shingles", "pivot", shared))
+    pivots = usual.groupBy("gathering").agg(F.collect_list("shingle").alias("pivot"))
+    pivot, common = (F.size(each).cast("bigint") for each in ("pivot", F.array_intersect("shingles", "pivot")))
     above, below = similarity.threshold.as_integer_ratio()
-    is_close = 2 * (below * (pivot - common) + above * (own - common)) <= (below - above) * pivot
-    cliques = materialize(lookup(sets, pivots, ["clique"], "inner").where(is_close).select("node", "copies", "clique"))
-    release(anchors, sets)
-    return cliques
+    is_close = 2 * (below * (pivot - common) + above * (F.col("size") - common)) <= (below - above) * pivot
+    measured = lookup(sets, pivots, ["gathering"]).withColumn("is_close", F.col("pivot").isNotNull() & is_close)
+    result = materialize(measured.select(gathered.columns))
+    release(gathered, sets)
+    return result
 
 
-def _clique_links(cliques: DataFrame) -> DataFrame:
-    totals = cliques.groupBy("clique").agg(F.min("node").alias("hub"), F.sum("copies").alias("total"))
-    return lookup(cliques, totals, ["clique"]).select("node", "hub", (F.col("total") - F.col("copies")).alias("links"))
+def _certain_links(gathered: DataFrame) -> DataFrame:
+    close = gathered.where("is_close")
+    totals = close.groupBy("gathering").agg(F.min("node").alias("hub"), F.sum("copies").alias("total"))
+    return lookup(close, totals, ["gathering"]).select("node", "hub", (F.col("total") - F.col("copies")).alias("links"))
 
 
-def _tiles(members: DataFrame, cliques: DataFrame, block_nodes: int) -> DataFrame:
+def _tiles(members: DataFrame, gathered: DataFrame, block_nodes: int) -> DataFrame:
     """Each member once for every ``tile`` that its block takes part in, on the left, on the right or on both sides.
 
-    The largest clique of a bucket gets the last blocks, which are set against the others but not against each other.
+    Pairs of the same ``kin`` are settled elsewhere: those of a gathering in its own bucket, and there the close ones by
+    their pivot. A bucket's largest kin gets the last blocks, which are set against the others but not each other.
     """
-    bucket = ["bucket", "band"]
-    members = lookup(members, cliques.drop("copies"), ["node"])
-    groups = members.groupBy(*bucket, "clique").agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
-    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("nodes", "clique", "shingles"))).alias("core")
+    bucket, carried = ["bucket", "band"], ["node", "size", "signature"]
+    kin = gathered.select("node", F.col("gathering").alias("kin"))
+    close_kin = F.when(F.col("is_close"), F.col("gathering"))
+    own_buckets = gathered.select("gathering", F.lit(_GATHERED), *carried, close_kin)
+    members = lookup(members.select(*bucket, *carried), kin, ["node"]).union(own_buckets)
+    groups = members.groupBy(*bucket, "kin").agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
+    largest = F.max(F.when(F.col("kin").isNotNull(), F.struct("nodes", "kin", "shingles"))).alias("core")
     totals = groups.groupBy(bucket).agg(F.sum("nodes").alias("nodes"), F.sum("shingles").alias("shingles"), largest)
 
     def blocks(nodes: Column, shingles: Column) -> Column:
@@ -155,12 +167,12 @@ def _tiles(members: DataFrame, cliques: DataFrame, block_nodes: int) -> DataFram
     core_nodes, core_shingles = (F.coalesce(name, F.lit(0)) for name in ("core.nodes", "core.shingles"))
     layouts = totals.select(
         *bucket,
-        F.col("core.clique").alias("core"),
+        F.col("core.kin").alias("core"),
         blocks(core_nodes, core_shingles).alias("core_blocks"),
         blocks(F.col("nodes") - core_nodes, F.col("shingles") - core_shingles).alias("outer_blocks"),
     ).where(F.col("outer_blocks") > 0)
 
-    in_core, outer, core = F.col("clique") == F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
+    in_core, outer, core = F.col("kin") == F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
     own = F.when(in_core, outer + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), outer))
     others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
     placed = lookup(members, layouts, bucket, "inner").select("*", own.alias("own"), F.explode(others).alias("other"))
@@ -169,6 +181,8 @@ def _tiles(members: DataFrame, cliques: DataFrame, block_nodes: int) -> DataFram
         "node",
         "band",
         "signature",
+        # Node numbers are never negative, so this makes a node without kin a kin of its own.
+        F.coalesce("kin", -1 - F.col("node")).alias("kin"),
         (F.col("own") <= F.col("other")).alias("on_left"),
         (F.col("own") >= F.col("other")).alias("on_right"),
     )
@@ -180,7 +194,10 @@ def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     def survivors(tile: dict[str, list]) -> Iterable[tuple]:
         signatures = np.frombuffer(b"".join(tile["signature"]), "<u2").reshape(len(tile["node"]), -1)
         left, right = np.flatnonzero(tile["on_left"]), np.flatnonzero(tile["on_right"])
-        owned = similarity.first_met_in(tile["band"][0], signatures, left, right)
+        kin, band = np.array(tile["kin"]), tile["band"][0]
+        owned = kin[left, None] != kin[right]
+        if band != _GATHERED:
+            owned &= similarity.first_met_in(band, signatures, left, right)
         rows, columns = np.nonzero(np.triu(owned, 1) if np.array_equal(left, right) else owned)
         pairs = similarity.prune(signatures, np.column_stack([left[rows], right[columns]]))
         partners = np.zeros((len(signatures), len(signatures)), bool)
@@ -189,22 +206,29 @@ def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         bits = np.packbits(partners[np.ix_(involved, involved)], axis=1)
         return [(tile["tile"][0], tile["node"][row], row_bits.tobytes()) for row, row_bits in zip(involved, bits)]
 
-    return _map_tiles(tiles, survivors, _CANDIDATES)
+    return _map_tiles(_by_tile(tiles), survivors, _CANDIDATES)
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked ``node``: the documents behind its ``links`` there, and the least node it is connected to."""
 
     def linked(tile: dict[str, list]) -> Iterable[tuple]:
         nodes, copies = np.array(tile["node"]), np.array(tile["copies"])
         bits = np.frombuffer(b"".join(tile["partners"]), np.uint8).reshape(len(nodes), -1)
-        pairs = similarity.verify(tile["shingles"], np.argwhere(np.unpackbits(bits, axis=1)))
+        sets = [similarity.shingles(words.view(np.uint64)) for words in tile["words"]]
+        pairs = similarity.verify(sets, np.argwhere(np.unpackbits(bits, axis=1)))
         links = np.zeros(len(nodes), np.int64)
         np.add.at(links, pairs.ravel(), copies[pairs[:, ::-1]].ravel())
         hubs = nodes[least_connected(pairs, len(nodes))]
         return zip(*(values[links > 0].tolist() for values in (nodes, hubs, links)))
 
-    return _map_tiles(lookup(candidates, sets, ["node"], "inner"), linked, _LINKS)
+    # Texts are half the size of their hashes in a shuffle, so they are hashed after it.
+    hashed = _by_tile(candidates).select("tile", "node", "copies", "partners", _word_hashes().alias("words"))
+    return _map_tiles(hashed, linked, _LINKS)
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition("tile").sortWithinPartitions("tile", "node")
 
 
 def _map_tiles(rows: DataFrame, work: Callable[[dict[str, list]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
@@ -213,8 +237,7 @@ def _map_tiles(rows: DataFrame, work: Callable[[dict[str, list]], Iterable[tuple
     def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return in_batches((row for tile in sorted_groups(batches, "tile") for row in work(tile)), schema)
 
-    in_order = rows.repartition("tile").sortWithinPartitions("tile", "node")
-    return in_order.mapInArrow(each_tile, from_arrow_schema(schema))
+    return rows.mapInArrow(each_tile, from_arrow_schema(schema))
 
 
 def _sketch(similarity: Similarity) -> Column:
@@ -231,16 +254,14 @@ def _sketch(similarity: Similarity) -> Column:
     return sketch(_word_hashes())
 
 
-def _shingle_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node``, ``copies`` and ``shingles`` of the wanted nodes, made again from one document of each."""
+def _shingles(similarity: Similarity) -> Column:
+    """The shingle set of ``text``."""
 
     @F.arrow_udf("array<bigint>")
     def shingles(words: pa.Array) -> pa.Array:
         return pa.array([each.view(np.int64) for each in _each_set(words, similarity)], pa.list_(pa.int64()))
 
-    chosen = nodes.join(wanted.select("node").distinct(), "node").select("node", "copies", "first.row_key")
-    texts = with_texts(chosen, docs).select("node", "copies", "text").distinct()
-    return texts.select("node", "copies", shingles(_word_hashes()).alias("shingles"))
+    return shingles(_word_hashes())
 
 
 def _word_hashes() -> Column:

@@ -35,7 +35,7 @@ def train_quality_model(
         return pa.array([text.tobytes() for some in chunks for text in some], pa.binary())
 
     chosen = materialize(sample_documents(docs, sample_size, seed, labels))
-    examples = with_texts(chosen, docs).select("row_key.*", "label", chunks_of("text").alias("chunks")).distinct()
+    examples = with_texts(chosen, docs).select("row_key.*", "label", chunks_of("text").alias("chunks"))
     sample = examples.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
     release(chosen)
     targets = sample["label"].to_numpy()

@@ -56,6 +56,9 @@ def families():
     # 104 words make 100 shingles, of which the first 84 words hold exactly 80.
     borderline = [text[:kept] for text in (words(chance, 104) for _ in range(20)) for kept in (104, 84, 83)]
     sharing = [passage + words(chance, chance.randrange(4, 30)) for _ in range(60)]
+    # A second crowd is near enough to the first to share buckets with it.
+    neighbour = edited(chance, centre, 8)
+    crowd += [edited(chance, neighbour, chance.choice([1, 1, 3])) for _ in range(60)]
     return numbered(chance, crowd + crowd[:20] + chain + borderline + sharing)
 
 
