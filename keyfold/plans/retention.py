@@ -65,6 +65,7 @@ def erase(table: KeyedTable, values: DataFrame) -> Erasure:
     """Physically remove every row and entry, live or not, that has one of the given values of some key columns.
 
     The index goes first, so a stop in between leaves nothing readable. Only folders that hold such rows are rewritten.
+    Datasets that jobs keep with the table, such as a quarantine, are not searched.
     """
     if table.history_store.attached:
         raise KeyfoldError(f"Table {table.name} reads rows in place from {table.history_store.attached}; load a copy")

@@ -1,8 +1,10 @@
 """Helpers for building small DataFrames and comparing results."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -87,20 +89,25 @@ def executed_plan(result):
 
 
 def shuffled_by(spark, action):
-    """The ``rows`` and the ``size`` in bytes that all Spark jobs of an action write to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-
-    def next_stage():
-        spark.range(1).collect()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().jobsList(None).head().stageIds().head()
-
-    first = next_stage()
-    action()
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in range(first, next_stage())]
+    """The ``rows`` and the ``size`` in bytes that all jobs of an action write to shuffles, by Spark's event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        target = jvm.java.net.URI(Path(folder).as_uri())
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), target, plain)
+        logger.start()
+        context.addSparkListener(logger)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+    written = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
     return SimpleNamespace(
-        rows=sum(stage.shuffleWriteRecords() for stage in stages),
-        size=sum(stage.shuffleWriteBytes() for stage in stages),
+        rows=sum(task["Shuffle Records Written"] for task in written),
+        size=sum(task["Shuffle Bytes Written"] for task in written),
     )
 
 
