@@ -69,14 +69,17 @@ def repeat_documents(drawn: DataFrame) -> DataFrame:
     return drawn.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")
 
 
-def mix_sources(docs: DataFrame, weights: Weights, budget: float, max_repeats: float, seed: int = 0) -> DataFrame:
-    """The documents, with all their columns, each as often as a mixture by word counts takes it.
+def mix_sources(
+    docs: DataFrame, weights: Weights, budget: float, max_repeats: float, seed: int = 0, size: Column | None = None
+) -> DataFrame:
+    """The documents, with all their columns, each as often as a mixture by ``size``, or else by words, takes it.
 
     Null and empty texts have size 0 and share their source's rate. Repeated rows count and are taken each on its own.
     Texts may have any length, other columns any name, and an empty table gives no rows. While the plan is small
     enough to broadcast, no document is shuffled.
     """
-    return repeat_documents(draw_copies(docs, plan_mixture(docs, word_count(), weights, budget, max_repeats), seed))
+    plan = plan_mixture(docs, word_count() if size is None else size, weights, budget, max_repeats)
+    return repeat_documents(draw_copies(docs, plan, seed))
 
 
 def _weight(weights: Weights) -> Column:
