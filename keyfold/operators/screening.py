@@ -47,3 +47,8 @@ def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFr
         return lookup(rows, unwanted, keys, "left_anti")
     cleared = lookup(screen(rows, unwanted, keys), unwanted, keys, "left_anti")
     return screen(rows, unwanted, keys, passing=False).unionByName(cleared)
+
+
+def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` of rows, such as a stream's increment, in a table that is far larger than they are."""
+    return lookup(rows, table if fits_broadcast(table) else screen(table, rows, keys), keys)

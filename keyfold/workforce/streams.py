@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.columns import FOLDER, STAMP, key_list
 from keyfold.operators.index import index_entries
-from keyfold.operators.screening import screen
-from keyfold.operators.skew import lookup
+from keyfold.operators.screening import lookup_few
 from keyfold.operators.snapshot import current_values
 from keyfold.sources.scratch import materialize
 from keyfold.streaming.landing import Landing
@@ -95,7 +94,7 @@ def stream_snapshot_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     holders = materialize(employees.withColumn("holder_found", F.lit(True)))
 
     def add_holder(changes: DataFrame) -> DataFrame:
-        return lookup(changes, screen(holders, changes, ["emp_id"]), ["emp_id"]).fillna({"holder_found": False})
+        return lookup_few(changes, holders, ["emp_id"]).fillna({"holder_found": False})
 
     replay, output = replay_badges(spark, data_dir, "emp_id"), new_history(spark, "enriched")
     replay.run(Landing(replay.stream, BADGE_LOG.id, BADGE_LOG.received_at, output, add_holder).writer())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keyfold import KeyedTable
 from keyfold.functions.columns import FOLDER, STAMP
+from keyfold.operators.screening import lookup_few
 from keyfold.sources.dataset import Dataset
 from keyfold.sources.history import History
 from keyfold.streaming import runner
@@ -150,7 +151,7 @@ def test_older_changes_in_a_stream_with_fresh_progress_neither_replace_a_row_nor
     assert table.companion("ORDER").read().columns == ["badge_code", "changed_at", "change_id"]
 
 
-@pytest.mark.parametrize("kind", ["table", "totals", "bursts"])
+@pytest.mark.parametrize("kind", ["table", "totals", "bursts", "lookup"])
 def test_a_small_increment_does_not_shuffle_what_is_stored(spark, tmp_path, kind):
     changes = spark.range(20_003).selectExpr(
         "id AS change_id",
@@ -163,10 +164,17 @@ def test_a_small_increment_does_not_shuffle_what_is_stored(spark, tmp_path, kind
     changes.where("change_id < 20000").write.parquet(inbox)
     stream = spark.readStream.schema(changes.schema).parquet(inbox)
     seen, bursts = (History(spark, str(tmp_path / name)) for name in ("seen", "bursts"))
+
+    def add_holder(increment):
+        # Only adaptive execution splits a hot key of the lookup.
+        assert increment.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        return lookup_few(increment, changes.select("badge_code", F.col("change_id").alias("holder")), ["badge_code"])
+
     job = {
         "table": lambda: apply_changes(stream, BADGE_LOG, KeyedTable(spark, str(tmp_path), "badge", BADGE_LOG.keys)),
         "totals": lambda: site_totals(stream, tmp_path)[0],
         "bursts": lambda: track_bursts(stream, BADGE_LOG, streams.BURST_GAP, seen, bursts),
+        "lookup": lambda: Landing(stream, BADGE_LOG.id, BADGE_LOG.changed_at, seen, add_holder).writer(),
     }[kind]()
     start(job, progress).awaitTermination()
     changes.where("change_id >= 20000").write.parquet(inbox, mode="append")
