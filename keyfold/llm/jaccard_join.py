@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from keyfold.llm.arrays import in_batches, sorted_groups
 from keyfold.llm.documents import keep_only, row_key, whole_text, with_texts, words_of
 from keyfold.llm.minhash import Similarity, least_connected
+from keyfold.llm.workers import prefer_small_batches
 from keyfold.operators.clusters import connected_clusters
 from keyfold.operators.screening import screen
 from keyfold.operators.skew import lookup
@@ -56,6 +57,7 @@ def similar_documents(
     null, empty and blank texts to each other. Texts may have any length, other columns are ignored, and an empty table
     gives no rows. ``block_nodes`` has no effect on the result.
     """
+    prefer_small_batches(docs.sparkSession)
     similarity = similarity or Similarity()
     sketches = materialize(docs.select(row_key(), _sketch(similarity).alias("sketch")).select("row_key", "sketch.*"))
     preference = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
@@ -176,8 +178,10 @@ def _tiles(members: DataFrame, gathered: DataFrame, block_nodes: int) -> DataFra
     own = F.when(in_core, outer + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), outer))
     others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
     placed = lookup(members, layouts, bucket, "inner").select("*", own.alias("own"), F.explode(others).alias("other"))
+    # The tiles of a bucket get consecutive numbers, and so go to the tasks in turn.
+    low, high = F.least("own", "other"), F.greatest("own", "other")
     return placed.select(
-        F.xxhash64(*bucket, F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
+        (F.shiftrightunsigned(F.xxhash64(*bucket), 2) + F.shiftright(high * (high + 1), 1) + low).alias("tile"),
         "node",
         "band",
         "signature",
@@ -228,7 +232,8 @@ def _verify(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition("tile").sortWithinPartitions("tile", "node")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, (F.col("tile") % tasks).cast("int")).sortWithinPartitions("tile", "node")
 
 
 def _map_tiles(rows: DataFrame, work: Callable[[dict[str, list]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Helpers that are costly to build, and so are shared by all tasks that one Python worker runs for a job."""
+"""What Python workers hold in memory: small batches of texts, and helpers that are too costly to build per task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,17 @@ from pyspark.sql import SparkSession
 
 Helper = TypeVar("Helper")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 6 MiB at a time, unless the session has a size of its own. No result depends on it.
+
+    A batch exists several times over outside the executor's heap, and Spark's default is ten times as large.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 6 * 2**20)
+
 
 def once_per_worker(spark: SparkSession, build: Callable[[str], Helper], definition: str) -> Callable[[], Helper]:
     """A function for tasks that gives ``build(definition)``.
