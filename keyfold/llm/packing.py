@@ -20,7 +20,7 @@ from keyfold.llm.differencing import fill_windows
 from keyfold.llm.documents import whole_text
 from keyfold.llm.token_ids import Encoder
 from keyfold.llm.vocabulary import read_definition
-from keyfold.llm.workers import once_per_worker
+from keyfold.llm.workers import once_per_worker, prefer_small_batches
 
 # Pieces are packed whenever they would fill this many sequences, which bounds a task's memory.
 POOL_SEQUENCES = 1024
@@ -57,6 +57,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     A null or empty text is just ``end_id``, a null ``doc_id`` stays null, and repeated rows are packed once each.
     Texts may have any length, other columns are ignored, and an empty table gives no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     encoder = once_per_worker(docs.sparkSession, Encoder, read_definition(tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
