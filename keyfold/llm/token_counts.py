@@ -3,6 +3,8 @@
 Texts are cut into short chunks, and thousands of chunks step through the table side by side. Each yields a state map:
 for every state in which it can be entered, the state in which it is left and the tokens emitted meanwhile. A parallel
 prefix scan composes the maps, which gives the true state and the running count at the end of every chunk.
+
+A text is one row, so all its chunks lie in one task. The scan runs there, over whole arrays, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from keyfold.llm.arrays import offsets_of, spread, text_bytes
 from keyfold.llm.documents import whole_text
 from keyfold.llm.transducer import END, SYMBOLS, Transducer
 from keyfold.llm.vocabulary import Vocabulary, read_definition
-from keyfold.llm.workers import once_per_worker
+from keyfold.llm.workers import once_per_worker, prefer_small_batches
 
 CHUNK_BYTES = 128
 # A worker's table starts afresh once it has this many states, which bounds its memory and changes no count.
@@ -27,6 +29,8 @@ _LOOK_BACK = 24
 _FARTHEST_GUESS = 256
 # A transition is one number: its state and symbol, then its target, then the tokens that it emits.
 _TARGET_BITS, _COUNT_BITS = 22, 10
+_KEY_SHIFT = _TARGET_BITS + _COUNT_BITS
+_STATES = 2**_TARGET_BITS
 
 
 class TransitionTable:
@@ -56,17 +60,17 @@ class TransitionTable:
         for row in symbols:
             transitions = self._transitions(states * SYMBOLS + row)
             counts += transitions & (2**_COUNT_BITS - 1)
-            states = (transitions >> _COUNT_BITS) & (2**_TARGET_BITS - 1)
+            states = (transitions >> _COUNT_BITS) & (_STATES - 1)
         return states, counts
 
     def _transitions(self, keys: np.ndarray) -> np.ndarray:
         places = self._home(keys)
         found = self._slots[places]
-        unsettled = np.flatnonzero(found >> (_TARGET_BITS + _COUNT_BITS) != keys)
+        unsettled = np.flatnonzero(found >> _KEY_SHIFT != keys)
         probing, distance = unsettled[found[unsettled] >= 0], 1
         while len(probing):
             found[probing] = seen = self._slots.take(places[probing] + distance, mode="wrap")
-            probing = probing[(seen >= 0) & (seen >> (_TARGET_BITS + _COUNT_BITS) != keys[probing])]
+            probing = probing[(seen >= 0) & (seen >> _KEY_SHIFT != keys[probing])]
             distance += 1
         missing = unsettled[found[unsettled] < 0]
         if len(missing):
@@ -85,7 +89,7 @@ class TransitionTable:
         if 4 * self._used > len(self._slots):
             transitions = np.concatenate([self._slots[self._slots >= 0], transitions])
             self._slots = np.full(2 ** (4 * self._used).bit_length(), -1, np.int64)
-        places = self._home(transitions >> (_TARGET_BITS + _COUNT_BITS))
+        places = self._home(transitions >> _KEY_SHIFT)
         while len(transitions):
             free = self._slots[places] < 0
             self._slots[places[free]] = transitions[free]
@@ -128,28 +132,33 @@ class TokenCounter:
         return np.diff(running[offsets_of(chunk_counts)])
 
     def _state_maps(self, symbols: np.ndarray, first_state: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The map of each chunk, in the form that ``compose_prefixes`` takes, and the states that the last leads to.
-
-        A map over all states would be enormous, so it covers those that can occur. The first is guessed from the bytes
-        before the chunk, and others are added until every state that leaves a chunk can enter the next.
+        """The map of each chunk, in the form that ``compose_prefixes`` takes, and the states that the last leads to."""
+        cases, exits, counts = self._run_possible_cases(symbols, first_state)
+        chunk, slot = spread(np.bincount(cases // _STATES))
+        is_last = chunk == symbols.shape[1] - 1
+        next_slot = slot.take(np.searchsorted(cases, (chunk + 1) * _STATES + exits), mode="clip")
+        onward, emitted = np.zeros((2, symbols.shape[1], slot.max() + 1), np.int64)
+        onward[chunk, slot], emitted[chunk, slot] = np.where(is_last, slot, next_slot), counts
+        return onward, emitted, exits[is_last]
+
+    def _run_possible_cases(self, symbols: np.ndarray, first_state: int) -> np.ndarray:
+        """Three rows: the sorted cases, each a chunk and an entry state as one number, their exits and their counts.
+
+        A map over all states would be enormous, so it covers those that can occur. One is guessed from the bytes before
+        each chunk, and others are added until every state that leaves a chunk can enter the next.
         """
-        count, width = symbols.shape[1], 2**_TARGET_BITS
-        # A case is a chunk and a state in which it is entered, as one number.
-        new = np.arange(count) * width + np.append(first_state, self._guess_exits(symbols[:, :-1]))
-        cases, exits, counts, reach = new, *self._table.run(new % width, symbols), 1
-        while len(new := np.setdiff1d(((cases // width + 1) * width + exits)[cases // width < count - 1], cases)):
+        chunk_count = symbols.shape[1]
+        waiting = np.arange(chunk_count) * _STATES + np.append(first_state, self._guess_exits(symbols[:, :-1]))
+        done, reach = np.zeros((3, 0), np.int64), 1
+        while len(waiting):
+            chunk, state = np.divmod(waiting, _STATES)
+            exits, counts = self._table.run(state, symbols.take(chunk, axis=1))
+            done = np.hstack([done, [waiting, exits, counts]])
+            unforeseen = np.setdiff1d((chunk + 1) * _STATES + exits, done[0])
             # A wrong guess repeats itself through a periodic text, so each new state is tried ever farther ahead.
-            new = np.setdiff1d(new[:, None] + np.arange(reach) * width, cases)
-            new, reach = new[new // width < count], min(2 * reach, _FARTHEST_GUESS)
-            more = new, *self._table.run(new % width, symbols[:, new // width])
-            cases, exits, counts = (np.concatenate(pair) for pair in zip((cases, exits, counts), more))
-        order = np.argsort(cases)
-        cases, exits, counts = cases[order], exits[order], counts[order]
-        chunk, slot = spread(np.bincount(cases // width))
-        next_slot = slot.take(np.searchsorted(cases, (chunk + 1) * width + exits), mode="clip")
-        onward, emitted = np.zeros((2, count, slot.max() + 1), np.int64)
-        onward[chunk, slot], emitted[chunk, slot] = np.where(chunk < count - 1, next_slot, slot), counts
-        return onward, emitted, exits[chunk == count - 1]
+            ahead = np.setdiff1d(unforeseen[:, None] + np.arange(reach) * _STATES, done[0])
+            waiting, reach = ahead[ahead < chunk_count * _STATES], min(2 * reach, _FARTHEST_GUESS)
+        return done[:, np.argsort(done[0])]
 
     def _guess_exits(self, symbols: np.ndarray) -> np.ndarray:
         """The state after the last few bytes of each chunk, read from their last space on as if a text began there."""
@@ -179,6 +188,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str) -> Colum
 
     The string of a special token inside the text counts as that one token, and invalid UTF-8 as U+FFFD.
     """
+    prefer_small_batches(spark)
     counter = once_per_worker(spark, TokenCounter, read_definition(tokenizer_path))
 
     @F.arrow_udf("bigint")
