@@ -8,35 +8,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.arrays import cut_bytes, slices, text_bytes
+from keyfold.llm.arrays import cut_bytes, text_bytes
 from keyfold.llm.descent import descend, sigmoid
 from keyfold.llm.documents import sample_documents, whole_text, with_texts
 from keyfold.llm.label_model import LabelModel
-from keyfold.llm.voters import COMMON_VOTERS, Lexicon, Texts, Voter
+from keyfold.llm.terms import Features, collect_features, draw_lexicons, tally_terms, telling_terms
+from keyfold.llm.voters import COMMON_VOTERS, Texts, Voter
+from keyfold.llm.workers import prefer_small_batches
+from keyfold.session import side_by_side
 from keyfold.sources.scratch import materialize, release
 
 # The lexicons and the classifier are fitted on at most so many labelled documents, and as many of the whole corpus.
 TRAINING_DOCUMENTS = 8192
-# They hold at most so many terms: whole words, and stems of these lengths.
-MAX_TERMS = 4096
-STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
-_SLICE_BYTES = 2**21
-_PENALTY = 0.002
+_FOLDS = 4
+_PENALTY = 0.01
 _STEPS = 400
 
 
 class ToxicityModel(NamedTuple):
-    """A logistic regression on the square roots of the shares that terms have of a text's words, and its teachers."""
+    """A logistic regression on the ``Texts.features`` of some terms, and the voters and label model that taught it."""
 
     terms: tuple[str, ...]
     weights: np.ndarray
@@ -46,8 +46,11 @@ class ToxicityModel(NamedTuple):
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each whole text is toxic."""
-        text, term, value = _features(Texts(texts), self.terms)
-        return sigmoid(self.bias + np.bincount(text, self.weights[term] * value, len(texts)))
+        log_odds = np.full(len(texts), self.bias)
+        for run, some in Texts.in_slices(texts):
+            text, term, value = some.features(self.terms)
+            np.add.at(log_odds[run], text, self.weights[term] * value)
+        return sigmoid(log_odds)
 
 
 def train_toxicity_model(
@@ -59,27 +62,25 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Train from voters and ``labels`` (``doc_id``, ``label`` of 0 or 1), of which there may be few or none.
 
-    Null labels and labels of unknown documents are ignored. Repeated rows each vote, but count once in the sample. If
-    nothing speaks for toxicity, as in an empty table, every text scores near 0.
+    Null labels and labels of unknown documents are ignored, as are other columns. Repeated rows each vote, but count
+    once in the sample. If nothing speaks for toxicity, as in an empty table, every text scores near 0.
     """
-    labelled, anyone = (sample_documents(docs, sample_size, seed + 1, known) for known in (labels, None))
+    prefer_small_batches(docs.sparkSession)
+    labelled, anyone = (sample_documents(docs, sample_size, seed, known) for known in (labels, None))
     chosen = materialize(labelled.union(anyone).groupBy("row_key").agg(F.max("label").alias("label")))
-    sample = materialize(with_texts(chosen, docs).withColumn("text", F.make_valid_utf8("text")).distinct())
+    sample = materialize(with_texts(chosen, docs).withColumn("text", F.make_valid_utf8("text")))
 
-    drawn = _telling_terms(sample.where(F.col("label").isNotNull()))
-    voters = (*voters, *_as_lexicons(drawn))
-    votes = _votes(voters)
-    sample_voted = materialize(sample.withColumn("votes", votes))
-    label_model = _fit_label_model(docs.select(votes.alias("votes")), sample_voted, len(voters))
+    voters, anchors = _with_drawn_lexicons(voters, sample.where(F.col("label").isNotNull()))
+    label_model = _fit_label_model(docs.select(_votes(voters).alias("votes")), anchors, len(voters))
 
     @F.arrow_udf("double")
-    def posterior(cast: pa.Array) -> pa.Array:
-        return pa.array(label_model.posteriors(text_bytes(cast)[0].reshape(len(cast), len(voters))))
+    def posterior(votes: pa.Array) -> pa.Array:
+        return pa.array(label_model.posteriors(text_bytes(votes)[0].reshape(len(votes), len(voters))))
 
-    taught = sample_voted.select("row_key", "text", F.coalesce("label", posterior("votes")).alias("label"))
-    terms = _telling_terms(taught)
-    weights, bias = _fit_classifier(taught, terms)
-    release(chosen, sample, sample_voted)
+    taught = materialize(sample.select("text", F.coalesce("label", posterior(_votes(voters))).alias("label")))
+    terms = telling_terms(tally_terms(taught))
+    weights, bias = _fit_classifier(collect_features(taught, terms), len(terms))
+    release(chosen, sample, taught)
     return ToxicityModel(terms, weights, bias, voters, label_model)
 
 
@@ -88,28 +89,47 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([model.probabilities(texts[run]) for run in slices(texts, _SLICE_BYTES)]))
+        return pa.array(model.probabilities(texts))
 
     return score(F.make_valid_utf8(text))
 
 
+def _with_drawn_lexicons(voters: Sequence[Voter], labelled: DataFrame) -> tuple[tuple[Voter, ...], DataFrame]:
+    """The voters and the lexicons that labelled examples yield, and the ``votes`` and ``label`` of those examples.
+
+    Lexicons look infallible on the examples they were drawn from, so each fold is voted on by those of the others.
+    """
+    labelled = labelled.withColumn("fold", F.pmod(F.hash("row_key"), F.lit(_FOLDS)))
+    folds = [labelled.where(F.col("fold") == number) for number in range(_FOLDS)]
+    per_fold = (tally_terms(fold).withColumn("fold", F.lit(number)) for number, fold in enumerate(folds))
+    tallies = materialize(reduce(DataFrame.union, per_fold))
+
+    def voters_without(number: int | None) -> tuple[Voter, ...]:
+        is_other = ~F.col("fold").eqNullSafe(number)
+        return (*voters, *draw_lexicons(labelled.where(is_other), tallies.where(is_other)))
+
+    complete, *blind = side_by_side(labelled.sparkSession, voters_without, [None, *range(_FOLDS)])
+    release(tallies)
+    anchors = (fold.select(_votes(others).alias("votes"), "label") for fold, others in zip(folds, blind))
+    return complete, reduce(DataFrame.union, anchors)
+
+
 def _votes(voters: Sequence[Voter]) -> Column:
     """A byte for each voter's vote on ``text``."""
 
     @F.arrow_udf("binary")
     def vote(texts: pa.Array) -> pa.Array:
-        parts = (Texts(texts[run]) for run in slices(texts, _SLICE_BYTES))
-        votes = np.vstack([np.column_stack([voter.vote(part) for voter in voters]) for part in parts])
-        return cut_bytes(votes.astype(np.uint8).ravel(), np.arange(len(texts) + 1) * len(voters)).cast(pa.binary())
+        parts = [np.column_stack([voter.vote(some) for voter in voters]) for _, some in Texts.in_slices(texts)]
+        votes = np.vstack(parts).astype(np.uint8)
+        return cut_bytes(votes.ravel(), np.arange(len(texts) + 1) * len(voters)).cast(pa.binary())
 
     return vote(F.make_valid_utf8(whole_text()))
 
 
-def _fit_label_model(corpus: DataFrame, sample: DataFrame, voter_count: int) -> LabelModel:
+def _fit_label_model(corpus: DataFrame, anchors: DataFrame, voter_count: int) -> LabelModel:
     """Only the count of each combination of votes is collected, of which there are at most 3 to the power of voters."""
-    known = sample.where(F.col("label").isNotNull()).select("votes", F.round("label").alias("label"))
-    tally = corpus.unionByName(known, allowMissingColumns=True).groupBy("votes", "label").count().toArrow()
-    tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
+    voted = corpus.unionByName(anchors.withColumn("label", F.round("label")), allowMissingColumns=True)
+    tally = voted.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = text_bytes(tally["votes"].combine_chunks())[0].reshape(-1, voter_count)
     labels, counts = tally["label"].to_numpy(), tally["count"].to_numpy().astype(float)
     # However large the corpus, the labelled documents together weigh as much as it does.
@@ -118,64 +138,16 @@ def _fit_label_model(corpus: DataFrame, sample: DataFrame, voter_count: int) ->
     return LabelModel.fit(votes, counts, labels)
 
 
-def _telling_terms(examples: DataFrame) -> tuple[str, ...]:
-    """The words and stems that mostly occur in examples whose ``label`` is 1, the surest first."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in slices(batch["text"], _SLICE_BYTES):
-                texts = Texts(batch["text"][run])
-                text, word, _ = texts.occurrences()
-                toxic = np.bincount(word, batch["label"][run].to_numpy()[text]).astype(float)
-                words = texts.words.cast(pa.string())
-                yield pa.record_batch({"word": words, "toxic": toxic, "seen": np.bincount(word)})
-
-    sums = [F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")]
-    tallies = examples.select("text", "label").mapInArrow(tally, "word string, toxic double, seen bigint")
-    stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
-    words = tallies.groupBy("word").agg(*sums).withColumn("term", F.explode(F.array("word", *stems)))
-    terms = words.where(F.col("term").isNotNull()).groupBy("term").agg(*sums)
-    # Two made-up harmless occurrences keep out terms that are merely rare.
-    ranked = terms.withColumn("sureness", F.round(F.col("toxic") / (F.col("seen") + 2), 6)).where("sureness > 0.5")
-    return tuple(row.term for row in ranked.orderBy(F.desc("sureness"), "term").limit(MAX_TERMS).collect())
-
-
-def _as_lexicons(terms: Sequence[str]) -> list[Lexicon]:
-    """One voter for the whole words, and one for the stems of each length."""
-    lexicons = [Lexicon("drawn_words", tuple(term for term in terms if not term.endswith("*")))]
-    for length in STEM_LENGTHS:
-        lexicons.append(Lexicon(f"drawn_stems_{length}", tuple(term for term in terms if term[length:] == "*")))
-    return [lexicon for lexicon in lexicons if lexicon.terms]
-
-
-def _features(texts: Texts, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    text, term, count = texts.hits(terms)
-    return text, term, np.sqrt(count / texts.lengths[text])
-
-
-def _fit_classifier(examples: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray, float]:
-    """The weights of the terms, and the bias, by penalised logistic regression on the examples' soft labels."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in slices(batch["text"], _SLICE_BYTES):
-                text, term, value = _features(Texts(batch["text"][run]), terms)
-                order = np.argsort(text, kind="stable")
-                offsets = np.searchsorted(text[order], np.arange(run.stop - run.start + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in (term, value)]
-                yield pa.record_batch([batch["label"][run], *lists], ["label", "term", "value"])
-
-    schema = "label double, term array<bigint>, value array<double>"
-    described = examples.select("text", "label").mapInArrow(describe, schema).toArrow()
+def _fit_classifier(features: Features, term_count: int) -> tuple[np.ndarray, float]:
+    """The weights of the terms, and the bias, by penalised logistic regression on soft labels."""
+    labels, example, term, value = features
     # One made-up harmless example without any term gives a table without examples a defined result.
-    labels = np.append(described["label"].to_numpy(), 0.0)
-    text = pc.list_parent_indices(described["term"].combine_chunks()).to_numpy()
-    term, value = (pc.list_flatten(described[name]).to_numpy() for name in ("term", "value"))
-    weights, bias = np.zeros(len(terms)), np.zeros(1)
+    labels = np.append(labels, 0.0)
+    weights, bias = np.zeros(term_count), np.zeros(1)
 
     def gradients() -> tuple[np.ndarray, np.ndarray]:
-        errors = sigmoid(bias + np.bincount(text, weights[term] * value, len(labels))) - labels
-        return np.bincount(term, errors[text] * value, len(terms)) + _PENALTY * weights, errors.sum(keepdims=True)
+        errors = sigmoid(bias + np.bincount(example, weights[term] * value, len(labels))) - labels
+        return np.bincount(term, errors[example] * value, term_count) + _PENALTY * weights, errors.sum(keepdims=True)
 
     descend((weights, bias), gradients, _STEPS, rate=1.0)
     return weights, float(bias[0])

@@ -5,16 +5,17 @@ A term is a lower-case word, or a stem such as ``idiot*`` that stands for all wo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from keyfold.llm.arrays import cut_bytes, text_bytes
+from keyfold.llm.arrays import cut_bytes, slices, text_bytes
 from keyfold.llm.label_model import ABSTAIN, AGAINST, FOR
 
+_SLICE_BYTES = 2**20
 # ASCII letters become lower case and all other ASCII characters a space.
 _FOLDED = np.array([*(byte | 0x20 if chr(byte).isalpha() else 0x20 for byte in range(128)), *range(128, 256)], np.uint8)
 
@@ -34,6 +35,11 @@ class Texts:
         self._text = pc.list_parent_indices(words).to_numpy()[is_word]
         self.lengths = np.bincount(self._text, minlength=len(texts))
 
+    @classmethod
+    def in_slices(cls, texts: pa.Array) -> Iterator[tuple[slice, Texts]]:
+        """A large batch as smaller ones, each with its place."""
+        return ((run, cls(texts[run])) for run in slices(texts, _SLICE_BYTES))
+
     def occurrences(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, word and count for each word in each text, or just for the ``wanted`` ones of ``words``."""
         pairs = self._text * len(self.words) + self._word
@@ -50,6 +56,11 @@ class Texts:
             found.append(np.array([text, term[word], count]))
         return tuple(np.hstack(found))
 
+    def features(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``hits``, with the square root of the word's share of its text, which damps repeats and length alike."""
+        text, term, count = self.hits(terms)
+        return text, term, np.sqrt(count / self.lengths[text])
+
     def _as_terms(self, stem_length: int) -> pa.Array:
         if not stem_length:
             return self.words
