@@ -50,19 +50,24 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return wanted.join(texts.select(row_key(), whole_text().alias("text")).dropDuplicates(["row_key"]), "row_key")
 
 
-def sample_documents(docs: DataFrame, size: int, seed: int, labels: DataFrame | None = None) -> DataFrame:
-    """``row_key`` and ``label`` of at most ``size`` different documents, chosen by a seeded hash.
+def sample_ids(docs: DataFrame, size: int, seed: int, labels: DataFrame | None = None) -> DataFrame:
+    """``doc_id`` and ``label`` of at most ``size`` different non-null ids, chosen by a seeded hash. No text is read.
 
     With ``labels`` (``doc_id``, ``label``), only labelled documents are chosen. Null labels don't count, and several
     labels of one document are averaged.
     """
-    keys = docs.select("doc_id", row_key())
+    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
     if labels is None:
-        keys = keys.withColumn("label", F.lit(None).cast("double"))
+        labelled = ids.withColumn("label", F.lit(None).cast("double"))
     else:
-        known = labels.groupBy("doc_id").agg(F.avg("label").alias("label")).where(F.col("label").isNotNull())
-        keys = lookup(keys, known, ["doc_id"], "inner")
-    return keys.select("row_key", "label").distinct().orderBy(draw(seed, "row_key"), "row_key").limit(size)
+        labelled = ids.join(labels.groupBy("doc_id").agg(F.avg("label").alias("label")).dropna(), "doc_id")
+    return labelled.orderBy(draw(seed, "doc_id"), "doc_id").limit(size)
+
+
+def sample_texts(chosen: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``sample_ids``, each with the least ``text`` that has its id."""
+    texts = screen(docs.select("doc_id", "text"), chosen, ["doc_id"])
+    return chosen.join(texts.groupBy("doc_id").agg(F.min(whole_text()).alias("text")), "doc_id")
 
 
 def keep_only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.arrays import text_bytes
 from keyfold.llm.byte_cnn import CHUNK_BYTES, ByteCnn, spaced_chunks
-from keyfold.llm.documents import sample_documents, with_texts
+from keyfold.llm.documents import sample_ids, sample_texts
 from keyfold.llm.workers import prefer_small_batches
 from keyfold.sources.scratch import materialize, release
 
@@ -36,9 +36,9 @@ def train_quality_model(
         return pa.array([text.tobytes() for some in chunks for text in some], pa.binary())
 
     prefer_small_batches(docs.sparkSession)
-    chosen = materialize(sample_documents(docs, sample_size, seed, labels))
-    examples = with_texts(chosen, docs).select("row_key.*", "label", chunks_of("text").alias("chunks"))
-    sample = examples.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
+    chosen = materialize(sample_ids(docs, sample_size, seed, labels))
+    examples = sample_texts(chosen, docs).select("doc_id", "label", chunks_of("text").alias("chunks"))
+    sample = examples.toArrow().sort_by("doc_id")
     release(chosen)
     targets = sample["label"].to_numpy()
     if len(np.unique(targets)) < 2:

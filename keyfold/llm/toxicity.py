@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.arrays import cut_bytes, text_bytes
 from keyfold.llm.descent import descend, sigmoid
-from keyfold.llm.documents import sample_documents, whole_text, with_texts
+from keyfold.llm.documents import sample_ids, sample_texts, whole_text
 from keyfold.llm.label_model import LabelModel
 from keyfold.llm.terms import Features, collect_features, draw_lexicons, tally_terms, telling_terms
 from keyfold.llm.voters import COMMON_VOTERS, Texts, Voter
@@ -66,9 +66,9 @@ def train_toxicity_model(
     once in the sample. If nothing speaks for toxicity, as in an empty table, every text scores near 0.
     """
     prefer_small_batches(docs.sparkSession)
-    labelled, anyone = (sample_documents(docs, sample_size, seed, known) for known in (labels, None))
-    chosen = materialize(labelled.union(anyone).groupBy("row_key").agg(F.max("label").alias("label")))
-    sample = materialize(with_texts(chosen, docs).withColumn("text", F.make_valid_utf8("text")))
+    labelled, anyone = (sample_ids(docs, sample_size, seed, known) for known in (labels, None))
+    chosen = materialize(labelled.union(anyone).groupBy("doc_id").agg(F.max("label").alias("label")))
+    sample = materialize(sample_texts(chosen, docs).withColumn("text", F.make_valid_utf8("text")))
 
     voters, anchors = _with_drawn_lexicons(voters, sample.where(F.col("label").isNotNull()))
     label_model = _fit_label_model(docs.select(_votes(voters).alias("votes")), anchors, len(voters))
@@ -99,7 +99,7 @@ def _with_drawn_lexicons(voters: Sequence[Voter], labelled: DataFrame) -> tuple[
 
     Lexicons look infallible on the examples they were drawn from, so each fold is voted on by those of the others.
     """
-    labelled = labelled.withColumn("fold", F.pmod(F.hash("row_key"), F.lit(_FOLDS)))
+    labelled = labelled.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(_FOLDS)))
     folds = [labelled.where(F.col("fold") == number) for number in range(_FOLDS)]
     per_fold = (tally_terms(fold).withColumn("fold", F.lit(number)) for number, fold in enumerate(folds))
     tallies = materialize(reduce(DataFrame.union, per_fold))

@@ -4,6 +4,14 @@ from tokenizers import Tokenizer
 from keyfold.llm.jobs import TOKENIZER
 from keyfold.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import documents, odd_documents
+from tests.support import settings
+
+
+@pytest.fixture(autouse=True, scope="package")
+def few_partitions(spark):
+    """The operators take many small steps, and each partition of a step costs a task."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        yield
 
 
 @pytest.fixture
