@@ -72,7 +72,8 @@ def similar_documents(
     links = materialize(_verify(with_texts(candidates, docs), similarity).unionByName(_certain_links(gathered)))
     release(members, gathered, candidates)
 
-    found = links.groupBy("node").agg(F.sum("links").alias("links")).join(connected_clusters(links), "node", "left")
+    per_node = links.unionByName(connected_clusters(links), allowMissingColumns=True).groupBy("node")
+    found = per_node.agg(F.sum("links").alias("links"), F.max("cluster_id").alias("cluster_id"))
     counted = lookup(nodes, found, ["node"]).select(
         "set_hash",
         "first",
