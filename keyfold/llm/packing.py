@@ -26,7 +26,7 @@ from keyfold.llm.workers import once_per_worker, prefer_small_batches
 POOL_SEQUENCES = 1024
 ID_BYTES = 4
 
-_SLICE_BYTES = 3 * 2**20
+_SLICE_BYTES = 2**21
 _PIECES = pa.schema(
     {
         **dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()),
@@ -67,6 +67,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
         pieces = _pieces(itertools.chain([first], batches), encoder(), end_id, capacity)
         sequences = enumerate(_sequences(pieces, capacity), first["partition"][0].as_py() << 32)
         yield from in_batches((row for number, held in sequences for row in _placed(number, held)), _PIECES, 1024)
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
     in_order = texts.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
