@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.documents import whole_text
 from keyfold.llm.reply_trees import best_paths, link_turns, turn_as_message
-from keyfold.operators.skew import lookup
+from keyfold.operators.screening import among
+from keyfold.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -77,15 +78,16 @@ def format_paths(paths: DataFrame, messages: DataFrame, template: ChatTemplate)
     The spans give the ``start`` and ``length``, in UTF-8 bytes, of each text of the learned role. Every row of
     ``messages`` on the path is a turn; rows that share a ``message_id``, repeated ones too, follow each other in the
     order of role and text. A null role or text is empty. A path is one value, so Spark's limit of 2 GB holds for it.
+
+    Each message is shuffled once, to the task that assembles its conversation, so leave out those that are on no path.
     """
-    said = messages.select(
-        F.struct("conv_id").alias("tree"),
-        "message_id",
-        F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
-    )
-    steps = paths.select(F.struct("conv_id").alias("tree"), "branch", "position", "message_id")
-    turns = lookup(said, steps, ["tree", "message_id"], "inner").repartition("tree", "branch")
+    tree = F.struct("conv_id").alias("tree")
+    said = messages.select(tree, "message_id", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
+    steps = paths.select(tree, "message_id", F.struct("branch", "position").alias("place"))
+    # A join would first shuffle the texts by message. A window makes do with the shuffle by conversation.
+    together = said.unionByName(steps, allowMissingColumns=True).repartition("tree")
+    placed = together.withColumn("places", F.collect_list("place").over(Window.partitionBy("tree", "message_id")))
+    turns = placed.where(F.col("place").isNull()).select("tree", "role", "text", F.inline("places"))
 
     head = F.concat(F.lit(template.role_mark), template.escape(F.col("role")), F.lit(template.text_mark))
     turns = turns.withColumns({"head": head, "body": template.escape(F.col("text"))})
@@ -102,8 +104,14 @@ def format_paths(paths: DataFrame, messages: DataFrame, template: ChatTemplate)
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format the best paths through messages that have the columns of links, a ``role`` and a ``text``."""
-    return format_paths(best_paths(messages, branches), messages, template)
+    """Format the best paths through messages that have the columns of links, a ``role`` and a ``text``.
+
+    Messages on no chosen path are dropped first, by a join that spreads even a huge tree over all tasks.
+    """
+    paths = materialize(best_paths(messages, branches))
+    node = F.struct("conv_id").alias("tree"), "message_id"
+    chosen = among(messages.select(*node, "conv_id", "role", "text"), paths.select(*node), ["tree", "message_id"])
+    return format_paths(paths, chosen, template)
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyfold.llm.chat_template import ChatTemplate, format_reply_trees, format_turns
 from keyfold.llm.reply_trees import best_paths
 from tests.llm.corpus import assert_native
-from tests.support import frame, rows
+from tests.support import AS_IF_LARGE, frame, rows, settings, shuffled_by
 
 TEMPLATE = ChatTemplate()
 LINKS = "conv_id bigint, message_id bigint, parent_id bigint, score double"
@@ -71,6 +71,28 @@ def test_the_best_branch_of_a_tree_becomes_one_conversation(spark):
     assert formatted.encode()[start : start + length].decode() == r"Héllo<\/s>"
 
 
+def test_branches_share_their_common_turns_and_leave_out_the_rest(spark, at_either_size):
+    messages = frame(
+        spark,
+        f"{LINKS}, role string, text string",
+        (None, 0, None, None, "user", "ask"),
+        *((None, id, 0, float(id), "assistant", f"answer {id}") for id in range(1, 6)),
+    )
+    formatted = format_reply_trees(messages, branches=2)
+    assert rows(formatted, "conv_id", "branch", F.concat_ws(", ", TEMPLATE.read_turns(F.col("formatted")).text)) == [
+        (None, 1, "ask, answer 5"),
+        (None, 2, "ask, answer 4"),
+    ]
+
+
+def test_the_texts_of_a_log_are_shuffled_once(spark):
+    text = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(part)), 512) for part in range(64))).alias("text")
+    turns = spark.range(600).select(F.expr("id div 2 AS conv_id"), F.col("id").alias("turn"), text)
+    with settings(spark, AS_IF_LARGE):
+        shuffled = shuffled_by(spark, lambda: format_turns(turns.withColumn("role", F.lit("user"))).collect())
+    assert shuffled.size < 1.3 * 600 * 64 * 128
+
+
 def test_texts_and_roles_full_of_control_strings_are_read_back_unchanged(spark):
     chance = random.Random(6)
     parts = [*TEMPLATE.controls, *(control[1:] for control in TEMPLATE.controls), "<", "[", "\\", "\\", "$1", "\n", "😀"]
