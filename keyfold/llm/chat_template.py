@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ class ChatTemplate:
     learned_role: str = "assistant"
 
     def __post_init__(self) -> None:
-        openers = {control[:1] for control in self.controls}
+        openers = set(self.openers)
         if any(len(control) < 2 or "\\" in control or openers & set(control[1:]) for control in self.controls):
             raise ValueError("Control strings need two characters, no backslash, and openers that occur nowhere else")
 
@@ -38,13 +40,18 @@ class ChatTemplate:
         """All strings that are escaped inside roles and texts."""
         return (self.role_mark, self.text_mark, self.end_mark, *self.reserved)
 
+    @property
+    def openers(self) -> list[str]:
+        """The characters with which control strings begin."""
+        return sorted({control[:1] for control in self.controls})
+
     def escape(self, text: Column) -> Column:
         """The text without any control string."""
-        return F.regexp_replace(text, self._opener(r"\\*"), r"$1\\")
+        return _replace_if_any(self.openers, text, self._opener(r"\\*"), r"$1\\")
 
     def unescape(self, text: Column) -> Column:
         """The inverse of ``escape``."""
-        return F.regexp_replace(text, self._opener(r"\\+") + r"\\", "$1")
+        return _replace_if_any(["\\"], text, self._opener(r"\\+") + r"\\", "$1")
 
     def read_turns(self, formatted: Column) -> Column:
         """The turns of a formatted conversation, as an array of ``role`` and ``text``."""
@@ -122,3 +129,9 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """
     messages = turns.select("conv_id", turn_as_message(), "role", "text")
     return format_paths(best_paths(link_turns(turns)), messages, template)
+
+
+def _replace_if_any(signs: list[str], text: Column, pattern: str, replacement: str) -> Column:
+    """Replace a pattern whose every match holds one of the signs. A byte search spares most texts the slow pattern."""
+    may_match = reduce(operator.or_, (text.contains(sign) for sign in signs))
+    return F.when(may_match, F.regexp_replace(text, pattern, replacement)).otherwise(text)
