@@ -20,7 +20,7 @@ from keyfold.llm.differencing import fill_windows
 from keyfold.llm.documents import whole_text
 from keyfold.llm.token_ids import Encoder
 from keyfold.llm.vocabulary import read_definition
-from keyfold.llm.workers import once_per_worker, prefer_small_batches
+from keyfold.llm.workers import once_per_worker, prefer_small_batches, return_unused_memory
 
 # Pieces are packed whenever they would fill this many sequences, which bounds a task's memory.
 POOL_SEQUENCES = 1024
@@ -67,7 +67,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
         pieces = _pieces(itertools.chain([first], batches), encoder(), end_id, capacity)
         sequences = enumerate(_sequences(pieces, capacity), first["partition"][0].as_py() << 32)
         yield from in_batches((row for number, held in sequences for row in _placed(number, held)), _PIECES, 1024)
-        pa.default_memory_pool().release_unused()
+        return_unused_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
     in_order = texts.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())

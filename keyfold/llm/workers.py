@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 Helper = TypeVar("Helper")
@@ -13,25 +16,43 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python 6 MiB at a time, unless the session has a size of its own. No result depends on it.
+    """Hand texts to Python 1.5 MiB at a time, unless the session has a size of its own. No result depends on it.
 
-    A batch exists several times over outside the executor's heap, and Spark's default is ten times as large.
+    A batch exists several times over outside the executor's heap, and Spark's default is forty times as large.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 6 * 2**20)
+        spark.conf.set(_BATCH_BYTES, 3 * 2**19)
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[str], Helper], definition: str) -> Callable[[], Helper]:
     """A function for tasks that gives ``build(definition)``.
 
     The definition is broadcast, so executors need no file. A worker keeps a broadcast value between tasks, and with it
-    the helper; one that has lost it builds it again.
+    the helper; one that has lost it builds it again. Once a worker turns to other work, the helper's memory is freed.
     """
     shared = spark.sparkContext.broadcast({"definition": definition})
 
     def get() -> Helper:
-        if "helper" not in shared.value:
-            shared.value["helper"] = build(shared.value["definition"])
-        return shared.value["helper"]
+        if "held" not in shared.value:
+            shared.value["held"] = _Held(build(shared.value["definition"]))
+        return shared.value["held"].helper
 
     return get
+
+
+def return_unused_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their stage, and would keep its peak all through a job."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+class _Held:
+    """A helper whose memory goes back to the system when its worker drops it."""
+
+    def __init__(self, helper: object):
+        self.helper = helper
+
+    def __del__(self) -> None:
+        del self.helper
+        return_unused_memory()
