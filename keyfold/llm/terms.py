@@ -1,4 +1,7 @@
-"""The words and stems that tell toxic examples from others. An example has a ``text`` and a ``label`` from 0 to 1."""
+"""The words and stems that tell toxic examples from others.
+
+An example has a ``text``, a ``label`` from 0 to 1, and a ``weight``, which adds up to 1 over the copies of a text.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +17,7 @@ from pyspark.sql import functions as F
 from keyfold.llm.arrays import spread
 from keyfold.llm.voters import Lexicon, Texts
 
-# At most so many terms are used: whole words, and stems of these lengths.
-MAX_TERMS = 4096
+# Terms are whole words, and stems of these lengths.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
 # Every term gets so many made-up harmless occurrences, which keep out those that are merely rare.
@@ -24,43 +26,44 @@ _TERMS_PER_TEXT = 10
 
 
 class Features(NamedTuple):
-    """The examples' ``labels``, and a sparse matrix of ``example``, ``term`` and ``value``."""
+    """The examples' ``labels`` and ``weights``, and a sparse matrix of ``example``, ``term`` and ``value``."""
 
     labels: np.ndarray
+    weights: np.ndarray
     example: np.ndarray
     term: np.ndarray
     value: np.ndarray
 
 
 def tally_terms(examples: DataFrame) -> DataFrame:
-    """Per ``term``: how often it is ``seen``, counting a word once per example, and how much of that is ``toxic``."""
+    """Per ``term``: the weight of the examples that its words are ``seen`` in, and how much of that is ``toxic``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run, texts in Texts.in_slices(batch["text"]):
                 text, word, _ = texts.occurrences()
-                toxic = np.bincount(word, batch["label"][run].to_numpy()[text]).astype(float)
-                words = texts.words.cast(pa.string())
-                yield pa.record_batch({"word": words, "toxic": toxic, "seen": np.bincount(word)})
+                label, weight = (batch[name][run].to_numpy()[text] for name in ("label", "weight"))
+                toxic, seen = (np.bincount(word, each).astype(float) for each in (label * weight, weight))
+                yield pa.record_batch({"word": texts.words.cast(pa.string()), "toxic": toxic, "seen": seen})
 
     sums = [F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")]
-    tallies = examples.select("text", "label").mapInArrow(tally, "word string, toxic double, seen bigint")
+    tallies = examples.select("text", "label", "weight").mapInArrow(tally, "word string, toxic double, seen double")
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
     words = tallies.groupBy("word").agg(*sums).withColumn("term", F.explode(F.array("word", *stems)))
     return words.where(F.col("term").isNotNull()).groupBy("term").agg(*sums)
 
 
 def telling_terms(tallies: DataFrame) -> tuple[str, ...]:
-    """The terms that are mostly toxic by one or more results of ``tally_terms``, the surest first."""
+    """All terms that are mostly toxic by one or more results of ``tally_terms``, the surest first."""
     sureness = F.round(F.sum("toxic") / (F.sum("seen") + _DOUBT), 6).alias("sureness")
     ranked = tallies.groupBy("term").agg(sureness).where(F.col("sureness") > 0.5).orderBy(F.desc("sureness"), "term")
-    return tuple(row.term for row in ranked.limit(MAX_TERMS).collect())
+    return tuple(row.term for row in ranked.collect())
 
 
 def draw_lexicons(examples: DataFrame, tallies: DataFrame) -> list[Lexicon]:
     """One voter of whole words, and one of the stems of each length.
 
-    All rare words of a toxic text with many copies look toxic, so a text may add only its few surest terms.
+    Some rare words of a toxic text look toxic by chance, so a text may add only its few surest terms.
     """
     candidates = telling_terms(tallies)
     found = collect_features(examples.where(F.col("label") >= 0.5), candidates)
@@ -81,10 +84,11 @@ def collect_features(examples: DataFrame, terms: Sequence[str]) -> Features:
                 order = np.argsort(text, kind="stable")
                 offsets = np.searchsorted(text[order], np.arange(len(texts.lengths) + 1)).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in (term, value)]
-                yield pa.record_batch([batch["label"][run], *lists], ["label", "term", "value"])
+                values = [batch["label"][run], batch["weight"][run], *lists]
+                yield pa.record_batch(values, ["label", "weight", "term", "value"])
 
-    schema = "label double, term array<bigint>, value array<double>"
-    described = examples.select("text", "label").mapInArrow(describe, schema).toArrow()
+    schema = "label double, weight double, term array<bigint>, value array<double>"
+    described = examples.select("text", "label", "weight").mapInArrow(describe, schema).toArrow()
     example = pc.list_parent_indices(described["term"].combine_chunks()).to_numpy()
     term, value = (pc.list_flatten(described[name]).to_numpy() for name in ("term", "value"))
-    return Features(described["label"].to_numpy(), example, term, value)
+    return Features(described["label"].to_numpy(), described["weight"].to_numpy(), example, term, value)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from keyfold.llm.arrays import cut_bytes, text_bytes
 from keyfold.llm.descent import descend, sigmoid
 from keyfold.llm.documents import sample_ids, sample_texts, whole_text
+from keyfold.llm.families import with_families
 from keyfold.llm.label_model import LabelModel
 from keyfold.llm.terms import Features, collect_features, draw_lexicons, tally_terms, telling_terms
 from keyfold.llm.voters import COMMON_VOTERS, Texts, Voter
@@ -62,22 +63,25 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Train from voters and ``labels`` (``doc_id``, ``label`` of 0 or 1), of which there may be few or none.
 
-    Null labels and labels of unknown documents are ignored, as are other columns. Repeated rows each vote, but count
-    once in the sample. If nothing speaks for toxicity, as in an empty table, every text scores near 0.
+    Null labels and labels of unknown documents are ignored, as are other columns. Exact and near copies of a text
+    share the weight of one. If nothing speaks for toxicity, as in an empty table, every text scores near 0.
     """
     prefer_small_batches(docs.sparkSession)
     labelled, anyone = (sample_ids(docs, sample_size, seed, known) for known in (labels, None))
     chosen = materialize(labelled.union(anyone).groupBy("doc_id").agg(F.max("label").alias("label")))
-    sample = materialize(sample_texts(chosen, docs).withColumn("text", F.make_valid_utf8("text")))
+    texts = materialize(sample_texts(chosen, docs).withColumn("text", F.make_valid_utf8("text")))
+    sample = materialize(with_families(texts))
+    release(texts)
 
-    voters, anchors = _with_drawn_lexicons(voters, sample.where(F.col("label").isNotNull()))
-    label_model = _fit_label_model(docs.select(_votes(voters).alias("votes")), anchors, len(voters))
+    examples = sample.where(F.col("label").isNotNull()).withColumn("weight", F.col("labelled_weight"))
+    voters, anchors = _with_drawn_lexicons(voters, examples)
+    label_model = _fit_label_model(_corpus_votes(docs, sample, voters), anchors, len(voters))
 
     @F.arrow_udf("double")
     def posterior(votes: pa.Array) -> pa.Array:
         return pa.array(label_model.posteriors(text_bytes(votes)[0].reshape(len(votes), len(voters))))
 
-    taught = materialize(sample.select("text", F.coalesce("label", posterior(_votes(voters))).alias("label")))
+    taught = materialize(sample.select("text", "weight", F.coalesce("label", posterior(_votes(voters))).alias("label")))
     terms = telling_terms(tally_terms(taught))
     weights, bias = _fit_classifier(collect_features(taught, terms), len(terms))
     release(chosen, sample, taught)
@@ -95,11 +99,11 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def _with_drawn_lexicons(voters: Sequence[Voter], labelled: DataFrame) -> tuple[tuple[Voter, ...], DataFrame]:
-    """The voters and the lexicons that labelled examples yield, and the ``votes`` and ``label`` of those examples.
+    """The voters and the lexicons that labelled examples yield, and those examples' ``votes``, label and weight.
 
     Lexicons look infallible on the examples they were drawn from, so each fold is voted on by those of the others.
     """
-    labelled = labelled.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(_FOLDS)))
+    labelled = labelled.withColumn("fold", F.pmod(F.hash("family"), F.lit(_FOLDS)))
     folds = [labelled.where(F.col("fold") == number) for number in range(_FOLDS)]
     per_fold = (tally_terms(fold).withColumn("fold", F.lit(number)) for number, fold in enumerate(folds))
     tallies = materialize(reduce(DataFrame.union, per_fold))
@@ -110,7 +114,7 @@ def _with_drawn_lexicons(voters: Sequence[Voter], labelled: DataFrame) -> tuple[
 
     complete, *blind = side_by_side(labelled.sparkSession, voters_without, [None, *range(_FOLDS)])
     release(tallies)
-    anchors = (fold.select(_votes(others).alias("votes"), "label") for fold, others in zip(folds, blind))
+    anchors = (fold.select(_votes(others).alias("votes"), "label", "weight") for fold, others in zip(folds, blind))
     return complete, reduce(DataFrame.union, anchors)
 
 
@@ -126,10 +130,19 @@ def _votes(voters: Sequence[Voter]) -> Column:
     return vote(F.make_valid_utf8(whole_text()))
 
 
+def _corpus_votes(docs: DataFrame, sample: DataFrame, voters: Sequence[Voter]) -> DataFrame:
+    """The ``weight`` of each combination of ``votes``: its documents, less the share that are copies in the sample."""
+    votes = _votes(voters).alias("votes")
+    originals = sample.select(votes, "weight").groupBy("votes").agg(F.avg("weight").alias("share"))
+    counts = docs.select(votes).groupBy("votes").count().join(originals, "votes", "left")
+    return counts.select("votes", (F.col("count") * F.coalesce("share", F.lit(1.0))).alias("weight"))
+
+
 def _fit_label_model(corpus: DataFrame, anchors: DataFrame, voter_count: int) -> LabelModel:
     """Only the count of each combination of votes is collected, of which there are at most 3 to the power of voters."""
     voted = corpus.unionByName(anchors.withColumn("label", F.round("label")), allowMissingColumns=True)
-    tally = voted.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    counted = voted.groupBy("votes", "label").agg(F.sum("weight").alias("count"))
+    tally = counted.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = text_bytes(tally["votes"].combine_chunks())[0].reshape(-1, voter_count)
     labels, counts = tally["label"].to_numpy(), tally["count"].to_numpy().astype(float)
     # However large the corpus, the labelled documents together weigh as much as it does.
@@ -140,13 +153,13 @@ def _fit_label_model(corpus: DataFrame, anchors: DataFrame, voter_count: int) ->
 
 def _fit_classifier(features: Features, term_count: int) -> tuple[np.ndarray, float]:
     """The weights of the terms, and the bias, by penalised logistic regression on soft labels."""
-    labels, example, term, value = features
+    labels, shares, example, term, value = features
     # One made-up harmless example without any term gives a table without examples a defined result.
-    labels = np.append(labels, 0.0)
+    labels, shares = np.append(labels, 0.0), np.append(shares, 1.0)
     weights, bias = np.zeros(term_count), np.zeros(1)
 
     def gradients() -> tuple[np.ndarray, np.ndarray]:
-        errors = sigmoid(bias + np.bincount(example, weights[term] * value, len(labels))) - labels
+        errors = shares * (sigmoid(bias + np.bincount(example, weights[term] * value, len(labels))) - labels)
         return np.bincount(term, errors[example] * value, term_count) + _PENALTY * weights, errors.sum(keepdims=True)
 
     descend((weights, bias), gradients, _STEPS, rate=1.0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm import jobs
 from keyfold.llm.label_model import ABSTAIN, AGAINST, FOR, LabelModel
+from keyfold.llm.terms import telling_terms
 from keyfold.llm.toxicity import toxicity_score, train_toxicity_model
 from keyfold.llm.voters import Lexicon, Pattern, Texts
 from tests.llm.corpus import documents, prose, words
@@ -63,6 +64,25 @@ def test_abuse_in_an_unknown_language_is_learned_from_a_few_labels(spark):
     assert (model.probabilities(pa.array(texts[600:])) >= 0.5).tolist() == [id % 6 == 0 for id in range(600, 900)]
 
 
+def test_every_term_that_is_mostly_toxic_is_kept(spark):
+    tallies = spark.range(10_000).selectExpr("string(id) AS term", "id % 2 * 9 AS toxic", "9 AS seen")
+    assert set(telling_terms(tallies)) == {str(id) for id in range(1, 10_000, 2)}
+
+
+def test_copies_of_one_long_toxic_text_do_not_hide_other_abuse(spark):
+    chance = random.Random(4)
+    texts = [laced(chance, [] if id % 6 else ["zorgle", "blarp", "xyzzy"]) for id in range(700)]
+    long_text = words(chance, 8000) + ["idiot", "moron"] * 70
+    chance.shuffle(long_text)
+    near = [[word if chance.random() > 0.005 else "edited" for word in long_text] for _ in range(100)]
+    copies = [" ".join(text) for text in [*[long_text] * 100, *near]]
+    docs = documents(spark, [(id, text, None) for id, text in enumerate(texts[:400] + copies)])
+    labels = frame(spark, LABELS, *((id, int(id % 6 == 0 or id >= 400)) for id in range(600)))
+    model = train_toxicity_model(docs, labels)
+    assert (model.probabilities(pa.array(texts[400:])) >= 0.5).tolist() == [id % 6 == 0 for id in range(400, 700)]
+    assert not set(model.terms) & (set(long_text) - set(" ".join(texts[:400]).split()))
+
+
 def test_held_out_documents_of_the_sample_corpus_are_judged_right(spark, sample_dir):
     scored = jobs.toxicity_scores(spark, sample_dir).join(jobs.read(spark, sample_dir, "labels"), "doc_id")
     predicted, actual = np.array(rows(scored.where("held_out"), "predicted", "toxic")).T
