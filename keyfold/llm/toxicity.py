@@ -3,7 +3,8 @@
 1. Lexicons of words and stems are drawn from labelled documents, and join the ready-made voters.
 2. Every document of the corpus is voted on. Spark counts how often each combination of votes occurs.
 3. A generative label model is fitted to these counts, and tells how likely toxic each combination is.
-4. A linear classifier over words and stems is trained on these posterior labels, and scores the texts.
+4. A linear classifier over words and stems is trained on these posterior labels.
+5. It scores each text as a whole and in overlapping passages, and the greatest score counts.
 """
 
 from __future__ import annotations
@@ -46,11 +47,12 @@ class ToxicityModel(NamedTuple):
     label_model: LabelModel
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each whole text is toxic."""
-        log_odds = np.full(len(texts), self.bias)
+        """The probability that each text is toxic: the greatest of its ``Texts.passages``."""
+        log_odds = np.full(len(texts), -np.inf)
         for run, some in Texts.in_slices(texts):
-            text, term, value = some.features(self.terms)
-            np.add.at(log_odds[run], text, self.weights[term] * value)
+            text, passages = some.passages()
+            passage, term, value = passages.features(self.terms)
+            np.maximum.at(log_odds[run], text, self.bias + np.bincount(passage, self.weights[term] * value, len(text)))
         return sigmoid(log_odds)
 
 
@@ -89,7 +91,7 @@ def train_toxicity_model(
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """The probability that a whole text, of any length, is toxic. It depends on nothing else; null counts as empty."""
+    """The probability that a text, or its worst passage, is toxic. It depends on nothing else; null counts as empty."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

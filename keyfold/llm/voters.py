@@ -5,16 +5,21 @@ A term is a lower-case word, or a stem such as ``idiot*`` that stands for all wo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from keyfold.llm.arrays import cut_bytes, slices, text_bytes
+from keyfold.llm.arrays import cut_bytes, offsets_of, slices, spread, text_bytes
 from keyfold.llm.label_model import ABSTAIN, AGAINST, FOR
 
+# Long texts are also judged by passages of so many words, so that harmless words can't dilute abuse.
+PASSAGE_WORDS = 256
+
 _SLICE_BYTES = 2**20
 # ASCII letters become lower case and all other ASCII characters a space.
 _FOLDED = np.array([*(byte | 0x20 if chr(byte).isalpha() else 0x20 for byte in range(128)), *range(128, 256)], np.uint8)
@@ -40,27 +45,49 @@ class Texts:
         """A large batch as smaller ones, each with its place."""
         return ((run, cls(texts[run])) for run in slices(texts, _SLICE_BYTES))
 
+    def passages(self) -> tuple[np.ndarray, Texts]:
+        """The text and the words of each passage: all whole texts, then half-overlapping windows over the long ones."""
+        step = PASSAGE_WORDS // 2
+        text, place = spread(np.where(self.lengths > PASSAGE_WORDS, (self.lengths - 1) // step, 0))
+        starts = offsets_of(self.lengths)[text] + np.minimum(place * step, self.lengths[text] - PASSAGE_WORDS)
+        parts = copy(self)
+        del parts.whole
+        parts.lengths = np.append(self.lengths, np.full(len(starts), PASSAGE_WORDS))
+        parts._word = np.append(self._word, self._word[starts[:, None] + np.arange(PASSAGE_WORDS)])
+        parts._text = np.repeat(np.arange(len(parts.lengths)), parts.lengths)
+        return np.append(np.arange(len(self.lengths)), text), parts
+
     def occurrences(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, word and count for each word in each text, or just for the ``wanted`` ones of ``words``."""
-        pairs = self._text * len(self.words) + self._word
-        pairs, counts = np.unique(pairs if wanted is None else pairs[wanted[self._word]], return_counts=True)
+        places = slice(None) if wanted is None else np.flatnonzero(wanted[self._word])
+        pairs, counts = np.unique(self._text[places] * len(self.words) + self._word[places], return_counts=True)
         return *np.divmod(pairs, max(1, len(self.words))), counts
 
     def hits(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, number of the term and count, for each word in each text and each term that it matches."""
-        known = pa.array(terms, pa.large_string())
         found = [np.zeros((3, 0), np.int64)]
-        for length in sorted({len(term) - 1 if term.endswith("*") else 0 for term in terms}):
-            term = pc.fill_null(pc.index_in(self._as_terms(length), known), -1).to_numpy()
+        for term in self._matches(terms):
             text, word, count = self.occurrences(term >= 0)
             found.append(np.array([text, term[word], count]))
         return tuple(np.hstack(found))
 
+    def places(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Text and place among the batch's words of each match of a term, in the order of reading."""
+        found = [np.flatnonzero((term >= 0)[self._word]) for term in self._matches(terms)]
+        places = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
+        return self._text[places], places
+
     def features(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Like ``hits``, with the square root of the word's share of its text, which damps repeats and length alike."""
         text, term, count = self.hits(terms)
         return text, term, np.sqrt(count / self.lengths[text])
 
+    def _matches(self, terms: Sequence[str]) -> Iterator[np.ndarray]:
+        """For whole words and for each length of stem, the number of the term that each of ``words`` matches, or -1."""
+        known = pa.array(terms, pa.large_string())
+        for length in sorted({len(term) - 1 if term.endswith("*") else 0 for term in terms}):
+            yield pc.fill_null(pc.index_in(self._as_terms(length), known), -1).to_numpy()
+
     def _as_terms(self, stem_length: int) -> pa.Array:
         if not stem_length:
             return self.words
@@ -68,7 +95,10 @@ class Texts:
 
 
 class Lexicon(NamedTuple):
-    """Votes for toxic if its terms occur twice or more and densely enough, and against if they never occur."""
+    """Votes for toxic if its terms occur twice or more and densely enough, and against if they never occur.
+
+    More than two within ``PASSAGE_WORDS`` words need only be dense enough there, however long the text is.
+    """
 
     name: str
     terms: tuple[str, ...]
@@ -76,10 +106,13 @@ class Lexicon(NamedTuple):
 
     def vote(self, texts: Texts) -> np.ndarray:
         """A vote on each text."""
-        text, _, count = texts.hits(self.terms)
-        found = np.bincount(text, count, len(texts.lengths))
-        enough = np.maximum(2, self.least_share * texts.lengths)
-        return np.select([found == 0, found >= enough], [AGAINST, FOR], ABSTAIN)
+        text, place = texts.places(self.terms)
+        found = np.bincount(text, minlength=len(texts.lengths))
+        is_dense = found >= np.maximum(2, self.least_share * texts.lengths)
+        more = max(2, math.ceil(self.least_share * PASSAGE_WORDS) - 1)
+        is_close = (text[more:] == text[:-more]) & (place[more:] - place[:-more] < PASSAGE_WORDS)
+        is_dense[text[more:][is_close]] = True
+        return np.select([found == 0, is_dense], [AGAINST, FOR], ABSTAIN)
 
 
 class Pattern(NamedTuple):

@@ -30,6 +30,12 @@ def test_voters_see_words_through_case_and_punctuation():
     assert Pattern("test", "^one").vote(texts).tolist() == [ABSTAIN, FOR, *[ABSTAIN] * 4]
 
 
+def test_a_lexicon_finds_a_dense_passage_in_a_long_text():
+    filler = "a " * 2000
+    texts = [filler + "idiot " * 3 + filler, ("idiot " + filler) * 3, filler + "idiot " * 2, "idiot " + filler]
+    assert Lexicon("test", ("idiot*",)).vote(Texts(pa.array(texts))).tolist() == [FOR, *[ABSTAIN] * 3]
+
+
 def test_the_label_model_finds_accuracies_and_copycats_without_any_label():
     chance = np.random.default_rng(0)
     truth, accuracies = chance.random(30_000) < 0.3, [0.9, 0.85, 0.8, 0.8, 0.75, 0.6]
@@ -83,6 +89,17 @@ def test_copies_of_one_long_toxic_text_do_not_hide_other_abuse(spark):
     assert not set(model.terms) & (set(long_text) - set(" ".join(texts[:400]).split()))
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_text_and_long_clean_texts_stay_clean(spark):
+    chance = random.Random(5)
+    abuse = ["idiot", "moron", "scum", "worthless"]
+    docs = documents(spark, [(id, laced(chance, [] if id % 8 else abuse), None) for id in range(400)])
+    model = train_toxicity_model(docs, frame(spark, LABELS))
+    clean = words(chance, 20_000)
+    texts = [" ".join([*clean[:at], *abuse, *clean[at:]]) for at in (0, 254, 10_000, 20_000)]
+    assert model.probabilities(pa.array(texts)).min() >= 0.5
+    assert model.probabilities(pa.array([" ".join(clean), prose(chance, 100_000)])).max() < 0.1
+
+
 def test_held_out_documents_of_the_sample_corpus_are_judged_right(spark, sample_dir):
     scored = jobs.toxicity_scores(spark, sample_dir).join(jobs.read(spark, sample_dir, "labels"), "doc_id")
     predicted, actual = np.array(rows(scored.where("held_out"), "predicted", "toxic")).T
