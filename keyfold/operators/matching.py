@@ -42,8 +42,9 @@ def match_rows(rows: DataFrame, key: str, fields: Sequence[Field], min_confidenc
     """The keys that match another: their cluster, and their best match's ``confidence`` and what it ``matched_on``.
 
     A block holds the rows that agree in a value or variant of each of several fields, rare enough together to make a
-    match. A common value is thus split by the other fields and never capped. The rows of a block are alike in the same
-    way, so each is scored against its first and last only: the work grows with the rows and not with their pairs.
+    match. A common value is thus split by the other fields and never capped. Each row is scored against every
+    different content in its blocks. Rows that are equal in all fields score alike, so their first and last stand for
+    them all: the work grows with a block's rows times its different contents.
     """
     names = [field.name for field in fields]
     record = F.struct(column(key).alias("node"), F.xxhash64(row_text(names)).alias("content")).alias("record")
@@ -114,7 +115,7 @@ def _shared_clues(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def _candidates(described: DataFrame, odds: _Odds, least: float) -> DataFrame:
-    """Each ``record`` with a smaller ``partner``, one of the two being the first or last of a block of both."""
+    """Each ``record`` with a ``partner`` of a smaller key in its block, one being the first or last of its content."""
     choices = described.select("record", "clues", odds.prior.alias("at_best"), F.lit("").alias("chosen"))
     for field in odds.fields:
         own = _clues_of(field, F.col("clues"))
@@ -129,10 +130,11 @@ def _candidates(described: DataFrame, odds: _Odds, least: float) -> DataFrame:
             }
         )
     members = choices.where(F.col("at_best") >= least).select("record", fingerprint(F.col("chosen")).alias("block"))
-    ends = members.groupBy("block").agg(F.array(F.min("record"), F.max("record")).alias("ends"))
-    pairs = lookup(members, ends, ["block"]).select("record", F.explode("ends").alias("end")).where("record <> end")
+    alike = members.groupBy("block", "record.content")
+    ends = alike.agg(F.array_distinct(F.array(F.min("record"), F.max("record"))).alias("ends"))
+    pairs = lookup(members, ends, ["block"]).select("record", F.explode("ends").alias("end"))
     in_order = [F.greatest("record", "end").alias("record"), F.least("record", "end").alias("partner")]
-    return pairs.select(in_order).distinct()
+    return pairs.where(F.col("record.node") != F.col("end.node")).select(in_order).distinct()
 
 
 def _clues_of(field: Field, clues: Column) -> Column:

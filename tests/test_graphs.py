@@ -9,6 +9,7 @@ import pytest
 
 from keyfold.operators.clusters import cluster_by_tokens
 from keyfold.operators.hierarchy import chain_ends, subtree_totals
+from keyfold.operators.matching import Field, match_rows
 from keyfold.workforce import sql
 from keyfold.workforce.organisation import fuzzy_duplicate_employees, match_people
 from keyfold.workforce.tables import PLACEHOLDER_EMAIL
@@ -121,6 +122,21 @@ def test_people_are_matched_through_spelling_differences_but_namesakes_are_not(s
     assert 0.8 < confidence[1] < confidence[7] < confidence[5] < confidence[2] < 1
 
 
+def test_rows_that_match_neither_end_of_their_block_still_match_each_other(spark):
+    fields = [Field("badge", same=0.9, coincidence=1e-4), Field("desk", same=0.99), Field("phone", same=0.99)]
+    people = frame(
+        spark,
+        "id bigint, badge string, desk string, phone string",
+        (1, "b", "d1", "p1"),
+        (2, "b", None, "p2"),
+        (3, "b", "d3", None),
+        (4, "b", "d3", None),
+        (5, "b", "d3", None),
+        (6, "b", "d6", "p6"),
+    )
+    assert rows(match_rows(people, "id", fields), "id", "cluster_id") == [(2, 2), (3, 2), (4, 2), (5, 2)]
+
+
 def test_mistyped_copies_planted_among_real_employees_are_found(spark, sample_dir):
     chance = random.Random(9)
 
