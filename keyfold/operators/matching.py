@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import column, columns, fingerprint, row_text
+from keyfold.functions.columns import column, columns, row_text
 from keyfold.operators.clusters import connected_clusters
 from keyfold.operators.skew import lookup
 from keyfold.sources.scratch import materialize, release
@@ -44,28 +45,32 @@ def match_rows(rows: DataFrame, key: str, fields: Sequence[Field], min_confidenc
     A block holds the rows that agree in a value or variant of each of several fields, rare enough together to make a
     match. A common value is thus split by the other fields and never capped. Each row is scored against every
     different content in its blocks. Rows that are equal in all fields score alike, so their first and last stand for
-    them all: the work grows with a block's rows times its different contents.
+    them all: the work grows with a block's rows times its different contents. Values and variants are counted and
+    looked up as 64-bit hashes.
     """
     names = [field.name for field in fields]
     record = F.struct(column(key).alias("node"), F.xxhash64(row_text(names)).alias("content")).alias("record")
-    records = materialize(rows.where(column(key).isNotNull()).select(record, *columns(names)).distinct())
+    different = rows.where(column(key).isNotNull()).select(columns(dict.fromkeys([key, *names]))).distinct()
+    values = F.struct(*columns(names)).alias("values")
+    records = materialize(different.select(F.monotonically_increasing_id().alias("serial"), record, values))
     odds = _Odds(fields, records.count() + _STRANGERS)
     least = math.log(min_confidence / (1 - min_confidence))
-    described = materialize(records.join(_shared_clues(records, fields), "record"))
+    described = _with_shared_clues(records, fields)
+    release(records)
 
-    packed = described.select("record", F.struct("*").alias("one"))
-    pairs = lookup(_candidates(described, odds, least), packed, ["record"])
-    pairs = lookup(pairs, packed.toDF("partner", "other"), ["partner"])
+    packed = described.select("record", F.struct("values", "clues").alias("one"))
+    pairs = _shuffled_lookup(_candidates(described, odds, least), packed, "record")
+    pairs = _shuffled_lookup(pairs, packed.toDF("partner", "other"), "partner")
     scored = pairs.select("record.node", F.col("partner.node").alias("hub"), odds.of_pair().alias("score"))
     matches = materialize(scored.where(F.col("score.log_odds") >= least))
-    release(records, described)
+    release(described)
 
     ends = matches.select(F.explode(F.array("node", "hub")).alias("node"), "score")
     best = F.max("score")
     evidence = ends.groupBy("node").agg(
         best["matched_on"].alias("matched_on"), (1 / (1 + F.exp(-best["log_odds"]))).alias("confidence")
     )
-    return connected_clusters(matches).join(evidence, "node").withColumnRenamed("node", key)
+    return _shuffled_lookup(connected_clusters(matches), evidence, "node").withColumnRenamed("node", key)
 
 
 class _Odds(NamedTuple):
@@ -85,9 +90,10 @@ class _Odds(NamedTuple):
     def of_pair(self) -> Column:
         """The ``log_odds`` of the records ``one`` and ``other``, and what they ``matched_on``."""
         log_odds, agreements = self.prior, []
-        for field in self.fields:
-            one, other = F.col("one")[field.name], F.col("other")[field.name]
-            holders = F.array_min(_clues_of(field, F.array_intersect("one.clues", "other.clues"))["holders"])
+        for place, field in enumerate(self.fields):
+            one, other = F.col("one.values")[field.name], F.col("other.values")[field.name]
+            shared = F.array_intersect(_clues_of(place, F.col("one.clues")), _clues_of(place, F.col("other.clues")))
+            holders = F.array_min(shared["holders"])
             closeness = 1 - F.try_divide(F.levenshtein(one, other), F.greatest(F.length(one), F.length(other)))
             differing = F.when(one != other, math.log(1 - field.same - field.similar))
             log_odds += F.coalesce(self.of_agreement(field, one == other, holders, closeness), differing, F.lit(0.0))
@@ -95,47 +101,65 @@ class _Odds(NamedTuple):
         return F.struct(log_odds.alias("log_odds"), F.concat_ws(", ", *agreements).alias("matched_on"))
 
 
-def _shared_clues(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Per ``record``, the ``clues`` (values and variants) that it shares with other keys, and their ``holders``."""
+def _with_shared_clues(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The records that share values or variants with other keys, with these ``clues`` and their ``holders``."""
 
-    def clues(field: Field) -> Column:
+    def clues(place: int, field: Field) -> Column:
         def clue(text: Column, is_value: bool) -> Column:
-            return F.struct(F.lit(field.name).alias("field"), F.lit(is_value).alias("is_value"), text.alias("text"))
+            kind = F.lit(place).alias("field"), F.lit(is_value).alias("is_value")
+            return F.struct(*kind, F.xxhash64(*kind, text).alias("hash"))
 
-        value = column(field.name)
-        variants = F.array_distinct(field.variants(value).cast("array<string>"))
+        value = F.col("values")[field.name]
+        variants = F.array_distinct(F.array_compact(field.variants(value).cast("array<string>")))
         every = F.array_append(F.transform(variants, lambda text: clue(text, False)), clue(value, True))
         return F.coalesce(F.when(value.isNotNull(), every), F.array())
 
-    identity = ["field", "is_value", "text"]
-    held = records.select("record", F.inline(F.concat(*map(clues, fields))))
-    counts = held.groupBy(identity).agg(F.count_distinct("record.node").alias("holders")).where("holders > 1")
-    shared = lookup(held, counts, identity, "inner")
-    return shared.groupBy("record").agg(F.collect_list(F.struct(*identity, "holders")).alias("clues"))
+    every_clue = F.inline(F.concat(*starmap(clues, enumerate(fields))))
+    keyed = records.select("record.node", "values")
+    # A key holds a clue once. Only keys with several records need a shuffle of their clues to see to that.
+    repeated = materialize(keyed.groupBy("node").count().where("count > 1").select("node"))
+    of_single = lookup(keyed, repeated, ["node"], "left_anti").select("node", every_clue)
+    of_repeated = lookup(keyed, repeated, ["node"], "left_semi").select("node", every_clue).distinct()
+    counts = of_single.union(of_repeated).groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = _shuffled_lookup(records.select("serial", every_clue), counts, "hash")
+    counted_clue = F.struct("field", "is_value", "hash", "holders")
+    lists = shared.groupBy("serial").agg(F.collect_list(counted_clue).alias("clues"))
+    described = materialize(records.join(lists.hint("merge"), "serial").drop("serial"))
+    release(repeated)
+    return described
 
 
 def _candidates(described: DataFrame, odds: _Odds, least: float) -> DataFrame:
     """Each ``record`` with a ``partner`` of a smaller key in its block, one being the first or last of its content."""
-    choices = described.select("record", "clues", odds.prior.alias("at_best"), F.lit("").alias("chosen"))
-    for field in odds.fields:
-        own = _clues_of(field, F.col("clues"))
+    choices = described.select("record", "clues", odds.prior.alias("at_best"), F.lit(0).alias("block"))
+    for place, field in enumerate(odds.fields):
+        own = _clues_of(place, F.col("clues"))
         same_value = F.coalesce(F.get(F.filter(own, lambda clue: clue.is_value), 0)["holders"], F.lit(1))
         # A variant that only the holders of the value itself have would repeat that value's blocks.
         telling = F.filter(own, lambda clue: clue.is_value | (clue.holders > same_value))
+        # A block that is rare enough already has all the pairs of those that further fields would split it into.
+        options = F.when(F.col("at_best") < least, F.array_append(telling, F.get(own, -1)))
         gain = odds.of_agreement(field, F.col("clue.is_value"), F.col("clue.holders"))
-        choices = choices.withColumn("clue", F.explode(F.array_append(telling, F.get(own, -1)))).withColumns(
-            {
-                "at_best": F.col("at_best") + F.coalesce(gain, F.lit(0.0)),
-                "chosen": F.concat("chosen", row_text(["clue"])),
-            }
+        choices = choices.withColumn("clue", F.explode_outer(options)).withColumns(
+            {"at_best": F.col("at_best") + F.coalesce(gain, F.lit(0.0)), "block": F.xxhash64("block", "clue.hash")}
         )
-    members = choices.where(F.col("at_best") >= least).select("record", fingerprint(F.col("chosen")).alias("block"))
+    members = choices.where(F.col("at_best") >= least).select("record", "block")
     alike = members.groupBy("block", "record.content")
-    ends = alike.agg(F.array_distinct(F.array(F.min("record"), F.max("record"))).alias("ends"))
-    pairs = lookup(members, ends, ["block"]).select("record", F.explode("ends").alias("end"))
-    in_order = [F.greatest("record", "end").alias("record"), F.least("record", "end").alias("partner")]
-    return pairs.where(F.col("record.node") != F.col("end.node")).select(in_order).distinct()
+    ends = alike.agg(F.array_distinct(F.array(F.min("record.node"), F.max("record.node"))).alias("ends"))
+    pairs = _shuffled_lookup(members, ends, "block").select("record", "content", F.explode("ends").alias("node"))
+    end = F.struct("node", "content")
+    in_order = [F.greatest("record", end).alias("record"), F.least("record", end).alias("partner")]
+    return pairs.where(F.col("record.node") != F.col("node")).select(in_order).distinct()
 
 
-def _clues_of(field: Field, clues: Column) -> Column:
-    return F.filter(clues, lambda clue: clue["field"] == field.name)
+def _shuffled_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner ``lookup`` in which neither side is broadcast.
+
+    Spark takes exploded rows and lists of clues to be as small as the compressed files that they come from, though
+    they can be a hundred times larger.
+    """
+    return lookup(rows, table.hint("merge"), [key], "inner")
+
+
+def _clues_of(place: int, clues: Column) -> Column:
+    return F.filter(clues, lambda clue: clue["field"] == place)

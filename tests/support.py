@@ -88,8 +88,8 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def shuffled_by(spark, action):
-    """The ``rows`` and the ``size`` in bytes that all jobs of an action write to shuffles, by Spark's event log."""
+def events_of(spark, action):
+    """What Spark writes to its event log during an action."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -103,7 +103,25 @@ def shuffled_by(spark, action):
         finally:
             context.removeSparkListener(logger)
             logger.stop()
-        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+        return [json.loads(line) for line in Path(folder, "events").read_text().splitlines()]
+
+
+def largest_broadcast(spark, action):
+    """The most rows that any join of an action broadcasts."""
+    events = events_of(spark, action)
+    values = dict(update for event in events for update in event.get("accumUpdates", []))
+    steps, sizes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event], [0]
+    for step in steps:
+        steps += step["children"]
+        if step["nodeName"] == "BroadcastExchange":
+            counters = {metric["name"]: metric["accumulatorId"] for metric in step["metrics"]}
+            sizes.append(values.get(counters["number of output rows"], 0))
+    return max(sizes)
+
+
+def shuffled_by(spark, action):
+    """The ``rows`` and the ``size`` in bytes that all jobs of an action write to shuffles, by Spark's event log."""
+    events = events_of(spark, action)
     written = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
     return SimpleNamespace(
         rows=sum(task["Shuffle Records Written"] for task in written),

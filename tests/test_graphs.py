@@ -13,7 +13,7 @@ from keyfold.operators.matching import Field, match_rows
 from keyfold.workforce import sql
 from keyfold.workforce.organisation import fuzzy_duplicate_employees, match_people
 from keyfold.workforce.tables import PLACEHOLDER_EMAIL
-from tests.support import ask_rows, frame, rows
+from tests.support import ask_rows, frame, largest_broadcast, rows
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +137,27 @@ def test_rows_that_match_neither_end_of_their_block_still_match_each_other(spark
     assert rows(match_rows(people, "id", fields), "id", "cluster_id") == [(2, 2), (3, 2), (4, 2), (5, 2)]
 
 
+def test_matching_never_broadcasts_the_variants_of_its_rows(spark):
+    chance, found = random.Random(4), []
+    names = ["".join(chance.choices("abcdefghijklmnop", k=12)) for _ in range(300)]
+    people = frame(
+        spark,
+        "emp_id bigint, full_name string, email string, hire_date date, address struct<postcode:string>",
+        *((id, name, f"{name}@x", None, None) for id, name in enumerate(names + names[:2])),
+    )
+    broadcast = largest_broadcast(spark, lambda: found.extend(rows(match_people(people), "emp_id", "cluster_id")))
+    assert found == [(0, 0), (1, 1), (300, 0), (301, 1)]
+    assert broadcast <= len(found)
+
+
+def test_a_key_with_several_rows_is_one_holder_of_their_value(spark):
+    fields = [Field("badge", same=0.9, coincidence=1e-2), Field("desk", same=0.5)]
+    people = frame(spark, "id bigint, badge string, desk string", (1, "b", "d1"), (1, "b", "d2"), (2, "b", None))
+    odds = 0.05 * 0.9 / 1e-2
+    confidence = pytest.approx(odds / (1 + odds))
+    assert rows(match_rows(people, "id", fields), "id", "confidence") == [(1, confidence), (2, confidence)]
+
+
 def test_mistyped_copies_planted_among_real_employees_are_found(spark, sample_dir):
     chance = random.Random(9)
 
