@@ -9,6 +9,7 @@
 
 No bucket is capped. A large group of near copies would crowd a bucket in every band, so it is gathered into one bucket
 of its own. Its nodes that lie close to a common pivot are certainly linked, and are counted without being compared.
+Where only classes are wanted, the nodes that are similar to the group's most typical one need not meet each other.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ _LINKS = pa.schema({"node": pa.int64(), "hub": pa.int64(), "links": pa.int64()})
 
 
 def similar_documents(
-    docs: DataFrame, similarity: Similarity | None = None, block_nodes: int = BLOCK_NODES
+    docs: DataFrame, similarity: Similarity | None = None, block_nodes: int = BLOCK_NODES, count_links: bool = True
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``n_links``, ``kept`` and ``row_key``.
 
@@ -55,7 +56,8 @@ def similar_documents(
 
     Words are compared as written. A text of fewer words than a shingle is linked only to texts of the same words, and
     null, empty and blank texts to each other. Texts may have any length, other columns are ignored, and an empty table
-    gives no rows. ``block_nodes`` has no effect on the result.
+    gives no rows. ``block_nodes`` has no effect on the result. Without ``count_links`` there is no ``n_links``; the
+    classes are the same, but near copies that are already known to share a class are not compared.
     """
     prefer_small_batches(docs.sparkSession)
     similarity = similarity or Similarity()
@@ -66,11 +68,13 @@ def similar_documents(
     nodes = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
 
     members = _bucket_members(nodes, similarity)
-    gathered = _gatherings(members.where(F.col("crowd") > block_nodes), nodes, docs, similarity)
-    survivors = _prune(_tiles(members, gathered, block_nodes), similarity)
+    gathered = _gatherings(members.where(F.col("crowd") > block_nodes), nodes, docs, similarity, count_links)
+    related = materialize(_with_kin(members, gathered))
+    release(members)
+    survivors = _prune(_tiles(related, block_nodes), similarity)
     candidates = materialize(lookup(survivors, nodes.select("node", "copies", "first.row_key"), ["node"]))
     links = materialize(_verify(with_texts(candidates, docs), similarity).unionByName(_certain_links(gathered)))
-    release(members, gathered, candidates)
+    release(related, gathered, candidates)
 
     per_node = links.unionByName(connected_clusters(links), allowMissingColumns=True).groupBy("node")
     found = per_node.agg(F.sum("links").alias("links"), F.max("cluster_id").alias("cluster_id"))
@@ -84,48 +88,65 @@ def similar_documents(
     release(nodes, links)
     leaders = linked.groupBy("cluster_id").agg(F.min("first")["row_key"].alias("leader"))
     leader = F.coalesce("leader", "row_key")
-    return lookup(sketches, lookup(linked, leaders, ["cluster_id"]), ["set_hash"]).select(
+    classes = lookup(sketches, lookup(linked, leaders, ["cluster_id"]), ["set_hash"]).select(
         "row_key.doc_id",
         leader["doc_id"].alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (leader == F.col("row_key")).alias("kept"),
         "row_key",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """One document of each class of ``similar_documents``, with all its columns."""
-    return keep_only(docs, similar_documents(docs, similarity))
+    return keep_only(docs, similar_documents(docs, similarity, count_links=False))
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of each bucket that has several, with their number as ``crowd`` and the least of them as ``hub``."""
+    """The nodes of each bucket that has several, with their number as ``crowd``."""
     width = 2 * similarity.band_values
     entries = nodes.select(
         "node", "size", "signature", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     ).withColumn("bucket", F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width)))
     buckets = entries.groupBy("bucket", "band").agg(
-        F.count("*").alias("crowd"), F.min("node").alias("hub"), F.bit_xor(F.xxhash64("node")).alias("roster")
+        F.count("*").alias("crowd"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
     # Near copies meet again in most bands. Of buckets with the same nodes, only the first has pairs of its own.
-    same_nodes = buckets.where(F.col("crowd") > 1).groupBy("crowd", "hub", "roster")
+    same_nodes = buckets.where(F.col("crowd") > 1).groupBy("crowd", "least", "roster")
     needed = materialize(same_nodes.agg(F.min_by("bucket", "band").alias("bucket"), F.min("band").alias("band")))
     members = materialize(lookup(screen(entries, needed, ["bucket"]), needed, ["bucket", "band"], "inner"))
     release(needed)
     return members
 
 
-def _gatherings(crowded: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _usual_hubs(crowded: DataFrame) -> DataFrame:
+    """Each ``node`` that often meets one hub in crowded buckets, with that hub as its ``gathering``.
+
+    A bucket's hub is its node with the most company over all bands. That one lies in the middle of its group and is in
+    nearly all of its buckets, so the group stays whole. Parts of a group would be set against each other in every band.
+    """
+    company = crowded.groupBy("node").agg(F.sum("crowd").alias("company"))
+    seats = crowded.select("bucket", "node")
+    hubs = lookup(seats, company, ["node"]).groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("hub"))
+    meetings = lookup(seats, hubs, ["bucket"]).groupBy("node", "hub").count().where(F.col("count") >= _MEETINGS)
+    return meetings.groupBy("node").agg(F.max_by("hub.node", F.struct("count", "hub")).alias("gathering"))
+
+
+def _gatherings(
+    crowded: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
     """The nodes that often meet one hub in crowded buckets, with that ``gathering`` and whether each ``is_close``.
 
     The pivot P of a gathering is the shingles that most of its nodes have. If two sets lack a and b of these and have
     x and y others, their similarity is at least (|P| - a - b) / (|P| + x + y). That reaches a threshold t whenever both
     are close, which means that a + t x and b + t y are at most (1 - t) |P| / 2.
+
+    If links are not counted, close nodes need only share a class. They are then all those whose exact similarity to the
+    set nearest to the pivot reaches the threshold.
     """
-    meetings = crowded.groupBy("node", "hub").count().where(F.col("count") >= _MEETINGS)
-    usual_hubs = meetings.groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("gathering"))
     described = nodes.select("node", "size", "signature", "copies", "first.row_key")
-    gathered = materialize(described.join(usual_hubs, "node").withColumn("is_close", F.lit(False)))
+    gathered = materialize(described.join(_usual_hubs(crowded), "node").withColumn("is_close", F.lit(False)))
     if gathered.isEmpty():
         return gathered
     sets = materialize(with_texts(gathered, docs).withColumn("shingles", _shingles(similarity)).drop("text"))
@@ -136,7 +157,13 @@ def _gatherings(crowded: DataFrame, nodes: DataFrame, docs: DataFrame, similarit
     pivots = usual.groupBy("gathering").agg(F.collect_list("shingle").alias("pivot"))
     pivot, common = (F.size(each).cast("bigint") for each in ("pivot", F.array_intersect("shingles", "pivot")))
     above, below = similarity.threshold.as_integer_ratio()
-    is_close = 2 * (below * (pivot - common) + above * (F.col("size") - common)) <= (below - above) * pivot
+    distance = below * (pivot - common) + above * (F.col("size") - common)
+    if count_links:
+        is_close = 2 * distance <= (below - above) * pivot
+    else:
+        nearest = F.min_by("shingles", F.struct(distance, "node"))
+        pivots = lookup(sets, pivots, ["gathering"]).groupBy("gathering").agg(nearest.alias("pivot"))
+        is_close = below * common >= above * (pivot + F.col("size") - common)
     measured = lookup(sets, pivots, ["gathering"]).withColumn("is_close", F.col("pivot").isNotNull() & is_close)
     result = materialize(measured.select(gathered.columns))
     release(gathered, sets)
@@ -149,17 +176,25 @@ def _certain_links(gathered: DataFrame) -> DataFrame:
     return lookup(close, totals, ["gathering"]).select("node", "hub", (F.col("total") - F.col("copies")).alias("links"))
 
 
-def _tiles(members: DataFrame, gathered: DataFrame, block_nodes: int) -> DataFrame:
-    """Each member once for every ``tile`` that its block takes part in, on the left, on the right or on both sides.
+def _with_kin(members: DataFrame, gathered: DataFrame) -> DataFrame:
+    """The members of the bands' buckets and of each gathering's own, with their ``kin`` there, if they have any.
 
-    Pairs of the same ``kin`` are settled elsewhere: those of a gathering in its own bucket, and there the close ones by
-    their pivot. A bucket's largest kin gets the last blocks, which are set against the others but not each other.
+    Pairs of the same kin are settled elsewhere: those of a gathering in its own bucket, and there the close ones by
+    their pivot.
     """
-    bucket, carried = ["bucket", "band"], ["node", "size", "signature"]
+    carried = ["node", "size", "signature"]
     kin = gathered.select("node", F.col("gathering").alias("kin"))
     close_kin = F.when(F.col("is_close"), F.col("gathering"))
     own_buckets = gathered.select("gathering", F.lit(_GATHERED), *carried, close_kin)
-    members = lookup(members.select(*bucket, *carried), kin, ["node"]).union(own_buckets)
+    return lookup(members.select("bucket", "band", *carried), kin, ["node"]).union(own_buckets)
+
+
+def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+    """Each member once for every ``tile`` that its block takes part in, on the left, on the right or on both sides.
+
+    A bucket's largest ``kin`` gets the last blocks, which are set against the others but not each other.
+    """
+    bucket = ["bucket", "band"]
     groups = members.groupBy(*bucket, "kin").agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
     largest = F.max(F.when(F.col("kin").isNotNull(), F.struct("nodes", "kin", "shingles"))).alias("core")
     totals = groups.groupBy(bucket).agg(F.sum("nodes").alias("nodes"), F.sum("shingles").alias("shingles"), largest)

@@ -95,6 +95,44 @@ def test_a_crowd_of_close_copies_is_linked_without_comparing_any_pair(spark, mon
     assert compared == [0]
 
 
+def loose_crowd(copies):
+    """Made-up copies that are each similar to their original, which comes last, but seldom to each other."""
+    chance = random.Random(7)
+    centre = words(chance, 120)
+    texts = [edited(chance, centre, 2) for _ in range(copies)] + [centre]
+    return [(id, " ".join(text), "web") for id, text in enumerate(texts)]
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """Counts, by band, the rows that are sent to tiles to be compared."""
+    counts, prune = Counter(), jaccard_join._prune
+
+    def counting(tiles, similarity):
+        counts.update(dict(rows(tiles.groupBy("band").count())))
+        return prune(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_prune", counting)
+    return counts
+
+
+def test_a_crowd_of_loose_copies_is_compared_in_one_bucket_and_not_in_every_band(spark, tile_rows):
+    crowd = loose_crowd(400)
+    assert joined(documents(spark, crowd), block_nodes=50) == brute_force(crowd)
+    assert tile_rows.keys() == {jaccard_join._GATHERED}
+
+
+def test_dropping_compares_no_pair_of_copies_that_are_similar_to_one_original(spark, tile_rows):
+    assert rows(drop_near_duplicates(documents(spark, loose_crowd(1500))), "doc_id") == [(0,)]
+    assert tile_rows.total() == 0
+
+
+def test_classes_equal_those_of_all_pairs_when_links_are_not_counted(spark, families):
+    classes = similar_documents(documents(spark, families), block_nodes=8, count_links=False)
+    assert "n_links" not in classes.columns
+    assert rows(classes, "doc_id", "class_id") == sorted(row[:2] for row in brute_force(families))
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     density = grid**20 * (1 - grid) ** 12
