change_log_daily_batches: drop copies and fold in one shuffle

Symptom: Folding a 0.044 GB change log into daily batches wrote and read 166 MB of shuffle.
Evidence: The distinct shuffled 62 MB and scattered each badge's day, so the fold shuffled another 72 MB; arranging the output files takes 32 MB.
Fix: One sort by key and day now drops copies and feeds the fold. A key's day that is too large for one task, found by a count of the key columns, keeps the two-step plan.
Effect: at 1 GB of input CPU 661 -> 582 s, shuffle 1.70 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.92 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 1808 -> 1630 s, shuffle 10.52 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 5.54 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 685 -> 612 s, shuffle 1.52 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.87 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -9,9 +9,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import FOLDER, all_present, column, columns
+from keyfold.functions.columns import FOLDER, all_of, all_present, column, columns
 from keyfold.functions.dates import day_folder, epoch_seconds, hour_start, millis_between
-from keyfold.operators.skew import lookup
+from keyfold.operators.skew import has_hot_key, lookup
 
 HOURLY_COUNTS = ("changes", "upserts", "deletes", "unusable", "late_changes")
 
@@ -53,10 +53,24 @@ def last_changes(changes: DataFrame, log: ChangeLog, per: Sequence[str] = (), **
 
 
 def fold_by_day(changes: DataFrame, log: ChangeLog, values: Sequence[str]) -> DataFrame:
-    """Each key's last change of each day, with the day's folder, its ``batch_mode`` and the ``changes_folded``."""
-    once = log.usable(changes).select(columns([*log.keys, log.id, log.mode, log.changed_at, *values])).distinct()
-    dated = once.withColumn("_day", column(log.changed_at).cast("date"))
-    return last_changes(dated, log, ["_day"], changes_folded=F.count("*")).select(
+    """Each key's last change of each day, with the day's folder, its ``batch_mode`` and the ``changes_folded``.
+
+    One shuffle by key and day serves both to drop copies and to fold. A key's day that is too large for one task has
+    its copies dropped all over the cluster instead, and every task folds its part before they meet.
+    """
+    per_day, content = [*log.keys, "_day"], [log.id, log.mode, log.changed_at, *values]
+    used = log.usable(changes).select(columns([*log.keys, *content]))
+    dated = used.withColumn("_day", column(log.changed_at).cast("date"))
+    is_hot = has_hot_key(dated.select(columns(per_day)))
+    # Copies are neighbours in this order. The fold uses the same sort, where a distinct would add hash tables to it.
+    in_order = Window.partitionBy(columns(per_day)).orderBy(columns(content))
+    is_copy = all_of(each.eqNullSafe(F.lag(each).over(in_order)) for each in columns(content))
+    flagged = dated.where(~is_hot).withColumn("_is_copy", is_copy)
+    ordinary, hot = (
+        last_changes(once, log, ["_day"], changes_folded=F.count("*"))
+        for once in (flagged.where(~F.col("_is_copy")).drop("_is_copy"), dated.where(is_hot).distinct())
+    )
+    return ordinary.unionByName(hot).select(
         *columns(log.keys),
         day_folder(F.col("_day")).alias(FOLDER),
         F.lower(column(log.mode)).alias("batch_mode"),

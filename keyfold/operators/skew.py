@@ -11,6 +11,9 @@ from keyfold.functions.columns import STAMP, all_of, column, columns
 from keyfold.functions.dates import stamp_day
 from keyfold.settings import WINDOW_VERSIONS
 
+# Keys are counted in this many hash buckets for each shuffle partition.
+_BUCKETS_PER_TASK = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of rows, which is good for stored rows and far too high after a join."""
@@ -37,6 +40,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
+def has_hot_key(keys: DataFrame) -> Column:
+    """A condition that holds for every key with more than half a task's share of these rows of key columns.
+
+    Keys are counted by hash bucket, so none is shuffled and only a few counts per shuffle partition are collected.
+    The few ordinary keys that share a bucket with a hot one count as hot. The condition is never null.
+    """
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Equal values of different types have different hashes, so the condition casts to the types that were counted.
+    hashed = F.xxhash64(*(column(field.name).cast(field.dataType) for field in keys.schema))
+    bucket = F.pmod(hashed, F.lit(_BUCKETS_PER_TASK * tasks))
+    sizes = dict(keys.groupBy(bucket).count().collect())
+    limit = sum(sizes.values()) / (2 * tasks)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def needs_lanes(history: DataFrame) -> bool:
     """Whether a key may have too many versions for one window. It has at most one for each stamp in the history."""
     return history.agg(F.approx_count_distinct(STAMP)).first()[0] > WINDOW_VERSIONS.of(history.sparkSession)

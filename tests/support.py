@@ -129,6 +129,12 @@ def shuffled_by(spark, action):
     )
 
 
+def most_rows_in_a_task(spark, action):
+    """The most rows that any task of an action reads from shuffles."""
+    tasks = [event["Task Metrics"] for event in events_of(spark, action) if "Task Metrics" in event]
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
 @contextmanager
 def settings(spark, changed):
     before = {name: spark.conf.get(name, None) for name in changed}
