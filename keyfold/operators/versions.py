timecards_at_employee_version: sort cards in among the versions

Symptom: Attaching employee versions to timecards wrote and read 96 MB of shuffle for 0.029 GB of input.
Evidence: The as-of join took 72 MB in six shuffles. It reduced every key to its days, answered those and joined them back, although that hardly shrinks any but a hot key.
Fix: Ordinary keys have their rows and versions sorted together in one window, with no join back. Keys that are too large for one task on either side keep the way through their days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 461 s, shuffle 1.05 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.32 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 1286 -> 1138 s, shuffle 6.31 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.94 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1174 -> 470 MB; with hot keys, at 1 GB of input CPU 357 -> 397 s, shuffle 0.86 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.28 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -19,7 +19,7 @@ from keyfold.functions.columns import (
     row_text,
 )
 from keyfold.functions.dates import MILLIS_PER_DAY, stamp_day
-from keyfold.operators.skew import in_stamp_order, needs_lanes, walk_versions
+from keyfold.operators.skew import has_hot_key, in_stamp_order, needs_lanes, walk_versions
 from keyfold.operators.snapshot import current_values
 from keyfold.sources.scratch import materialize
 
@@ -159,25 +159,22 @@ def join_version_of_day(
 ) -> DataFrame:
     """An as-of join: add to each row the ``version_stamp`` and ``values`` that its key had at the end of its ``day``.
 
-    Both sides are first reduced to one row per key and day, so a key's window is no longer than the calendar and no
-    row is ever compared with all of its key's versions. The answers are joined back by key and day, which spreads a
-    hot key over its days and leaves a hot day to Spark's skew handling.
+    One shuffle sorts the rows in among their key's versions, so no row is ever compared with all of them. A key that is
+    too large for one task is first reduced to one row per day on both sides, so its window is bounded by the calendar.
+    Those answers are joined back by key and day, which leaves a hot day to Spark's skew handling.
     """
-    dated = materialize(rows).withColumn("_day", F.unix_date(column(day)).cast("bigint"))
+    rows, version = materialize(rows), F.col("_version")
+    versions = versions_of(history, keys, values)
+    written = versions.select(*columns(keys), F.struct(STAMP, *columns(values)).alias("_version"))
+    is_hot = has_hot_key(rows.select(columns(keys)).union(history.select(columns(keys))))
+    ordinary = _with_last_version(rows.where(~is_hot), written.where(~is_hot), keys, day)
+
     per_day = [*keys, "_day"]
-    versions = versions_of(history, keys, values).withColumn("_day", stamp_day(F.col(STAMP)))
-    written = versions.select(*columns(per_day), F.struct(STAMP, *columns(values)).alias("_version"))
-    asked = dated.select(*columns(per_day), F.lit(True).alias("_asked")).distinct()
-    so_far = Window.partitionBy(columns(keys)).orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        written.unionByName(asked, allowMissingColumns=True)
-        .groupBy(columns(per_day))
-        .agg(F.max("_version").alias("_version"), F.max("_asked").alias("_asked"))
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
-        .where("_asked")
-    )
-    version = F.col("_version")
-    return dated.join(answers, per_day, "left").select(
+    hot = rows.where(is_hot).withColumn("_day", column(day))
+    same_day = written.where(is_hot).groupBy(*columns(keys), stamp_day(version[STAMP]))
+    last_of_day = same_day.agg(F.max(version).alias("_version")).select(columns(written.columns))
+    answers = _with_last_version(hot.select(columns(per_day)).distinct(), last_of_day, keys, "_day")
+    return ordinary.unionByName(hot.join(answers, per_day, "left").drop("_day")).select(
         *columns(rows.columns), version[STAMP].alias("version_stamp"), *(version[name].alias(name) for name in values)
     )
 
@@ -221,6 +218,19 @@ def daily_totals(
     )
 
 
+def _with_last_version(rows: DataFrame, written: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Add to each row the last ``_version`` that was ``written`` for its key by the end of its ``day``."""
+    version = F.col("_version")
+    day_number = F.coalesce(stamp_day(version[STAMP]), F.unix_date(column(day)))
+    versions_first = Window.partitionBy(columns(keys)).orderBy(day_number, version.asc_nulls_last())
+    last = F.last(version, ignorenulls=True).over(versions_first.rowsBetween(Window.unboundedPreceding, 0))
+    # Left to the window, the shuffle would carry the day numbers too.
+    timeline = rows.unionByName(written, allowMissingColumns=True).repartition(*columns(keys))
+    # The union widens a key whose type differs between the two sides.
+    own = [column(field.name).cast(field.dataType).alias(field.name) for field in rows.schema]
+    return timeline.withColumn("_last", last).where(version.isNull()).select(*own, F.col("_last").alias("_version"))
+
+
 def _join_runs(periods: DataFrame, group: Sequence[str]) -> DataFrame:
     """Within each group, join every open period with the next if their values agree, and close it otherwise."""
     in_order = in_stamp_order(group)
