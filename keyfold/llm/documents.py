@@ -47,7 +47,9 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     Texts that aren't wanted are screened out and repeated rows are folded, so only the wanted ones are shuffled, once.
     """
     texts = screen(docs.select("doc_id", "text"), wanted.select("row_key.doc_id"), ["doc_id"])
-    return wanted.join(texts.select(row_key(), whole_text().alias("text")).dropDuplicates(["row_key"]), "row_key")
+    # A stored key has nullable fields. If the join had to cast to that type, it would shuffle the texts a second time.
+    key = row_key().cast(wanted.schema["row_key"].dataType).alias("row_key")
+    return wanted.join(texts.select(key, whole_text().alias("text")).dropDuplicates(["row_key"]), "row_key")
 
 
 def sample_ids(docs: DataFrame, size: int, seed: int, labels: DataFrame | None = None) -> DataFrame:

@@ -68,24 +68,27 @@ def similar_documents(
     nodes = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
 
     members = _bucket_members(nodes, similarity)
-    gathered = _gatherings(members.where(F.col("crowd") > block_nodes), nodes, docs, similarity, count_links)
+    # Most nodes share no bucket, and stay out of the joins that follow.
+    sharing = materialize(screen(nodes, members, ["node"]))
+    gathered = _gatherings(members.where(F.col("crowd") > block_nodes), sharing, docs, similarity, count_links)
     related = materialize(_with_kin(members, gathered))
     release(members)
-    survivors = _prune(_tiles(related, block_nodes), similarity)
-    candidates = materialize(lookup(survivors, nodes.select("node", "copies", "first.row_key"), ["node"]))
+    survivors = _prune(_tiles(related, sharing.select("node", "signature"), block_nodes), similarity)
+    candidates = materialize(lookup(survivors, sharing.select("node", "copies", "first.row_key"), ["node"]))
     links = materialize(_verify(with_texts(candidates, docs), similarity).unionByName(_certain_links(gathered)))
     release(related, gathered, candidates)
 
     per_node = links.unionByName(connected_clusters(links), allowMissingColumns=True).groupBy("node")
     found = per_node.agg(F.sum("links").alias("links"), F.max("cluster_id").alias("cluster_id"))
-    counted = lookup(nodes, found, ["node"]).select(
+    with_company = nodes.where(F.col("copies") > 1).unionByName(sharing.where(F.col("copies") == 1))
+    counted = lookup(with_company, found, ["node"]).select(
         "set_hash",
         "first",
         F.coalesce("cluster_id", "node").alias("cluster_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     linked = materialize(counted.where(F.col("n_links") > 0))
-    release(nodes, links)
+    release(nodes, sharing, links)
     leaders = linked.groupBy("cluster_id").agg(F.min("first")["row_key"].alias("leader"))
     leader = F.coalesce("leader", "row_key")
     classes = lookup(sketches, lookup(linked, leaders, ["cluster_id"]), ["set_hash"]).select(
@@ -106,9 +109,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes of each bucket that has several, with their number as ``crowd``."""
     width = 2 * similarity.band_values
-    entries = nodes.select(
-        "node", "size", "signature", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
-    ).withColumn("bucket", F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width)))
+    banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
+    entries = banded.select("node", "size", "band", bucket.alias("bucket"))
     buckets = entries.groupBy("bucket", "band").agg(
         F.count("*").alias("crowd"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
@@ -145,7 +148,7 @@ def _gatherings(
     If links are not counted, close nodes need only share a class. They are then all those whose exact similarity to the
     set nearest to the pivot reaches the threshold.
     """
-    described = nodes.select("node", "size", "signature", "copies", "first.row_key")
+    described = nodes.select("node", "size", "copies", "first.row_key")
     gathered = materialize(described.join(_usual_hubs(crowded), "node").withColumn("is_close", F.lit(False)))
     if gathered.isEmpty():
         return gathered
@@ -182,17 +185,18 @@ def _with_kin(members: DataFrame, gathered: DataFrame) -> DataFrame:
     Pairs of the same kin are settled elsewhere: those of a gathering in its own bucket, and there the close ones by
     their pivot.
     """
-    carried = ["node", "size", "signature"]
+    carried = ["node", "size"]
     kin = gathered.select("node", F.col("gathering").alias("kin"))
     close_kin = F.when(F.col("is_close"), F.col("gathering"))
     own_buckets = gathered.select("gathering", F.lit(_GATHERED), *carried, close_kin)
     return lookup(members.select("bucket", "band", *carried), kin, ["node"]).union(own_buckets)
 
 
-def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+def _tiles(members: DataFrame, signatures: DataFrame, block_nodes: int) -> DataFrame:
     """Each member once for every ``tile`` that its block takes part in, on the left, on the right or on both sides.
 
-    A bucket's largest ``kin`` gets the last blocks, which are set against the others but not each other.
+    A bucket's largest ``kin`` gets the last blocks, which are set against the others but not each other. A signature is
+    many times as wide as the rest of a member, so it is joined on only once the layout is settled.
     """
     bucket = ["bucket", "band"]
     groups = members.groupBy(*bucket, "kin").agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
@@ -213,7 +217,8 @@ def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
     in_core, outer, core = F.col("kin") == F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
     own = F.when(in_core, outer + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), outer))
     others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
-    placed = lookup(members, layouts, bucket, "inner").select("*", own.alias("own"), F.explode(others).alias("other"))
+    signed = lookup(lookup(members, layouts, bucket, "inner"), signatures, ["node"], "inner")
+    placed = signed.select("*", own.alias("own"), F.explode(others).alias("other"))
     # The tiles of a bucket get consecutive numbers, and so go to the tasks in turn.
     low, high = F.least("own", "other"), F.greatest("own", "other")
     return placed.select(

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from keyfold.llm import jaccard_join, jobs
+from keyfold.llm.documents import row_key, with_texts
 from keyfold.llm.jaccard_join import drop_near_duplicates, similar_documents
 from keyfold.llm.minhash import Similarity, chance_of_reaching
+from keyfold.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_documents, words
-from tests.support import rows
+from tests.support import AS_IF_LARGE, rows, settings, shuffled_by
 
 
 def brute_force(records):
@@ -30,8 +32,8 @@ def brute_force(records):
     return Counter((record[0], records[leaders[row]][0], links[row]) for row, record in enumerate(records))
 
 
-def joined(docs, **settings):
-    return Counter(rows(similar_documents(docs, **settings), "doc_id", "class_id", "n_links"))
+def joined(docs, **options):
+    return Counter(rows(similar_documents(docs, **options), "doc_id", "class_id", "n_links"))
 
 
 def edited(chance, text, edits):
@@ -72,7 +74,7 @@ def test_the_sample_corpus_equals_all_pairs(spark, sample_dir):
     assert Counter(rows(jobs.near_copies(spark, sample_dir))) == brute_force(records)
 
 
-def test_odd_rows_equal_all_pairs(odd):
+def test_odd_rows_equal_all_pairs(odd, at_either_size):
     assert joined(odd) == brute_force(odd_documents())
 
 
@@ -86,6 +88,23 @@ def test_an_empty_table_gives_no_rows(no_documents):
     assert rows(drop_near_duplicates(no_documents)) == []
 
 
+def test_signatures_of_unrelated_texts_are_shuffled_once(spark):
+    chance, similarity = random.Random(3), Similarity()
+    docs = documents(spark, numbered(chance, [words(chance, 30) for _ in range(1000)]))
+    with settings(spark, AS_IF_LARGE):
+        shuffled = shuffled_by(spark, lambda: similar_documents(docs, similarity).collect())
+    # Each text has a narrow row for every band and one for the result, besides that with its signature.
+    assert shuffled.rows < 1000 * (similarity.bands + 2.5)
+
+
+def test_texts_are_fetched_for_stored_keys_in_one_shuffle(spark):
+    docs = documents(spark, [(id, f"text {id}", "web") for id in range(500)])
+    wanted = materialize(docs.select(row_key()))
+    with settings(spark, AS_IF_LARGE):
+        # One row each for the screen, the key and the text.
+        assert shuffled_by(spark, with_texts(wanted, docs).collect).rows <= 3 * 500
+
+
 def test_a_crowd_of_close_copies_is_linked_without_comparing_any_pair(spark, monkeypatch):
     chance, compared, prune = random.Random(2), [], jaccard_join._prune
     centre = words(chance, 150)
