@@ -10,6 +10,7 @@
 No bucket is capped. A large group of near copies would crowd a bucket in every band, so it is gathered into one bucket
 of its own. Its nodes that lie close to a common pivot are certainly linked, and are counted without being compared.
 Where only classes are wanted, the nodes that are similar to the group's most typical one need not meet each other.
+A small group, a family, also gets one bucket of its own, so that its signatures and texts are not sent to many tiles.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -40,6 +41,7 @@ BLOCK_SHINGLES = 400_000
 # A node joins the gathering round a hub that it meets in so many crowded buckets. That bucket has no band of its own.
 _MEETINGS = 3
 _GATHERED = -1
+_FAMILY = -2
 _CANDIDATES = pa.schema({"tile": pa.int64(), "node": pa.int64(), "partners": pa.binary()})
 _LINKS = pa.schema({"node": pa.int64(), "hub": pa.int64(), "links": pa.int64()})
 
@@ -71,8 +73,9 @@ def similar_documents(
     # Most nodes share no bucket, and stay out of the joins that follow.
     sharing = materialize(screen(nodes, members, ["node"]))
     gathered = _gatherings(members.where(F.col("crowd") > block_nodes), sharing, docs, similarity, count_links)
-    related = materialize(_with_kin(members, gathered))
-    release(members)
+    families = materialize(_families(members, gathered, block_nodes))
+    related = materialize(_with_kin(members, gathered, families))
+    release(members, families)
     survivors = _prune(_tiles(related, sharing.select("node", "signature"), block_nodes), similarity)
     candidates = materialize(lookup(survivors, sharing.select("node", "copies", "first.row_key"), ["node"]))
     links = materialize(_verify(with_texts(candidates, docs), similarity).unionByName(_certain_links(gathered)))
@@ -107,7 +110,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of each bucket that has several, with their number as ``crowd``."""
+    """The nodes of each bucket that has several, with their number as ``crowd`` and the ``least`` of them."""
     width = 2 * similarity.band_values
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
@@ -179,17 +182,36 @@ def _certain_links(gathered: DataFrame) -> DataFrame:
     return lookup(close, totals, ["gathering"]).select("node", "hub", (F.col("total") - F.col("copies")).alias("links"))
 
 
-def _with_kin(members: DataFrame, gathered: DataFrame) -> DataFrame:
-    """The members of the bands' buckets and of each gathering's own, with their ``kin`` there, if they have any.
+def _families(members: DataFrame, gathered: DataFrame, block_nodes: int) -> DataFrame:
+    """Each ``family`` of two to ``block_nodes`` ungathered nodes that have the same least neighbour in small buckets.
 
-    Pairs of the same kin are settled elsewhere: those of a gathering in its own bucket, and there the close ones by
-    their pivot.
+    A different part of a group of near copies meets in each band, but nearly all meet its least node in some band. A
+    family is named after one of its own nodes, so no gathering has the same name.
+    """
+    uncrowded = members.where(F.col("crowd") <= block_nodes)
+    neighbours = uncrowded.groupBy("node").agg(F.max("size").alias("size"), F.min("least").alias("least"))
+    # A node has at most a block of such neighbours per band, which bounds this window.
+    same = Window.partitionBy("least")
+    named = neighbours.join(gathered, "node", "left_anti").select(
+        "node", "size", F.min("node").over(same).alias("family"), F.count("*").over(same).alias("nodes")
+    )
+    return named.where(F.col("nodes").between(2, block_nodes)).drop("nodes")
+
+
+def _with_kin(members: DataFrame, gathered: DataFrame, families: DataFrame) -> DataFrame:
+    """The members of the bands' buckets and of each gathering's and family's own, with their ``kin`` there, if any.
+
+    Pairs of the same kin are settled elsewhere: those of a gathering or family in its own bucket, and there a
+    gathering's close ones by their pivot.
     """
     carried = ["node", "size"]
-    kin = gathered.select("node", F.col("gathering").alias("kin"))
+    kin = gathered.select("node", F.col("gathering").alias("kin")).union(families.select("node", "family"))
     close_kin = F.when(F.col("is_close"), F.col("gathering"))
-    own_buckets = gathered.select("gathering", F.lit(_GATHERED), *carried, close_kin)
-    return lookup(members.select("bucket", "band", *carried), kin, ["node"]).union(own_buckets)
+    return (
+        lookup(members.select("bucket", "band", *carried), kin, ["node"])
+        .union(gathered.select("gathering", F.lit(_GATHERED), *carried, close_kin))
+        .union(families.select("family", F.lit(_FAMILY), *carried, F.lit(None)))
+    )
 
 
 def _tiles(members: DataFrame, signatures: DataFrame, block_nodes: int) -> DataFrame:
@@ -241,7 +263,9 @@ def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         left, right = np.flatnonzero(tile["on_left"]), np.flatnonzero(tile["on_right"])
         kin, band = np.array(tile["kin"]), tile["band"][0]
         owned = kin[left, None] != kin[right]
-        if band != _GATHERED:
+        if band == _FAMILY:
+            owned &= similarity.ever_met(signatures, left, right)
+        elif band != _GATHERED:
             owned &= similarity.first_met_in(band, signatures, left, right)
         rows, columns = np.nonzero(np.triu(owned, 1) if np.array_equal(left, right) else owned)
         pairs = similarity.prune(signatures, np.column_stack([left[rows], right[columns]]))

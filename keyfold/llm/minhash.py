@@ -60,11 +60,13 @@ class Similarity:
 
     def first_met_in(self, band: int, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each left and right row, whether ``band`` is the first band on which their signatures agree."""
-        values = signatures[:, : (band + 1) * self.band_values].reshape(len(signatures), band + 1, self.band_values)
-        keys = (values * self._places[: self.band_values]).sum(axis=2).T
-        agree = keys[:, left, None] == keys[:, None, right]
+        agree = self._agreements(band + 1, signatures, left, right)
         return agree[band] & ~agree[:band].any(axis=0)
 
+    def ever_met(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each left and right row, whether their signatures agree on any band."""
+        return self._agreements(self.bands, signatures, left, right).any(axis=0)
+
     def prune(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """The pairs of rows that may reach the threshold, judging by ever more of their MinHash values."""
         survivors = [pairs[:0]]
@@ -85,6 +87,12 @@ class Similarity:
         either = sizes[pairs].sum(axis=1) - common
         return pairs[common * self.threshold.denominator >= either * self.threshold.numerator]
 
+    def _agreements(self, bands: int, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each of the first ``bands`` and each left and right row, whether their signatures agree on it."""
+        values = signatures[:, : bands * self.band_values].reshape(len(signatures), bands, self.band_values)
+        keys = (values * self._places[: self.band_values]).sum(axis=2).T
+        return keys[:, left, None] == keys[:, None, right]
+
 
 def chance_of_reaching(threshold: float, matches: int, seen: int) -> float:
     """The posterior chance, from a uniform prior, that a similarity reaches the threshold if so many values match.

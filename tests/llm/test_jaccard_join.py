@@ -141,6 +141,23 @@ def test_a_crowd_of_loose_copies_is_compared_in_one_bucket_and_not_in_every_band
     assert tile_rows.keys() == {jaccard_join._GATHERED}
 
 
+def test_small_groups_of_near_copies_send_each_text_to_one_tile(spark, tile_rows):
+    chance = random.Random(11)
+    originals = {copies: words(chance, 200) for copies in (2, 3, 10, 40)}
+    texts = [edited(chance, text, chance.randint(1, 3)) for copies, text in originals.items() for _ in range(copies)]
+    records = numbered(chance, texts)
+    assert joined(documents(spark, records)) == brute_force(records)
+    assert tile_rows.total() == len(records)
+
+
+def test_a_pair_has_ever_met_if_it_first_met_in_some_band():
+    similarity, everyone = Similarity(), np.arange(40)
+    signatures = np.random.default_rng(1).integers(2, size=(40, similarity.bands * similarity.band_values), dtype="<u2")
+    firsts = sum(similarity.first_met_in(band, signatures, everyone, everyone) for band in range(similarity.bands))
+    assert 0 < firsts.mean() < 1
+    assert np.array_equal(similarity.ever_met(signatures, everyone, everyone), firsts)
+
+
 def test_dropping_compares_no_pair_of_copies_that_are_similar_to_one_original(spark, tile_rows):
     assert rows(drop_near_duplicates(documents(spark, loose_crowd(1500))), "doc_id") == [(0,)]
     assert tile_rows.total() == 0
